@@ -1,0 +1,66 @@
+"""Listings and small metadata files on any file system that the session can reach."""
+
+from __future__ import annotations
+
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Return the Hadoop file system and path for ``path``, with the session's credentials."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether a file or folder is at ``path``."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Return the sorted names in ``folder``; a missing folder has none."""
+    system, location = locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """Return the paths in ``folder`` that Spark would read, leaving out markers and checksums."""
+    return [f"{folder}/{name}" for name in list_names(spark, folder) if name[0] not in "_."]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Return the content of one small UTF-8 file."""
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the content of one small file. Readers see the old text or the new, never a part."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    system, location = locate(spark, path)
+    draft = hadoop.Path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
+    stream = system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(draft, location, options)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    system, location = locate(spark, path)
+    if not system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
