@@ -14,20 +14,24 @@ def community_edges(membership: DataFrame, edges: DataFrame) -> DataFrame:
     return merge_parallel_edges(crossing).select("src", "dst", "weight")
 
 
-def fold_communities(state: DataFrame, edges: DataFrame) -> DataFrame:
+def fold_communities(
+    state: DataFrame, edges: DataFrame, labels: DataFrame | None = None
+) -> DataFrame:
     """Return the graph of communities as edges, with a loop for what lies inside each.
 
     Every community gets its loop, even at weight 0, so the result describes all vertices of the
-    next level as well.
+    next level as well. The communities are those of ``labels`` if given, else those of ``state``.
+    Loops among ``edges`` count on top of the self weights.
     """
-    loops = state.selectExpr("community AS src", "community AS dst", "self_weight / 2 AS weight")
-    folded = merge_parallel_edges(_between_labels(state, edges).unionByName(loops))
+    loops = state.selectExpr("id AS src", "id AS dst", "self_weight / 2 AS weight")
+    weighted = edges.select("src", "dst", "weight").union(loops)
+    folded = merge_parallel_edges(_between_labels(state if labels is None else labels, weighted))
     return folded.select("src", "dst", "weight")
 
 
 def community_internal_weights(state: DataFrame, edges: DataFrame) -> DataFrame:
     """Return ``community, self_weight``: the members' self weights plus twice the inner edges."""
-    loops = fold_communities(state, edges).where("src = dst")
+    loops = fold_communities(state, edges.where("src <> dst")).where("src = dst")
     return loops.selectExpr("src AS community", "2 * weight AS self_weight")
 
 
@@ -36,9 +40,10 @@ def contract_graph(
 ) -> tuple[DataFrame, DataFrame]:
     """Return the state and edges of the next level, which has one vertex per community.
 
-    A loop must be either in ``edges`` or in the state's self weights, not in both.
+    Loops count through the state's self weights; only the legacy arithmetic keeps them as edges.
     """
-    return unfold(fold_communities(state, edges), edges, compat=compat)
+    links = edges if compat else edges.where("src <> dst")
+    return unfold(fold_communities(state, links), links, compat=compat)
 
 
 def unfold(

@@ -17,7 +17,7 @@ from coterie.operators.graph import Graph
 from coterie.operators.level_graph import LevelGraph
 from coterie.operators.moves import Sweeper, move_until_settled
 from coterie.operators.quality import modularity
-from coterie.operators.state import STATE_COLUMNS, relabel
+from coterie.operators.state import relabel
 from coterie.plans.literals import small_table
 from coterie.settings import DEFAULT_SETTINGS, Settings
 
@@ -37,12 +37,16 @@ class Level:
     number: int
     graph: LevelGraph
     labels: DataFrame
-    state: DataFrame
     moves: tuple[int, ...]
     communities: int
     modularity: float
     is_last: bool
 
+    @property
+    def state(self) -> DataFrame:
+        """The state of the level's vertices after its last pass."""
+        return self.graph.state(self.labels)
+
     @property
     def edges(self) -> DataFrame:
         """The level's edges, before contraction."""
@@ -109,13 +113,11 @@ def climb(
     while not (levels and levels[-1].is_last):
         number = first_level + len(levels)
         moving = move_until_settled(graph, settings, sweeper_type)
-        state = graph.vertices.drop("community").join(moving.labels, "id").select(*STATE_COLUMNS)
-        coarser, score = contract_and_score(graph, state, settings)
+        coarser, score = contract_and_score(graph, moving.labels, settings)
         level = Level(
             number=number,
             graph=graph,
             labels=moving.labels,
-            state=state,
             moves=moving.moves,
             communities=coarser.vertex_count,
             modularity=score,
@@ -130,12 +132,13 @@ def climb(
 
 
 def contract_and_score(
-    graph: LevelGraph, state: DataFrame, settings: Settings
+    graph: LevelGraph, labels: DataFrame, settings: Settings
 ) -> tuple[LevelGraph, float]:
-    """Return the next level's graph and the modularity of ``state``."""
-    coarser = graph.contract(state, compat=settings.compat)
+    """Return the next level's graph and the modularity of ``labels``."""
+    coarser = graph.contract(labels, compat=settings.compat)
     if not settings.compat:
         return coarser, coarser.singleton_modularity(settings.resolution)
+    state = graph.state(labels)
     scores = modularity(state, graph.edges, resolution=settings.resolution, compat=True)
     return coarser, scores.select("modularity").first()[0]
 

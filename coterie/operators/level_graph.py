@@ -52,9 +52,15 @@ class LevelGraph:
         sums = vertices.metrics | ({"total_weight": 2.0 * edge_count} if compat else {})
         return LevelGraph(vertices.rows, edges, edge_count=edge_count, **sums)
 
-    def contract(self, state: DataFrame, *, compat: bool = False) -> LevelGraph:
-        """Store the graph that has one vertex per community of ``state``."""
-        folded = save(fold_communities(state, self.edges), "edges", edges="count_if(src <> dst)")
+    def state(self, labels: DataFrame) -> DataFrame:
+        """Return the state of the vertices under ``id, community, community_total``."""
+        weights = self.vertices.select("id", "self_weight", "degree")
+        return labels.select("id", "community", "community_total").join(weights, "id")
+
+    def contract(self, labels: DataFrame, *, compat: bool = False) -> LevelGraph:
+        """Store the graph that has one vertex per community of ``labels``."""
+        communities = fold_communities(self.vertices, self.edges, labels)
+        folded = save(communities, "edges", edges="count_if(src <> dst)")
         vertices, edges = unfold(folded.rows, self.edges, compat=compat)
         return self.store(vertices, edges, folded.metrics["edges"], compat=compat)
 

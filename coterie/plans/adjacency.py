@@ -41,7 +41,7 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     slots = max(
         spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     )
-    return max(1, min(slots, rows // MIN_PARTITION_ROWS), math.ceil(rows / MAX_PARTITION_ROWS))
+    return max(2, min(slots, rows // MIN_PARTITION_ROWS), math.ceil(rows / MAX_PARTITION_ROWS))
 
 
 class Adjacency:
@@ -66,7 +66,6 @@ class Adjacency:
             self._hubs = _find_hubs(links, link_count, self._partitions)
             laid_out = self._slice(links).repartition(self._partitions, "neighbor", "slice")
         self.links = laid_out.persist()
-        self.links.count()
 
     def __enter__(self) -> Adjacency:
         return self

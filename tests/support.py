@@ -69,6 +69,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def plan_text(rows: DataFrame) -> str:
+    """Return the physical plan, as adapted at run time if ``rows`` has been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Assert the same rows in any order. Floats may differ by rounding, all else not at all."""
     rows = actual.collect() if isinstance(actual, DataFrame) else actual
@@ -79,13 +84,13 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(dtypes: list[tuple], rows: list[Sequence], sql: str, folder: str) -> None:
     """Assert the column names, types and rows of ``sql`` on the tables in ``folder``."""
     connection = connect(folder)
     expected = connection.sql(sql)
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert actual.dtypes == list(zip(expected.columns, types)), actual.dtypes
-    assert_rows(actual, expected.fetchall())
+    assert dtypes == list(zip(expected.columns, types)), dtypes
+    assert_rows(rows, expected.fetchall())
 
 
 def _close(a: object, b: object) -> bool:
