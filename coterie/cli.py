@@ -80,7 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     profile = command("profile", _profile, tables=tables, output=output)
     command("audit", _audit, folder=folder)
-    ingest = command("ingest", _ingest, inbox="folder in which edge CSV files arrive", output=output)
+    ingest = command("ingest", _ingest, inbox="folder of arriving edge CSV files", output=output)
     ingest.add_argument("--follow", action="store_true", help="keep waiting for new files")
     query = command("query", _query, tables=tables, output=output)
     query.add_argument("name", choices=list(catalog()), metavar="NAME", help="one of those below")

@@ -16,7 +16,7 @@ from coterie.plans.joins import lookup
 from coterie.plans.ordering import top_per_group
 from coterie.plans.scratch import save
 
-# Leaving one account out can only demote its own language, so the best of a list stays in its top two.
+# Leaving an account out demotes only its own language, so the best is always among the top two.
 CONTENDERS = 2
 
 
@@ -53,7 +53,8 @@ def predict_language(
     )
     favourites = overall.orderBy(F.desc("overall"), F.desc("language")).take(CONTENDERS)
     everywhere = F.array(*(F.lit(row.language) for row in favourites)).cast("array<string>")
-    votes = lookup(both_directions(pairs), known.selectExpr("id AS neighbor", "language"), "neighbor")
+    voters = known.selectExpr("id AS neighbor", "language")
+    votes = lookup(both_directions(pairs), voters, "neighbor")
     candidates = (
         votes.selectExpr("id", "language", "1 AS votes")
         .union(lookup(people, team_favourites, "community").selectExpr("id", "language", "0"))
@@ -90,7 +91,9 @@ def accuracy_figures(predictions: DataFrame) -> dict[str, float | None]:
     by_language = (
         predictions.dropna(subset="known_language")
         .groupBy("known_language")
-        .agg(F.expr("count(*) AS n"), F.expr("count_if(predicted_language = known_language) AS hits"))
+        .agg(
+            F.expr("count(*) AS n"), F.expr("count_if(predicted_language = known_language) AS hits")
+        )
     )
     figures = by_language.selectExpr(
         "coalesce(sum(n), 0) AS labelled",

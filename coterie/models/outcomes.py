@@ -81,7 +81,7 @@ def cross_predict(
 
     models = map_concurrently(accounts.sparkSession, fit, range(FOLDS))
     features = {f"x{index}": sql for index, sql in enumerate(_features(traits, hidden_fold=None))}
-    cases = [f"WHEN {fold} THEN {model.predict(list(features))}" for fold, model in enumerate(models)]
+    cases = [f"WHEN {fold} THEN {models[fold].predict(list(features))}" for fold in range(FOLDS)]
     return table.selectExpr(
         "id", "label", "fold", *(f"{sql} AS {name}" for name, sql in features.items())
     ).selectExpr("id", "label", f"CASE fold {' '.join(cases)} END AS prediction")
@@ -129,7 +129,7 @@ def _with_network(accounts: DataFrame, pairs: DataFrame, membership: DataFrame)
 
 def _evidence_by_fold(source: str) -> list[Column]:
     return [
-        F.expr(f"coalesce({total}(evidence) FILTER (WHERE fold = {fold}), 0) AS {source}_{total}{fold}")
+        F.expr(f"coalesce({total}(IF(fold = {fold}, evidence, NULL)), 0) AS {source}_{total}{fold}")
         for total in ("sum", "count")
         for fold in range(FOLDS)
     ]

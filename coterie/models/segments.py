@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from coterie.functions.gain import double
 from coterie.plans.scratch import save
 
-FLAG_SHARES = {"mature": "mature_share", "affiliate": "affiliate_share", "dead_account": "dead_share"}
+FLAG_SHARES = {
+    "mature": "mature_share",
+    "affiliate": "affiliate_share",
+    "dead_account": "dead_share",
+}
 
 
 def flag_shares(members: DataFrame, flags: Mapping[str, str] = FLAG_SHARES) -> DataFrame:

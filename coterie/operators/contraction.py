@@ -8,9 +8,15 @@ from coterie.operators.graph import Graph, merge_parallel_edges, weighted_degree
 from coterie.operators.state import label_ends, singletons, vertex_weights
 
 
+def between_communities(membership: DataFrame, edges: DataFrame) -> DataFrame:
+    """Return the edges with each end replaced by its community, unmerged."""
+    labelled = label_ends(edges, membership)
+    return labelled.selectExpr("src_community AS src", "dst_community AS dst", "weight")
+
+
 def community_edges(membership: DataFrame, edges: DataFrame) -> DataFrame:
     """Return one edge per pair of linked communities, with the smaller label as ``src``."""
-    crossing = _between_labels(membership, edges).where("src <> dst")
+    crossing = between_communities(membership, edges).where("src <> dst")
     return merge_parallel_edges(crossing).select("src", "dst", "weight")
 
 
@@ -25,8 +31,8 @@ def fold_communities(
     """
     loops = state.selectExpr("id AS src", "id AS dst", "self_weight / 2 AS weight")
     weighted = edges.select("src", "dst", "weight").union(loops)
-    folded = merge_parallel_edges(_between_labels(state if labels is None else labels, weighted))
-    return folded.select("src", "dst", "weight")
+    folded = between_communities(state if labels is None else labels, weighted)
+    return merge_parallel_edges(folded).select("src", "dst", "weight")
 
 
 def community_internal_weights(state: DataFrame, edges: DataFrame) -> DataFrame:
@@ -59,8 +65,3 @@ def unfold(
         old_degrees = weighted_degrees(Graph(old_edges))
         weights = weights.drop("degree").join(old_degrees, "id", "left").fillna(0.0, "degree")
     return singletons(weights), folded.where("src <> dst")
-
-
-def _between_labels(membership: DataFrame, edges: DataFrame) -> DataFrame:
-    labelled = label_ends(edges, membership)
-    return labelled.selectExpr("src_community AS src", "dst_community AS dst", "weight")

@@ -95,7 +95,8 @@ def _finish_cascades(pairs: DataFrame, estimates: DataFrame) -> DataFrame:
         .agg(F.expr("count_if(other >= estimate) - estimate AS spare"))
     )
     tight = save(support.where("spare <= 0"), "support").rows
-    sets = tight.join(connected_pieces(pairs, tight.selectExpr("id", "estimate AS community")), "id")
+    by_estimate = tight.selectExpr("id", "estimate AS community")
+    sets = tight.join(connected_pieces(pairs, by_estimate), "id")
     short = sets.where("spare < 0").select("component").distinct()
     falling = lookup(sets, short, "component").selectExpr("id", "1 AS fall")
     return estimates.join(falling, "id", "left").selectExpr(

@@ -165,7 +165,7 @@ def language_enrichment(members: DataFrame) -> DataFrame:
             "members",
             "expected",
             "members / expected AS lift",
-            f"IF(greatest(size, speakers) < everyone, (members - expected) / sqrt({variance}), NULL)"
+            f"IF(everyone IN (size, speakers), NULL, (members - expected) / sqrt({variance}))"
             " AS z_score",
         )
     )

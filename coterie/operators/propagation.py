@@ -36,7 +36,7 @@ def spread_labels(pairs: DataFrame, labels: DataFrame) -> DataFrame:
             )
         )
         if waves:
-            # A neighbour of the last wave can only have been reached by that wave or the one before.
+            # Only the last two waves can have reached a neighbour of the last one.
             reached = reached.join(read_together(waves[-2:]), "id", "left_anti")
         waves.append(save(reached, "wave", reached="count(*)"))
     unlabelled = open_links.select("id").union(labels.where("community IS NULL").select("id"))

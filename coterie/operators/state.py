@@ -57,7 +57,7 @@ def apply_labels(vertices: DataFrame, membership: DataFrame) -> DataFrame:
 
 
 def relabel(rows: DataFrame, upper: DataFrame, *, keep_unmatched: bool = False) -> DataFrame:
-    """Replace each row's ``community`` by the community that this label has, as an id, in ``upper``.
+    """Replace each row's ``community`` by the one that this label has, as an id, in ``upper``.
 
     A row whose label is not in ``upper`` is dropped, or with ``keep_unmatched`` left as it is.
     """
@@ -92,7 +92,9 @@ def community_totals(state: DataFrame) -> DataFrame:
 def with_community_totals(vertices: DataFrame) -> DataFrame:
     """Complete rows of ``id, community, self_weight, degree`` to a state."""
     totals = community_totals(vertices)
-    return lookup(vertices.drop("community_total"), totals, "community").select(*STATE_COLUMNS)
+    # Being an outer join, this is optimized away wherever the totals go unused.
+    state = lookup(vertices.drop("community_total"), totals, "community", "left")
+    return state.select(*STATE_COLUMNS)
 
 
 def labeled_state(graph: Graph, membership: DataFrame) -> DataFrame:

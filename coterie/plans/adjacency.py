@@ -26,7 +26,9 @@ DEFAULT_BROADCAST_VERTICES = 1_000_000
 BROADCAST_WIDTH = 4
 
 MIN_PARTITION_ROWS = 40_000
-MAX_PARTITION_ROWS = 4_000_000
+MAX_PARTITION_ROWS = 2_000_000
+# Beyond this the bookkeeping of a shuffle costs more than spilling does.
+MAX_PARTITIONS = 100_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -41,7 +43,8 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     slots = max(
         spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     )
-    return max(2, min(slots, rows // MIN_PARTITION_ROWS), math.ceil(rows / MAX_PARTITION_ROWS))
+    to_fit_memory = min(math.ceil(rows / MAX_PARTITION_ROWS), MAX_PARTITIONS)
+    return max(2, min(slots, rows // MIN_PARTITION_ROWS), to_fit_memory)
 
 
 class Adjacency:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coterie.jobs.detect import detect, detect_and_profile, detect_from_exports, resume_detection
 from coterie.operators import hierarchy, moves, variants
 from coterie.operators.cliques import louvain_on_cliques
+from coterie.operators.contraction import between_communities
 from coterie.operators.graph import Graph
 from coterie.operators.profile import attach_attributes, attribute_shares, with_sizes
 from coterie.operators.subcommunities import subcommunities
@@ -23,7 +24,8 @@ def detect_communities_from_csv(
 ) -> DataFrame:
     """Detect communities in the two CSV exports, save every level as text and give all levels."""
     tables = Tables(spark, folder)
-    edges, accounts = (restore_export(tables.read(name)) for name in ("edge_lines", "account_lines"))
+    edges = restore_export(tables.read("edge_lines"))
+    accounts = restore_export(tables.read("account_lines"))
     return detect_from_exports(edges, accounts, output_for(spark, output)).states()
 
 
@@ -56,6 +58,13 @@ def detect_and_profile_communities(
     return detect_and_profile(tables.friendships(), accounts, "language", destination).shares
 
 
+def louvain(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the teams into ever larger scenes by their friendships, and give every level."""
+    tables = Tables(spark, folder)
+    teams = Graph(between_communities(tables.teams(), tables.friendships()))
+    return hierarchy.louvain(teams).states()
+
+
 def modularity_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Give the size, passes, moves and modularity of each level of a run on the friendships."""
     run = RunFolder(spark, output_for(spark, output).root)
@@ -75,7 +84,7 @@ def local_moving(spark: SparkSession, folder: str, output: str | None = None) ->
 
 
 def resolution_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare detections at resolutions 0.5, 1 and 2, to choose how coarse communities should be."""
+    """Compare runs at resolutions 0.5, 1 and 2, to choose how coarse communities should be."""
     return variants.resolution_scan(Graph(Tables(spark, folder).friendships()), (0.5, 1.0, 2.0))
 
 
@@ -99,10 +108,8 @@ def subcommunities_within_teams(spark: SparkSession, folder: str) -> DataFrame:
 def resume_detection_from_saved_level(spark: SparkSession, folder: str) -> DataFrame:
     """Finish the archived, stopped run from its last saved level, and give the new levels."""
     run = RunFolder(spark, restore_run(Tables(spark, folder).read("level_lines")), overwrite=True)
-    try:
-        return resume_detection(run).states().select("level", "id", "community")
-    except FileNotFoundError:
-        return run.read_hierarchy()
+    saved = run.read_hierarchy()
+    return saved if saved.isEmpty() else resume_detection(run).states().select(*saved.columns)
 
 
 def copurchase_brand_communities(spark: SparkSession, folder: str) -> DataFrame:

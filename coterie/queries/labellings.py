@@ -64,11 +64,13 @@ def modularity(spark: SparkSession, folder: str) -> DataFrame:
     """Score the present and the former teams by their modularity on the interaction graph."""
     tables = Tables(spark, folder)
     edges = tables.interactions()
-    weights = save(state.vertex_weights(Graph(edges)), "vertices").rows
+    teams = tables.read("team_members").withColumnRenamed("numeric_id", "id")
+    vertices = save(state.vertex_weights(Graph(edges)).join(teams, "id", "left"), "vertices").rows
 
     def score(column: str) -> DataFrame:
-        labels = state.with_community_totals(state.apply_labels(weights, tables.teams(column)))
-        return quality.modularity(labels, edges).selectExpr(f"'{column}' AS labelling", "*")
+        labels = vertices.selectExpr("*", f"coalesce({column}, id) AS community")
+        scores = quality.modularity(state.with_community_totals(labels), edges)
+        return scores.selectExpr(f"'{column}' AS labelling", "*")
 
     return score("team_id").unionByName(score("former_team_id"))
 

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from coterie.jobs.load import load_level_vertices
 from coterie.jobs.report import report_on_run
 from coterie.operators import hierarchy, saved_runs
-from coterie.operators.graph import Graph
+from coterie.operators.graph import Graph, merge_parallel_edges
 from coterie.operators.level_graph import LevelGraph
-from coterie.operators.state import with_community_totals
+from coterie.operators.state import labeled_state, with_community_totals
 from coterie.plans.scratch import save
 from coterie.queries.inputs import output_for
 from coterie.sources.archives import restore_export, restore_run
 from coterie.sources.exports import last_values_by_id
-from coterie.sources.runs import RunFolder, parse_vertex_lines
+from coterie.sources.runs import RunFolder, history_table, parse_vertex_lines
 from coterie.sources.tables import Tables
 
 
@@ -28,6 +28,31 @@ def write_level_text(spark: SparkSession, folder: str, output: str | None = None
     return run.read_lines()
 
 
+def write_level_vertices(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Save the interaction graph's vertices, labelled by team, as a table and read them back."""
+    tables = Tables(spark, folder)
+    run = RunFolder(spark, output_for(spark, output).root, "parquet")
+    run.write_level_vertices(labeled_state(Graph(tables.interactions()), tables.teams()), 0)
+    return run.read_level_vertices()
+
+
+def write_level_edges(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Save the merged, weighted interactions as the text edges of level 0 and read them back."""
+    run = RunFolder(spark, output_for(spark, output).root)
+    run.write_level_edges(merge_parallel_edges(Tables(spark, folder).interactions()), 0)
+    return run.read_level_edges()
+
+
+def write_modularity_history(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Write a true history for the archived run, whose own is stale, and read it back."""
+    run = RunFolder(spark, output_for(spark, output).root)
+    levels = hierarchy_level_summary(spark, folder).select("level", "modularity")
+    run.write_modularity_history(dict(levels.collect()))
+    return history_table(spark, run.read_modularity_history())
+
+
 def read_level_vertices(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the vertex lines of the archived run into one typed table, partitioned by level."""
     return load_level_vertices(_archived_run(spark, folder), output_for(spark, output))
@@ -53,7 +78,7 @@ def flatten_hierarchy(spark: SparkSession, folder: str, output: str | None = Non
 def community_language_report(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """Give the language mix of the archived run's top-level communities, matching by line number."""
+    """Give the language mix of the archived run's top communities, matching by line number."""
     accounts = restore_export(Tables(spark, folder).read("account_lines"), in_order=True)
     return report_on_run(_archived_run(spark, folder), accounts, output_for(spark, output)).shares
 

@@ -16,7 +16,7 @@ teams AS (
 -- Each edge from both ends, with the label of this end and of the other.
 friend_ends AS (
     SELECT e.*, coalesce(a.community, e.id) AS community, coalesce(b.community, other) AS candidate
-    FROM (FROM friend_edges UNION ALL SELECT dst, src, weight FROM friend_edges) e(id, other, weight)
+    FROM (FROM friend_edges UNION ALL SELECT dst, src, 1 FROM friend_edges) e(id, other, weight)
     LEFT JOIN teams a ON a.id = e.id
     LEFT JOIN teams b ON b.id = e.other
 ),
@@ -117,7 +117,7 @@ level_vertices AS (
 ),
 level_edges AS (
     SELECT level, a AS src, b AS dst, x AS weight
-    FROM (SELECT DISTINCT level, line, a, b, x FROM level_fields WHERE well_formed AND NOT is_vertex)
+    FROM (SELECT DISTINCT * FROM level_fields WHERE well_formed AND NOT is_vertex)
 ),
 chains AS (
     SELECT level, id, community FROM level_vertices WHERE level = 0

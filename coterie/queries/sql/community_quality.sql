@@ -1,6 +1,7 @@
 SELECT community, members, inner_pairs, cut_pairs,
        inner_pairs / nullif(members * (members - 1) / 2, 0) AS density,
-       cut_pairs / nullif(least(volume, (SELECT count(*) FROM neighbors) - volume), 0) AS conductance
+       cut_pairs / nullif(least(volume, (SELECT count(*) FROM neighbors) - volume), 0)
+           AS conductance
 FROM (
     SELECT a.community, count(DISTINCT a.id) AS members, count(other) AS volume,
            count(*) FILTER (a.community = b.community) // 2 AS inner_pairs,

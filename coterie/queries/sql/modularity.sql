@@ -7,7 +7,8 @@ WITH labels AS (
 shares AS (
     SELECT a.labelling, a.label, sum(sum(weight)) OVER (PARTITION BY a.labelling) AS m,
            sum(if(a.label = b.label, weight, 0)) / m
-               - sum(weight) * sum(sum(weight)) OVER (PARTITION BY a.labelling, a.label) / m / m AS q
+               - sum(weight) * sum(sum(weight)) OVER (PARTITION BY a.labelling, a.label) / m / m
+               AS q
     FROM chat_ends e
     JOIN labels a ON a.id = e.id
     JOIN labels b ON b.id = e.other AND b.labelling = a.labelling

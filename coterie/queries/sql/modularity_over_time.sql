@@ -19,6 +19,8 @@ SELECT day, coalesce(sum(n) // 2, 0)::BIGINT AS edges,
        coalesce(sum(inside) / sum(n) - sum(n ** 2) / sum(n) ** 2, 0) AS modularity
 FROM days
 LEFT JOIN (
-    SELECT day, count(*) AS n, count(*) FILTER (is_inner) AS inside FROM ends GROUP BY day, community
+    SELECT day, count(*) AS n, count(*) FILTER (is_inner) AS inside
+    FROM ends
+    GROUP BY day, community
 ) USING (day)
 GROUP BY day

@@ -25,5 +25,6 @@ sums AS (
 )
 SELECT compared_with, vertices, communities, classes, purity,
        2 * information / nullif(entropies, 0) AS nmi,
-       (both_pairs * all_pairs - a * b) / nullif((a + b) / 2 * all_pairs - a * b, 0) AS adjusted_rand
+       (both_pairs * all_pairs - a * b) / nullif((a + b) / 2 * all_pairs - a * b, 0)
+           AS adjusted_rand
 FROM sums

@@ -100,7 +100,10 @@ def read_attributes_by_position(
     """
     positions = {name: list(fields).index(name) for name in columns}
     needed = max(positions.values()) + 1
-    values = [f"{typed_field('_fields', at, fields[name])} AS `{name}`" for name, at in positions.items()]
+    values = [
+        f"{typed_field('_fields', position, fields[name])} AS `{name}`"
+        for name, position in positions.items()
+    ]
     rows = (
         read_lines(spark, path)
         .selectExpr(f"{split_fields('line', needed)} AS _fields")

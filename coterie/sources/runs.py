@@ -66,6 +66,12 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
     return classified.where("well_formed").select("level", *EDGE_LINES.fields)
 
 
+def history_table(spark: SparkSession, history: Mapping[int, float]) -> DataFrame:
+    """Return the modularity of each level as rows of ``level, modularity``, in level order."""
+    rows = [{"level": level, "modularity": history[level]} for level in sorted(history)]
+    return small_table(spark, rows, "level int, modularity double")
+
+
 @dataclass(frozen=True)
 class Progress:
     """How far a run has come, and with which settings. ``top_level`` is -1 before level 0."""
@@ -110,8 +116,7 @@ class RunFolder:
 
     def write_modularity_history(self, history: Mapping[int, float]) -> None:
         """Set the single file in ``qvalues`` to one ``(level,modularity)`` line per level."""
-        rows = [{"level": level, "modularity": history[level]} for level in sorted(history)]
-        table = small_table(self.spark, rows, "level int, modularity double")
+        table = history_table(self.spark, history)
         lines = table.select(F.format_string(f"{MODULARITY_TEMPLATE}\n", *table.columns)).collect()
         folder = f"{self.root}/{MODULARITY_FOLDER}"
         path = next(iter(files.data_files(self.spark, folder)), f"{folder}/part-00000")
@@ -119,10 +124,11 @@ class RunFolder:
 
     def write_level_modularity(self, modularity: float, level: int) -> None:
         """Add the modularity of ``level`` to that of the levels below it."""
-        below = {number: q for number, q in self.read_modularity_history().items() if number < level}
+        saved = self.read_modularity_history()
+        below = {number: score for number, score in saved.items() if number < level}
         self.write_modularity_history(below | {level: modularity})
         if self.format == "parquet":
-            row = small_table(self.spark, [{"modularity": modularity}], "modularity double")
+            row = history_table(self.spark, {level: modularity}).drop("level")
             row.write.mode(self._mode).parquet(f"{self.root}/modularity/level={level}")
 
     def read_modularity_history(self) -> dict[int, float]:

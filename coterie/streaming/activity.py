@@ -38,7 +38,7 @@ class CommunityActivity(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add the changes that were not counted before."""
-        with self._seen.admit(valid_changes(batch).distinct(), batch_id) as changes:
+        with self._seen.admit(valid_changes(batch), batch_id) as changes:
             counts = (
                 label_ends(changes, self._membership)
                 .selectExpr(

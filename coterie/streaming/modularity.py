@@ -38,8 +38,10 @@ class ModularityTracker(StreamJob):
             "weight AS community_total",
         )
         self.totals.merge_batch(ends, batch_id)
-        overall = self.result().selectExpr(
-            f"{batch_id}L AS batch_id", "coalesce(sum(q), 0) AS modularity"
+        inside = "2 * sum(inner_weight) / sum(community_total)"
+        by_chance = "sum(pow(community_total, 2)) / pow(sum(community_total), 2)"
+        overall = self.totals.read().selectExpr(
+            f"{batch_id}L AS batch_id", f"coalesce({inside} - {by_chance}, 0) AS modularity"
         )
         self.history.merge_batch(overall, batch_id)
 

@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_rows, write_tables
 
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,9 +18,9 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that a day taken in the session's zone would be noticed.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        # The tests run thousands of tiny jobs, so compiling quickly beats compiling well.
+        # The tests run thousands of tiny jobs: keep their generated code, and their buffers small.
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.buffer.pageSize", "1m")
         .getOrCreate()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from itertools import combinations
 
-from coterie.queries import over_common_views
+from coterie.queries import defining_sql, over_common_views
 from tests import brute_force as brute
 from tests.support import connect
 
@@ -41,6 +41,14 @@ class Expected:
         labels = brute.top_labels(brute.louvain(brute.matrix_of(self._friends, self._accounts)))
         return _shares(labels, dict(self._rows("SELECT id, language FROM latest")))
 
+    def louvain(self):
+        edges = [tuple(self._teams.get(end, end) for end in edge) for edge in self._friends]
+        return _states(brute.louvain(brute.matrix_of(edges)))
+
+    def write_modularity_history(self):
+        summary = self._connection.sql(defining_sql("hierarchy_level_summary"))
+        return summary.select("level, modularity").fetchall()
+
     def modularity_history(self):
         return [
             (
@@ -64,7 +72,7 @@ class Expected:
             levels = brute.louvain(brute.matrix_of(self._friends), resolution)
             sizes = Counter(brute.top_labels(levels).values())
             largest = max(sizes.values(), default=0)
-            rows.append((resolution, len(levels), len(sizes), largest, float(levels[-1].modularity)))
+            rows.append((resolution, len(levels), len(sizes), largest, levels[-1].modularity))
         return rows
 
     def detect_connected_communities(self):
@@ -80,7 +88,7 @@ class Expected:
         return [
             (vertex, team, label)
             for team, ids in members.items()
-            for vertex, label in brute.local_moving(brute.matrix_of(edges[team], ids)).labels.items()
+            for vertex, label, *_ in brute.local_moving(brute.matrix_of(edges[team], ids)).state()
         ]
 
     def resume_detection_from_saved_level(self):
@@ -95,7 +103,8 @@ class Expected:
             [edge for edge in edges if edge[0] in labels and edge[1] in labels]
             + [(vertex, vertex, weight / 2) for vertex, _, weight in saved]
         )
-        levels = brute.louvain(brute.contract(matrix, labels), start=brute.modularity(matrix, labels))
+        saved_modularity = brute.modularity(matrix, labels)
+        levels = brute.louvain(brute.contract(matrix, labels), start=saved_modularity)
         return [(top + 1 + row[0], *row[1:3]) for row in _states(levels)]
 
     def copurchase_brand_communities(self):

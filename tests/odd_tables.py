@@ -115,9 +115,9 @@ def _edge_lines(friendships: list[tuple]) -> list[str | None]:
     return [
         header,
         *(f"{a},{b}" for a, b in friendships),
-        *(header, f"﻿{header}", "﻿1,2", "+1,002", "-0,1,more,é", "1,2,", "1,2\r", "", None),
+        *(header, f"\ufeff{header}", "\ufeff1,2", "+1,002", "-0,1,more,é", "1,2,", "1,2\r"),
         *("1, 2", "1,2 ", '"1","2"', "1;2", "1", ",2", "1,2.0", "1e1,2", "١,2", "+,1", "--1,2"),
-        *(f"{HIGHEST + 1},1", f"{'0' * 30}4,5", f"1,2,{'x' * 5000}"),
+        *(f"{HIGHEST + 1},1", f"{'0' * 30}4,5", f"1,2,{'x' * 5000}", "", None),
     ]
 
 
@@ -137,12 +137,13 @@ def _account_lines(rng: random.Random) -> list[str | None]:
 def _level_lines(rng: random.Random) -> list[tuple]:
     folders: dict[str, list[str | None]] = {"qvalues": ["(0,0.25)"], "level_4_edges": ["cut"]}
     for level, (count, labels) in enumerate([(30, 14), (14, 10), (10, 7)]):
-        vertices = [vertex_line(v, v % labels, self_weight=f"{2 * level}.0") for v in range(1, count)]
+        vertices = [vertex_line(v, v % labels, "1.0", f"{2 * level}.0") for v in range(1, count)]
         vertices += [vertices[0], vertex_line(2, 3), vertex_line(-4, 1, "1.0E7", "5.0E-1", "3")]
         vertices += [None, "", vertices[3][:-1], f" {vertices[4]}", vertices[5] * 2]
         vertices += [vertex_line(HIGHEST + 1, 1), vertex_line(1, 1, "1E999"), vertex_line("+1", 1)]
         vertices += [vertex_line(1, 1, "-1.0"), vertex_line(1, 1, "1e7"), vertex_line(77, 77)]
-        edges = [f"Edge({rng.randrange(count)},{rng.randrange(count)},9.5)" for _ in range(count + 6)]
+        ends = [(rng.randrange(count), rng.randrange(count)) for _ in range(count + 6)]
+        edges = [f"Edge({src},{dst},9.5)" for src, dst in ends]
         edges += [edges[0], "Edge(1,2,1.0)", "Edge(1,2,1.00)", "Edge(3,4,0.0)", "Edge(1,2)", None]
         folders |= {f"level_{level}_vertices": vertices, f"level_{level}_edges": edges}
     return [

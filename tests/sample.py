@@ -50,4 +50,4 @@ def write_exports(folder: Path) -> tuple[str, str]:
 
 def read_folder(folder: Path) -> list[str]:
     """Return the sorted lines of all shards in a text folder."""
-    return sorted(line for shard in folder.glob("part-*") for line in shard.read_text().splitlines())
+    return sorted(line for part in folder.glob("part-*") for line in part.read_text().splitlines())

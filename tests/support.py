@@ -100,4 +100,4 @@ def _close(a: object, b: object) -> bool:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [(cell is None, round(cell, 6) if isinstance(cell, float) else cell) for cell in row]

@@ -70,7 +70,7 @@ def test_hundreds_of_random_graphs_match_brute_force(spark):
     rng = random.Random(3)
     edges, parents, expected = [], {}, []
     for parent in range(300):
-        ids = [100 * parent - 9000 + offset for offset in rng.sample(range(100), rng.randint(1, 14))]
+        ids = [100 * parent - 9000 + step for step in rng.sample(range(100), rng.randint(1, 14))]
         own = [
             (rng.choice(ids), rng.choice(ids), rng.choice([0.5, 1.0, 1.0, 3.0]))
             for _ in range(rng.randint(0, 30))
@@ -139,7 +139,8 @@ def test_contraction_keeps_total_weight_and_modularity(spark):
 
 def test_build_graph_resolves_repeated_ids_and_keeps_any_attribute(spark):
     edges = frame(spark, [(1, 2), (None, 3)], "src int, dst int")
-    listed = frame(spark, [(1, "b"), (1, "a"), (9, None), (None, "c")], "id int, `home town` string")
+    rows = [(1, "b"), (1, "a"), (9, None), (None, "c")]
+    listed = frame(spark, rows, "id int, `home town` string")
     expected = [(1, True, True, "a"), (2, False, True, None), (9, True, False, None)]
     assert_rows(build_graph(edges, listed).vertices, expected)
 
@@ -153,7 +154,8 @@ def test_flatten_to_a_chosen_level_and_across_a_gap(spark):
 
 def test_large_cliques_give_the_same_levels_as_their_pairs(spark):
     rng = random.Random(1)
-    cliques = [range(12), range(8, 20), range(9, 15), *(rng.sample(range(36), 3) for _ in range(22))]
+    cliques = [range(12), range(8, 20), range(9, 15)]
+    cliques += [rng.sample(range(36), 3) for _ in range(22)]
     rows = [(number, vertex) for number, clique in enumerate(cliques) for vertex in clique]
     members = frame(spark, rows + rows[:5] + [(0, None), (0, 99)], "clique bigint, id bigint")
     run = louvain_on_cliques(

@@ -77,7 +77,8 @@ def test_similar_sets_are_exact_however_the_work_is_divided(spark, threshold, ra
     rng = random.Random(4)
     sets = {n: {int(rng.expovariate(0.1)) for _ in range(rng.randint(1, 16))} for n in range(120)}
     rows = frame(spark, [(n, v) for n, ids in sets.items() for v in ids], "community long, id long")
-    scores = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
+    pairs = combinations(sets, 2)
+    scores = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
     found = similar_communities(rows, threshold=threshold, rare_limit=rare_limit)
     assert_rows(found, [row for row in scores if row[2] >= threshold])
 
@@ -104,4 +105,5 @@ def test_samples_are_whole_uniform_and_repeatable(spark):
     ],
 )
 def test_agreement_at_its_limits(spark, rows, expected):
-    assert_rows(partition_agreement(frame(spark, rows, "community long, old long"), "old"), [expected])
+    labels = frame(spark, rows, "community long, old long")
+    assert_rows(partition_agreement(labels, "old"), [expected])

@@ -66,7 +66,7 @@ def test_line_numbers_do_not_depend_on_splits_or_parts(spark, tmp_path):
 
 
 def test_restored_lines_keep_their_text(spark):
-    lines = ["﻿a", "b\r", "c\rd", " e ", "", "é "]
+    lines = ["\ufeffa", "b\r", "c\rd", " e ", "", "é\u2028"]
     archive = frame(spark, enumerate(lines), "line_pos bigint, line string")
     restored = read_lines(spark, restore_export(archive, in_order=True))
     assert_rows(restored, [(line,) for line in lines])

@@ -75,7 +75,7 @@ def test_an_accounts_own_label_does_not_reach_its_prediction(spark, predict, col
     chosen = accounts.dropna().join(teams, "id").agg(F.max("id")).first()[0]
     changed = accounts.withColumn(column, F.expr(f"IF(id = {chosen}, {altered}, {column})"))
     before, after = (
-        predict(table, pairs, teams).where(f"id = {chosen}").first() for table in (accounts, changed)
+        predict(rows, pairs, teams).where(f"id = {chosen}").first() for rows in (accounts, changed)
     )
     assert before[1] != after[1]
     assert before[2:] == pytest.approx(after[2:], abs=1e-9)

@@ -42,7 +42,7 @@ def two_groupings(received):
 
 
 def test_lookup_splits_a_hot_key_even_between_aggregates(spark):
-    rows = spark.range(90_000, numPartitions=8).selectExpr("xxhash64(id) AS x", "id % 3 * id AS key")
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("xxhash64(id) AS x", "id % 3 * id AS key")
     totals = rows.groupBy("key").count()
     with session_settings(spark, TINY_PARTITIONS):
         plain, safe = (
