@@ -44,19 +44,24 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Set the content of one small file. Readers see the old text or the new, never a part."""
+    """Set the content of one small file.
+
+    Where the file system can rename over a file, readers see the old text or the new, never a part.
+    """
     hadoop = spark._jvm.org.apache.hadoop.fs
     system, location = locate(spark, path)
+    can_swap = system.getConf().get(f"fs.AbstractFileSystem.{system.getUri().getScheme()}.impl")
     draft = hadoop.Path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
-    stream = system.create(draft)
+    stream = system.create(draft if can_swap else location)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
-    context.rename(draft, location, options)
+    if can_swap:
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(draft, location, options)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:

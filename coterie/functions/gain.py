@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-
-def double(value: float) -> str:
-    """Return the SQL literal of a finite double, without loss."""
-    return f"{float(value)!r}D"
+from coterie.functions.numbers import double
 
 
 def scaled_gain(total_weight: str, *, resolution: float = 1.0, compat: bool = False) -> str:

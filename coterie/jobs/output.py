@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coterie.sources import files
+from coterie import files
 
 log = logging.getLogger(__name__)
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.functions.gain import double
-from coterie.operators.graph import both_directions
+from coterie.functions.numbers import double
+from coterie.operators.graph import both_directions, neighbor_counts
 from coterie.plans.joins import lookup
 from coterie.plans.ordering import top_per_group
 from coterie.plans.scratch import save
@@ -27,12 +27,14 @@ def predict_language(
     *,
     community_weight: float = 2.0,
     overall_weight: float = 1.0,
+    hub_degree: int = 100,
 ) -> DataFrame:
     """Return ``id, known_language, predicted_language, confidence`` for every account.
 
     ``community_weight`` is the number of friends that the community's mix is worth, and
-    ``overall_weight`` the number of members that the overall mix is worth. ``confidence`` is the
-    model's probability of its prediction.
+    ``overall_weight`` the number of members that the overall mix is worth. A hub's language says
+    little about its followers, so no account casts more than ``hub_degree`` whole votes in all.
+    ``confidence`` is the model's probability of its prediction.
     """
     saved = save(
         accounts.selectExpr("id", "nullif(language, '') AS known_language").join(
@@ -53,10 +55,15 @@ def predict_language(
     )
     favourites = overall.orderBy(F.desc("overall"), F.desc("language")).take(CONTENDERS)
     everywhere = F.array(*(F.lit(row.language) for row in favourites)).cast("array<string>")
-    voters = known.selectExpr("id AS neighbor", "language")
+    # Votes lie on a binary grid, so that their sums, and hence ties, are exact.
+    voters = known.join(neighbor_counts(pairs), "id").selectExpr(
+        "id AS neighbor",
+        "language",
+        f"rint(1024 * least({hub_degree} / neighbors, 1)) / 1024 AS votes",
+    )
     votes = lookup(both_directions(pairs), voters, "neighbor")
     candidates = (
-        votes.selectExpr("id", "language", "1 AS votes")
+        votes.select("id", "language", "votes")
         .union(lookup(people, team_favourites, "community").selectExpr("id", "language", "0"))
         .union(people.select("id", F.explode_outer(everywhere), F.lit(0)))
         .groupBy("id", "language")

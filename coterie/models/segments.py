@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.functions.gain import double
+from coterie.functions.numbers import double
 from coterie.plans.scratch import save
 
 FLAG_SHARES = {

@@ -47,7 +47,7 @@ def _component_labels(graph: Graph) -> DataFrame:
     merges: list[Saved] = []
     remaining: Saved | None = None
     while remaining is None or remaining.metrics["edges"]:
-        merges.append(_merge_targets(graph, seed=len(merges)))
+        merges.append(_merge_targets(graph))
         merged = lookup_ends(graph.edges, merges[-1].rows).selectExpr(
             "src_community AS src", "dst_community AS dst"
         )
@@ -67,10 +67,9 @@ def _component_labels(graph: Graph) -> DataFrame:
     return labels
 
 
-def _merge_targets(graph: Graph, seed: int) -> Saved:
+def _merge_targets(graph: Graph) -> Saved:
     """Save ``id, community``: where each vertex arrives after following three pointers."""
-    lowest, own = f"min(xxhash64({seed}, neighbor))", f"xxhash64({seed}, id)"
-    target = f"IF({lowest} < {own}, min_by(neighbor, xxhash64({seed}, neighbor)), id)"
+    target = "IF(min(xxhash64(neighbor)) < xxhash64(id), min_by(neighbor, xxhash64(neighbor)), id)"
     links = graph.with_listed_ids(both_directions(graph.edges))
     pointers = save(
         links.selectExpr("id", "coalesce(neighbor, id) AS neighbor")

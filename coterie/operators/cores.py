@@ -61,6 +61,8 @@ def _core_numbers(pairs: DataFrame, shortcut_every: int) -> DataFrame:
                 previous.discard()
             if not estimates.metrics["drops"]:
                 break
+    edges.discard()
+    degrees.discard()
     return estimates.rows.select("id", "estimate")
 
 

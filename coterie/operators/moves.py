@@ -14,12 +14,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.functions.gain import double, scaled_gain
+from coterie.functions.gain import scaled_gain
+from coterie.functions.numbers import double
 from coterie.operators.graph import Graph, both_directions
 from coterie.operators.level_graph import LevelGraph
-from coterie.plans.adjacency import Adjacency, partitions_for
+from coterie.plans.adjacency import Adjacency
 from coterie.plans.joins import lookup
 from coterie.plans.scratch import Saved, save
+from coterie.plans.sizing import partitions_for
 from coterie.settings import DEFAULT_SETTINGS, Settings
 
 log = logging.getLogger(__name__)

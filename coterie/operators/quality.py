@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.functions.gain import double
+from coterie.functions.numbers import double
 from coterie.operators.graph import edge_ends
 from coterie.operators.state import total_weight
 from coterie.plans.joins import lookup_ends

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.functions.gain import double
+from coterie.functions.numbers import double
 from coterie.operators.graph import both_directions
 from coterie.plans.joins import lookup, lookup_ends
 from coterie.plans.ordering import with_rank

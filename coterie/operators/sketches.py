@@ -75,7 +75,7 @@ def hop_reach(pairs: DataFrame, *, hops: int = 3, precision: int = 10) -> DataFr
         links,
         vertex_count=first.metrics["vertices"],
         link_count=2 * edges.metrics["pairs"],
-        width=2**precision // 8,
+        value_bytes=2**precision,
     ) as adjacency:
         for hop in range(2, hops + 1):
             # The neighbours' balls cover the vertex's own, so it need not be added.
@@ -89,4 +89,5 @@ def hop_reach(pairs: DataFrame, *, hops: int = 3, precision: int = 10) -> DataFr
             reach = reach.join(balls, "id").selectExpr(
                 *reach.columns, f"greatest(size, within_{hop - 1}) AS within_{hop}"
             )
+    edges.discard()
     return reach

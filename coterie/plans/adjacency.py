@@ -3,9 +3,9 @@
 The links are by far the larger side, so they are partitioned once and never shuffled for a join
 again. The counted number of vertices decides how:
 
-* Compact, up to :func:`broadcast_limit` vertices. Links are partitioned by the vertex that
-  receives, and the values are broadcast. A step needs no shuffle at all, and no vertex can have
-  more links than the limit.
+* Compact, if the values of all vertices fit the broadcast limit. Links are partitioned by the
+  vertex that receives, and the values are broadcast. A step needs no shuffle at all. The limit
+  also bounds the hubs, as no vertex has more links than there are vertices.
 * Sliced, beyond it. Links are partitioned by the vertex that sends, with each hub salted over as
   many slices as its degree calls for, and the values are shuffled to meet them.
 """
@@ -15,52 +15,26 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coterie.plans.scratch import Saved, save
-
-BROADCAST_SETTING = "spark.coterie.broadcastVertices"
-DEFAULT_BROADCAST_VERTICES = 1_000_000
-# The limit is stated for values of this many numbers per vertex; wider values lower it.
-BROADCAST_WIDTH = 4
-
-MIN_PARTITION_ROWS = 40_000
-MAX_PARTITION_ROWS = 2_000_000
-# Beyond this the bookkeeping of a shuffle costs more than spilling does.
-MAX_PARTITIONS = 100_000
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """Return the most vertices whose values may be broadcast; none if the session forbids it."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return 0
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_VERTICES)))
-
-
-def partitions_for(spark: SparkSession, rows: int) -> int:
-    """Return a partition count that fills the cluster without making tasks tiny or huge."""
-    slots = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    to_fit_memory = min(math.ceil(rows / MAX_PARTITION_ROWS), MAX_PARTITIONS)
-    return max(2, min(slots, rows // MIN_PARTITION_ROWS), to_fit_memory)
+from coterie.plans.sizing import may_broadcast, partitions_for
 
 
 class Adjacency:
     """Links ``id, neighbor, ...`` along which ``id`` receives the values of ``neighbor``.
 
     ``links`` should hold each ordered pair once and derive from saved tables, so that a lost
-    partition is cheap to rebuild. ``width`` is the number of values per vertex. Use the object as
-    a context manager to free the cache.
+    partition is cheap to rebuild. ``value_bytes`` is the size of one vertex's values. Use the
+    object as a context manager to free the cache.
     """
 
     def __init__(
-        self, links: DataFrame, *, vertex_count: int, link_count: int, width: int = BROADCAST_WIDTH
+        self, links: DataFrame, *, vertex_count: int, link_count: int, value_bytes: int = 24
     ) -> None:
         spark = links.sparkSession
-        numbers = vertex_count * max(width, BROADCAST_WIDTH)
-        self.compact = numbers <= broadcast_limit(spark) * BROADCAST_WIDTH
+        self.compact = may_broadcast(spark, vertex_count, value_bytes)
         self._partitions = partitions_for(spark, link_count)
         self._hubs: Saved | None = None
         if self.compact:

@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from coterie.sources import files
+from coterie import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

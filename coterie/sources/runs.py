@@ -20,6 +20,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coterie import files
 from coterie.functions.level_text import (
     EDGE_LINES,
     MODULARITY_FOLDER,
@@ -30,7 +31,6 @@ from coterie.functions.level_text import (
 )
 from coterie.plans.literals import small_table
 from coterie.settings import Settings
-from coterie.sources import files
 from coterie.sources.exports import read_lines
 
 Format = Literal["text", "parquet"]

@@ -6,8 +6,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coterie.plans.adjacency import partitions_for
 from coterie.plans.scratch import save
+from coterie.plans.sizing import partitions_for
 from coterie.sources.exports import as_lines
 
 

@@ -11,8 +11,8 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from coterie.plans import scratch
-from coterie.plans.adjacency import BROADCAST_SETTING, Adjacency
+from coterie.plans import scratch, sizing
+from coterie.plans.adjacency import Adjacency
 from coterie.plans.joins import lookup
 from coterie.plans.ordering import top_per_group, with_rank, with_total_below
 from coterie.queries import catalog
@@ -54,9 +54,10 @@ def test_lookup_splits_a_hot_key_even_between_aggregates(spark):
     assert "skew=true" in plan_text(safe)
 
 
-def test_a_hub_is_sliced_over_partitions_beyond_the_broadcast_limit(spark, hub_links):
+def test_a_hub_is_sliced_over_partitions_beyond_the_broadcast_limit(spark, hub_links, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_PARTITION_ROWS", LINKS // 8)
     values = spark.range(LINKS + 2).selectExpr("id AS neighbor", "id % 2 AS label")
-    with session_settings(spark, {BROADCAST_SETTING: "1000"}):
+    with session_settings(spark, {sizing.BROADCAST_SETTING: "1000"}):
         adjacency = Adjacency(hub_links, vertex_count=LINKS, link_count=LINKS)
     with adjacency:
         loads = adjacency.links.groupBy(F.spark_partition_id()).count().collect()
