@@ -69,3 +69,9 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     system, location = locate(spark, path)
     if not system.rename(location, locate(spark, new_path)[1]):
         raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """Return the bytes in a file, or in all files below a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()

@@ -70,10 +70,11 @@ def hop_reach(pairs: DataFrame, *, hops: int = 3, precision: int = 10) -> DataFr
         "balls",
         vertices="count(*)",
     )
+    vertex_count = first.metrics["vertices"]
     balls, reach = first.rows, first.rows.selectExpr("id", "size AS within_1")
     with Adjacency(
         links,
-        vertex_count=first.metrics["vertices"],
+        vertex_count=vertex_count,
         link_count=2 * edges.metrics["pairs"],
         value_bytes=2**precision,
     ) as adjacency:
@@ -83,7 +84,7 @@ def hop_reach(pairs: DataFrame, *, hops: int = 3, precision: int = 10) -> DataFr
                 adjacency.gather(balls.selectExpr("id AS neighbor", "ball"))
                 .groupBy("id")
                 .agg(F.expr("hll_union_agg(ball) AS ball"))
-                .withColumn("size", F.expr("hll_sketch_estimate(ball) - 1"))
+                .withColumn("size", F.expr(f"least(hll_sketch_estimate(ball), {vertex_count}) - 1"))
             )
             balls = save(grown if hop < hops else grown.drop("ball"), "balls").rows
             reach = reach.join(balls, "id").selectExpr(

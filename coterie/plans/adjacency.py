@@ -43,6 +43,8 @@ class Adjacency:
             self._hubs = _find_hubs(links, link_count, self._partitions)
             laid_out = self._slice(links).repartition(self._partitions, "neighbor", "slice")
         self.links = laid_out.persist()
+        # Fill the cache now, or each step of the first query would set about filling it.
+        self.links.write.format("noop").mode("append").save()
 
     def __enter__(self) -> Adjacency:
         return self
