@@ -74,7 +74,7 @@ class Sweeper:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._adjacency.__exit__(*failure)
+        self._adjacency.close()
 
     def first_labels(self) -> DataFrame:
         """Return the label table of the graph's starting communities."""

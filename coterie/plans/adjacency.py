@@ -50,6 +50,10 @@ class Adjacency:
         return self
 
     def __exit__(self, *failure: object) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Free the cached links."""
         self.links.unpersist()
         if self._hubs:
             self._hubs.discard()

@@ -106,6 +106,13 @@ class RunFolder:
         """Make the levels up to ``progress.top_level`` the ones that count."""
         files.write_text(self.spark, f"{self.root}/{PROGRESS_FILE}", json.dumps(asdict(progress)))
 
+    def check_writable(self, level: int) -> None:
+        """Fail now if ``level`` could not be saved, rather than after it has been computed."""
+        for line_format in (VERTEX_LINES, EDGE_LINES):
+            path = self._path(line_format, level)
+            if not self.overwrite and files.exists(self.spark, path):
+                raise FileExistsError(f"{path} is left from an earlier attempt; overwrite it")
+
     def write_level_vertices(self, state: DataFrame, level: int) -> None:
         """Save the state of ``level``."""
         self._write(state, VERTEX_LINES, level)
@@ -162,13 +169,14 @@ class RunFolder:
     def _mode(self) -> str:
         return "overwrite" if self.overwrite else "errorifexists"
 
-    def _write(self, rows: DataFrame, line_format: LineFormat, level: int) -> None:
+    def _path(self, line_format: LineFormat, level: int) -> str:
         if self.format == "parquet":
-            writer = rows.select(*line_format.fields).write.mode(self._mode)
-            writer.parquet(f"{self.root}/{line_format.kind}/level={level}")
-        else:
-            writer = rows.select(line_format.render()).write.mode(self._mode)
-            writer.text(f"{self.root}/{line_format.folder(level)}")
+            return f"{self.root}/{line_format.kind}/level={level}"
+        return f"{self.root}/{line_format.folder(level)}"
+
+    def _write(self, rows: DataFrame, line_format: LineFormat, level: int) -> None:
+        columns = line_format.fields if self.format == "parquet" else [line_format.render()]
+        rows.select(*columns).write.save(self._path(line_format, level), self.format, self._mode)
 
     def _read_table(self, line_format: LineFormat) -> DataFrame:
         table = self.spark.read.parquet(f"{self.root}/{line_format.kind}")

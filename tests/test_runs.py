@@ -70,6 +70,8 @@ def test_a_run_that_stops_twice_ends_like_one_that_never_did(spark, tmp_path, mo
         detect(Graph(edge_frame(spark, sample.EDGES)), Output(spark, run.root))
     level_0 = {path: path.stat().st_mtime_ns for path in tmp_path.glob("level_0_*/*")}
     assert run.read_level_edges().where("level > 0").isEmpty()
+    with pytest.raises(FileExistsError, match="level_1_edges"):
+        resume_detection(RunFolder(spark, run.root))
 
     stop_while_saving(monkeypatch, 2)
     with pytest.raises(Stopped):
