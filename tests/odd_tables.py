@@ -116,6 +116,7 @@ def _edge_lines(friendships: list[tuple]) -> list[str | None]:
         header,
         *(f"{a},{b}" for a, b in friendships),
         *(header, f"\ufeff{header}", "\ufeff1,2", "+1,002", "-0,1,more,é", "1,2,", "1,2\r"),
+        *("8,9\n", "8,9\n9,8", "8,9,\n9,8"),
         *("1, 2", "1,2 ", '"1","2"', "1;2", "1", ",2", "1,2.0", "1e1,2", "١,2", "+,1", "--1,2"),
         *(f"{HIGHEST + 1},1", f"{'0' * 30}4,5", f"1,2,{'x' * 5000}", "", None),
     ]
@@ -142,6 +143,7 @@ def _level_lines(rng: random.Random) -> list[tuple]:
         vertices += [None, "", vertices[3][:-1], f" {vertices[4]}", vertices[5] * 2]
         vertices += [vertex_line(HIGHEST + 1, 1), vertex_line(1, 1, "1E999"), vertex_line("+1", 1)]
         vertices += [vertex_line(1, 1, "-1.0"), vertex_line(1, 1, "1e7"), vertex_line(77, 77)]
+        vertices += [f"{vertices[1]}\n", f"{vertices[1]}\r", f"\ufeff{vertices[1]}"]
         ends = [(rng.randrange(count), rng.randrange(count)) for _ in range(count + 6)]
         edges = [f"Edge({src},{dst},9.5)" for src, dst in ends]
         edges += [edges[0], "Edge(1,2,1.0)", "Edge(1,2,1.00)", "Edge(3,4,0.0)", "Edge(1,2)", None]

@@ -91,11 +91,13 @@ def test_row_order_direction_and_partitioning_do_not_matter(spark):
     assert labels_of(moving.labels) == brute.local_moving(brute.matrix_of(sample.EDGES)).labels
 
 
-def test_sweeps_survive_the_loss_of_all_cached_data(spark):
+def test_sweeps_survive_the_loss_of_all_cached_and_shuffled_data(spark):
+    runtime = spark._jvm.org.apache.spark.SparkEnv.get()
     with Sweeper(LevelGraph.of(Graph(edge_frame(spark, TRIANGLES))), Settings()) as sweeper:
         labels = sweeper.sweep(sweeper.first_labels(), *GATES).rows
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-            cached.unpersist(True)
+            runtime.blockManager().master().removeRdd(cached.id(), True)
+        runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
         labels = sweeper.sweep(labels, *GATES).rows
     assert labels_of(labels) == {1: 1, 2: 1, 3: 1, 4: 5, 5: 5, 6: 5}
 
