@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from coterie.plans.scratch import Saved, save
+from coterie.plans.sizing import may_broadcast, partitions_for
+
+# A block of a many-to-many join pairs about this many rows of each side.
+BLOCK_ROWS = 256
 
 
 def lookup(
@@ -17,13 +24,63 @@ def lookup(
     partitioning nothing reuses, which rules out the usual case of an aggregate on the same key
     just before or after. Joining on a hash of the key as well gives the join shuffles of its own,
     so the split is always allowed.
+
+    Keys of different types match by value, as in a plain join.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = f"xxhash64({', '.join(keys)}) AS _route"
-    joined = rows.selectExpr("*", route).join(table.selectExpr("*", route), [*keys, "_route"], how)
+    route = _common_hash(rows.select(*keys), table.select(*keys)).alias("_route")
+    joined = rows.select("*", route).join(table.select("*", route), [*keys, "_route"], how)
     return joined.drop("_route")
 
 
+def lookup_counted(
+    rows: DataFrame, table: DataFrame, on: str, how: str = "inner", *, value_bytes: int
+) -> DataFrame:
+    """Like :func:`lookup`, for ``rows`` that are costly to shuffle, such as whole documents.
+
+    Adaptive execution learns that a table is small only when both sides are being shuffled. Here
+    ``table``, whose rows hold ``value_bytes`` each, is stored and counted first. If it fits the
+    broadcast limit, ``rows`` stay where they are.
+    """
+    stored = save(table, "lookup", rows="count(*)")
+    if may_broadcast(rows.sparkSession, stored.metrics["rows"], value_bytes):
+        return rows.join(F.broadcast(stored.rows), on, how)
+    return lookup(rows, stored.rows, on, how)
+
+
+def join_in_blocks(
+    left: DataFrame, right: DataFrame, on: str, store: Callable[..., Saved] = save
+) -> DataFrame:
+    """Join two tables that may both have many rows for one key.
+
+    Adaptive execution splits by input size, so it leaves a small input with a huge output in one
+    task. Here each key's rows are cut into blocks on both sides, and the pairs of blocks are dealt
+    over as many tasks as the output calls for. Both sides are read twice. ``store`` saves the row
+    counts of the keys.
+    """
+    counts = [
+        side.groupBy(on).agg(F.count("*").alias(name))
+        for side, name in ((left, "_left_rows"), (right, "_right_rows"))
+    ]
+    pairs = "coalesce(sum(double(_left_rows) * _right_rows), 0)"
+    sizes = store(counts[0].join(counts[1], on), "sizes", pairs=pairs)
+    partitions = partitions_for(left.sparkSession, int(sizes.metrics["pairs"]))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        blocks = lookup(side, sizes.rows, on).selectExpr(
+            *side.columns,
+            f"pmod(xxhash64({', '.join(side.columns)}), ceil({own}_rows / {BLOCK_ROWS})) AS {own}",
+            f"explode(sequence(0L, ceil({other}_rows / {BLOCK_ROWS}) - 1)) AS {other}",
+        )
+        return blocks.repartition(partitions, on, "_left", "_right")
+
+    return (
+        dealt(left, "_left", "_right")
+        .join(dealt(right, "_right", "_left"), [on, "_left", "_right"])
+        .drop("_left", "_right")
+    )
+
+
 def lookup_ends(
     edges: DataFrame, vertices: DataFrame, how: str = "inner", *, within: Sequence[str] = ()
 ) -> DataFrame:
@@ -36,3 +93,11 @@ def lookup_ends(
         renamed = vertices.toDF(*(names.get(name, f"{end}_{name}") for name in vertices.columns))
         edges = lookup(edges, renamed, [*within, end], how)
     return edges
+
+
+def _common_hash(left_keys: DataFrame, right_keys: DataFrame) -> Column:
+    """Hash keys as the types they are compared in: an int and an equal bigint hash differently."""
+    if left_keys.dtypes == right_keys.dtypes:
+        return F.expr(f"xxhash64({', '.join(left_keys.columns)})")
+    widened = left_keys.union(right_keys).schema
+    return F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in widened))
