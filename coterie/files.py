@@ -44,9 +44,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the content of one small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Set the content of one small file.
 
-    Where the file system can rename over a file, readers see the old text or the new, never a part.
+    Where the file system can rename over a file, readers see the old one or the new, never a part.
     """
     hadoop = spark._jvm.org.apache.hadoop.fs
     system, location = locate(spark, path)
@@ -54,7 +59,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     draft = hadoop.Path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
     stream = system.create(draft if can_swap else location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if can_swap:

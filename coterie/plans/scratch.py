@@ -7,10 +7,14 @@ every further join multiplies.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,6 +26,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _PROCESS_FOLDER = f"coterie-{uuid.uuid4().hex}"
 _own_tables: set[str] = set()
+_temporary: ContextVar[set[str]] = ContextVar("temporary_tables")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,10 +35,14 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="coterie-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='coterie-')}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -41,6 +50,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{_PROCESS_FOLDER}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Return an unused path in shared storage for intermediate data, which is freed with the rest."""
+    path = new_folder(spark, purpose)
+    _own_tables.add(path)
+    _temporary.get(set()).add(path)
+    return path
+
+
 @dataclass(frozen=True)
 class Saved:
     """A table written by :func:`save`, with the figures that were measured while writing it."""
@@ -61,13 +78,12 @@ def save(frame: DataFrame, purpose: str, **metrics: str) -> Saved:
     they cost no job of their own and count a retried task once.
     """
     spark = frame.sparkSession
-    path = new_folder(spark, purpose)
+    path = scratch_folder(spark, purpose)
     observation = Observation()
     if metrics:
         measures = [F.expr(f"{sql} AS {name}") for name, sql in metrics.items()]
         frame = frame.observe(observation, *measures)
     frame.write.parquet(path)
-    _own_tables.add(path)
     rows = spark.read.schema(frame.schema).parquet(path)
     return Saved(rows, observation.get if metrics else {}, path)
 
@@ -78,6 +94,27 @@ def read_together(tables: Sequence[Saved]) -> DataFrame:
     return first.sparkSession.read.schema(first.schema).parquet(*(table.path for table in tables))
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[Saved], Saved]]:
+    """Free the tables that this thread saves in the block, but those given to the yielded function."""
+    paths: set[str] = set()
+    enclosing = _temporary.get(set())
+
+    def keep(table: Saved) -> Saved:
+        if table.path in paths:
+            paths.remove(table.path)
+            enclosing.add(table.path)
+        return table
+
+    token = _temporary.set(paths)
+    try:
+        yield keep
+    finally:
+        _temporary.reset(token)
+        for path in sorted(paths):
+            _remove_own_table(spark, path)
+
+
 def discard_all(spark: SparkSession) -> None:
     """Free every table that this process saved. Call it once all results are written."""
     for path in sorted(_own_tables):

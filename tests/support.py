@@ -6,10 +6,11 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,8 @@ SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
 def data_folder(scale: str) -> str:
     """Return the folder of the generated tables at ``scale``, such as ``sf0.01``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -74,6 +77,20 @@ def plan_text(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of every table that any thread writes as Parquet in the block."""
+    plans: list[str] = []
+    write = DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *args: object, **options: object) -> None:
+        plans.append(plan_text(writer._df))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Assert the same rows in any order. Floats may differ by rounding, all else not at all."""
     rows = actual.collect() if isinstance(actual, DataFrame) else actual
