@@ -21,7 +21,7 @@ from coterie.plans.scratch import Saved, save
 
 def connected_components(graph: Graph) -> DataFrame:
     """Return ``id, component, size``; a component is named by its smallest id."""
-    labels = _component_labels(graph)
+    labels = component_labels(graph)
     components = labels.groupBy("community").agg(
         F.expr("min(id) AS component"), F.expr("count(*) AS size")
     )
@@ -42,7 +42,7 @@ def split_disconnected(edges: DataFrame, membership: DataFrame) -> DataFrame:
     )
 
 
-def _component_labels(graph: Graph) -> DataFrame:
+def component_labels(graph: Graph) -> DataFrame:
     """Return ``id, community`` with one arbitrary member as the label of each component."""
     merges: list[Saved] = []
     remaining: Saved | None = None

@@ -34,18 +34,17 @@ def lookup(
 
 
 def lookup_counted(
-    rows: DataFrame, table: DataFrame, on: str, how: str = "inner", *, value_bytes: int
+    rows: DataFrame, table: DataFrame, on: str, how: str = "inner", *, count: int, value_bytes: int
 ) -> DataFrame:
     """Like :func:`lookup`, for ``rows`` that are costly to shuffle, such as whole documents.
 
     Adaptive execution learns that a table is small only when both sides are being shuffled. Here
-    ``table``, whose rows hold ``value_bytes`` each, is stored and counted first. If it fits the
-    broadcast limit, ``rows`` stay where they are.
+    ``table`` is known to have ``count`` rows of ``value_bytes`` each. If they fit the broadcast
+    limit, ``rows`` stay where they are.
     """
-    stored = save(table, "lookup", rows="count(*)")
-    if may_broadcast(rows.sparkSession, stored.metrics["rows"], value_bytes):
-        return rows.join(F.broadcast(stored.rows), on, how)
-    return lookup(rows, stored.rows, on, how)
+    if may_broadcast(rows.sparkSession, count, value_bytes):
+        return rows.join(F.broadcast(table), on, how)
+    return lookup(rows, table, on, how)
 
 
 def join_in_blocks(
