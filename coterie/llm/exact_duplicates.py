@@ -63,8 +63,9 @@ def _with_suspects(docs: DataFrame, prefix_chars: int) -> DataFrame:
     head = F.xxhash64(length, F.substring(text, 1, prefix_chars))
     heads = save(docs.select(length.alias("length"), head.alias("head")), "heads").rows
     same_length = lookup(heads, _shared(heads, "length"), "length", "left_semi")
-    suspects = _shared(same_length, "head")
-    return lookup_counted(packed(docs, head=head), suspects, "head", "left", value_bytes=16)
+    suspects = save(_shared(same_length, "head"), "suspects", count="count(*)")
+    rows = packed(docs, head=head)
+    return lookup_counted(rows, suspects.rows, "head", "left", value_bytes=16, **suspects.metrics)
 
 
 def _shared(rows: DataFrame, column: str) -> DataFrame:

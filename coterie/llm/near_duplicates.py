@@ -23,8 +23,9 @@ from coterie.llm.prefix_filter import pairs_between_components
 from coterie.llm.rows import ROW_KEY_BYTES, one_per_group, packed, row_key
 from coterie.llm.shingles import ShingleSets
 from coterie.llm.tasks import Columns, annotate
-from coterie.operators.components import connected_components
-from coterie.operators.graph import Graph, edge_ends, neighbor_pairs
+from coterie.operators.components import component_labels
+from coterie.operators.graph import Graph
+from coterie.operators.state import label_ends, relabel
 from coterie.plans.joins import lookup, lookup_counted, lookup_ends
 from coterie.plans.scratch import Saved, save
 
@@ -71,15 +72,13 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     different texts with one id each their own. Other columns are ignored and an empty table stays
     empty.
     """
-    rows = _grouped_rows(docs, similarity)
-    grouped = rows.where("group IS NOT NULL")
-    firsts = grouped.groupBy("group").agg(F.expr("min(row_key.doc_id) AS component_id"))
-    alone = rows.where("group IS NULL").selectExpr("*", "row_key.doc_id AS component_id")
-    return alone.unionByName(lookup(grouped, firsts, "group")).selectExpr(
+    rows, groups = _rows_and_groups(docs, similarity)
+    first = "coalesce(first_id, row_key.doc_id)"
+    return lookup(rows, groups, "digest", "left").selectExpr(
         "row_key.doc_id",
         "size AS n_shingles",
-        "component_id",
-        "row_key.doc_id <=> component_id AS kept",
+        f"{first} AS component_id",
+        f"row_key.doc_id <=> {first} AS kept",
     )
 
 
@@ -88,18 +87,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
 
     All columns stay unchanged. Rows without words are in no group and all stay.
     """
-    grouped = _grouped_rows(docs, similarity).where("group IS NOT NULL")
-    several = grouped.groupBy("group").count().where("count > 1")
-    members = lookup(grouped, several, "group").select("row_key", "group").distinct()
-    rows = lookup_counted(
-        packed(docs, row_key=row_key()), members, "row_key", "left", value_bytes=ROW_KEY_BYTES
-    )
+    rows, groups = _rows_and_groups(docs, similarity)
+    members = lookup(rows, groups, "digest").select("row_key", "group").distinct()
+    grouped = _with_rows_of(packed(docs, row_key=row_key()), _counted(members, "groups"), "left")
     smallest = "min_by(row, struct(isnull(row.doc_id), row_key))"
-    return one_per_group(rows, "group IS NOT NULL", "group", smallest)
+    return one_per_group(grouped, "group IS NOT NULL", "group", smallest)
+
 
+def _rows_and_groups(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Return ``row_key, size, digest`` of each row, and ``digest, group, first_id`` of some sets.
 
-def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return ``row_key, size, group`` for each row; the group of an empty set is null."""
+    These are the sets whose group has several rows.
+    """
 
     def sign(texts: pa.Array) -> Columns:
         sets = ShingleSets.of(texts, similarity.shingle_words)
@@ -107,47 +106,52 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     texts = docs.select(row_key().alias("row_key"), "text")
     fields = "size bigint, digest binary, halves array<bigint>"
-    signed = save(annotate(texts, ["row_key"], fields, sign), "signatures").rows
+    rows = save(annotate(texts, ["row_key"], fields, sign), "signatures").rows
     # Equal sets go on as one, under a number that the saved table fixes.
-    distinct = signed.where("size > 0").dropDuplicates(["digest"])
+    distinct = (
+        rows.where("size > 0")
+        .groupBy("digest", "halves")
+        .agg(
+            F.expr("min(row_key) AS row_key"),
+            F.expr("min(row_key.doc_id) AS first_id"),
+            F.expr("count(*) AS copies"),
+        )
+    )
     sets = save(distinct.withColumn("id", F.monotonically_increasing_id()), "sets").rows
-    components = _components(texts, sets, similarity)
-    groups = sets.join(components, "id", "left").selectExpr(
-        "digest", "coalesce(component, id) AS group"
+    members = _labelled(sets, _components(texts, sets, similarity)).selectExpr(
+        "digest", "component AS group", "first_id", "copies"
     )
-    rows = lookup(signed, groups, "digest", "left").select("row_key", "size", "group")
-    return save(rows, "groups").rows
+    groups = members.groupBy("group").agg(
+        F.expr("min(first_id) AS first_id"), F.expr("sum(copies) AS copies")
+    )
+    return rows, lookup(members.select("digest", "group"), groups.where("copies > 1"), "group")
 
 
-def _components(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return ``id, component`` for the sets that share a table key with another."""
-    followers = save(_followers(sets, similarity.halves), "buckets").rows
-    star = save(neighbor_pairs(followers.selectExpr("id AS src", "pivot AS dst")), "pairs").rows
-    candidates = sets.join(edge_ends(star).distinct(), "id", "left_semi")
+def _components(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> list[DataFrame]:
+    """Return tables ``id, community`` that, applied in turn, take each set to its component."""
+    candidates = _candidates(sets, similarity.halves)
     shingled = _full_sets(texts, candidates, similarity.shingle_words)
-    components = _connect(_confirmed(star, shingled, similarity.percent).rows, shingled)
+    star = _compared(_pairs_with_pivots(candidates.rows), shingled, similarity.percent).rows
+    components = [component_labels(Graph(star.where("is_link")))]
 
-    divided = (
-        followers.join(components, "id")
-        .groupBy("key")
-        .agg(F.expr("min(component) < max(component) AS is_divided"))
-        .where("is_divided")
-    )
-    crowded = lookup(followers, divided, "key").select("id").distinct()
-    unsettled = shingled.join(components.join(crowded, "id"), "id")
+    # A bucket is connected if all of it is linked to its pivot, and settled if it has two members.
+    divided = star.groupBy("dst").agg(F.expr("count(*) > 1 AND NOT every(is_link) AS is_divided"))
+    crowded = lookup(star, divided.where("is_divided"), "dst").selectExpr("src AS id")
+    unsettled = _labelled(crowded, components).distinct().join(shingled, "id")
     pairs = pairs_between_components(unsettled, similarity.percent)
-    more = _confirmed(pairs, shingled, similarity.percent)
-    if not more.metrics["links"]:
-        return components
-    return _connect(more.rows.union(components), shingled)
+    more = _compared(pairs, shingled, similarity.percent)
+    if more.metrics["links"]:
+        ends = label_ends(more.rows.where("is_link"), components[0])
+        bridges = ends.selectExpr("src_community AS src", "dst_community AS dst")
+        components.append(component_labels(Graph(bridges)))
+    return components
 
 
-def _followers(sets: DataFrame, halves: int) -> DataFrame:
-    """Return ``key, id, pivot`` for all sets of a bucket but its pivot.
+def _candidates(sets: DataFrame, halves: int) -> Saved:
+    """Save the sets that could share a table key, with their left and right halves that could.
 
-    A half key that only one set has cannot be part of a shared table key, so keys are formed from
-    shared halves alone. The pivot is the set with the commonest halves, which in a group of near
-    copies is the least edited.
+    Those are the halves that another set has too. A set is the more typical the more sets have
+    its halves; in a group of near copies, the least edited is the most typical.
     """
     held = sets.selectExpr("id", "posexplode(halves) AS (place, half)")
     shared = held.groupBy("half").count().where("count > 1")
@@ -159,45 +163,59 @@ def _followers(sets: DataFrame, halves: int) -> DataFrame:
             F.expr(f"collect_list(half) FILTER (WHERE place >= {halves}) AS rights"),
             F.expr("ln(sum(count)) + hash(id) * 1e-15 AS typicality"),
         )
+        .where("size(lefts) > 0 AND size(rights) > 0")
     )
+    return _counted(collections.join(sets.select("id", "row_key"), "id"), "candidates")
+
+
+def _pairs_with_pivots(candidates: DataFrame) -> DataFrame:
+    """Form the table keys, and pair each set ``src`` with the most typical ``dst`` of its buckets."""
     keys = (
-        save(collections, "halves")
-        .rows.selectExpr("*", "explode(lefts) AS left_half")
+        candidates.selectExpr("*", "explode(lefts) AS left_half")
         .selectExpr("*", "explode(rights) AS right_half")
-        .selectExpr("id", "typicality", "xxhash64(left_half, right_half) AS key")
+        .selectExpr("id AS src", "typicality", "xxhash64(left_half, right_half) AS key")
     )
     buckets = keys.groupBy("key").agg(
-        F.expr("max_by(id, typicality) AS pivot"), F.expr("count(*) AS members")
+        F.expr("max_by(src, typicality) AS dst"), F.expr("count(*) AS members")
     )
     members = lookup(keys, buckets.where("members > 1"), "key")
-    return members.where("id <> pivot").select("key", "id", "pivot")
+    return members.where("src <> dst").select("src", "dst").distinct()
 
 
-def _full_sets(texts: DataFrame, sets: DataFrame, shingle_words: int) -> DataFrame:
-    """Return ``id, shingles`` for ``sets``, from the texts again: most sets are never needed."""
+def _full_sets(texts: DataFrame, candidates: Saved, shingle_words: int) -> DataFrame:
+    """Return ``id, shingles`` of the candidates, from their texts: most sets are never needed."""
 
     def shingle(batch: pa.Array) -> Columns:
         found = ShingleSets.of(batch, shingle_words)
         return [to_lists(found.hashes.view("int64"), found.offsets)]
 
-    wanted = lookup_counted(texts, sets.select("row_key", "id"), "row_key", value_bytes=ROW_KEY_BYTES)
-    once = wanted.select("id", "text").dropDuplicates(["id"])
-    return save(annotate(once, ["id"], "shingles array<bigint>", shingle), "shingles").rows
+    wanted = _with_rows_of(texts, candidates, "inner").select("id", "text").dropDuplicates(["id"])
+    return save(annotate(wanted, ["id"], "shingles array<bigint>", shingle), "shingles").rows
 
 
-def _confirmed(pairs: DataFrame, shingled: DataFrame, percent: int) -> Saved:
-    """Save the pairs whose full sets are similar enough. Sizes rule many out before sets move."""
-    sizes = shingled.selectExpr("id", "bigint(size(shingles)) AS size")
-    possible = lookup_ends(pairs, sizes).where(
-        f"100 * least(src_size, dst_size) >= {percent} * greatest(src_size, dst_size)"
-    )
+def _compared(pairs: DataFrame, shingled: DataFrame, percent: int) -> Saved:
+    """Save the pairs with ``is_link``: whether their full sets are similar enough."""
     shared = "bigint(size(array_intersect(src_shingles, dst_shingles)))"
-    links = lookup_ends(possible, shingled).where(
-        f"{100 + percent} * {shared} >= {percent} * (src_size + dst_size)"
+    total = "(bigint(size(src_shingles)) + size(dst_shingles))"
+    compared = lookup_ends(pairs, shingled).selectExpr(
+        "* EXCEPT (src_shingles, dst_shingles)",
+        f"100 * {shared} >= {percent} * ({total} - {shared}) AS is_link",
     )
-    return save(links.select("src", "dst"), "links", links="count(*)")
+    return save(compared, "links", links="count_if(is_link)")
+
+
+def _labelled(sets: DataFrame, components: list[DataFrame]) -> DataFrame:
+    """Add each set's ``component``, which is its own id unless it has a link."""
+    sets = sets.withColumn("community", F.col("id"))
+    for labels in components:
+        sets = relabel(sets, labels, keep_unmatched=True)
+    return sets.withColumnRenamed("community", "component")
+
+
+def _counted(table: DataFrame, purpose: str) -> Saved:
+    return save(table, purpose, count="count(*)")
 
 
-def _connect(links: DataFrame, sets: DataFrame) -> DataFrame:
-    components = connected_components(Graph(links, sets.select("id")))
-    return save(components.select("id", "component"), "components").rows
+def _with_rows_of(docs: DataFrame, table: Saved, how: str) -> DataFrame:
+    count = table.metrics["count"]
+    return lookup_counted(docs, table.rows, "row_key", how, count=count, value_bytes=ROW_KEY_BYTES)

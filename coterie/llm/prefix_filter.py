@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coterie.operators.graph import neighbor_pairs
-from coterie.plans.joins import join_in_blocks, lookup
+from coterie.plans.joins import BLOCK_ROWS, lookup
 from coterie.plans.scratch import save
 
+# The smaller set of a pair needs the shared shingle even earlier than the larger one does.
+MAY_BE_SMALLER = "reach >= size"
+
 
 def pairs_between_components(sets: DataFrame, percent: int) -> DataFrame:
     """Return pairs ``src, dst`` that include all with a Jaccard similarity of ``percent`` or more.
@@ -22,21 +25,22 @@ def pairs_between_components(sets: DataFrame, percent: int) -> DataFrame:
     ``sets`` has ``id, component, shingles``. Sets of one component are never paired, so a giant
     group of near copies that is connected already costs nothing.
     """
-    entries = save(_viable(_prefixes(sets, percent)), "prefixes").rows
-    leaders = (
-        entries.groupBy("shingle", "component")
-        .count()
-        .groupBy("shingle")
-        .agg(F.expr("max(struct(count, component)).component AS leader"))
-    )
-    # Of two sets in different components, at least one is outside the shingle's largest.
-    outsiders = lookup(entries, leaders, "shingle").where("component <> leader")
-    sides = (
-        rows.selectExpr("shingle", f"struct(id, component, size, reach) AS {name}")
-        for rows, name in ((outsiders, "a"), (entries, "b"))
+    prefixes = _prefixes(sets, percent)
+    entries = lookup(prefixes, _summaries(prefixes.where(MAY_BE_SMALLER)), "shingle")
+    # A shingle's smaller sets are cut into blocks, numbered from 0 in its leading component and
+    # below 0 in the others. An entry thus meets few sets per block, and skips those of its own
+    # component where they are many.
+    block = "IF(component = leader, pmod(hash(id), leading), -1 - pmod(hash(id), trailing))"
+    blocks = "sequence(-trailing, IF(component = leader, -1, leading - 1))"
+    details = "struct(id, component, size, reach)"
+    smaller = entries.where(MAY_BE_SMALLER).selectExpr(
+        "shingle", f"{block} AS block", f"{details} AS a"
     )
-    pairs = join_in_blocks(*sides, "shingle").where(
-        "a.component <> b.component AND a.size <= b.reach AND b.size <= a.reach"
+    larger = entries.where(
+        "reach >= least_size AND size <= most_reach AND (component <> leader OR trailing > 0)"
+    ).selectExpr("shingle", f"explode({blocks}) AS block", f"{details} AS b")
+    pairs = smaller.join(larger, ["shingle", "block"]).where(
+        "a.component <> b.component AND a.size <= least(b.size, b.reach) AND b.size <= a.reach"
     )
     return neighbor_pairs(pairs.selectExpr("a.id AS src", "b.id AS dst"))
 
@@ -56,12 +60,15 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return save(prefixes.where(f"100 * reach >= {percent} * size"), "prefixes").rows
 
 
-def _viable(prefixes: DataFrame) -> DataFrame:
-    """Keep the entries that fit some entry which could belong to the smaller set of a pair."""
-    smaller = (
-        prefixes.where("reach >= size")
-        .groupBy("shingle")
-        .agg(F.expr("min(size) AS least_size"), F.expr("max(reach) AS most_reach"))
+def _summaries(smaller: DataFrame) -> DataFrame:
+    """Return each shingle's largest component, its numbers of blocks, and what could fit it."""
+    by_component = smaller.groupBy("shingle", "component").agg(
+        F.expr("count(*) AS sets"), F.expr("min(size) AS size"), F.expr("max(reach) AS reach")
+    )
+    return by_component.groupBy("shingle").agg(
+        F.expr("max(struct(sets, component)).component AS leader"),
+        F.expr(f"ceil(max(sets) / {BLOCK_ROWS}) AS leading"),
+        F.expr(f"ceil((sum(sets) - max(sets)) / {BLOCK_ROWS}) AS trailing"),
+        F.expr("min(size) AS least_size"),
+        F.expr("max(reach) AS most_reach"),
     )
-    fitting = lookup(prefixes, smaller, "shingle").where("reach >= least_size AND size <= most_reach")
-    return fitting.select(*prefixes.columns)
