@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from coterie.operators.graph import Graph
 from coterie.operators.level_graph import LevelGraph
-from coterie.operators.moves import Sweeper, move_until_settled
+from coterie.operators.moves import Sweeper, SweeperFactory, move_until_settled
 from coterie.operators.quality import modularity
 from coterie.operators.state import relabel
 from coterie.plans.literals import small_table
@@ -106,13 +106,13 @@ def climb(
     first_level: int = 0,
     modularity_before: float = NO_MODULARITY,
     on_level: Callable[[Level], None] | None = None,
-    sweeper_type: type[Sweeper] = Sweeper,
+    make_sweeper: SweeperFactory = Sweeper,
 ) -> Hierarchy:
     """Run levels from ``graph`` upward, numbering them from ``first_level``."""
     levels: list[Level] = []
     while not (levels and levels[-1].is_last):
         number = first_level + len(levels)
-        moving = move_until_settled(graph, settings, sweeper_type)
+        moving = move_until_settled(graph, settings, make_sweeper)
         coarser, score = contract_and_score(graph, moving.labels, settings)
         level = Level(
             number=number,

@@ -7,8 +7,11 @@ choice points the other way stays where it is.
 
 from __future__ import annotations
 
+import copy
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,7 +23,7 @@ from coterie.operators.graph import Graph, both_directions
 from coterie.operators.level_graph import LevelGraph
 from coterie.plans.adjacency import Adjacency
 from coterie.plans.joins import lookup
-from coterie.plans.scratch import Saved, save
+from coterie.plans.scratch import Saved, save, temporary_tables
 from coterie.plans.sizing import partitions_for
 from coterie.settings import DEFAULT_SETTINGS, Settings
 
@@ -56,19 +59,16 @@ class Sweeper:
         self._vertices = graph.vertices.selectExpr("*", "self_weight + degree AS strength")
         self._label_partitions = partitions_for(graph.edges.sparkSession, graph.vertex_count)
         self._carried = ["strength", "self_weight"] if settings.compat else ["strength"]
-        total_weight = double(graph.total_weight)
+        self._total_weight = double(graph.total_weight)
         if "total_weight" in graph.vertices.columns:
-            total_weight = "total_weight"
-            self._carried.append(total_weight)
-        self._score = scaled_gain(
-            total_weight, resolution=settings.resolution, compat=settings.compat
-        )
+            self._total_weight = "total_weight"
+            self._carried.append(self._total_weight)
+        self._settings = settings
         self._adjacency = Adjacency(
             self._links(graph.edges),
             vertex_count=graph.vertex_count,
             link_count=2 * graph.edge_count + graph.vertex_count,
         )
-        self._drafts: list[Saved] = []
 
     def __enter__(self) -> Sweeper:
         return self
@@ -76,20 +76,41 @@ class Sweeper:
     def __exit__(self, *failure: object) -> None:
         self._adjacency.close()
 
+    def at_resolution(self, resolution: float) -> Sweeper:
+        """Return a sweeper for another resolution, which borrows this one's links."""
+        twin = copy.copy(self)
+        twin._settings = replace(self._settings, resolution=resolution)
+        return twin
+
     def first_labels(self) -> DataFrame:
         """Return the label table of the graph's starting communities."""
         labels = self._vertices.selectExpr("id", "community", "strength", "0 AS moves")
         return self._with_totals(labels)
 
     def sweep(self, labels: DataFrame, *gates: str) -> Saved:
-        """Run one sweep per gate and save the result, with the sum of ``moves`` as a metric."""
-        for gate in gates:
-            labels = self._move(labels, gate)
-            labels = self._with_totals(labels if self._adjacency.compact else self._draft(labels))
-        saved = save(labels, "labels", moves="coalesce(sum(moves), 0)")
-        while self._drafts:
-            self._drafts.pop().discard()
-        return saved
+        """Run one sweep per gate and save the result, with the sum of ``moves`` as a metric.
+
+        On a large graph each sweep writes its labels once, and whoever reads them adds the totals.
+        """
+        moves = "coalesce(sum(moves), 0)"
+        with temporary_tables(labels.sparkSession) as keep:
+            if self._adjacency.compact:
+                for gate in gates:
+                    labels = self._with_totals(self._move(labels, gate))
+                return keep(save(labels, "labels", moves=moves))
+            for gate in gates:
+                saved = save(self._move(labels, gate), "labels", moves=moves)
+                labels = self._with_totals(saved.rows)
+            return replace(keep(saved), rows=labels)
+
+    def final_labels(self, swept: Saved) -> DataFrame:
+        """Return the last result of :meth:`sweep` as a table that is cheap to read many times."""
+        labels = swept.rows.select("id", "community", "community_total")
+        if self._adjacency.compact:
+            return labels
+        stored = save(labels, "labels").rows
+        swept.discard()
+        return stored
 
     def _links(self, edges: DataFrame) -> DataFrame:
         deciders = self._vertices.select("id", *self._carried)
@@ -97,11 +118,6 @@ class Sweeper:
         to_self = deciders.selectExpr("*", "id AS neighbor", "double(NULL) AS weight")
         return lookup(both_directions(edges, "weight"), deciders, "id").unionByName(to_self)
 
-    def _draft(self, rows: DataFrame) -> DataFrame:
-        """Save rows that are read more than once, until the present call of :meth:`sweep` ends."""
-        self._drafts.append(save(rows, "draft"))
-        return self._drafts[-1].rows
-
     def _move(self, labels: DataFrame, gate: str) -> DataFrame:
         return self._adjacency.summarize(
             labels.selectExpr(*SENT), lambda received: self._decide(self._sum_links(received), gate)
@@ -119,7 +135,10 @@ class Sweeper:
 
     def _decide(self, candidates: DataFrame, gate: str) -> DataFrame:
         current = "max(IF(is_current, community, NULL))"
-        choice = f"max(IF({self._score} > 0, struct({self._score}, community), NULL)).community"
+        score = scaled_gain(
+            self._total_weight, resolution=self._settings.resolution, compat=self._settings.compat
+        )
+        choice = f"max(IF({score} > 0, struct({score}, community), NULL)).community"
         label = f"{gate}({current}, {choice})"
         return candidates.groupBy("id").agg(
             F.expr(f"{label} AS community"),
@@ -138,12 +157,15 @@ class Sweeper:
         return lookup(labels, totals, "community")
 
 
+SweeperFactory = Callable[[LevelGraph, Settings], AbstractContextManager[Sweeper]]
+
+
 def move_until_settled(
-    graph: LevelGraph, settings: Settings, sweeper_type: type[Sweeper] = Sweeper
+    graph: LevelGraph, settings: Settings, make_sweeper: SweeperFactory = Sweeper
 ) -> Moving:
     """Run passes on a stored graph until the stop rule of ``settings`` ends the level."""
     moves: list[int] = []
-    with sweeper_type(graph, settings) as sweeper:
+    with make_sweeper(graph, settings) as sweeper:
         labels = sweeper.sweep(sweeper.first_labels(), *GATES)
         while True:
             moves.append(labels.metrics["moves"] - sum(moves))
@@ -152,7 +174,7 @@ def move_until_settled(
                 break
             previous, labels = labels, sweeper.sweep(labels.rows, *GATES)
             previous.discard()
-    return Moving(labels.rows.select("id", "community", "community_total"), tuple(moves))
+        return Moving(sweeper.final_labels(labels), tuple(moves))
 
 
 def local_moving(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coterie.functions.numbers import double
 from coterie.operators.graph import both_directions
-from coterie.plans.joins import lookup, lookup_ends
+from coterie.plans.joins import join_in_blocks, lookup, lookup_ends
 from coterie.plans.ordering import with_rank
 from coterie.plans.scratch import save
 
@@ -83,10 +83,10 @@ def _popular_pairs(popular: DataFrame, threshold: float, needed: str) -> DataFra
     """Return ``src, dst, shared = 0`` for sets that could be similar through popular ids alone."""
     ranked = with_rank(popular, ["community"], [F.desc("frequency"), F.desc("id")])
     # Ranked from the commonest, ``rank`` is the most overlap that can start at this id.
-    smaller = ranked.where(f"rank >= {double(2 * threshold / (1 + threshold) - SLACK)} * size")
-    larger = ranked.where(f"rank >= {double(threshold - SLACK)} * size")
+    larger = save(ranked.where(f"rank >= {double(threshold - SLACK)} * size"), "prefixes").rows
+    smaller = larger.where(f"rank >= {double(2 * threshold / (1 + threshold) - SLACK)} * size")
     return (
-        lookup(
+        join_in_blocks(
             smaller.selectExpr("id", "community AS src", "size AS src_size", "rank AS src_rank"),
             larger.selectExpr("id", "community AS dst", "size AS dst_size", "rank AS dst_rank"),
             "id",

@@ -7,11 +7,13 @@ again. The counted number of vertices decides how:
   vertex that receives, and the values are broadcast. A step needs no shuffle at all. The limit
   also bounds the hubs, as no vertex has more links than there are vertices.
 * Sliced, beyond it. Links are partitioned by the vertex that sends, with each hub salted over as
-  many slices as its degree calls for, and the values are shuffled to meet them.
+  many slices as its degree calls for, and the values are shuffled to meet them. Links that end at
+  a hub are cached apart from the others, so that a step reads each link once.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Callable
 
@@ -38,11 +40,16 @@ class Adjacency:
         self._partitions = partitions_for(spark, link_count)
         self._hubs: Saved | None = None
         if self.compact:
-            laid_out = links.repartition(self._partitions, "id")
+            self._parts = [links.repartition(self._partitions, "id")]
         else:
             self._hubs = _find_hubs(links, link_count, self._partitions)
-            laid_out = self._slice(links).repartition(self._partitions, "neighbor", "slice")
-        self.links = laid_out.persist()
+            sliced = self._slice(links)
+            sides = ["NOT to_hub", "to_hub"] if self._hubs.metrics["hubs"] else ["true"]
+            self._parts = [
+                sliced.where(side).drop("to_hub").repartition(self._partitions, "neighbor", "slice")
+                for side in sides
+            ]
+        self.links = functools.reduce(DataFrame.union, [part.persist() for part in self._parts])
         # Fill the cache now, or each step of the first query would set about filling it.
         self.links.write.format("noop").mode("append").save()
 
@@ -54,18 +61,14 @@ class Adjacency:
 
     def close(self) -> None:
         """Free the cached links."""
-        self.links.unpersist()
+        for part in self._parts:
+            part.unpersist()
         if self._hubs:
             self._hubs.discard()
 
     def gather(self, values: DataFrame) -> DataFrame:
         """Join each link to ``values``, which has one row for each ``neighbor`` that sends."""
-        if self.compact:
-            return self.links.join(F.broadcast(values), "neighbor")
-        copies = self._with_slice_counts(values, "neighbor").selectExpr(
-            *values.columns, "explode(sequence(0, coalesce(slices, 1) - 1)) AS slice"
-        )
-        return self.links.join(copies.hint("shuffle_hash"), ["neighbor", "slice"])
+        return functools.reduce(DataFrame.union, self._received(values))
 
     def summarize(self, values: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Gather ``values`` and apply ``reduce``, a chain of groupings that all include ``id``.
@@ -73,13 +76,19 @@ class Adjacency:
         Ordinary vertices get their rows in one shuffle, however long the chain. Hubs take a
         shuffle per grouping instead, so that their rows are combined before they meet.
         """
-        received = self.gather(values)
+        ordinary, *at_hubs = self._received(values)
+        if not self.compact:
+            ordinary = ordinary.repartition(self._partitions, "id")
+        return functools.reduce(DataFrame.unionByName, map(reduce, [ordinary, *at_hubs]))
+
+    def _received(self, values: DataFrame) -> list[DataFrame]:
         if self.compact:
-            return reduce(received)
-        ordinary = reduce(received.where("NOT to_hub").repartition(self._partitions, "id"))
-        if not self._hubs.metrics["hubs"]:
-            return ordinary
-        return ordinary.unionByName(reduce(received.where("to_hub")))
+            return [self.links.join(F.broadcast(values), "neighbor")]
+        copies = self._with_slice_counts(values, "neighbor").selectExpr(
+            *values.columns, "explode(sequence(0, coalesce(slices, 1) - 1)) AS slice"
+        )
+        copies = copies.hint("shuffle_hash")
+        return [part.join(copies, ["neighbor", "slice"]) for part in self._parts]
 
     def _slice(self, links: DataFrame) -> DataFrame:
         salted = self._with_slice_counts(links, "neighbor").selectExpr(

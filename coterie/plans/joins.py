@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coterie.plans.scratch import Saved, save
+from coterie.plans.scratch import save
 from coterie.plans.sizing import may_broadcast, partitions_for
 
 # A block of a many-to-many join pairs about this many rows of each side.
@@ -47,22 +47,19 @@ def lookup_counted(
     return lookup(rows, table, on, how)
 
 
-def join_in_blocks(
-    left: DataFrame, right: DataFrame, on: str, store: Callable[..., Saved] = save
-) -> DataFrame:
+def join_in_blocks(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """Join two tables that may both have many rows for one key.
 
     Adaptive execution splits by input size, so it leaves a small input with a huge output in one
     task. Here each key's rows are cut into blocks on both sides, and the pairs of blocks are dealt
-    over as many tasks as the output calls for. Both sides are read twice. ``store`` saves the row
-    counts of the keys.
+    over as many tasks as the output calls for. Both sides are read twice.
     """
     counts = [
         side.groupBy(on).agg(F.count("*").alias(name))
         for side, name in ((left, "_left_rows"), (right, "_right_rows"))
     ]
     pairs = "coalesce(sum(double(_left_rows) * _right_rows), 0)"
-    sizes = store(counts[0].join(counts[1], on), "sizes", pairs=pairs)
+    sizes = save(counts[0].join(counts[1], on), "sizes", pairs=pairs)
     partitions = partitions_for(left.sparkSession, int(sizes.metrics["pairs"]))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:

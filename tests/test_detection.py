@@ -10,6 +10,8 @@ import pytest
 from coterie import (
     Graph,
     Settings,
+    attach_attributes,
+    attribute_shares,
     best_community,
     build_graph,
     contract_graph,
@@ -25,6 +27,7 @@ from coterie import (
     total_weight,
 )
 from coterie.operators.cliques import louvain_on_cliques
+from coterie.operators.contraction import community_edges
 from coterie.operators.level_graph import LevelGraph
 from coterie.operators.moves import GATES, Sweeper
 from coterie.operators.subcommunities import subcommunities
@@ -154,6 +157,19 @@ def test_flatten_to_a_chosen_level_and_across_a_gap(spark):
     assert_rows(flatten_hierarchy(levels), [])
 
 
+@pytest.mark.parametrize(("left", "right"), [("int", "bigint"), ("bigint", "int")])
+def test_narrow_and_wide_ids_match(spark, left, right):
+    teams = {1: 1, 2: 1, 3: 1, 4: 5, 5: 5, 6: 5}
+    membership = frame(spark, teams.items(), f"id {left}, community {left}")
+    people = frame(spark, [(vertex, "EN") for vertex in teams], f"id {right}, language string")
+    shares = attribute_shares(attach_attributes(membership, people), "language")
+    assert_rows(shares, [(1, "EN", 3, 3, 100), (5, "EN", 3, 3, 100)])
+    edges = frame(spark, [(*e, 1.0) for e in TRIANGLES], f"src {right}, dst {right}, weight double")
+    assert_rows(community_edges(membership, edges).select("src", "dst", "weight"), [(1, 5, 1.0)])
+    levels = frame(spark, [(0, 1, 2), (1, 2, 5)], f"level int, id {left}, community {right}")
+    assert_rows(flatten_hierarchy(levels), [(1, 5)])
+
+
 def test_large_cliques_give_the_same_levels_as_their_pairs(spark):
     rng = random.Random(1)
     cliques = [range(12), range(8, 20), range(9, 15)]
@@ -180,6 +196,19 @@ def test_consensus_keeps_what_most_runs_agree_on(spark):
     assert_rows(consensus_of(edge_frame(spark, TRIANGLES), runs, agreement=0.6), expected)
 
 
+def test_consensus_lets_every_run_finish(spark):
+    rng = random.Random(9)
+    edges = [tuple(rng.sample(range(150), 2)) for _ in range(700)]
+    alias = dict(spark.range(150).selectExpr("id", "xxhash64(0, id)").collect())
+    levels = brute.louvain(brute.matrix_of((alias[a], alias[b]) for a, b in edges))
+    assert len(levels[0].moves) > 4
+    top = brute.top_labels(levels)
+    labels = {vertex: top[alias[vertex]] for edge in edges for vertex in edge}
+    found = consensus_communities(Graph(edge_frame(spark, edges)), runs=1)
+    pieces = brute.components(brute.neighbor_sets(brute.inside(edges, labels), labels))
+    assert labels_of(found) == pieces
+
+
 def test_consensus_recovers_planted_circles(spark):
     circles = [range(start, start + 9) for start in range(0, 36, 9)]
     edges = [pair for circle in circles for pair in combinations(circle, 2)] + [(0, 9), (17, 18)]

@@ -83,6 +83,12 @@ def test_similar_sets_are_exact_however_the_work_is_divided(spark, threshold, ra
     assert_rows(found, [row for row in scores if row[2] >= threshold])
 
 
+def test_thousands_of_tiny_sets_at_one_hub_are_all_paired(spark):
+    sets = spark.range(1, 2001).selectExpr("id AS community", "explode(array(id, 0L)) AS member")
+    found = similar_communities(sets.toDF("community", "id"))
+    assert_rows(found.groupBy("similarity").count(), [(1 / 3, 2000 * 1999 // 2)])
+
+
 def test_samples_are_whole_uniform_and_repeatable(spark):
     membership = spark.range(40_003).selectExpr("id", "id DIV 20 AS community")
     drawn = sample_members(membership).collect()
