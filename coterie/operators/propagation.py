@@ -9,6 +9,9 @@ from coterie.operators.graph import both_directions
 from coterie.plans.joins import lookup
 from coterie.plans.scratch import Saved, read_together, save
 
+# The links into unlabelled vertices are written anew once this share of those has been labelled.
+STALE_SHARE = 0.25
+
 
 def spread_labels(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     """Give each unlabelled vertex the commonest label of its nearest labelled neighbours.
@@ -21,12 +24,19 @@ def spread_labels(pairs: DataFrame, labels: DataFrame) -> DataFrame:
         "id", "community", "0 AS assigned_round"
     )
     # Only links into unlabelled vertices matter, and they are usually a small part of the graph.
-    open_links = save(lookup(both_directions(pairs), seeds, "id", "left_anti"), "links").rows
+    first = open_links = _save_open(both_directions(pairs), seeds)
     waves: list[Saved] = []
+    dropped_waves = 0
     while not waves or waves[-1].metrics["reached"]:
+        done = waves[dropped_waves:]
+        if sum(wave.metrics["reached"] for wave in done) > STALE_SHARE * open_links.metrics["open"]:
+            stale, open_links = open_links, _save_open(open_links.rows, read_together(done))
+            dropped_waves = len(waves)
+            if stale is not first:
+                stale.discard()
         senders = (waves[-1].rows if waves else seeds).selectExpr("id AS neighbor", "community")
         reached = (
-            lookup(open_links, senders, "neighbor")
+            lookup(open_links.rows, senders, "neighbor")
             .groupBy("id", "community")
             .agg(F.expr("count(*) AS votes"))
             .groupBy("id")
@@ -39,5 +49,10 @@ def spread_labels(pairs: DataFrame, labels: DataFrame) -> DataFrame:
             # Only the last two waves can have reached a neighbour of the last one.
             reached = reached.join(read_together(waves[-2:]), "id", "left_anti")
         waves.append(save(reached, "wave", reached="count(*)"))
-    unlabelled = open_links.select("id").union(labels.where("community IS NULL").select("id"))
+    unlabelled = first.rows.select("id").union(labels.where("community IS NULL").select("id"))
     return seeds.unionByName(unlabelled.distinct().join(read_together(waves), "id", "left"))
+
+
+def _save_open(links: DataFrame, labelled: DataFrame) -> Saved:
+    """Save the links into vertices that are not ``labelled``, and about how many these are."""
+    return save(lookup(links, labelled, "id", "left_anti"), "links", open="approx_count_distinct(id)")

@@ -8,10 +8,11 @@ from itertools import combinations, pairwise
 from unittest.mock import patch
 
 from coterie import Graph, neighbor_pairs
-from coterie.operators import components, cores
+from coterie.operators import components, cores, propagation
 from coterie.operators.pagerank import pagerank
 from coterie.operators.propagation import spread_labels
 from coterie.operators.structure import clustering_coefficients
+from coterie.plans.joins import lookup
 from tests import brute_force as brute
 from tests.support import assert_rows, edge_frame, membership_frame
 
@@ -42,6 +43,22 @@ def test_labels_meet_in_the_middle_of_a_chain(spark):
     assert_rows(spread, brute.spread(brute.neighbor_sets(edges, [30]), {0: 50, 6: 40}))
 
 
+def test_waves_along_a_chain_leave_the_links_of_labelled_vertices_behind(spark):
+    edges = [*combinations(range(40), 2), *pairwise(range(39, 48))]
+    pairs, labels = neighbor_pairs(edge_frame(spark, edges)), membership_frame(spark, {0: 7})
+    scanned = []
+
+    def counting(links, table, key, *how):
+        if key == "neighbor":
+            scanned.append(links.count())
+        return lookup(links, table, key, *how)
+
+    with patch.object(propagation, "lookup", counting):
+        spread = spread_labels(pairs, labels)
+    assert_rows(spread, brute.spread(brute.neighbor_sets(edges), {0: 7}))
+    assert scanned[0] > 1500 and scanned[1] == 15 and scanned[-1] <= 3
+
+
 def test_triangles_at_a_hub_are_counted_in_full(spark):
     rim = 50_000
     wheel = spark.range(rim).selectExpr(f"stack(2, -1L, id, id, (id + 1) % {rim}) AS (src, dst)")
