@@ -18,6 +18,9 @@ from coterie.plans.scratch import save
 
 # Leaving an account out demotes only its own language, so the best is always among the top two.
 CONTENDERS = 2
+# A vote is worth a half at 100 friends. As a decimal it stays above 0 for any 64-bit number of
+# friends, and its sums, and hence ties, are exact.
+VOTE = "CAST(1 / (1 + neighbors / 100) AS DECIMAL(25, 24))"
 
 
 def predict_language(
@@ -27,13 +30,12 @@ def predict_language(
     *,
     community_weight: float = 2.0,
     overall_weight: float = 1.0,
-    hub_degree: int = 100,
 ) -> DataFrame:
     """Return ``id, known_language, predicted_language, confidence`` for every account.
 
     ``community_weight`` is the number of friends that the community's mix is worth, and
     ``overall_weight`` the number of members that the overall mix is worth. A hub's language says
-    little about its followers, so no account casts more than ``hub_degree`` whole votes in all.
+    little about its followers, so an account's vote weighs less the more friends it has.
     ``confidence`` is the model's probability of its prediction.
     """
     saved = save(
@@ -55,11 +57,8 @@ def predict_language(
     )
     favourites = overall.orderBy(F.desc("overall"), F.desc("language")).take(CONTENDERS)
     everywhere = F.array(*(F.lit(row.language) for row in favourites)).cast("array<string>")
-    # Votes lie on a binary grid, so that their sums, and hence ties, are exact.
     voters = known.join(neighbor_counts(pairs), "id").selectExpr(
-        "id AS neighbor",
-        "language",
-        f"rint(1024 * least({hub_degree} / neighbors, 1)) / 1024 AS votes",
+        "id AS neighbor", "language", f"{VOTE} AS votes"
     )
     votes = lookup(both_directions(pairs), voters, "neighbor")
     candidates = (
@@ -67,7 +66,7 @@ def predict_language(
         .union(lookup(people, team_favourites, "community").selectExpr("id", "language", "0"))
         .union(people.select("id", F.explode_outer(everywhere), F.lit(0)))
         .groupBy("id", "language")
-        .agg(F.expr("sum(votes) AS votes"))
+        .agg(F.expr("double(sum(votes)) AS votes"))
     )
 
     team_sizes = in_team.groupBy("community").agg(F.expr("sum(in_team) AS team_size"))

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import json
+import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from coterie.models import language, outcomes
-from coterie.models.friendships import suggest_friendships
+from coterie.models.friendships import suggest_friendships, with_common_friends
 from coterie.operators.graph import neighbor_pairs
 from coterie.queries import learning, over_common_views
 from coterie.sources.tables import Tables
 from tests import brute_force as brute
-from tests.support import connect, data_folder, edge_frame, membership_frame
+from tests.support import assert_rows, connect, data_folder, edge_frame, membership_frame
 
 
 @pytest.fixture(scope="module")
@@ -110,6 +112,26 @@ def test_suggestions_find_many_of_the_friendships_that_formed(spark, folder, tmp
     assert reported(tmp_path)["suggested_share"] == pytest.approx(share, abs=0.01)
 
 
+@pytest.mark.parametrize("rare_limit", [0, 6, 1000])
+def test_all_common_friends_count_however_the_work_is_divided(spark, rare_limit):
+    rng = random.Random(6)
+    edges = [(0, vertex) for vertex in range(1, 35)] + [rng.sample(range(40), 2) for _ in range(90)]
+    friends, asked = brute.neighbor_sets(edges, range(40)), list(combinations(range(30), 2))
+    expected = [
+        (a, b, b in friends[a], len(common), float(sum(1 / len(friends[c]) for c in common)))
+        for a, b in asked
+        for common in [friends[a] & friends[b]]
+    ]
+    tables = (neighbor_pairs(edge_frame(spark, rows)) for rows in (asked, edges))
+    assert_rows(with_common_friends(*tables, rare_limit=rare_limit), expected)
+
+
+def test_a_vote_falls_with_every_tenfold_of_friends_and_never_to_zero(spark):
+    degrees = spark.range(19).selectExpr("bigint(pow(10, id)) AS neighbors")
+    votes = [vote for (vote,) in degrees.selectExpr(language.VOTE).collect()]
+    assert votes == sorted(set(votes), reverse=True) and votes[-1] > 0
+
+
 def test_followers_of_a_hub_are_offered_its_most_popular_other_friends(spark):
     edges = [(0, follower) for follower in range(1, 3000)] + [(70, 80), (70, 90), (70, 5000)]
     pairs = neighbor_pairs(edge_frame(spark, edges))
