@@ -72,7 +72,8 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     system, location = locate(spark, path)
-    if not system.rename(location, locate(spark, new_path)[1]):
+    _, new_location = locate(spark, new_path)
+    if not (system.mkdirs(new_location.getParent()) and system.rename(location, new_location)):
         raise OSError(f"cannot rename {path} to {new_path}")
 
 

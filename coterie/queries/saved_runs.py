@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coterie.functions.level_text import EDGE_LINES, VERTEX_LINES, LineFormat
 from coterie.jobs.load import load_level_vertices
 from coterie.jobs.report import report_on_run
 from coterie.operators import hierarchy, saved_runs
@@ -55,17 +56,18 @@ def write_modularity_history(
 
 def read_level_vertices(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the vertex lines of the archived run into one typed table, partitioned by level."""
-    return load_level_vertices(_archived_run(spark, folder), output_for(spark, output))
+    run = _archived_run(spark, folder, VERTEX_LINES)
+    return load_level_vertices(run, output_for(spark, output))
 
 
 def read_level_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Give the distinct, well-formed edges of every level of the archived run."""
-    return _archived_run(spark, folder).read_level_edges()
+    return _archived_run(spark, folder, EDGE_LINES).read_level_edges()
 
 
 def read_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Give the label of every vertex at every level of the archived run."""
-    return _archived_run(spark, folder).read_hierarchy()
+    return _archived_run(spark, folder, VERTEX_LINES).read_hierarchy()
 
 
 def flatten_hierarchy(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -80,7 +82,8 @@ def community_language_report(
 ) -> DataFrame:
     """Give the language mix of the archived run's top communities, matching by line number."""
     accounts = restore_export(Tables(spark, folder).read("account_lines"), in_order=True)
-    return report_on_run(_archived_run(spark, folder), accounts, output_for(spark, output)).shares
+    run = _archived_run(spark, folder, VERTEX_LINES)
+    return report_on_run(run, accounts, output_for(spark, output)).shares
 
 
 def hierarchy_language_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,5 +104,5 @@ def audit_saved_levels(spark: SparkSession, folder: str) -> DataFrame:
     return saved_runs.audit_levels(Tables(spark, folder).read("level_lines"))
 
 
-def _archived_run(spark: SparkSession, folder: str) -> RunFolder:
-    return RunFolder(spark, restore_run(Tables(spark, folder).read("level_lines")))
+def _archived_run(spark: SparkSession, folder: str, only: LineFormat) -> RunFolder:
+    return RunFolder(spark, restore_run(Tables(spark, folder).read("level_lines"), only))

@@ -3,16 +3,19 @@
 As text it holds ``level_N_vertices``, ``level_N_edges`` and ``qvalues``. As Parquet it holds the
 tables ``vertices``, ``edges`` and ``modularity``, partitioned by ``level``, and ``qvalues`` too.
 
-``_progress.json`` names the last level that was saved in full. Readers ignore anything above it:
-the half-written level of a stopped run, or the deeper levels of a run that was overwritten. A
-folder without that file is taken as it is.
+``_progress.json`` names the last level that was saved in full. Readers ignore anything above it,
+such as the half-written level of a stopped run. A folder without that file is taken as it is.
+
+An overwritten run or history is not deleted. It is kept under ``_replaced``, a name that Spark and
+other readers of such folders skip.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Literal
@@ -36,6 +39,8 @@ from coterie.sources.exports import read_lines
 Format = Literal["text", "parquet"]
 
 PROGRESS_FILE = "_progress.json"
+REPLACED_FOLDER = "_replaced"
+MODULARITY_TABLE = "modularity"
 
 
 def classify_level_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
@@ -106,6 +111,17 @@ class RunFolder:
         """Make the levels up to ``progress.top_level`` the ones that count."""
         files.write_text(self.spark, f"{self.root}/{PROGRESS_FILE}", json.dumps(asdict(progress)))
 
+    def begin(self, settings: Settings) -> None:
+        """Start a new run. No level of an earlier one, in either format, stays visible."""
+        tables = (VERTEX_LINES.kind, EDGE_LINES.kind, MODULARITY_TABLE)
+        text = "|".join([VERTEX_LINES.folder_pattern, EDGE_LINES.folder_pattern, MODULARITY_FOLDER])
+        earlier = self._matching("", text)
+        for table in tables:
+            earlier += self._matching(f"{table}/", "level=[0-9]+")
+        self._check_replaceable(earlier)
+        self.record_progress(Progress(top_level=-1, finished=False, settings=settings))
+        self._set_aside(earlier)
+
     def check_writable(self, level: int) -> None:
         """Fail now if ``level`` could not be saved, rather than after it has been computed."""
         for line_format in (VERTEX_LINES, EDGE_LINES):
@@ -122,21 +138,20 @@ class RunFolder:
         self._write(edges, EDGE_LINES, level)
 
     def write_modularity_history(self, history: Mapping[int, float]) -> None:
-        """Set the single file in ``qvalues`` to one ``(level,modularity)`` line per level."""
-        table = history_table(self.spark, history)
-        lines = table.select(F.format_string(f"{MODULARITY_TEMPLATE}\n", *table.columns)).collect()
-        folder = f"{self.root}/{MODULARITY_FOLDER}"
-        path = next(iter(files.data_files(self.spark, folder)), f"{folder}/part-00000")
-        files.write_text(self.spark, path, "".join(line for (line,) in lines))
+        """Make ``qvalues`` a single file with one ``(level,modularity)`` line per level."""
+        earlier = self._matching("", MODULARITY_FOLDER)
+        self._check_replaceable(earlier)
+        self._set_aside(earlier)
+        self._put_history(history)
 
     def write_level_modularity(self, modularity: float, level: int) -> None:
         """Add the modularity of ``level`` to that of the levels below it."""
         saved = self.read_modularity_history()
         below = {number: score for number, score in saved.items() if number < level}
-        self.write_modularity_history(below | {level: modularity})
+        self._put_history(below | {level: modularity})
         if self.format == "parquet":
             row = history_table(self.spark, {level: modularity}).drop("level")
-            row.write.mode(self._mode).parquet(f"{self.root}/modularity/level={level}")
+            row.write.mode(self._mode).parquet(f"{self.root}/{MODULARITY_TABLE}/level={level}")
 
     def read_modularity_history(self) -> dict[int, float]:
         """Return the saved modularity of each level."""
@@ -169,6 +184,29 @@ class RunFolder:
     def _mode(self) -> str:
         return "overwrite" if self.overwrite else "errorifexists"
 
+    def _put_history(self, history: Mapping[int, float]) -> None:
+        """Write the history into the first file of ``qvalues``, and leave that the only one."""
+        table = history_table(self.spark, history)
+        lines = table.select(F.format_string(f"{MODULARITY_TEMPLATE}\n", *table.columns)).collect()
+        shards = self._matching(f"{MODULARITY_FOLDER}/", "[^_.].*")
+        first, *others = shards or [f"{MODULARITY_FOLDER}/part-00000"]
+        files.write_text(self.spark, f"{self.root}/{first}", "".join(line for (line,) in lines))
+        self._set_aside(others)
+
+    def _matching(self, folder: str, pattern: str) -> list[str]:
+        """Return the paths, from the root, of the entries in ``folder`` whose names match."""
+        names = files.list_names(self.spark, f"{self.root}/{folder}")
+        return [folder + name for name in names if re.fullmatch(pattern, name)]
+
+    def _check_replaceable(self, paths: Sequence[str]) -> None:
+        if paths and not self.overwrite:
+            raise FileExistsError(f"{self.root}/{paths[0]} exists already; overwrite it")
+
+    def _set_aside(self, paths: Sequence[str]) -> None:
+        shelf = f"{self.root}/{REPLACED_FOLDER}/{uuid.uuid4().hex}"
+        for path in paths:
+            files.rename(self.spark, f"{self.root}/{path}", f"{shelf}/{path}")
+
     def _path(self, line_format: LineFormat, level: int) -> str:
         if self.format == "parquet":
             return f"{self.root}/{line_format.kind}/level={level}"

@@ -11,11 +11,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from coterie.functions.level_text import VERTEX_LINES
 from coterie.plans import scratch, sizing
 from coterie.plans.adjacency import Adjacency
-from coterie.plans.joins import lookup
+from coterie.plans.joins import join_in_blocks, lookup
 from coterie.plans.ordering import top_per_group, with_rank, with_total_below
 from coterie.queries import catalog
+from coterie.sources.archives import restore_export, restore_run
 from tests.support import assert_rows, data_folder, frame, plan_text, session_settings
 
 # Shrinks Spark's idea of a large partition to the size of the test data.
@@ -54,6 +56,16 @@ def test_lookup_splits_a_hot_key_even_between_aggregates(spark):
     assert "skew=true" in plan_text(safe)
 
 
+def test_the_pairs_of_one_key_are_spread_over_tasks(spark):
+    left = spark.range(3000).selectExpr("int(id > 0) AS key", "id AS a")
+    right = spark.range(2000).selectExpr("int(id > 1) AS key", "id AS b")
+    joined = join_in_blocks(left, right, "key")
+    loads = joined.groupBy(F.spark_partition_id()).count().collect()
+    checksum = ["count(*)", "bit_xor(xxhash64(key, a, b))"]
+    assert joined.selectExpr(checksum).first() == left.join(right, "key").selectExpr(checksum).first()
+    assert max(load for _, load in loads) < 3000 * 2000 / 3
+
+
 def test_a_hub_is_sliced_over_partitions_beyond_the_broadcast_limit(spark, hub_links, monkeypatch):
     monkeypatch.setattr(sizing, "MAX_PARTITION_ROWS", LINKS // 8)
     values = spark.range(LINKS + 2).selectExpr("id AS neighbor", "id % 2 AS label")
@@ -118,6 +130,19 @@ def test_saved_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert not os.path.exists(saved.path.removeprefix("file:"))
 
 
+def test_a_block_frees_restored_files_and_all_tables_that_it_does_not_keep(spark):
+    rows = [("level_0_vertices", "a"), ("level_0_edges", "b"), ("qvalues", "c")]
+    lines = frame(spark, rows, "folder string, line string")
+    with scratch.temporary_tables(spark) as keep:
+        kept = keep(scratch.save(lines, "kept"))
+        made = [restore_run(lines, VERTEX_LINES), restore_export(lines)]
+        made.append(scratch.save(lines, "dropped").path)
+        assert os.listdir(made[0].removeprefix("file:")).count("level_0_edges") == 0
+        assert os.listdir(made[0].removeprefix("file:")).count("level_0_vertices") == 1
+    assert not any(os.path.exists(path.removeprefix("file:")) for path in made)
+    assert_rows(kept.rows, rows)
+
+
 def test_only_own_tables_can_be_discarded(spark, tmp_path):
     scratch.Saved(spark.range(1), {}, str(tmp_path)).discard()
     assert tmp_path.exists()

@@ -99,17 +99,41 @@ def test_resuming_keeps_the_runs_settings_and_format(spark, tmp_path, monkeypatc
     assert_rows(scores, enumerate(level.modularity for level in expected))
 
 
-def test_overwriting_hides_deeper_levels_and_spares_other_files(spark, tmp_path):
-    run = RunFolder(spark, str(tmp_path))
-    for level in (0, 1):
-        run.write_level_vertices(frame(spark, [(9, 9, 0.0, 0.0, 0.0)], STATE_SCHEMA), level)
-    run.write_modularity_history({0: 0.1, 1: 0.2})
+@pytest.mark.parametrize("format", ["text", "parquet"])
+def test_after_overwriting_any_reader_sees_the_new_run_and_other_files(spark, tmp_path, format):
+    for old in (RunFolder(spark, str(tmp_path)), RunFolder(spark, str(tmp_path), "parquet")):
+        for level in (0, 1):
+            old.write_level_vertices(frame(spark, [(9, 9, 0.0, 0.0, 0.0)], STATE_SCHEMA), level)
+            old.write_level_modularity(0.1, level)
     (tmp_path / "notes.txt").write_text("keep me")
 
-    detect(Graph(edge_frame(spark, [(1, 2)])), Output(spark, run.root, overwrite=True))
+    run = RunFolder(spark, str(tmp_path), format)
+    detect(Graph(edge_frame(spark, [(1, 2)])), Output(spark, run.root, overwrite=True), format=format)
     assert_rows(run.read_hierarchy(), [(0, 1, 1), (0, 2, 1)])
-    assert run.read_modularity_history() == {0: 0.0}
+    assert_rows(spark.read.text(f"{tmp_path}/qvalues"), [("(0,0.0)",)])
+    if format == "parquet":
+        plain = spark.read.parquet(f"{tmp_path}/vertices")
+        assert_rows(plain.select("level", "id"), [(0, 1), (0, 2)])
+        assert_rows(spark.read.parquet(f"{tmp_path}/modularity"), [(0.0, 0)])
+        assert not list(tmp_path.glob("level_*"))
+    else:
+        assert spark.read.text(f"{tmp_path}/level_*_vertices").count() == 2
+        assert not list(tmp_path.glob("*/level=*"))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert len(list(tmp_path.glob("_replaced/*/level_*_vertices"))) == 2
+
+
+def test_a_history_is_replaced_only_on_request_and_by_a_single_file(spark, tmp_path):
+    (tmp_path / "qvalues").mkdir()
+    for shard in ("part-00000", "part-00001"):
+        (tmp_path / "qvalues" / shard).write_text("(0,0.1)\n")
+    with pytest.raises(FileExistsError, match="qvalues"):
+        RunFolder(spark, str(tmp_path)).write_modularity_history({0: 0.7})
+    run = RunFolder(spark, str(tmp_path), overwrite=True)
+    run.write_level_modularity(0.2, 1)
+    assert [path.read_text() for path in tmp_path.glob("qvalues/part*")] == ["(0,0.1)\n(1,0.2)\n"]
+    run.write_modularity_history({0: 0.7})
+    assert [path.read_text() for path in tmp_path.glob("qvalues/part*")] == ["(0,0.7)\n"]
 
 
 def test_nothing_to_resume_from(spark, tmp_path):
