@@ -11,6 +11,7 @@ from dataclasses import fields, replace
 
 from pyspark.sql import SparkSession
 
+from coterie import files
 from coterie.jobs.detect import detect_and_profile, detect_from_exports, resume_detection
 from coterie.jobs.output import Output
 from coterie.jobs.report import report_on_run
@@ -179,6 +180,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query and write its rows as the table "result"."""
-    query, output = catalog()[args.name], Output(spark, args.output)
+    # A stopped query leaves only its details, and decides itself whether it can go on from them.
+    was_stopped = files.list_names(spark, args.output) == ["details"]
+    query, output = catalog()[args.name], Output(spark, args.output, overwrite=was_stopped)
     extra = [f"{args.output}/details"] if "output" in inspect.signature(query).parameters else []
     output.write_table("result", query(spark, args.tables, *extra)).show()

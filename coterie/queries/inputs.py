@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coterie import files
 from coterie.jobs.output import Output
 from coterie.operators.profile import attach_attributes
 from coterie.plans.scratch import new_folder
@@ -15,6 +16,15 @@ def output_for(spark: SparkSession, folder: str | None) -> Output:
     return Output(spark, folder or new_folder(spark, "output"))
 
 
+def job_root(spark: SparkSession, folder: str | None, job: str) -> str:
+    """Return a root for a streaming ``job``: an empty folder, or one that the same job left."""
+    root = folder or new_folder(spark, "output")
+    if not files.exists(spark, marker := f"{root}/_{job}"):
+        output_for(spark, root)
+        files.write_text(spark, marker, "")
+    return root
+
+
 def team_accounts(tables: Tables, *columns: str) -> DataFrame:
     """Return the team members that have an account, with the given attributes or all."""
     return attach_attributes(tables.teams(), tables.accounts(*columns))

@@ -8,6 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from coterie.streaming.sources import replay
+
 
 class StreamJob(ABC):
     """A job whose tables and stream checkpoint live under ``root``.
@@ -37,3 +39,7 @@ class StreamJob(ABC):
         """Consume all that ``stream`` holds now, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
+
+    def backfill(self, table: DataFrame) -> DataFrame:
+        """Consume a stored table as a stream, going on where an earlier attempt stopped."""
+        return self.drain(replay(table, f"{self.root}/input"))

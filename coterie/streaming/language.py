@@ -14,10 +14,10 @@ from coterie.streaming.job import StreamJob
 
 
 class LanguageMix(StreamJob):
-    """Keeps the language counts of each community in line with its members' newest records.
+    """Keeps the language report of each community in line with its members' newest records.
 
-    A batch touches only the counts of the members that it changes: -1 for the old language and
-    +1 for the new. Counts that add up to zero leave the report.
+    A batch stores the finished rows of the communities in which it changes a count, and these
+    replace their earlier rows. A language that has lost its last member has no row.
     """
 
     def __init__(self, membership: DataFrame, root: str) -> None:
@@ -33,8 +33,9 @@ class LanguageMix(StreamJob):
         self.report = BatchTable(
             spark,
             f"{root}/report",
-            "community bigint, language string, members bigint",
-            _nonzero_counts,
+            "community bigint, language string, members bigint, size bigint, percent bigint, "
+            "batch_id bigint",
+            _newest_per_community,
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -54,13 +55,26 @@ class LanguageMix(StreamJob):
         leaves = newer.rows.where("old IS NOT NULL").selectExpr("community", "old.language", "-1")
         # The report goes first. Its differences are worked out from the members before this
         # batch, and those are still in place if a stop between the two writes forces a replay.
-        self.report.merge_batch(joins.union(leaves), batch_id)
+        self._update_report(_nonzero_counts(joins.union(leaves)), batch_id)
         self.members.merge_batch(newer.rows, batch_id)
         newer.discard()
 
     def result(self) -> DataFrame:
         """Return ``community, language, members, size, percent``."""
-        return with_percent(self.report.read())
+        return self.report.read().drop("batch_id")
+
+    def _update_report(self, differences: DataFrame, batch_id: int) -> None:
+        before = self.report.read_matching(differences.select("community"))
+        counts = _nonzero_counts(differences.union(before.select(*differences.columns)))
+        after = save(counts, "counts")
+        finished = with_percent(after.rows).selectExpr("*", f"{batch_id}L AS batch_id")
+        self.report.merge_batch(finished, batch_id)
+        after.discard()
+
+
+def _newest_per_community(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy("community").agg(F.expr("max(batch_id) AS batch_id"))
+    return lookup(rows, newest, ["community", "batch_id"])
 
 
 def _newest_per_member(records: DataFrame) -> DataFrame:

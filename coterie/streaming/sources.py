@@ -6,8 +6,9 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coterie.plans.scratch import save
+from coterie import files
 from coterie.plans.sizing import partitions_for
+from coterie.sources.batches import BatchTable
 from coterie.sources.exports import as_lines
 
 
@@ -17,13 +18,19 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000)
     return as_lines(reader.text(folder, lineSep="\n"))
 
 
-def replay(table: DataFrame, batches: int = 3) -> DataFrame:
+def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """Stream a stored table in about ``batches`` micro-batches, to backfill a streaming job.
 
-    The rows come in no particular order, which none of the jobs depends on.
+    The table is copied to ``folder`` by the first call that gets through with it. Later calls stream
+    the same files, so a checkpoint stays valid. The rows come in no particular order, which none of
+    the jobs depends on.
     """
     spark = table.sparkSession
-    files_per_batch = partitions_for(spark, math.ceil(table.count() / batches))
-    copy = save(table.repartition(batches * files_per_batch), "replay")
+    copy = BatchTable(spark, folder, table.schema.toDDL())
+    if not copy.live_paths():
+        files_per_batch = partitions_for(spark, math.ceil(table.count() / batches))
+        copy.merge_batch(table.repartition(batches * files_per_batch), 0)
+    (path,) = copy.live_paths()
+    files_per_batch = max(1, math.ceil(len(files.data_files(spark, path)) / batches))
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(copy.path)
+    return reader.parquet(path)
