@@ -78,13 +78,14 @@ def plan_text(rows: DataFrame) -> str:
 
 
 @contextmanager
-def recorded_plans() -> Iterator[list[str]]:
-    """Collect the physical plan of every table that any thread writes as Parquet in the block."""
+def recorded_plans(spark: SparkSession | None = None) -> Iterator[list[str]]:
+    """Collect the plan of every Parquet table that is written in the block, by any or one session."""
     plans: list[str] = []
     write = DataFrameWriter.parquet
 
     def recording(writer: DataFrameWriter, *args: object, **options: object) -> None:
-        plans.append(plan_text(writer._df))
+        if spark in (None, writer._df.sparkSession):
+            plans.append(plan_text(writer._df))
         write(writer, *args, **options)
 
     with patch.object(DataFrameWriter, "parquet", recording):

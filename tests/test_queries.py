@@ -7,8 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from coterie.queries import catalog, defining_sql
+from tests.columns import COLUMNS
 from tests.expected import Expected
-from tests.support import assert_matches_sql, assert_rows, data_folder, plan_text
+from tests.support import assert_matches_sql, assert_rows, data_folder, plan_text, recorded_plans
 
 QUERIES = catalog()
 WITH_SQL = [name for name in QUERIES if defining_sql(name)]
@@ -22,7 +23,13 @@ def folders(odd_folder, empty_folder):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, large_scale_spark, folders):
+def written_plans(large_scale_spark):
+    with recorded_plans(large_scale_spark) as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, large_scale_spark, folders, written_plans):
     """Start all selected queries side by side; on tables this small, one alone leaves cores idle.
 
     The odd tables go through the plans for very large graphs, so both kinds of plan are covered.
@@ -64,10 +71,23 @@ def test_open_ended_query_survives_dirt_and_emptiness(results, name, tables):
     assert all(row[-1] is not None and row[-1] == row[-1] for row in rows)
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
+@pytest.mark.parametrize("tables", ["odd", "empty"])
+def test_columns_and_types(results, name, tables):
+    result, _ = results[name, tables].result()
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+
+
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["odd"])
-def test_plan_stays_in_the_jvm_and_joins_on_keys(results, name, tables):
+def test_plans_stay_in_the_jvm_and_join_on_keys(results, written_plans, name, tables):
+    """Look at the result's plan, and at those of all tables that were written up to its end."""
     result, _ = results[name, tables].result()
-    plan = plan_text(result)
-    for operator in ("Cartesian", "NestedLoop", "Python", "Pandas", "BroadcastExchange"):
-        assert operator not in plan
+    assert "BroadcastExchange" not in plan_text(result)
+    written_plans.append(plan_text(result))
+    while written_plans:
+        plan = written_plans.pop()
+        for operator in ("Cartesian", "NestedLoop", "Python", "Pandas"):
+            assert operator not in plan
+        # Only the hubs' slice counts, which the number of partitions bounds, may be broadcast.
+        assert "BroadcastExchange" not in plan or "slices#" in plan
