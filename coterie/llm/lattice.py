@@ -34,18 +34,18 @@ class PieceModel:
             ranks[number] = vocabulary.ranks[piece]
         frequencies = 1 / (ranks + ZIPF_OFFSET)
         self.log_weights = sharpness * np.log(frequencies / frequencies.sum())
-        self.lengths = np.array([len(surface) for surface in vocabulary.surfaces], np.int32)
+        self.lengths = np.diff(to_bytes(vocabulary.surfaces)[1]).astype(np.int32)
 
     def pieces_at(self, data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the pieces that start at each place, longest first, and how many they are.
 
         Where there is none, the piece is that of the single byte.
         """
-        children, matches, offsets = self._trie
-        deepest = np.zeros(len(places), np.int32)
+        children, rows, matches, offsets = self._trie
+        deepest = np.zeros(len(places), children.dtype)
         walkers, nodes = np.arange(len(places)), deepest.copy()
         while len(walkers):
-            nodes = children.take(nodes << 8 | data.take(places))
+            nodes = children.take(rows.take(nodes) + data.take(places))
             alive = np.flatnonzero(nodes != 0)
             walkers, places, nodes = walkers.take(alive), places.take(alive) + 1, nodes.take(alive)
             deepest[walkers] = nodes
@@ -53,20 +53,26 @@ class PieceModel:
         return matches.take(ranges(offsets.take(deepest), counts)), counts
 
     @cached_property
-    def _trie(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A table of each node's children by byte, and the pieces on the path to each node."""
+    def _trie(self) -> tuple[np.ndarray, ...]:
+        """Children by byte, where each node's row of them starts, and the pieces on its path.
+
+        All leaves share one empty row.
+        """
         ids = {piece.encode(): number for piece, number in self.vocabulary.pieces.items()}
         prefixes = {piece[:end] for piece in ids for end in range(len(piece) + 1)}
         prefixes = sorted(prefixes | {bytes([byte]) for byte in range(WORD_END[0])})
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}
-        children = np.zeros(len(nodes) << 8, np.int32)
-        matches: list[list[int]] = [[]]
+        parents = sorted({nodes[prefix[:-1]] for prefix in prefixes})
+        rows = np.zeros(len(nodes), np.int64)
+        rows[parents] = np.arange(1, len(parents) + 1) << 8
+        children = np.zeros(len(parents) + 1 << 8, np.min_scalar_type(len(nodes)))
+        matches, counts = [], [0]
         for prefix in prefixes[1:]:
-            children[nodes[prefix[:-1]] << 8 | prefix[-1]] = nodes[prefix]
+            children[rows[nodes[prefix[:-1]]] + prefix[-1]] = nodes[prefix]
             found = [ids[prefix[:end]] for end in range(len(prefix), 0, -1) if prefix[:end] in ids]
-            matches.append(found or [self.vocabulary.byte_ids[prefix[0]]])
-        flat = np.array([number for found in matches for number in found], np.int32)
-        return children, flat, offsets_of(np.array([len(found) for found in matches]))
+            matches += found or [self.vocabulary.byte_ids[prefix[0]]]
+            counts.append(len(found) or 1)
+        return children, rows, np.array(matches, np.int32), offsets_of(np.array(counts))
 
 
 class Lattice:

@@ -27,6 +27,8 @@ from coterie.llm.vocabulary import Vocabulary
 SAMPLE_FIELDS = (
     "sample int, ids array<int>, log_prob double, log_inclusion double, round_trip boolean"
 )
+# A lattice takes about seventy times the memory of its text, so slices are small here.
+LATTICE_SLICE_BYTES = 512 << 10
 NO_EDGES = np.zeros(0, np.int32)
 # Below this, log(1 - exp(-exp(x))) equals x to the last bit.
 RARE_LOG_RATE = -40.0
@@ -68,7 +70,7 @@ def sample_segmentations(
             intact = [text == back for text, back in zip(texts.take(owners).to_pylist(), decoded)]
             yield *(column.take(owners) for column in keys), numbers, ids, *scores, intact
 
-    return map_slices(rows, schema, encode)
+    return map_slices(rows, schema, encode, LATTICE_SLICE_BYTES)
 
 
 def decode_pieces(ids: Column | str, model_path: str | None = None) -> Column:
@@ -92,7 +94,7 @@ def decode_ids(vocabulary: Vocabulary, lists: pa.Array) -> list[str]:
     values, offsets = from_lists(lists)
     ids = values.fill_null(vocabulary.unknown_id).to_numpy()
     ids = np.where((ids >= 0) & (ids < len(vocabulary.surfaces)), ids, vocabulary.unknown_id)
-    data, piece_offsets = to_bytes(pa.array(vocabulary.surfaces, pa.large_binary()).take(ids))
+    data, piece_offsets = to_bytes(vocabulary.surfaces.take(ids))
     texts = from_bytes(data, piece_offsets[offsets]).to_pylist()
     return [text.decode(errors="replace").removeprefix(" ") for text in texts]
 

@@ -1,8 +1,10 @@
-"""Running NumPy code on the texts of a table, a few megabytes at a time."""
+"""Running NumPy code on the texts of a table, about a megabyte at a time."""
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
@@ -21,7 +23,7 @@ from pyspark.sql.types import StructType
 from coterie import files
 from coterie.plans.scratch import new_folder
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # What a row weighs besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 64
 # A task counts this many keys at once before it hands their counts to Spark.
@@ -44,10 +46,11 @@ def map_slices(
     rows: DataFrame,
     schema: StructType | str,
     compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Feed each partition of ``rows``, which have a ``text`` without nulls, to ``compute``.
 
-    A slice holds whole rows and ends with the one that reaches ``SLICE_BYTES``, so the memory of
+    A slice holds whole rows and ends with the one that reaches ``slice_bytes``, so the memory of
     a task follows its longest text and not the size of its partition.
     """
     ship_package(rows.sparkSession)
@@ -55,9 +58,9 @@ def map_slices(
     fields = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch[rows] for batch in batches for rows in _slices(batch["text"]))
-        for columns in compute(slices):
-            yield pa.RecordBatch.from_arrays(list(columns), schema=fields)
+        slices = (batch[rows] for batch in batches for rows in _slices(batch["text"], slice_bytes))
+        yield from (pa.RecordBatch.from_arrays(list(part), schema=fields) for part in compute(slices))
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -129,8 +132,15 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
-def _slices(texts: pa.Array) -> Iterator[slice]:
+def _release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would keep its peak from the JVM."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def _slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     weights = pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES
-    numbers = (np.cumsum(weights) - weights) // SLICE_BYTES
+    numbers = (np.cumsum(weights) - weights) // slice_bytes
     starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
     return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+import pyarrow as pa
 import sentencepiece
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -26,7 +27,7 @@ class Vocabulary:
         unknown_id: The id of the unknown piece.
     """
 
-    surfaces: tuple[bytes, ...]
+    surfaces: pa.Array
     pieces: dict[str, int]
     ranks: dict[str, int]
     byte_ids: tuple[int, ...]
@@ -62,7 +63,7 @@ class Vocabulary:
         surfaces[model.unk_id()] = UNKNOWN_SURFACE
         rank_of = {score: rank for rank, score in enumerate(sorted(set(scores), reverse=True))}
         return cls(
-            surfaces=tuple(surfaces.get(i, b"") for i in ids),
+            surfaces=pa.array([surfaces.get(i, b"") for i in ids], pa.large_binary()),
             pieces=dict(zip(spellings, ordinary)),
             ranks={piece: rank_of[score] for piece, score in zip(spellings, scores)},
             byte_ids=byte_ids,
