@@ -100,8 +100,9 @@ def _judge(texts: DataFrame, find: Callable[[pa.RecordBatch], pd.DataFrame]) ->
         WHEN min(content) OVER ({whole}) < max(content) OVER ({whole})
             OR max(verdict) OVER ({whole}) <> {OPEN} THEN {CONTESTED}
         ELSE {OPEN} END AS verdict"""
+    # What a task settles itself depends on the order of its rows, which a retry must repeat.
     return (
-        map_slices(texts, OCCURRENCE_FIELDS, occurrences)
+        map_slices(texts.sortWithinPartitions(*DOCUMENT), OCCURRENCE_FIELDS, occurrences)
         .selectExpr(*PLACE, verdict)
         .where(f"verdict <> {OPEN}")
         .repartition(*DOCUMENT)
