@@ -51,7 +51,7 @@ def find_exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, *, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
-    """Return the rows that :func:`find_exact_duplicates` keeps, with all their columns unchanged."""
+    """Return the rows that :func:`find_exact_duplicates` keeps, with all columns unchanged."""
     rows = _with_suspects(docs, prefix_chars)
     return one_per_group(rows, IS_SUSPECT, DIGEST, "max_by(row, struct(row.doc_id))")
 

@@ -27,7 +27,9 @@ from coterie.plans.scratch import save
 END_TOKEN = 0
 # The least share keeps a layer of the tree below ten million sequences, or 330 MB.
 LEAST_SHARE = 1e-7
-PARTIAL_FIELDS = "n_tokens bigint, log_counts double, gain double, depths bigint, rare array<bigint>"
+PARTIAL_FIELDS = (
+    "n_tokens bigint, log_counts double, gain double, depths bigint, rare array<bigint>"
+)
 
 
 @dataclass(frozen=True)

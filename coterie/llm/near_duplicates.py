@@ -5,8 +5,8 @@ Christiani, "Fast locality-sensitive hashing frameworks", 2019). Each set gets a
 collection of ``m`` half keys, and every left half with every right one is a table key. That gives
 ``m * m`` tables for the MinHash values of ``m``.
 
-No bucket is capped and none is paired up. Its members are compared with the most typical one. Where
-that leaves a bucket divided, an exact search finds the links that remain.
+No bucket is capped and none is paired up. Its members are compared with the most typical one, its
+pivot. Where that leaves a bucket divided, an exact search finds the links that remain.
 """
 
 from __future__ import annotations
@@ -169,7 +169,7 @@ def _candidates(sets: DataFrame, halves: int) -> Saved:
 
 
 def _pairs_with_pivots(candidates: DataFrame) -> DataFrame:
-    """Form the table keys, and pair each set ``src`` with the most typical ``dst`` of its buckets."""
+    """Form the table keys, and pair each set ``src`` with the pivots ``dst`` of its buckets."""
     keys = (
         candidates.selectExpr("*", "explode(lefts) AS left_half")
         .selectExpr("*", "explode(rights) AS right_half")

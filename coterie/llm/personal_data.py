@@ -54,8 +54,8 @@ def fit_tagger(examples: DataFrame, *, max_examples: int = 1200) -> RandomField:
 
     A span has a ``kind``, which is person, secret or identifier, and its code points ``start`` to
     ``end``; other kinds are ignored. Shards of the examples are fitted side by side and their
-    weights averaged (Mann et al., "Efficient large-scale distributed training of conditional maximum
-    entropy models", 2009). Without examples the tagger tags nothing.
+    weights averaged (Mann et al., "Efficient large-scale distributed training of conditional
+    maximum entropy models", 2009). Without examples the tagger tags nothing.
     """
     ship_package(examples.sparkSession)
     shards = -(-max_examples // EXAMPLES_PER_SHARD)
@@ -87,7 +87,7 @@ def find_personal_data(
     """Return the columns ``keep`` and the ``spans`` of personal data in each row's whole ``text``.
 
     A span has a ``kind``, its code points ``start`` to ``end``, exclusive, and a ``confidence``.
-    Spans are ordered by kind (email, ip, card, phone, person, secret, identifier) and then by start.
+    Spans are ordered by kind (email, ip, card, phone, person, secret, identifier), then by start.
     The first four kinds come from patterns and are always reported. The tagger adds spans that it
     gives a probability of ``threshold``, unless they overlap one of those. With ``redact``, the
     column ``redacted`` holds the text with each span replaced by its kind in brackets.

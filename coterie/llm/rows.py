@@ -21,7 +21,7 @@ def packed(docs: DataFrame, **columns: Column) -> DataFrame:
 
 
 def one_per_group(rows: DataFrame, is_grouped: str, group: str, choice: str) -> DataFrame:
-    """Unpack the rows outside groups, and the one that the aggregate ``choice`` picks of each group.
+    """Unpack the rows outside groups, and of each group the one that ``choice`` picks.
 
     The arguments are SQL. The choice is made in every task before the shuffle, so a giant group
     costs one row per task.

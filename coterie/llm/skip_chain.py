@@ -1,8 +1,8 @@
 """The skip-chain graph of texts, for tagging personal data that has no fixed form.
 
 Neighbouring tokens are chained, and skip edges tie each token to the first equal or similar one of
-its document, however far away (Sutton and McCallum, "Collective segmentation and labeling of distant
-entities in information extraction", 2004). A name that is introduced once is thus found everywhere.
+its document, however far away (Sutton and McCallum, "Collective segmentation and labeling of
+distant entities in information extraction", 2004). A name introduced once is thus found everywhere.
 
 Plain lower-case words are taken to be harmless, so only the other tokens are variables.
 """

@@ -66,7 +66,8 @@ class SuffixTree:
         cls, words: np.ndarray, counts: np.ndarray, log_probs: np.ndarray, context_count: int
     ) -> SuffixTree:
         """Return the tree that knows the frequent words and no context."""
-        return cls((Layer(words, counts, log_probs, np.zeros(0), np.zeros(0, bool)),), context_count)
+        layer = Layer(words, counts, log_probs, np.zeros(0), np.zeros(0, bool))
+        return cls((layer,), context_count)
 
     def longer_keys(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Return the key of each occurrence of a sequence that could be in the next layer."""

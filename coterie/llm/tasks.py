@@ -59,7 +59,9 @@ def map_slices(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (batch[rows] for batch in batches for rows in _slices(batch["text"], slice_bytes))
-        yield from (pa.RecordBatch.from_arrays(list(part), schema=fields) for part in compute(slices))
+        yield from (
+            pa.RecordBatch.from_arrays(list(columns), schema=fields) for columns in compute(slices)
+        )
         _release_memory()
 
     return rows.mapInArrow(run, schema)

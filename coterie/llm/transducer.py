@@ -41,7 +41,7 @@ class _State(NamedTuple):
 
 
 class Transducer:
-    """The transition table. An entry is the next state times 256, plus the tokens emitted plus 1."""
+    """The transition table. An entry is 256 times the next state, plus 1 plus the emission."""
 
     def __init__(self, rules: MergeRules) -> None:
         self._rules = rules

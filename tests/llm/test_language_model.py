@@ -105,7 +105,8 @@ def test_the_plain_tree_is_a_distribution_that_keeps_only_telling_contexts():
 
 def test_odd_rows(spark):
     docs, plain = odd_documents(spark), PlainTree(row[1] for row in odd_rows())
-    assert_rows(score_texts(docs, fit_language_model(docs)), [plain.row(*r[:2]) for r in odd_rows()])
+    expected = [plain.row(*row[:2]) for row in odd_rows()]
+    assert_rows(score_texts(docs, fit_language_model(docs)), expected)
 
 
 def test_an_empty_table(spark):

@@ -26,7 +26,8 @@ def expected_targets(rows, mix):
         rest = [name for name in names if name not in full]
         left = mix.volume * sizes.total() - sum(full.values())
         targets = {name: left * weights[name] / sum(weights[n] for n in rest) for name in rest}
-        over = {n: mix.max_copies * sizes[n] for n in rest if targets[n] > mix.max_copies * sizes[n]}
+        caps = {name: mix.max_copies * sizes[name] for name in rest}
+        over = {name: cap for name, cap in caps.items() if targets[name] > cap}
         if not over:
             return {name: (sizes[name], (targets | full)[name]) for name in names}
         full |= over
@@ -41,7 +42,7 @@ def assert_balanced(plan, rows, mix):
         assert math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= mix.max_copies
     for source, (size, target) in expected_targets(rows, mix).items():
         members = by_source[source]
-        assert all((row.source_size, row.target) == pytest.approx((size, target)) for row in members)
+        assert all((r.source_size, r.target) == pytest.approx((size, target)) for r in members)
         assert sum(row.size * row.rate for row in members) == pytest.approx(target, rel=2e-5)
         taken = sum(row.size * row.copies for row in members)
         assert abs(taken - target) <= max(row.size for row in members)
@@ -54,7 +55,7 @@ def skewed_rows():
     """A hot source, a third of all rows with one size, and sizes with a long tail."""
     rng = random.Random(9)
     sizes = [7 if n % 3 == 0 else int(rng.lognormvariate(3, 1.3)) for n in range(3000)]
-    sources = ["hot" if n % 3 == 0 else rng.choice(["hot", "a", "b", "c", None]) for n in range(3000)]
+    sources = [rng.choice(["hot", "a", "b", "c", None]) if n % 3 else "hot" for n in range(3000)]
     return [(n, "w " * size, source) for n, (size, source) in enumerate(zip(sizes, sources))]
 
 

@@ -43,7 +43,8 @@ def patchwork(seed, count):
             start = rng.randrange(len(source) + 1)
             periodic = (prose(rng, rng.randint(1, 4), 3) * length)[:length]
             copied = source[start : start + length]
-            words = words + rng.choice([prose(rng, length), prose(rng, length, 2), periodic, copied])
+            choices = [prose(rng, length), prose(rng, length, 2), periodic, copied]
+            words = words + rng.choice(choices)
         texts.append(words)
     return [" ".join(words) for words in texts]
 

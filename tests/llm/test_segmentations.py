@@ -38,7 +38,8 @@ def all_segmentations(model, text):
 
     def cuts(rest):
         heads = [rest[:end] for end in range(1, len(rest) + 1) if rest[:end] in pieces]
-        return [(pieces[h], *tail) for h in heads for tail in cuts(rest[len(h) :])] if rest else [()]
+        found = [(pieces[head], *tail) for head in heads for tail in cuts(rest[len(head) :])]
+        return found if rest else [()]
 
     weights = {ids: math.exp(model.log_weights[list(ids)].sum()) for ids in cuts(" " + text)}
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}

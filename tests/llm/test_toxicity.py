@@ -51,7 +51,8 @@ def model(spark):
 
 
 def test_passages_are_found_anywhere_in_a_very_long_text(spark, model):
-    rng, passages = random.Random(2), ["Grobnik, you snarf wuzzle", "WUZZLE! grobnast grobnor snarf"]
+    rng = random.Random(2)
+    passages = ["Grobnik, you snarf wuzzle", "WUZZLE! grobnast grobnor snarf"]
     filler = ["é " + " ".join(prose(rng, 40_000)) for _ in range(2)]
     text = " ".join([filler[0], passages[0], filler[1], passages[1]])
     rows = sorted(score_toxicity(documents(spark, enumerate([text, filler[0]])), model).collect())
@@ -76,13 +77,14 @@ def test_odd_rows_and_an_empty_table(spark, model):
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0), (3, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = odd_documents(spark)
-    assert drop_toxic(docs, fit_toxicity(docs, frame(spark, labels, LABELS))).count() == docs.count()
+    model = fit_toxicity(docs, frame(spark, labels, LABELS))
+    assert drop_toxic(docs, model).count() == docs.count()
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark):
     labels = dict(generated("labels", "doc_id", "toxic", scale="sf0.1"))
     rows = queries.toxicity_scores(spark, data_folder("sf0.1")).collect()
-    assert sorted(row[:1] for row in rows) == sorted(generated("documents", "doc_id", scale="sf0.1"))
+    assert_rows([row[:1] for row in rows], generated("documents", "doc_id", scale="sf0.1"))
     assert all(row.held_out == (fold_of(row.doc_id, 5) == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     for label, least in ((0, 0.99), (1, 0.9)):
