@@ -55,4 +55,5 @@ def spread_labels(pairs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _save_open(links: DataFrame, labelled: DataFrame) -> Saved:
     """Save the links into vertices that are not ``labelled``, and about how many these are."""
-    return save(lookup(links, labelled, "id", "left_anti"), "links", open="approx_count_distinct(id)")
+    open_links = lookup(links, labelled, "id", "left_anti")
+    return save(open_links, "links", open="approx_count_distinct(id)")

@@ -51,7 +51,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path in shared storage for intermediate data, which is freed with the rest."""
+    """Return an unused path in shared storage that is freed like a saved table."""
     path = new_folder(spark, purpose)
     _own_tables.add(path)
     _temporary.get(set()).add(path)
@@ -96,7 +96,7 @@ def read_together(tables: Sequence[Saved]) -> DataFrame:
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[Saved], Saved]]:
-    """Free the tables that this thread saves in the block, but those given to the yielded function."""
+    """Free what this thread saves in the block, except the tables given to the yielded function."""
     paths: set[str] = set()
     enclosing = _temporary.get(set())
 

@@ -21,7 +21,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000)
 def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """Stream a stored table in about ``batches`` micro-batches, to backfill a streaming job.
 
-    The table is copied to ``folder`` by the first call that gets through with it. Later calls stream
+    The table is copied to ``folder`` by the first call that completes it. Later calls stream
     the same files, so a checkpoint stays valid. The rows come in no particular order, which none of
     the jobs depends on.
     """

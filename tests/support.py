@@ -79,7 +79,7 @@ def plan_text(rows: DataFrame) -> str:
 
 @contextmanager
 def recorded_plans(spark: SparkSession | None = None) -> Iterator[list[str]]:
-    """Collect the plan of every Parquet table that is written in the block, by any or one session."""
+    """Collect the plan of every Parquet table written in the block, by any or one session."""
     plans: list[str] = []
     write = DataFrameWriter.parquet
 

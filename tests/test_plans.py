@@ -62,7 +62,7 @@ def test_the_pairs_of_one_key_are_spread_over_tasks(spark):
     joined = join_in_blocks(left, right, "key")
     loads = joined.groupBy(F.spark_partition_id()).count().collect()
     checksum = ["count(*)", "bit_xor(xxhash64(key, a, b))"]
-    assert joined.selectExpr(checksum).first() == left.join(right, "key").selectExpr(checksum).first()
+    assert_rows(joined.selectExpr(checksum), left.join(right, "key").selectExpr(checksum).collect())
     assert max(load for _, load in loads) < 3000 * 2000 / 3
 
 

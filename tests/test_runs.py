@@ -108,7 +108,8 @@ def test_after_overwriting_any_reader_sees_the_new_run_and_other_files(spark, tm
     (tmp_path / "notes.txt").write_text("keep me")
 
     run = RunFolder(spark, str(tmp_path), format)
-    detect(Graph(edge_frame(spark, [(1, 2)])), Output(spark, run.root, overwrite=True), format=format)
+    output = Output(spark, run.root, overwrite=True)
+    detect(Graph(edge_frame(spark, [(1, 2)])), output, format=format)
     assert_rows(run.read_hierarchy(), [(0, 1, 1), (0, 2, 1)])
     assert_rows(spark.read.text(f"{tmp_path}/qvalues"), [("(0,0.0)",)])
     if format == "parquet":
