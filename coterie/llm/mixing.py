@@ -15,15 +15,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coterie.functions.numbers import double
 from coterie.llm.rows import packed, row_key
-from coterie.plans.joins import lookup
+from coterie.plans.joins import lookup, lookup_counted
 from coterie.plans.literals import small_table
 from coterie.plans.ordering import with_rank
-from coterie.plans.scratch import save
+from coterie.plans.scratch import Saved, save
 
 SIZE = r"bigint(coalesce(regexp_count(text, r'[^\x20\x09-\x0D]+'), 0)) AS size"
 # Never null, and ordered by code point with the null source last.
@@ -33,6 +33,7 @@ RELATIVE_TOLERANCE = 1e-5
 MAX_ITERATIONS = 100
 # Rounding tries this many offsets and keeps the one that brings the source closest to its target.
 OFFSETS = 16
+COPIES_PER_BATCH = 4096
 
 
 @dataclass(frozen=True)
@@ -80,17 +81,45 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """Return each row, with all columns unchanged, as often as :func:`plan_mix` says.
 
-    Of rows with the same id, text and source, one stands for the copies of all.
+    A row learns its copies from one cut-off for its source and size. While these cut-offs fit the
+    broadcast limit, the texts are not shuffled, however many they are.
     """
-    copies = _plan(docs, mix).groupBy("row_key").agg(F.expr("sum(copies) AS copies"))
-    # Much-repeated rows have many copies, so they are made a bounded batch at a time.
-    batches = copies.where("copies > 0").selectExpr(
-        "row_key", "explode(sequence(copies, 1L, -4096L)) AS left_to_make"
+    cuts = _cut_offs(_plan(docs, mix).withColumn("draw", _draw(F.col("row_key"), mix)))
+    cell = F.xxhash64(F.expr(SOURCE), F.expr(SIZE))
+    keyed = packed(docs, cell=cell, draw=_draw(row_key("source"), mix))
+    rows = lookup_counted(keyed, cuts.rows, "cell", count=cuts.metrics["count"], value_bytes=48)
+    mixed = _repeated(rows, "IF(draw <= last_draw, most, fewest)")
+    if not cuts.metrics["ties"]:
+        return mixed
+    tied = rows.where("extra > 0 AND draw = tied_draw").dropDuplicates(["cell"])
+    return mixed.union(_repeated(tied, "extra"))
+
+
+def _cut_offs(plan: DataFrame) -> Saved:
+    """Reduce a plan to one row for each ``cell``, the hash of a source and a size.
+
+    Rows up to ``last_draw`` get the ``most`` copies and the others the ``fewest``. Repeated rows
+    share a draw; where the cut runs through them, ``tied_draw`` is owed ``extra`` copies.
+    """
+    draws = plan.groupBy(F.xxhash64(*CELL).alias("cell"), "draw").agg(
+        F.expr("min(copies) AS copies"), F.expr("sum(copies) - count(*) * min(copies) AS extra")
+    )
+    cuts = draws.groupBy("cell").agg(
+        F.expr("min(copies) AS fewest"),
+        F.expr("max(copies) AS most"),
+        F.expr("max(struct(copies, draw)).draw AS last_draw"),
+        F.expr("max(extra) AS extra"),
+        F.expr("max(draw) FILTER (WHERE extra > 0) AS tied_draw"),
     )
-    rows = packed(docs, row_key=row_key("source")).dropDuplicates(["row_key"])
+    return save(cuts, "cuts", count="count(*)", ties="count(tied_draw)")
+
+
+def _repeated(rows: DataFrame, copies: str) -> DataFrame:
+    """Unpack each row as often as the SQL ``copies`` says, a bounded batch at a time."""
     return (
-        rows.join(batches, "row_key")
-        .selectExpr("row", "explode(sequence(1L, least(left_to_make, 4096L)))")
+        rows.where(f"{copies} > 0")
+        .selectExpr("row", f"explode(sequence({copies}, 1L, -{COPIES_PER_BATCH}L)) AS left_to_make")
+        .selectExpr("row", f"explode(sequence(1L, least(left_to_make, {COPIES_PER_BATCH}L)))")
         .select("row.*")
     )
 
@@ -100,12 +129,17 @@ def _plan(docs: DataFrame, mix: Mix) -> DataFrame:
     rows = save(sized, "sizes").rows
     cells = save(rows.groupBy(*CELL).agg(F.expr("count(*) AS members")), "cells").rows
     rounded = _round(_balance(cells, _targets(_weighted_sources(cells, mix), mix), mix), mix.seed)
-    ranked = with_rank(rows, CELL, [F.xxhash64(F.lit(mix.seed), "row_key"), F.col("row_key")])
+    ranked = with_rank(rows, CELL, [_draw(F.col("row_key"), mix), F.col("row_key")])
     return lookup(ranked, rounded, CELL).selectExpr(
         "*", "floor(rate) + int(rank <= rounded_up) AS copies"
     )
 
 
+def _draw(key: Column, mix: Mix) -> Column:
+    """Return a row's lot. Among rows of one source and size, the lowest are rounded up."""
+    return F.xxhash64(F.lit(mix.seed), key)
+
+
 def _feature(mix: Mix) -> str:
     """Return SQL for what the logarithm of a rate is proportional to."""
     return f"pow(size, {double(mix.size_tilt)})"

@@ -20,7 +20,7 @@ SCHEMA = "doc_id bigint, text string, source string"
 # Names that the operators use for their own working columns and results.
 CLASHING = (
     "row group row_key head suspects shown id key size count rank score n_tokens copies ids spans "
-    "position variant draw digest fingerprint is_toxic toxic serial _route a.b"
+    "position variant draw digest fingerprint is_toxic toxic serial cell most extra _route a.b"
 ).split()
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

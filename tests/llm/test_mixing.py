@@ -12,7 +12,7 @@ import pytest
 from coterie.llm import Mix, mix_sources, plan_mix, queries
 from tests.llm import corpora
 from tests.llm.corpora import documents, generated, odd_documents, odd_rows, words_of
-from tests.support import assert_rows, data_folder
+from tests.support import assert_rows, data_folder, plan_text
 
 
 def expected_targets(rows, mix):
@@ -85,8 +85,25 @@ def test_one_row_repeated_thousands_of_times(spark):
     assert mix_sources(docs, queries.TRAINING_MIX).count() == 9000
 
 
+@pytest.mark.parametrize("session", ["spark", "large_scale_spark"])
+def test_a_cut_through_repeated_rows_gives_the_planned_copies(request, session):
+    rows = [row for row in skewed_rows()[:400] for _ in range(1 + row[0] % 5)]
+    docs, mix = documents(request.getfixturevalue(session), rows), Mix([1, 2], size_tilt=0)
+    plan = plan_mix(docs, mix).collect()
+    assert len({(row.doc_id, row.copies) for row in plan}) > 400
+    expected = [(row.doc_id,) for row in plan for _ in range(row.copies)]
+    assert_rows(mix_sources(docs, mix).select("doc_id"), expected)
+
+
+def test_texts_are_mixed_without_a_shuffle(spark):
+    docs = queries.read_documents(spark, data_folder("sf0.001"))
+    plan = plan_text(mix_sources(docs, queries.TRAINING_MIX))
+    assert "hashpartitioning" not in plan and plan.count("FileScan") == 2
+
+
 def test_an_empty_table(spark):
     assert_rows(plan_mix(documents(spark, []), queries.TRAINING_MIX), [])
+    assert_rows(mix_sources(documents(spark, []), queries.TRAINING_MIX), [])
 
 
 def test_the_query_comes_close_to_every_target(spark):
