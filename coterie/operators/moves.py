@@ -114,9 +114,11 @@ class Sweeper:
 
     def _links(self, edges: DataFrame) -> DataFrame:
         deciders = self._vertices.select("id", *self._carried)
-        # The link to itself has no weight, so it does not make the own label a candidate.
+        # Only the link to itself has no weight. It thus does not make the own label a candidate,
+        # and can be told from the others without shuffling who sent along it.
         to_self = deciders.selectExpr("*", "id AS neighbor", "double(NULL) AS weight")
-        return lookup(both_directions(edges, "weight"), deciders, "id").unionByName(to_self)
+        weighted = edges.withColumn("weight", F.expr("coalesce(weight, 0)"))
+        return lookup(both_directions(weighted, "weight"), deciders, "id").unionByName(to_self)
 
     def _move(self, labels: DataFrame, gate: str) -> DataFrame:
         return self._adjacency.summarize(
@@ -124,7 +126,7 @@ class Sweeper:
         )
 
     def _sum_links(self, received: DataFrame) -> DataFrame:
-        own_moves = "max(IF(id = neighbor, moves, NULL))"
+        own_moves = "max(IF(weight IS NULL, moves, NULL))"
         return received.groupBy("id", "community").agg(
             F.expr("sum(weight) AS link_weight"),
             F.expr("max(community_total) AS candidate_total"),
