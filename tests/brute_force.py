@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -210,3 +211,31 @@ def pagerank(edges: list[tuple], damping: float = 0.85) -> dict[int, float]:
     follow /= follow.sum(axis=1, keepdims=True)
     ranks = np.linalg.solve(np.eye(n) - damping * follow.T, np.full(n, 1 - damping)) / max(n, 1)
     return dict(zip(index, ranks.tolist()))
+
+
+def rewired(edges: Iterable[tuple], seed: int) -> list[tuple]:
+    """Join the edge ends two by two in the order of their digests."""
+    degrees = Counter(end for edge in edges for end in edge)
+    ends = sorted(
+        (hashlib.sha256(f"{seed}:{vertex}:{number + 1}".encode()).hexdigest(), vertex)
+        for vertex, degree in degrees.items()
+        for number in range(degree)
+    )
+    return [(a, b) for (_, a), (_, b) in zip(ends[::2], ends[1::2])]
+
+
+def truss_members(edges: Iterable[tuple], min_triangles: int) -> list[tuple]:
+    """Return least edge, id, inner edges, size and memberships of each member of a community."""
+    near = neighbor_sets(edges)
+    while weak := [(a, b) for a in near for b in near[a] if len(near[a] & near[b]) < min_triangles]:
+        for a, b in weak:
+            near[a].discard(b)
+    touching = {
+        (a, b): {(min(end, tip), max(end, tip)) for tip in near[a] & near[b] for end in (a, b)}
+        for a in near
+        for b in near[a]
+        if a < b
+    }
+    inner = Counter((name, end) for edge, name in components(touching).items() for end in edge)
+    sizes, memberships = Counter(name for name, _ in inner), Counter(end for _, end in inner)
+    return [(*name, v, n, sizes[name], memberships[v]) for (name, v), n in inner.items()]
