@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coterie.jobs.detect import detect, detect_and_profile, detect_from_exports, resume_detection
-from coterie.operators import hierarchy, moves, variants
+from coterie.operators import hierarchy, moves, significance, trusses, variants
 from coterie.operators.cliques import louvain_on_cliques
 from coterie.operators.contraction import between_communities
 from coterie.operators.graph import Graph
@@ -98,6 +98,16 @@ def consensus_communities(spark: SparkSession, folder: str) -> DataFrame:
     return variants.consensus_communities(Graph(Tables(spark, folder).friendships()))
 
 
+def modularity_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the friendships' modularity with that of five random graphs of the same degrees."""
+    return significance.modularity_significance(Tables(spark, folder).friendships())
+
+
+def overlapping_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Find tightly knit groups of friends, and the accounts that belong to several of them."""
+    return trusses.overlapping_communities(Tables(spark, folder).friend_pairs())
+
+
 def subcommunities_within_teams(spark: SparkSession, folder: str) -> DataFrame:
     """Find finer friend groups inside every team."""
     tables = Tables(spark, folder)

@@ -23,6 +23,17 @@ COLUMNS = {
     ),
     "detect_connected_communities": MEMBERSHIP,
     "consensus_communities": f"{MEMBERSHIP}, confidence double",
+    "modularity_significance": (
+        "trial int, pairs bigint, communities bigint, modularity double, z_score double"
+    ),
+    "overlapping_communities": (
+        "community_src bigint, community_dst bigint, id bigint, inner_edges bigint, size bigint, "
+        "memberships bigint"
+    ),
+    "track_communities_over_time": (
+        "month date, id bigint, born date, community bigint, size bigint"
+    ),
+    "balanced_graph_shards": "id bigint, shard int, neighbors bigint, outer_neighbors bigint",
     "subcommunities_within_teams": "id bigint, team_id bigint, subcommunity bigint",
     "resume_detection_from_saved_level": "level int, id bigint, community bigint",
     "copurchase_brand_communities": f"community bigint, brand string, {SHARES}",

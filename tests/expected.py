@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import statistics
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, groupby
 
 from coterie.queries import defining_sql, over_common_views
 from tests import brute_force as brute
@@ -79,6 +80,37 @@ class Expected:
         labels = brute.top_labels(brute.louvain(brute.matrix_of(self._friends)))
         return _sized(_pieces(self._friends, labels))
 
+    def modularity_significance(self):
+        rows = []
+        for trial in range(6):
+            edges = brute.rewired(self._friends, trial) if trial else self._friends
+            last = brute.louvain(brute.matrix_of(edges))[-1]
+            pairs, communities = set(map(frozenset, edges)), set(last.labels.values())
+            rows.append([trial, len(pairs), len(communities), float(last.modularity), None])
+        observed, *by_chance = (row[3] for row in rows)
+        if statistics.stdev(by_chance) >= 1e-9:
+            rows[0][4] = (observed - statistics.mean(by_chance)) / statistics.stdev(by_chance)
+        return rows
+
+    def overlapping_communities(self):
+        return brute.truss_members(self._friends, 3)
+
+    def track_communities_over_time(self):
+        present = dict.fromkeys(self._rows("FROM friend_pairs"), True)
+        feed = sorted(self._rows("SELECT changed_at, change_id, src, dst, is_add FROM changes"))
+        rows, earlier = [], {}
+        for month, batch in groupby(feed, lambda change: change[0].date().replace(day=1)):
+            present |= {(src, dst): is_add for _, _, src, dst, is_add in batch}
+            labels = brute.top_labels(brute.louvain(brute.matrix_of(filter(present.get, present))))
+            named = {}
+            for label in set(labels.values()):
+                ids = {vertex for vertex in labels if labels[vertex] == label}
+                kept = (key for key, old in earlier.items() if 2 * len(ids & old) > len(ids | old))
+                named[next(kept, (month, min(ids)))] = ids
+            rows += [(month, v, *name, len(ids)) for name, ids in named.items() for v in ids]
+            earlier = named
+        return rows
+
     def subcommunities_within_teams(self):
         members, edges = defaultdict(list), defaultdict(list)
         for vertex, team in self._teams.items():
