@@ -1,43 +1,71 @@
 """Scoring texts with a language model that is counted from a whole corpus.
 
-The model is a probabilistic suffix tree on top of add-one word frequencies. The tree holds only
-sequences with a least share of all tokens, which bounds its size, so it is broadcast. The
-vocabulary grows with the corpus and stays a table, which the rare words of each text are joined to.
+The model is a probabilistic suffix tree on top of add-one word frequencies. Both grow with the
+corpus and stay in tables. Only their most frequent sequences are broadcast; the rarer ones in each
+text are joined to the rest.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.llm.arrays import reduce_rows, to_lists
-from coterie.llm.suffix_tree import NOT_LISTED, SuffixTree
-from coterie.llm.tasks import Columns, annotate, count_keys, whole_text
+from coterie.llm.arrays import changes, reduce_rows, to_lists
+from coterie.llm.key_filter import KeyFilter
+from coterie.llm.suffix_tree import Layer, extendable, sequence_keys
+from coterie.llm.tasks import Columns, annotate, bundles, count_keys, map_slices, whole_text
 from coterie.llm.words import LOWER_CASE, split_words
-from coterie.plans.scratch import save
+from coterie.plans.scratch import save, temporary_tables
 
 END_TOKEN = 0
-# The least share keeps a layer of the tree below ten million sequences, or 330 MB.
+# The least share keeps the broadcast below ten million sequences of each length.
 LEAST_SHARE = 1e-7
-PARTIAL_FIELDS = (
-    "n_tokens bigint, log_counts double, gain double, depths bigint, rare array<bigint>"
+# A task counts this many sequences at once before it hands their counts to Spark.
+SEQUENCES_PER_COUNT = 2_000_000
+# What each occurrence of a sequence adds to the sums of its text. Only words have the first two.
+WEIGHTS = ("known", "log_count", "gain", "depth")
+PARTIAL_FIELDS = ", ".join(
+    ["n_tokens bigint", *(f"{name} double" for name in WEIGHTS), "rare array<bigint>"]
 )
 
 
+@dataclass(frozen=True)
+class Head:
+    """The part of a model that is broadcast.
+
+    Attributes:
+        keys: The most frequent sequences.
+        weights: A row for each of ``WEIGHTS``, with a column for each key.
+        in_tail: A filter of the model's other sequences.
+        longest: No sequence of the model has more words.
+    """
+
+    keys: np.ndarray
+    weights: np.ndarray
+    in_tail: KeyFilter
+    longest: int
+
+    @cached_property
+    def index(self) -> pd.Index:
+        """The keys as a hash table."""
+        return pd.Index(self.keys)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """A suffix tree, the table ``key, count`` of all training words, and that table's totals."""
+    """The frequent sequences, a table of ``key`` and ``WEIGHTS`` for the rest, and word totals."""
 
-    tree: SuffixTree
-    vocabulary: DataFrame
+    head: Head
+    tail: DataFrame
     tokens: int
     distinct_tokens: int
 
@@ -46,43 +74,57 @@ def fit_language_model(
     docs: DataFrame,
     *,
     max_depth: int = 3,
-    context_share: float = 1e-5,
-    successor_share: float = 1e-6,
     min_count: int = 5,
     min_divergence: float = 2.0,
+    broadcast_share: float = 1e-6,
 ) -> LanguageModel:
     """Learn a model from every whole ``text``, in one pass for each length of context.
 
     Tokens are runs of anything but ASCII white space, with A-Z in lower case, and one end token per
-    text. A context of up to ``max_depth`` tokens is considered if it makes up ``context_share`` of
-    all tokens, and lists the successors that make up ``successor_share`` with it; both must also
-    occur ``min_count`` times. See :meth:`SuffixTree.grown` for ``min_divergence``.
+    text. A context of up to ``max_depth`` tokens lists the successors that follow it ``min_count``
+    times, however large the corpus. See :meth:`Layer.grown` for ``min_divergence``. Sequences that
+    make up ``broadcast_share`` of all tokens are broadcast, which shifts work but never a score.
 
     A null text is empty, and repeated rows count as often as they occur. No other column is read.
     An empty table gives a model to which every token is the one unknown token.
     """
-    if min(context_share, successor_share) < LEAST_SHARE:
-        raise ValueError(f"shares must be at least {LEAST_SHARE}")
-    texts = docs.select(whole_text().alias("text"))
-    vocabulary = save(
-        _totals(count_keys(texts, lambda part: tokens_of(part["text"])[0])),
-        "vocabulary",
-        tokens="coalesce(sum(count), 0)",
-        distinct_tokens="count(*)",
-    )
-    context_count, successor_count = (
-        max(min_count, math.ceil(share * vocabulary.metrics["tokens"]))
-        for share in (context_share, successor_share)
+    if broadcast_share < LEAST_SHARE:
+        raise ValueError(f"broadcast_share must be at least {LEAST_SHARE}")
+    spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
+    is_frequent = f"count >= {min_count}"
+    with temporary_tables(spark) as keep:
+        words = save(
+            _totals(count_keys(texts, lambda part: tokens_of(part["text"])[0]), "key"),
+            "vocabulary",
+            tokens="coalesce(sum(count), 0)",
+            distinct_tokens="count(*)",
+            frequent=f"count_if({is_frequent})",
+        )
+        tokens, distinct_tokens = words.metrics["tokens"], words.metrics["distinct_tokens"]
+        normaliser = _normaliser(tokens, distinct_tokens)
+        layer = Layer.root(words.rows.where(is_frequent), words.metrics["frequent"], normaliser)
+        steps = words.rows.selectExpr(
+            "*", "1 AS known", "log10(count + 1) AS log_count", "0D AS gain", "0 AS depth"
+        )
+        while layer.length <= max_depth and layer.size:
+            shorter = spark.sparkContext.broadcast(KeyFilter.of(layer.sequences, layer.size))
+            longer = _totals(_count_longer(texts, shorter, layer.length), "context", "suffix")
+            layer = layer.grown(longer.where(is_frequent), min_divergence)
+            steps = steps.unionByName(layer.steps, allowMissingColumns=True)
+            shorter.destroy()
+        sums = (F.expr(f"double(coalesce(sum({name}), 0)) AS {name}") for name in WEIGHTS)
+        is_rare = f"count < {math.ceil(broadcast_share * tokens)}"
+        weights = steps.groupBy("key", "count").agg(*sums)
+        weights = keep(save(weights, "weights", rare=f"count_if({is_rare})"))
+    tail = weights.rows.where(is_rare).drop("count")
+    frequent = weights.rows.where(f"NOT {is_rare}").toArrow()
+    head = Head(
+        frequent["key"].to_numpy(),
+        np.array([frequent[name].to_numpy() for name in WEIGHTS]),
+        KeyFilter.of(tail, weights.metrics["rare"]),
+        layer.length,
     )
-    words, counts = _frequent(vocabulary.rows, successor_count)
-    log_probs = np.log10(counts + 1) - _log_normaliser(**vocabulary.metrics)
-    tree = SuffixTree.root(words, counts, log_probs, context_count)
-    while len(tree.layers) <= max_depth and (tree.layers[-1].counts >= context_count).any():
-        shared = docs.sparkSession.sparkContext.broadcast(tree)
-        sequences = _totals(count_keys(texts, partial(_longer_keys, shared)))
-        tree = tree.grown(*_frequent(sequences, successor_count), min_divergence)
-        shared.destroy()
-    return LanguageModel(tree, vocabulary.rows, **vocabulary.metrics)
+    return LanguageModel(head, tail, tokens, distinct_tokens)
 
 
 def score_texts(
@@ -97,28 +139,29 @@ def score_texts(
     A null or empty text is its end token alone. Rows are independent, so repeated rows and null ids
     pass through and an empty table stays empty. Other columns are ignored.
     """
-    tree = docs.sparkSession.sparkContext.broadcast(model.tree)
+    head = docs.sparkSession.sparkContext.broadcast(model.head)
     shown = [F.struct(*keep).alias("shown")]
-    partly = annotate(docs, shown, PARTIAL_FIELDS, lambda texts: _score_frequent(tree.value, texts))
+    partly = annotate(docs, shown, PARTIAL_FIELDS, lambda texts: _score_frequent(head.value, texts))
     rows = save(partly.withColumn("serial", F.monotonically_increasing_id()), "scores").rows
     rare = (
         rows.selectExpr("serial", "explode(rare) AS key")
-        .join(model.vocabulary, "key")
+        .join(model.tail, "key")
         .groupBy("serial")
-        .agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(count + 1)) AS rare_log_counts"))
+        .agg(*(F.sum(name).alias(f"rare_{name}") for name in WEIGHTS))
     )
-    log_normaliser = _log_normaliser(model.tokens, model.distinct_tokens)
-    base = F.expr("log_counts + coalesce(rare_log_counts, 0)") - F.col("n_tokens") * log_normaliser
+    known, log_count, gain, depth = (F.expr(f"{w} + coalesce(rare_{w}, 0)") for w in WEIGHTS)
+    log_normaliser = math.log10(_normaliser(model.tokens, model.distinct_tokens))
+    base = log_count - F.col("n_tokens") * log_normaliser
     return (
-        rows.withColumn("rare", F.size("rare"))
+        rows.drop("rare")
         .join(rare, "serial", "left")
         .select(
             "shown.*",
             "n_tokens",
-            F.expr("n_tokens - rare + coalesce(rare_known, 0) AS n_known"),
+            known.cast("bigint").alias("n_known"),
             base.alias("base_score"),
-            (base + F.col("gain")).alias("score"),
-            F.expr("depths / n_tokens AS mean_depth"),
+            (base + gain).alias("score"),
+            (depth / F.col("n_tokens")).alias("mean_depth"),
         )
     )
 
@@ -130,33 +173,49 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, words.offsets + np.arange(len(words.offsets))
 
 
-def _log_normaliser(tokens: int, distinct_tokens: int) -> float:
-    return math.log10(tokens + distinct_tokens + 1)
+def _normaliser(tokens: int, distinct_tokens: int) -> int:
+    return tokens + distinct_tokens + 1
 
 
-def _totals(partial_counts: DataFrame) -> DataFrame:
+def _totals(partial_counts: DataFrame, *key: str) -> DataFrame:
     # Tasks have combined their keys already; shuffling at once saves a second hash table.
-    return partial_counts.repartition("key").groupBy("key").agg(F.expr("sum(count) AS count"))
+    return partial_counts.repartition(*key).groupBy(*key).agg(F.expr("sum(count) AS count"))
 
 
-def _frequent(totals: DataFrame, least_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fetch the keys with ``least_count`` occurrences, of which there can be only so many."""
-    table = totals.where(f"count >= {least_count}").toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["count"].to_numpy()
+def _count_longer(texts: DataFrame, shorter: Broadcast, length: int) -> DataFrame:
+    """Return partial counts ``context, suffix, count`` of sequences of ``length + 1`` tokens.
+
+    A sequence is no more frequent than its two parts, so both must pass the filter ``shorter``.
+    """
+
+    def parts_of(part: pa.RecordBatch) -> np.ndarray:
+        tokens, offsets = tokens_of(part["text"])
+        *_, (keys, exists) = sequence_keys(tokens, offsets, length)
+        ends = np.flatnonzero(extendable(exists & shorter.value.may_hold(keys), offsets, length))
+        return np.column_stack([keys.take(ends - 1), keys.take(ends)])
 
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for found in bundles(map(parts_of, parts), SEQUENCES_PER_COUNT):
+            pairs = np.concatenate(found)
+            # This order puts equal pairs together, and equal contexts, which helps compression.
+            pairs = pairs.take(np.argsort(pairs[:, 0] ^ (pairs[:, 1] & 0xFFFFFFFF)), axis=0)
+            firsts = np.flatnonzero(changes(pairs[:, 0]) | changes(pairs[:, 1]))
+            yield pairs[firsts, 0], pairs[firsts, 1], np.diff(firsts, append=len(pairs))
 
-def _longer_keys(tree: Broadcast, part: pa.RecordBatch) -> np.ndarray:
-    return tree.value.longer_keys(*tokens_of(part["text"]))
+    return map_slices(texts, "context bigint, suffix bigint, count bigint", run)
 
 
-def _score_frequent(tree: SuffixTree, texts: pa.Array) -> Columns:
-    """Score all that the tree knows about each text, and list the words that it does not."""
+def _score_frequent(head: Head, texts: pa.Array) -> Columns:
+    """Sum the weights of each text's frequent sequences, and list those that the tail may hold."""
     tokens, offsets = tokens_of(texts)
-    words, gains, depths = tree.predict(tokens, offsets)
-    log_counts = np.append(np.log10(tree.layers[0].counts + 1), 0)[words]
-    rare = np.flatnonzero(words == NOT_LISTED)
+    keys, exists = map(np.column_stack, zip(*sequence_keys(tokens, offsets, head.longest)))
+    keys, exists, bounds = keys.ravel(), exists.ravel(), offsets * head.longest
+    numbers = head.index.get_indexer(keys)
+    frequent = np.flatnonzero(exists & (numbers >= 0))
+    rare = np.flatnonzero(exists & (numbers < 0) & head.in_tail.may_hold(keys))
+    numbers, rows = numbers.take(frequent), np.searchsorted(frequent, bounds)
     return (
         np.diff(offsets),
-        *(reduce_rows(np.add, values, offsets) for values in (log_counts, gains, depths)),
-        to_lists(tokens.take(rare), np.searchsorted(rare, offsets)),
+        *(reduce_rows(np.add, values.take(numbers), rows) for values in head.weights),
+        to_lists(keys.take(rare), np.searchsorted(rare, bounds)),
     )

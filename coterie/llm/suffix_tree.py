@@ -1,24 +1,28 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, "The power of amnesia", 1996).
 
-The tree is stored as layers of frequent word sequences, one layer for each length. A sequence
-plays two parts: it holds the probability of its last word after the others, and it may be a state,
-a context that the tree predicts from. A state lists its frequent successors and leaves all other
-words to the next shorter state.
+The tree is stored as tables of word sequences, one layer for each length. A sequence plays two
+parts: it holds the probability of its last word after the others, and it may be a state, a context
+that the tree predicts from. A state lists its frequent successors and leaves all other words to
+the next shorter state.
+
+Both parts are also given as differences from the next shorter state. A text's log probability is
+then a plain sum over the sequences in it, which can be looked up anywhere and in any order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from coterie.llm.arrays import GOLDEN, mix
+from coterie.plans.joins import lookup
+from coterie.plans.scratch import save, temporary_tables
 
-NOT_LISTED = -1
-# A longer sequence is known by the numbers of its two shorter ones: without its last word, in the
-# upper half of the key, and without its first, in the lower.
-KEY_BITS = 32
 # Smoothing takes this much off each successor's count, and adds this many draws from the
 # shorter context.
 DISCOUNT = 1.0
@@ -30,120 +34,100 @@ class Layer:
     """The frequent sequences of one length.
 
     Attributes:
-        keys: The key of each sequence; that of a single word is its hash.
-        counts: How often each occurs in training.
-        log_probs: The log10 probability of its last word after the others.
-        log_backoffs: For each sequence of the layer before, as a context: the log10 factor on the
-            probability of the words that it does not list.
-        is_state: Which sequences of the layer before passed the divergence test. The others predict
-            exactly as their suffix does.
+        length: The number of words in each sequence.
+        size: The number of sequences.
+        sequences: Their ``key`` and ``count``, the ``chance`` of the last word after the others,
+            and the ``depth`` of the state that it is predicted from.
+        steps: Rows ``key, count, gain, depth``: what an occurrence of one of these sequences, or of
+            a state among their contexts, adds to a text's log10 probability and to its depths.
     """
 
-    keys: np.ndarray
-    counts: np.ndarray
-    log_probs: np.ndarray
-    log_backoffs: np.ndarray
-    is_state: np.ndarray
+    length: int
+    size: int
+    sequences: DataFrame
+    steps: DataFrame
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Return the number of each key, or ``NOT_LISTED``."""
-        return self._index.get_indexer(keys)
+    @classmethod
+    def root(cls, words: DataFrame, size: int, normaliser: int) -> Layer:
+        """Return the layer of the ``size`` words ``key, count``, which have no context."""
+        chance = f"(count + 1) / {normaliser}D AS chance"
+        sequences = words.selectExpr("key", "count", chance, "0 AS depth")
+        steps = sequences.selectExpr("key", "count", "0D AS gain", "depth").limit(0)
+        return cls(1, size, sequences, steps)
 
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.keys)
+    def grown(self, longer: DataFrame, min_divergence: float) -> Layer:
+        """Return the next layer, given its sequences as ``context, suffix, count``.
 
+        ``context`` is the key of a sequence without its last word, ``suffix`` without its first.
+        A context becomes a state if its occurrences, times the Kullback-Leibler divergence that it
+        gains over its suffix, reach ``min_divergence`` for each probability that it adds.
+        """
+        as_suffix = self.sequences.selectExpr("key AS suffix", "chance AS inherited", "depth")
+        as_context = self.sequences.selectExpr("key AS context", "count AS total")
+        smoothed = f"(count - {DISCOUNT}D + {PRIOR_DRAWS}D * inherited) / (total + {PRIOR_DRAWS}D)"
+        joined = lookup(lookup(longer, as_suffix, "suffix"), as_context, "context")
+        with temporary_tables(longer.sparkSession) as keep:
+            listed = save(joined.withColumn("smoothed", F.expr(smoothed)), "listed", n="count(*)")
+            states = keep(save(self._states(listed.rows, min_divergence), "states")).rows
+            backoffs = states.selectExpr("key AS context", "gain AS log_backoff")
+            key = F.arrow_udf(_joined_key_column, "bigint")("context", "suffix")
+            rows = lookup(listed.rows.withColumn("key", key), backoffs, "context", "left")
+            rows = rows.selectExpr(
+                "key",
+                "count",
+                "IF(log_backoff IS NULL, inherited, smoothed) AS chance",
+                f"IF(log_backoff IS NULL, depth, {self.length}) AS depth",
+                "log10(smoothed / inherited) - log_backoff AS gain",
+            )
+            rows = keep(save(rows, "layer")).rows
+        successors = rows.where("gain IS NOT NULL").selectExpr("key", "count", "gain", "0 AS depth")
+        return Layer(
+            self.length + 1, listed.metrics["n"], rows.drop("gain"), successors.union(states)
+        )
+
+    def _states(self, listed: DataFrame, min_divergence: float) -> DataFrame:
+        """Return the steps of the contexts that pass the divergence test."""
+        contexts = listed.groupBy("context", "total", "depth").agg(
+            F.expr("count(*) AS successors"),
+            F.expr("sum(count) AS covered"),
+            F.expr("sum(count * ln(smoothed / inherited)) AS divergence"),
+            F.expr("(1 - sum(smoothed)) / (1 - sum(inherited)) AS backoff"),
+        )
+        divergence = F.expr("divergence + (total - covered) * ln(backoff)")
+        return contexts.where(divergence >= F.col("successors") * min_divergence).selectExpr(
+            "context AS key",
+            "total AS count",
+            "log10(backoff) AS gain",
+            f"{self.length} - depth AS depth",
+        )
+
+
+def sequence_keys(
+    tokens: np.ndarray, offsets: np.ndarray, longest: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield for each length the key of the sequence that ends with each token, and if there is one.
+
+    Every text ends with the end token, which thereby also marks the start of the next. No
+    sequence reaches further back than that.
+    """
+    keys, exists = tokens, np.ones(len(tokens), bool)
+    yield keys, exists
+    for length in range(2, longest + 1):
+        keys, exists = _joined_keys(np.roll(keys, 1), keys), extendable(exists, offsets, length - 1)
+        yield keys, exists
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """Layers of growing length. A sequence needs ``context_count`` occurrences to be a context."""
 
-    layers: tuple[Layer, ...]
-    context_count: int
+def extendable(chosen: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """Tell at which tokens two ``chosen`` sequences of ``length`` words make up a longer one."""
+    both = chosen & np.roll(chosen, 1)
+    if length > 1:
+        both[offsets[:-1]] = False
+    return both
 
-    @classmethod
-    def root(
-        cls, words: np.ndarray, counts: np.ndarray, log_probs: np.ndarray, context_count: int
-    ) -> SuffixTree:
-        """Return the tree that knows the frequent words and no context."""
-        layer = Layer(words, counts, log_probs, np.zeros(0), np.zeros(0, bool))
-        return cls((layer,), context_count)
 
-    def longer_keys(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Return the key of each occurrence of a sequence that could be in the next layer."""
-        *_, (_, _, _, numbers) = self._walk(tokens, offsets)
-        return self._extensions(numbers, offsets, len(self.layers))[2]
+def _joined_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    return mix(mix(contexts.view(np.uint64) + GOLDEN) + suffixes.view(np.uint64)).view(np.int64)
 
-    def grown(self, keys: np.ndarray, counts: np.ndarray, min_divergence: float) -> SuffixTree:
-        """Add a layer of frequent sequences.
 
-        A context becomes a state if its occurrences, times the Kullback-Leibler divergence that it
-        gains over its suffix, reach ``min_divergence`` for each probability that it adds.
-        """
-        shorter = self.layers[-1]
-        contexts, suffixes = np.divmod(keys, 1 << KEY_BITS)
-
-        def per_context(values: np.ndarray) -> np.ndarray:
-            return np.bincount(contexts, values, len(shorter.keys))
-
-        inherited = 10 ** shorter.log_probs[suffixes]
-        draws = shorter.counts[contexts] + PRIOR_DRAWS
-        smoothed = (counts - DISCOUNT + PRIOR_DRAWS * inherited) / draws
-        backoffs = (1 - per_context(smoothed)) / (1 - per_context(inherited))
-        divergence = per_context(counts * np.log(smoothed / inherited))
-        divergence = divergence + (shorter.counts - per_context(counts)) * np.log(backoffs)
-        listed = per_context(np.ones(len(keys)))
-        is_state = (listed > 0) & (divergence >= min_divergence * listed)
-        log_probs = np.log10(np.where(is_state[contexts], smoothed, inherited))
-        layer = Layer(keys, counts, log_probs, is_state * np.log10(backoffs), is_state)
-        return SuffixTree((*self.layers, layer), self.context_count)
-
-    def predict(
-        self, tokens: np.ndarray, offsets: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Predict each token from the longest suffix of its text so far that is a state.
-
-        Returns the token's number among the frequent words, the log10 ratio of its probability to
-        that without any context, and the length of the state.
-        """
-        walk = self._walk(tokens, offsets)
-        _, _, _, words = next(walk)
-        gains, depths, shorter = np.zeros(len(tokens)), np.zeros(len(tokens), np.int64), words
-        for depth, layer, contexts, numbers in walk:
-            places = np.flatnonzero(contexts != NOT_LISTED)
-            places = places[layer.is_state.take(contexts.take(places))]
-            depths[places] = depth
-            steps = layer.log_backoffs.take(contexts.take(places))
-            listed = np.flatnonzero(numbers.take(places) != NOT_LISTED)
-            before = self.layers[depth - 1].log_probs.take(shorter.take(places[listed]))
-            steps[listed] = layer.log_probs.take(numbers.take(places[listed])) - before
-            gains[places] += steps
-            shorter = numbers
-        return words, gains, depths
-
-    def _walk(
-        self, tokens: np.ndarray, offsets: np.ndarray
-    ) -> Iterator[tuple[int, Layer, np.ndarray | None, np.ndarray]]:
-        """Yield for each layer the context before each token and the sequence that ends with it."""
-        numbers = self.layers[0].find(tokens)
-        yield 0, self.layers[0], None, numbers
-        for depth, layer in enumerate(self.layers[1:], 1):
-            contexts, places, keys = self._extensions(numbers, offsets, depth)
-            numbers = np.full(len(tokens), NOT_LISTED)
-            numbers[places] = layer.find(keys)
-            yield depth, layer, contexts, numbers
-
-    def _extensions(
-        self, numbers: np.ndarray, offsets: np.ndarray, depth: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return each token's context of ``depth`` tokens, and where and what the longer keys are.
-
-        Every text ends with the end token, which thereby also marks the start of the next. No
-        context reaches further back than that.
-        """
-        contexts = np.roll(numbers, 1)
-        if depth > 1:
-            contexts[offsets[:-1]] = NOT_LISTED
-        is_common = np.append(self.layers[depth - 1].counts >= self.context_count, False)
-        places = np.flatnonzero(is_common[contexts] & (numbers != NOT_LISTED))
-        return contexts, places, contexts.take(places) << KEY_BITS | numbers.take(places)
+def _joined_key_column(contexts: pa.Array, suffixes: pa.Array) -> pa.Array:
+    return pa.array(_joined_keys(contexts.to_numpy(), suffixes.to_numpy()))

@@ -25,7 +25,7 @@ END = " "
 
 
 class PlainTree:
-    """The model for corpora so small that five occurrences are the only threshold."""
+    """The model with its default settings, in which five occurrences are the only threshold."""
 
     def __init__(self, texts):
         self.successors = defaultdict(Counter)
@@ -94,6 +94,23 @@ def test_scores_equal_those_of_the_plain_tree(large_scale_spark):
     assert_rows(scored, [plain.row(*row) for row in rows])
 
 
+def test_a_rare_context_is_kept_in_a_large_corpus(spark):
+    training = ["tick tock " * 500] * 600 + ["seldom seen words here"] * 5
+    model = fit_language_model(documents(spark, enumerate(training)))
+    expected = PlainTree(training).row(1, training[-1])
+    assert_rows(score_texts(documents(spark, [(1, training[-1])]), model), [expected])
+
+
+@pytest.mark.parametrize(("share", "cells"), [(0.01, 1 << 10), (1.0, 1)])
+def test_scores_depend_on_neither_broadcast_nor_filters(spark, monkeypatch, share, cells):
+    monkeypatch.setattr("coterie.llm.key_filter.MAX_CELLS", cells)
+    training, plain = phrases(1, 400), PlainTree(phrases(1, 400))
+    model = fit_language_model(documents(spark, enumerate(training)), broadcast_share=share)
+    assert not model.tail.where("depth > 0").isEmpty()
+    rows = list(enumerate(training[:50] + phrases(2, 100)))
+    assert_rows(score_texts(documents(spark, rows), model), [plain.row(*row) for row in rows])
+
+
 def test_the_plain_tree_is_a_distribution_that_keeps_only_telling_contexts():
     plain = PlainTree(phrases(1, 400))
     for history in [(), *plain.states]:
