@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -11,8 +12,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coterie.models import language, outcomes
+from coterie.models import friendships, language, outcomes
 from coterie.models.friendships import suggest_friendships, with_common_friends
+from coterie.models.linear import LinearModel
 from coterie.operators.graph import neighbor_pairs
 from coterie.queries import learning, over_common_views
 from coterie.sources.tables import Tables
@@ -144,6 +146,33 @@ def test_followers_of_a_hub_are_offered_its_most_popular_other_friends(spark):
     assert offered[80] == [90, 5000, 1]
 
 
+@pytest.mark.parametrize("weights", [(1.1, 0.4, -0.7, 0.3, 0.9), (-0.6, 0.1, 0.2, -0.8, -0.5)])
+def test_suggestions_are_the_best_of_all_who_share_a_friend_or_a_team(spark, monkeypatch, weights):
+    model = LinearModel("binomial", 0.0, weights)
+    monkeypatch.setattr(friendships, "fit_linear", lambda *_, **__: model)
+    rng = random.Random(3)
+    edges = [(hub, v) for hub in range(3) for v in rng.sample(range(3, 120), 90 - 25 * hub)]
+    edges += [rng.sample(range(3, 80), 2) for _ in range(130)]
+    teams = {v: rng.choice([0, 0, 0, 1, 2, 3]) for v in range(30, 120)}
+    friends, expected = brute.neighbor_sets(edges), []
+
+    def offers(a):
+        for b in friends.keys() - friends[a] - {a}:
+            common, together = friends[a] & friends[b], a in teams and teams[a] == teams.get(b)
+            closeness = math.fsum(1 / len(friends[c]) for c in common)
+            fewer, more = sorted([len(friends[a]), len(friends[b])])
+            logs = np.log([1 + len(common), 0.02 + closeness, 1 + more, 1 + fewer])
+            odds = sum(w * float(x) for w, x in zip(weights, np.float32([*logs, together])))
+            if common or together:
+                yield -1 / (1 + math.exp(-odds)), -np.float32(closeness), b
+
+    for a in friends:
+        best = enumerate(sorted(offers(a))[:5], 1)
+        expected += [(a, place, b, -score) for place, (score, _, b) in best]
+    pairs, membership = neighbor_pairs(edge_frame(spark, edges)), membership_frame(spark, teams)
+    assert_rows(suggest_friendships(pairs, membership, rare_limit=20), expected)
+
+
 def test_embeddings_put_members_of_a_community_close(spark, folder):
     pairs = rows_of(folder, "FROM friend_pairs")
     labels = brute.top_labels(brute.louvain(brute.matrix_of(pairs)))
