@@ -4,7 +4,8 @@ Neighbouring tokens are chained, and skip edges tie each token to the first equa
 its document, however far away (Sutton and McCallum, "Collective segmentation and labeling of
 distant entities in information extraction", 2004). A name introduced once is thus found everywhere.
 
-Plain lower-case words are taken to be harmless, so only the other tokens are variables.
+A token is a variable if it stands out by a capital, a digit or a sign beside it, if it is one of
+the two after a cue, or if it is equal or similar to such a token of its document, in any case.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from coterie.llm.arrays import offsets_of, owners_of
+from coterie.llm.arrays import changes, offsets_of, owners_of
 from coterie.llm.patterns import Span
 from coterie.llm.random_field import FieldGraph, RandomField
 from coterie.llm.words import LETTERS_AND_DIGITS, Words, split_words
@@ -38,18 +39,21 @@ BLANK, NEWLINE, STOP, ASSIGN, JOIN, OTHER = 1, 2, 4, 8, 16, 32
 GAP_BITS = {" \t": BLANK, "\n\r\v\f": NEWLINE, ".!?": STOP, ":=": ASSIGN, "-_/+@": JOIN}
 # A token's form is its bits and whether it starts with a capital.
 FORMS, GAPS, CUE_KINDS = 32, 64, len(CUES) + 1
+# A token's look is a coarser form: plain, with a capital, or with a digit.
+PLAIN, LOOKS = 0, 3
 LENGTH_LIMITS = (1, 2, 3, 4, 6, 8, 12, 16, 24)
 TEMPLATE_SHAPES = (
     (FORMS,),
     (FORMS, len(LENGTH_LIMITS) + 1),
-    (2, GAPS),
-    (2, GAPS),
-    (2, CUE_KINDS),
-    (2, CUE_KINDS, CUE_KINDS),
+    (LOOKS, GAPS),
+    (LOOKS, GAPS),
+    (LOOKS, CUE_KINDS),
+    (LOOKS, CUE_KINDS, CUE_KINDS),
     (CUE_KINDS, GAPS),
     (CUE_KINDS,),
 )
-# Chained across a blank, across one joining sign, across anything else; equal; similar.
+# Chained across a blank, across one joining sign, across anything else; equal; similar. A blank
+# between a plain token and one that is not counts as anything else.
 EDGE_KINDS = 5
 SHORTEST_REPEAT_BYTES = 3
 # Tokens are similar if they start with the same so many bytes.
@@ -79,14 +83,13 @@ class SkipChain:
         """Build the graph, in time and space proportional to the number of tokens."""
         words = split_words(texts, LETTERS_AND_DIGITS)
         forms, gaps = _forms_and_gaps(words)
-        is_marked = (forms & (UPPER | DIGIT) > 0) | (forms >= FORMS // 2)
-        is_attached = (gaps[:-1] & ASSIGN > 0) | (gaps[:-1] == JOIN) | (gaps[1:] == JOIN)
-        tokens = np.flatnonzero(is_marked | is_attached)
+        tokens = _variables(words, forms, gaps)
         owners = owners_of(words.offsets).take(tokens)
 
         gaps_before = gaps.take(tokens)
         is_chained = np.diff(tokens + owners, prepend=-2) == 1
-        chain_kinds = np.select([gaps_before == BLANK, gaps_before == JOIN], [0, 1], 2)
+        is_alike = ~changes(_looks(forms.take(tokens)) == PLAIN)
+        chain_kinds = np.select([is_alike & (gaps_before == BLANK), gaps_before == JOIN], [0, 1], 2)
         chains = (np.flatnonzero(is_chained & (chain_kinds == kind)) for kind in range(3))
         edges = [np.array([later - 1, later]) for later in chains]
         edges += _skip_edges(words, tokens, owners)
@@ -143,6 +146,30 @@ def _forms_and_gaps(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return bits[0::2] + is_capital * (FORMS // 2), gaps
 
 
+def _looks(forms: np.ndarray) -> np.ndarray:
+    return np.where(forms & DIGIT > 0, 2, (forms & UPPER > 0) | (forms >= FORMS // 2))
+
+
+def _variables(words: Words, forms: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """Return the tokens that stand out or are announced, and all that a skip edge ties to those."""
+    owners = owners_of(words.offsets)
+    is_attached = (gaps[:-1] & ASSIGN > 0) | (gaps[:-1] == JOIN) | (gaps[1:] == JOIN)
+    is_variable = (_looks(forms) != PLAIN) | is_attached
+    hashes, kinds = _cue_kinds()
+    announces = np.array([False, *(group != "copula" for group in CUES)])
+    is_cue = announces.take(kinds)[hashes.get_indexer(words.hashes)]
+    for back in (1, 2):
+        is_variable[back:] |= is_cue[:-back] & (owners[back:] == owners[:-back])
+
+    lengths = words.ends - words.starts
+    repeatable = np.flatnonzero(lengths >= SHORTEST_REPEAT_BYTES)
+    has_stem = lengths.take(repeatable) >= SIMILAR_BYTES
+    keys = np.where(has_stem, words.stems(repeatable, SIMILAR_BYTES), words.hashes.take(repeatable))
+    groups, _ = pd.factorize(keys.view(np.int64) + owners.take(repeatable))
+    is_variable[repeatable] = np.bincount(groups, is_variable.take(repeatable)).take(groups) > 0
+    return np.flatnonzero(is_variable)
+
+
 def _features(
     words: Words, tokens: np.ndarray, owners: np.ndarray, forms: np.ndarray, gaps: np.ndarray
 ) -> np.ndarray:
@@ -153,14 +180,14 @@ def _features(
         for back in range(3)
     )
     lengths = np.searchsorted(LENGTH_LIMITS, words.ends.take(tokens) - words.starts.take(tokens))
-    has_digit, before, after = forms & DIGIT > 0, gaps.take(tokens), gaps.take(tokens + 1)
+    looks, before, after = _looks(forms), gaps.take(tokens), gaps.take(tokens + 1)
     templates = (
         (forms,),
         (forms, lengths),
-        (has_digit, before),
-        (has_digit, after),
-        (has_digit, previous),
-        (has_digit, previous, earlier),
+        (looks, before),
+        (looks, after),
+        (looks, previous),
+        (looks, previous, earlier),
         (previous, before),
         (own,),
     )

@@ -47,6 +47,12 @@ IDENTIFIER_MASKS = (
     "AA99999999999999999999",
 )
 SECRET_ALPHABETS = ("0123456789abcdef", string.ascii_letters + string.digits)
+# Hebrew, Arabic and Chinese, which have no capitals.
+CASELESS_ALPHABETS = tuple(
+    "".join(map(chr, range(first, first + 19))) for first in (0x5D0, 0x627, 0x4E00)
+)
+# The share of secrets that are plain words, and of names that have no capital.
+PLAIN_SHARE = 0.2
 ENDINGS = ("", "", "", ",", ".", "!", "\n", ".\n")
 
 
@@ -94,6 +100,9 @@ def _mentions(rng: random.Random, is_decoy: bool) -> Iterator[_Mention]:
 
 def _spellings(rng: random.Random, kind: str) -> list[str]:
     """Return a value as it is announced, and any other ways in which it may recur."""
+    if kind != "identifier" and rng.random() < PLAIN_SHARE:
+        alphabets = [string.ascii_lowercase, *(CASELESS_ALPHABETS if kind == "person" else ())]
+        return ["".join(rng.choices(rng.choice(alphabets), k=rng.randint(3, 12)))]
     if kind == "secret":
         body = rng.choices(rng.choice(SECRET_ALPHABETS), k=rng.randint(5, 48))
         return ["".join(body) + rng.choice(string.digits)]
@@ -105,4 +114,4 @@ def _spellings(rng: random.Random, kind: str) -> list[str]:
         for least in (3, 4)
     )
     inflected = [f"{family}s"] if len(family) > 4 else []
-    return [rng.choice([f"{given} {family}", family]), family, family, *inflected]
+    return [rng.choice([f"{given} {family}", family]), family, family, family.lower(), *inflected]

@@ -112,6 +112,23 @@ def test_a_name_is_found_far_from_its_introduction(tagger):
     assert spans_of(pa.array([introduced, later]), tagger, 0.6)[1] == []
 
 
+@pytest.mark.parametrize(
+    ("text", "kind", "values"),
+    [
+        (
+            "we met Dr. Ines Quillfeather and later went to ask quillfeather about it",
+            "person",
+            ["Ines Quillfeather", "quillfeather"],
+        ),
+        ("the password is swordfish so just type swordfish there", "secret", ["swordfish"] * 2),
+        ("we met Dr. נוצתי and later went to ask נוצתי about it", "person", ["נוצתי"] * 2),
+    ],
+)
+def test_values_without_capitals_are_found_when_announced_or_repeated(tagger, text, kind, values):
+    assert found_in(text, tagger) == [(kind, value) for value in values]
+    assert found_in(f"we went to ask {values[-1]} about it", tagger) == []
+
+
 def test_plants_in_held_out_texts_are_found_and_skip_edges_are_why(tagger):
     rows = generated("documents", "doc_id", "text")
     texts, planted = zip(*(plant(text) for doc_id, text in rows if doc_id % 5 == 0))
