@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -23,10 +25,13 @@ from pyspark.sql import functions as F
 from coterie import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _PROCESS_FOLDER = f"coterie-{uuid.uuid4().hex}"
 _own_tables: set[str] = set()
 _temporary: ContextVar[set[str]] = ContextVar("temporary_tables")
+_cleanup_blocks: Counter[SparkSession] = Counter()
+_cleanup_lock = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -71,11 +76,12 @@ class Saved:
         _remove_own_table(self.rows.sparkSession, self.path)
 
 
-def save(frame: DataFrame, purpose: str, **metrics: str) -> Saved:
+def save(frame: DataFrame, purpose: str, *partition_by: str, **metrics: str) -> Saved:
     """Write ``frame`` to shared storage and return it as a plain scan.
 
     ``metrics`` are SQL aggregates over the rows. They are measured in the stage that writes, so
-    they cost no job of their own and count a retried task once.
+    they cost no job of their own and count a retried task once. A filter on the columns
+    ``partition_by`` later reads only the files that it needs.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, purpose)
@@ -83,7 +89,7 @@ def save(frame: DataFrame, purpose: str, **metrics: str) -> Saved:
     if metrics:
         measures = [F.expr(f"{sql} AS {name}") for name, sql in metrics.items()]
         frame = frame.observe(observation, *measures)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     rows = spark.read.schema(frame.schema).parquet(path)
     return Saved(rows, observation.get if metrics else {}, path)
 
@@ -115,6 +121,29 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[Saved], Saved]]:
             _remove_own_table(spark, path)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each query in the block as soon as that query ends.
+
+    They otherwise stay until a garbage collection, so a chain of saved steps would need the disk
+    of all its shuffles at once. A session that has set Spark's option itself keeps its choice.
+    """
+    with _cleanup_lock:
+        is_ours = _cleanup_blocks[spark] or spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+        if is_ours:
+            _cleanup_blocks[spark] += 1
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            if is_ours:
+                _cleanup_blocks[spark] -= 1
+                if not _cleanup_blocks[spark]:
+                    del _cleanup_blocks[spark]
+                    spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 def discard_all(spark: SparkSession) -> None:
     """Free every table that this process saved. Call it once all results are written."""
     for path in sorted(_own_tables):

@@ -17,12 +17,16 @@ MAX_PARTITION_ROWS = 1_000_000
 MAX_PARTITIONS = 100_000
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return the bytes that one broadcast may take; none if the session forbids broadcasts."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return 0
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def may_broadcast(spark: SparkSession, rows: int, value_bytes: int) -> bool:
     """Tell whether so many rows fit the broadcast limit, and the session allows broadcasts."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return rows * (ROW_OVERHEAD_BYTES + value_bytes) < limit
+    return rows * (ROW_OVERHEAD_BYTES + value_bytes) < broadcast_limit(spark)
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 from itertools import accumulate
 from unittest.mock import Mock
@@ -157,3 +158,21 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     session.conf = {}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_root(session)
+
+
+def test_short_lived_shuffles_leave_no_files_and_no_setting(spark):
+    def shuffle_files():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for name in blocks.getAllBlocks().mkString(" ").split() if "shuffle" in name}
+
+    counts, before = spark.range(1000).groupBy(F.expr("id % 7 AS key")).count(), shuffle_files()
+    with scratch.short_lived_shuffles(spark):
+        with scratch.short_lived_shuffles(spark):
+            scratch.save(counts, "counts")
+        table = scratch.save(counts, "counts", "key")
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert spark.conf.get(scratch.SHUFFLE_CLEANUP_SETTING, None) is None
+    assert_rows(table.rows.where("key = 6").select("key", "count"), [(6, 142)])
