@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,34 +10,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEYS_PER_CELL = 4
-# 16 MB. A fuller filter lets more absent keys through, but never stops one that is there.
-MAX_CELLS = 1 << 21
-# The lowest bits of a key choose its cell; the six from each of these choose a bit in the cell.
+CELL_BYTES = 8
+# 1 GB. A fuller filter lets more absent keys through, but never stops one that is there.
+MAX_CELLS = 1 << 27
+# The lower half of a key chooses its cell; the six bits from each of these choose a bit in it.
 SHIFTS = (40, 46, 52, 58)
+LOWER_HALF = 2**32 - 1
 
 
 @dataclass(frozen=True)
 class KeyFilter:
-    """Cells of 64 bits, as many as a power of two."""
+    """Cells of 64 bits, in one of which each key sets a bit for each of ``shifts``."""
 
     cells: np.ndarray
+    shifts: tuple[int, ...] = SHIFTS
 
     @classmethod
-    def of(cls, table: DataFrame, size: int) -> KeyFilter:
-        """Return the filter of the column ``key``, which holds about ``size`` 64-bit hashes."""
-        cells = np.zeros(min(1 << (size // KEYS_PER_CELL).bit_length(), MAX_CELLS), np.int64)
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in SHIFTS)
+    def of(cls, table: DataFrame, size: int, max_bytes: int) -> KeyFilter:
+        """Return the filter of the column ``key``, which holds ``size`` 64-bit hashes."""
+        count = max(min(size // KEYS_PER_CELL, max_bytes // CELL_BYTES, MAX_CELLS), 1)
+        cells = np.zeros(count, np.int64)
+        if not size:
+            return cls(cells, SHIFTS[:1])
+        # A filter errs least with half of its bits set, so a crowded one sets fewer for each key.
+        shifts = SHIFTS[: max(round(64 * count / size * math.log(2)), 1)]
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in shifts)
         filled = (
-            table.groupBy(F.expr(f"int(key & {len(cells) - 1}) AS cell"))
+            table.groupBy(F.expr(f"int(shiftright((key & {LOWER_HALF}) * {count}, 32)) AS cell"))
             .agg(F.expr(f"bit_or({bits}) AS bits"))
             .toArrow()
         )
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(cells)
+        return cls(cells, shifts)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """Tell which keys may be in the table. The others are certainly not."""
         bits = np.zeros_like(keys)
-        for shift in SHIFTS:
+        for shift in self.shifts:
             bits |= 1 << (keys >> shift & 63)
-        return self.cells.take(keys & (len(self.cells) - 1)) & bits == bits
+        return self.cells.take((keys & LOWER_HALF) * len(self.cells) >> 32) & bits == bits

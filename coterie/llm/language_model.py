@@ -1,8 +1,7 @@
 """Scoring texts with a language model that is counted from a whole corpus.
 
 The model is a probabilistic suffix tree on top of add-one word frequencies. Both grow with the
-corpus and stay in tables. Only their most frequent sequences are broadcast; the rarer ones in each
-text are joined to the rest.
+corpus and stay in a table, of which only the most frequent sequences are broadcast.
 """
 
 from __future__ import annotations
@@ -10,65 +9,45 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.llm.arrays import changes, reduce_rows, to_lists
+from coterie.llm import parcels
+from coterie.llm.arrays import changes, owners_of
 from coterie.llm.key_filter import KeyFilter
-from coterie.llm.suffix_tree import Layer, extendable, sequence_keys
-from coterie.llm.tasks import Columns, annotate, bundles, count_keys, map_slices, whole_text
+from coterie.llm.key_table import Head, KeyTable, Reading
+from coterie.llm.suffix_tree import Layer, extendable, joined_keys, sequence_keys
+from coterie.llm.tasks import Columns, bundles, count_keys, map_groups, map_slices, whole_text
 from coterie.llm.words import LOWER_CASE, split_words
-from coterie.plans.scratch import save, temporary_tables
+from coterie.plans.scratch import save, short_lived_shuffles, temporary_tables
+from coterie.plans.sizing import broadcast_limit
 
 END_TOKEN = 0
-# The least share keeps the broadcast below ten million sequences of each length.
-LEAST_SHARE = 1e-7
 # A task counts this many sequences at once before it hands their counts to Spark.
 SEQUENCES_PER_COUNT = 2_000_000
+SEQUENCE_COLUMNS = ("context", "suffix", "count")
 # What each occurrence of a sequence adds to the sums of its text. Only words have the first two.
-WEIGHTS = ("known", "log_count", "gain", "depth")
-PARTIAL_FIELDS = ", ".join(
-    ["n_tokens bigint", *(f"{name} double" for name in WEIGHTS), "rare array<bigint>"]
-)
-
-
-@dataclass(frozen=True)
-class Head:
-    """The part of a model that is broadcast.
-
-    Attributes:
-        keys: The most frequent sequences.
-        weights: A row for each of ``WEIGHTS``, with a column for each key.
-        in_tail: A filter of the model's other sequences.
-        longest: No sequence of the model has more words.
-    """
-
-    keys: np.ndarray
-    weights: np.ndarray
-    in_tail: KeyFilter
-    longest: int
-
-    @cached_property
-    def index(self) -> pd.Index:
-        """The keys as a hash table."""
-        return pd.Index(self.keys)
+WEIGHTS = {"known": "tinyint", "log_count": "double", "gain": "double", "depth": "smallint"}
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The frequent sequences, a table of ``key`` and ``WEIGHTS`` for the rest, and word totals."""
+    """The ``WEIGHTS`` of all sequences, the words in the longest one, and the word totals."""
 
-    head: Head
-    tail: DataFrame
+    weights: KeyTable
+    longest: int
     tokens: int
     distinct_tokens: int
 
+    @property
+    def tail(self) -> DataFrame:
+        """The sequences that are too rare to be broadcast."""
+        return self.weights.tail
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -76,25 +55,24 @@ def fit_language_model(
     max_depth: int = 3,
     min_count: int = 5,
     min_divergence: float = 2.0,
-    broadcast_share: float = 1e-6,
+    broadcast_share: float = 0.0,
 ) -> LanguageModel:
     """Learn a model from every whole ``text``, in one pass for each length of context.
 
     Tokens are runs of anything but ASCII white space, with A-Z in lower case, and one end token per
     text. A context of up to ``max_depth`` tokens lists the successors that follow it ``min_count``
-    times, however large the corpus. See :meth:`Layer.grown` for ``min_divergence``. Sequences that
-    make up ``broadcast_share`` of all tokens are broadcast, which shifts work but never a score.
+    times, however large the corpus. See :meth:`Layer.grown` for ``min_divergence``. The most frequent
+    sequences are broadcast, as far as they fit the limit and each make up ``broadcast_share`` of
+    all tokens; this shifts work but never a score.
 
     A null text is empty, and repeated rows count as often as they occur. No other column is read.
     An empty table gives a model to which every token is the one unknown token.
     """
-    if broadcast_share < LEAST_SHARE:
-        raise ValueError(f"broadcast_share must be at least {LEAST_SHARE}")
     spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
     is_frequent = f"count >= {min_count}"
-    with temporary_tables(spark) as keep:
+    with short_lived_shuffles(spark), temporary_tables(spark) as keep:
         words = save(
-            _totals(count_keys(texts, lambda part: tokens_of(part["text"])[0]), "key"),
+            count_keys(texts, lambda part: tokens_of(part["text"])[0]),
             "vocabulary",
             tokens="coalesce(sum(count), 0)",
             distinct_tokens="count(*)",
@@ -107,24 +85,16 @@ def fit_language_model(
             "*", "1 AS known", "log10(count + 1) AS log_count", "0D AS gain", "0 AS depth"
         )
         while layer.length <= max_depth and layer.size:
-            shorter = spark.sparkContext.broadcast(KeyFilter.of(layer.sequences, layer.size))
-            longer = _totals(_count_longer(texts, shorter, layer.length), "context", "suffix")
-            layer = layer.grown(longer.where(is_frequent), min_divergence)
+            in_layer = KeyFilter.of(layer.sequences, layer.size, broadcast_limit(spark))
+            shorter = spark.sparkContext.broadcast(in_layer)
+            dealt = _partial_counts(texts, shorter, layer.length, parcels.buckets_for(spark, tokens))
+            layer = layer.grown(_frequent(dealt, min_count), min_divergence)
             steps = steps.unionByName(layer.steps, allowMissingColumns=True)
             shorter.destroy()
-        sums = (F.expr(f"double(coalesce(sum({name}), 0)) AS {name}") for name in WEIGHTS)
-        is_rare = f"count < {math.ceil(broadcast_share * tokens)}"
-        weights = steps.groupBy("key", "count").agg(*sums)
-        weights = keep(save(weights, "weights", rare=f"count_if({is_rare})"))
-    tail = weights.rows.where(is_rare).drop("count")
-    frequent = weights.rows.where(f"NOT {is_rare}").toArrow()
-    head = Head(
-        frequent["key"].to_numpy(),
-        np.array([frequent[name].to_numpy() for name in WEIGHTS]),
-        KeyFilter.of(tail, weights.metrics["rare"]),
-        layer.length,
-    )
-    return LanguageModel(head, tail, tokens, distinct_tokens)
+        sums = (F.expr(f"{kind}(coalesce(sum({w}), 0)) AS {w}") for w, kind in WEIGHTS.items())
+        weights = keep(save(steps.repartition("key").groupBy("key", "count").agg(*sums), "weights"))
+        table = KeyTable.of(weights.rows, math.ceil(broadcast_share * tokens))
+    return LanguageModel(table, layer.length, tokens, distinct_tokens)
 
 
 def score_texts(
@@ -139,31 +109,8 @@ def score_texts(
     A null or empty text is its end token alone. Rows are independent, so repeated rows and null ids
     pass through and an empty table stays empty. Other columns are ignored.
     """
-    head = docs.sparkSession.sparkContext.broadcast(model.head)
-    shown = [F.struct(*keep).alias("shown")]
-    partly = annotate(docs, shown, PARTIAL_FIELDS, lambda texts: _score_frequent(head.value, texts))
-    rows = save(partly.withColumn("serial", F.monotonically_increasing_id()), "scores").rows
-    rare = (
-        rows.selectExpr("serial", "explode(rare) AS key")
-        .join(model.tail, "key")
-        .groupBy("serial")
-        .agg(*(F.sum(name).alias(f"rare_{name}") for name in WEIGHTS))
-    )
-    known, log_count, gain, depth = (F.expr(f"{w} + coalesce(rare_{w}, 0)") for w in WEIGHTS)
     log_normaliser = math.log10(_normaliser(model.tokens, model.distinct_tokens))
-    base = log_count - F.col("n_tokens") * log_normaliser
-    return (
-        rows.drop("rare")
-        .join(rare, "serial", "left")
-        .select(
-            "shown.*",
-            "n_tokens",
-            known.cast("bigint").alias("n_known"),
-            base.alias("base_score"),
-            (base + gain).alias("score"),
-            (depth / F.col("n_tokens")).alias("mean_depth"),
-        )
-    )
+    return model.weights.annotate(docs, keep, _Scorer(model.longest, log_normaliser))
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -177,13 +124,8 @@ def _normaliser(tokens: int, distinct_tokens: int) -> int:
     return tokens + distinct_tokens + 1
 
 
-def _totals(partial_counts: DataFrame, *key: str) -> DataFrame:
-    # Tasks have combined their keys already; shuffling at once saves a second hash table.
-    return partial_counts.repartition(*key).groupBy(*key).agg(F.expr("sum(count) AS count"))
-
-
-def _count_longer(texts: DataFrame, shorter: Broadcast, length: int) -> DataFrame:
-    """Return partial counts ``context, suffix, count`` of sequences of ``length + 1`` tokens.
+def _partial_counts(texts: DataFrame, shorter: Broadcast, length: int, buckets: int) -> DataFrame:
+    """Return parcels of each bundle's sequences of ``length + 1`` tokens, with their counts.
 
     A sequence is no more frequent than its two parts, so both must pass the filter ``shorter``.
     """
@@ -194,28 +136,67 @@ def _count_longer(texts: DataFrame, shorter: Broadcast, length: int) -> DataFram
         ends = np.flatnonzero(extendable(exists & shorter.value.may_hold(keys), offsets, length))
         return np.column_stack([keys.take(ends - 1), keys.take(ends)])
 
-    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for found in bundles(map(parts_of, parts), SEQUENCES_PER_COUNT):
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for bundle, found in enumerate(bundles(map(parts_of, parts), SEQUENCES_PER_COUNT)):
             pairs = np.concatenate(found)
-            # This order puts equal pairs together, and equal contexts, which helps compression.
-            pairs = pairs.take(np.argsort(pairs[:, 0] ^ (pairs[:, 1] & 0xFFFFFFFF)), axis=0)
-            firsts = np.flatnonzero(changes(pairs[:, 0]) | changes(pairs[:, 1]))
-            yield pairs[firsts, 0], pairs[firsts, 1], np.diff(firsts, append=len(pairs))
-
-    return map_slices(texts, "context bigint, suffix bigint, count bigint", run)
-
-
-def _score_frequent(head: Head, texts: pa.Array) -> Columns:
-    """Sum the weights of each text's frequent sequences, and list those that the tail may hold."""
-    tokens, offsets = tokens_of(texts)
-    keys, exists = map(np.column_stack, zip(*sequence_keys(tokens, offsets, head.longest)))
-    keys, exists, bounds = keys.ravel(), exists.ravel(), offsets * head.longest
-    numbers = head.index.get_indexer(keys)
-    frequent = np.flatnonzero(exists & (numbers >= 0))
-    rare = np.flatnonzero(exists & (numbers < 0) & head.in_tail.may_hold(keys))
-    numbers, rows = numbers.take(frequent), np.searchsorted(frequent, bounds)
-    return (
-        np.diff(offsets),
-        *(reduce_rows(np.add, values.take(numbers), rows) for values in head.weights),
-        to_lists(keys.take(rare), np.searchsorted(rare, bounds)),
+            found.clear()
+            keys, order, firsts = _sorted_groups(joined_keys(*pairs.T))
+            contexts, suffixes = (side.take(order.take(firsts)) for side in pairs.T)
+            counts = np.diff(firsts, append=len(pairs)).astype(np.int32)
+            columns = dict(zip(SEQUENCE_COLUMNS, (contexts, suffixes, counts)))
+            yield parcels.deal(bundle, parcels.bucket_of(keys, buckets), **columns)
+
+    fields = "bucket int, context array<bigint>, suffix array<bigint>, count array<int>"
+    return map_slices(texts, fields, run)
+
+
+def _frequent(partial_counts: DataFrame, min_count: int) -> DataFrame:
+    """Add up the parcels. Return ``key, context, suffix, count`` of the frequent sequences."""
+
+    def add_up(bucket: pa.Table) -> Iterator[Columns]:
+        contexts, suffixes, counts = (parcels.contents(bucket, name) for name in SEQUENCE_COLUMNS)
+        keys, order, firsts = _sorted_groups(joined_keys(contexts, suffixes))
+        totals = np.add.reduceat(counts.take(order), firsts, dtype=np.int64)
+        kept = np.flatnonzero(totals >= min_count)
+        examples = order.take(firsts.take(kept))
+        yield keys.take(kept), contexts.take(examples), suffixes.take(examples), totals.take(kept)
+
+    fields = "key bigint, context bigint, suffix bigint, count bigint"
+    return map_groups([partial_counts], ["bucket"], fields, add_up)
+
+
+def _sorted_groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the distinct keys, the order that sorts all, and where each starts in that order."""
+    order = np.argsort(keys)
+    keys = keys.take(order)
+    firsts = np.flatnonzero(changes(keys))
+    return keys.take(firsts), order, firsts
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """Sums the weights of all sequences of a text in one slot."""
+
+    longest: int
+    log_normaliser: float
+
+    note_fields = "n_tokens bigint"
+    result_fields = (
+        "n_tokens bigint, n_known bigint, base_score double, score double, mean_depth double"
     )
+    combine = np.add
+
+    def read(self, head: Head, texts: pa.Array) -> Reading:
+        tokens, offsets = tokens_of(texts)
+        owners, layers = owners_of(offsets), list(sequence_keys(tokens, offsets, self.longest))
+        return Reading(
+            np.concatenate([keys[exists] for keys, exists in layers]),
+            np.concatenate([owners[exists] for _, exists in layers]),
+            np.arange(len(offsets)),
+            [pa.array(np.diff(offsets))],
+        )
+
+    def conclude(self, totals: np.ndarray, offsets: np.ndarray, notes: Columns) -> Columns:
+        (known, log_counts, gains, depths), tokens = totals, notes[0].to_numpy()
+        base = log_counts - tokens * self.log_normaliser
+        return tokens, known.astype(np.int64), base, base + gains, depths / tokens

@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +55,7 @@ class Layer:
         return cls(1, size, sequences, steps)
 
     def grown(self, longer: DataFrame, min_divergence: float) -> Layer:
-        """Return the next layer, given its sequences as ``context, suffix, count``.
+        """Return the next layer, given its sequences as ``key, context, suffix, count``.
 
         ``context`` is the key of a sequence without its last word, ``suffix`` without its first.
         A context becomes a state if its occurrences, times the Kullback-Leibler divergence that it
@@ -70,9 +69,7 @@ class Layer:
             listed = save(joined.withColumn("smoothed", F.expr(smoothed)), "listed", n="count(*)")
             states = keep(save(self._states(listed.rows, min_divergence), "states")).rows
             backoffs = states.selectExpr("key AS context", "gain AS log_backoff")
-            key = F.arrow_udf(_joined_key_column, "bigint")("context", "suffix")
-            rows = lookup(listed.rows.withColumn("key", key), backoffs, "context", "left")
-            rows = rows.selectExpr(
+            rows = lookup(listed.rows, backoffs, "context", "left").selectExpr(
                 "key",
                 "count",
                 "IF(log_backoff IS NULL, inherited, smoothed) AS chance",
@@ -113,7 +110,7 @@ def sequence_keys(
     keys, exists = tokens, np.ones(len(tokens), bool)
     yield keys, exists
     for length in range(2, longest + 1):
-        keys, exists = _joined_keys(np.roll(keys, 1), keys), extendable(exists, offsets, length - 1)
+        keys, exists = joined_keys(np.roll(keys, 1), keys), extendable(exists, offsets, length - 1)
         yield keys, exists
 
 
@@ -125,9 +122,6 @@ def extendable(chosen: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarr
     return both
 
 
-def _joined_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+def joined_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Return the key of each sequence from its keys without the last and the first word."""
     return mix(mix(contexts.view(np.uint64) + GOLDEN) + suffixes.view(np.uint64)).view(np.int64)
-
-
-def _joined_key_column(contexts: pa.Array, suffixes: pa.Array) -> pa.Array:
-    return pa.array(_joined_keys(contexts.to_numpy(), suffixes.to_numpy()))

@@ -7,7 +7,8 @@ import io
 import sys
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence, Sized
+from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
 from typing import TypeVar
@@ -31,6 +32,8 @@ KEYS_PER_COUNT = 4_000_000
 PACKAGE = Path(files.__file__).parent
 
 Columns = Sequence[pa.Array | np.ndarray | list]
+# Rows as all columns of their schema in order, or as some by name while the others are null.
+Rows = Columns | Mapping[str, pa.Array | np.ndarray | list]
 Part = TypeVar("Part", bound=Sized)
 
 _shipping = threading.Lock()
@@ -42,10 +45,56 @@ def whole_text(column: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def quoted(name: str) -> Column:
+    """Return the column of exactly this name, even if it has dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+@dataclass(frozen=True)
+class Kept:
+    """Columns that pass through a task under neutral names, so that any of them can be kept.
+
+    Attributes:
+        rows: The whole ``text``, and then the kept columns.
+        names: The names that these columns get back.
+        fields: The names and types of the result's other columns.
+    """
+
+    rows: DataFrame
+    names: Sequence[str]
+    fields: str
+
+    @classmethod
+    def of(cls, docs: DataFrame, names: Sequence[str], fields: str) -> Kept:
+        """Keep the columns ``names``, which must differ from those of ``fields``."""
+        refuse_clashes(names, StructType.fromDDL(fields).names)
+        neutral = (quoted(name).alias(f"kept{place}") for place, name in enumerate(names))
+        return cls(docs.select(whole_text().alias("text"), *neutral), names, fields)
+
+    @property
+    def schema(self) -> StructType:
+        """The schema of the result, before it is named."""
+        return self.schema_with(self.fields)
+
+    def schema_with(self, fields: str) -> StructType:
+        """Return the schema of the kept columns followed by ``fields``."""
+        return StructType(self.rows.schema.fields[1:] + StructType.fromDDL(fields).fields)
+
+    def named(self, result: DataFrame) -> DataFrame:
+        """Give the kept columns of ``result`` their names back."""
+        return result.toDF(*self.names, *result.columns[len(self.names) :])
+
+
+def refuse_clashes(kept: Sequence[str], results: Sequence[str]) -> None:
+    """Raise ``ValueError`` if a column to keep is named like one of the result."""
+    if clashes := sorted({name.lower() for name in kept} & set(results)):
+        raise ValueError(f"cannot keep {', '.join(clashes)}: rename it, as the result has its own")
+
+
 def map_slices(
     rows: DataFrame,
     schema: StructType | str,
-    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Rows]],
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Feed each partition of ``rows``, which have a ``text`` without nulls, to ``compute``.
@@ -53,32 +102,61 @@ def map_slices(
     A slice holds whole rows and ends with the one that reaches ``slice_bytes``, so the memory of
     a task follows its longest text and not the size of its partition.
     """
-    ship_package(rows.sparkSession)
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    fields = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterable[Rows]:
+        return compute(b[rows] for b in batches for rows in _slices(b["text"], slice_bytes))
+
+    return map_batches(rows, schema, run)
+
+
+def map_batches(
+    rows: DataFrame,
+    schema: StructType | str,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Rows]],
+) -> DataFrame:
+    """Feed each partition of ``rows`` to ``compute``, in the batches that Spark sends."""
+    schema, fields = _prepared(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch[rows] for batch in batches for rows in _slices(batch["text"], slice_bytes))
-        yield from (
-            pa.RecordBatch.from_arrays(list(columns), schema=fields) for columns in compute(slices)
-        )
+        yield from (_to_batch(found, fields) for found in compute(batches))
         _release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(
+    sides: Sequence[DataFrame],
+    key: Sequence[str],
+    schema: StructType | str,
+    compute: Callable[..., Iterable[Rows]],
+) -> DataFrame:
+    """Feed ``compute`` a table of each ``key``'s rows from each of one or two ``sides``.
+
+    A group is held in memory, so the caller has to bound its size.
+    """
+    schema, fields = _prepared(sides[0].sparkSession, schema)
+
+    def run(*groups: pa.Table) -> pa.Table:
+        batches = [_to_batch(found, fields) for found in compute(*groups)]
+        _release_memory()
+        return pa.Table.from_batches(batches, fields)
+
+    first, *second = (side.groupBy(*key) for side in sides)
+    if second:
+        return first.cogroup(*second).applyInArrow(lambda left, right: run(left, right), schema)
+    return first.applyInArrow(lambda group: run(group), schema)
+
+
 def annotate(
-    docs: DataFrame,
-    keep: Sequence[Column | str],
-    fields: str,
-    compute: Callable[[pa.Array], Columns],
+    docs: DataFrame, keep: Sequence[str], fields: str, compute: Callable[[pa.Array], Columns]
 ) -> DataFrame:
     """Return the columns ``keep`` and the ``fields`` that ``compute`` derives from each text."""
-    rows = docs.select(whole_text().alias("text"), *keep)
-    schema = StructType(rows.schema.fields[1:] + StructType.fromDDL(fields).fields)
-    return map_slices(
-        rows, schema, lambda parts: ([*part.columns[1:], *compute(part["text"])] for part in parts)
-    )
+    kept = Kept.of(docs, keep, fields)
+
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ([*part.columns[1:], *compute(part["text"])] for part in parts)
+
+    return kept.named(map_slices(kept.rows, kept.schema, run))
 
 
 def apply_to_text(text: Column | str, kind: str, compute: Callable[[pa.Array], pa.Array]) -> Column:
@@ -92,13 +170,15 @@ def apply_to_text(text: Column | str, kind: str, compute: Callable[[pa.Array], p
 
 
 def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """Return partial counts ``key, count`` of the 64-bit keys that ``keys_of`` finds in slices."""
+    """Return ``key, count`` for the 64-bit keys that ``keys_of`` finds in all slices."""
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for keys in bundles(map(keys_of, parts), KEYS_PER_COUNT):
             yield np.unique(np.concatenate(keys).view(np.int64), return_counts=True)
 
-    return map_slices(rows, "key bigint, count bigint", run)
+    # Tasks have combined their keys already; shuffling at once saves a second hash table.
+    partial_counts = map_slices(rows, "key bigint, count bigint", run).repartition("key")
+    return partial_counts.groupBy("key").agg(F.expr("sum(count) AS count"))
 
 
 def bundles(parts: Iterable[Part], length: int) -> Iterator[list[Part]]:
@@ -134,6 +214,20 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def _prepared(spark: SparkSession, schema: StructType | str) -> tuple[StructType, pa.Schema]:
+    """Ship the library, and return a task's schema, in which any column may be null."""
+    ship_package(spark)
+    schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+    return schema, to_arrow_schema(schema)
+
+
+def _to_batch(rows: Rows, fields: pa.Schema) -> pa.RecordBatch:
+    if isinstance(rows, Mapping):
+        count = len(next(iter(rows.values())))
+        rows = [rows[f.name] if f.name in rows else pa.nulls(count, f.type) for f in fields]
+    return pa.RecordBatch.from_arrays(list(rows), schema=fields)
+
+
 def _release_memory() -> None:
     """Hand freed memory back. A worker outlives its task, and would keep its peak from the JVM."""
     pa.default_memory_pool().release_unused()

@@ -9,7 +9,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from coterie.llm import fit_language_model, queries, score_texts
+from coterie.llm.key_table import KeyTable
 from coterie.llm.suffix_tree import DISCOUNT, PRIOR_DRAWS
+from coterie.plans.sizing import BROADCAST_SETTING
 from tests.llm.corpora import (
     documents,
     fold_of,
@@ -19,7 +21,7 @@ from tests.llm.corpora import (
     prose,
     words_of,
 )
-from tests.support import assert_rows, data_folder
+from tests.support import assert_rows, data_folder, session_settings
 
 END = " "
 
@@ -111,6 +113,31 @@ def test_scores_depend_on_neither_broadcast_nor_filters(spark, monkeypatch, shar
     assert_rows(score_texts(documents(spark, rows), model), [plain.row(*row) for row in rows])
 
 
+def test_scores_survive_many_small_bundles_buckets_and_parcels(spark, monkeypatch):
+    monkeypatch.setattr("coterie.llm.key_table.TAIL_BUCKET_KEYS", 40)
+    monkeypatch.setattr("coterie.llm.key_table.ASKED_BUCKET_KEYS", 30)
+    training, plain = phrases(1, 400), PlainTree(phrases(1, 400))
+    with session_settings(spark, {BROADCAST_SETTING: "8000"}):
+        model = fit_language_model(documents(spark, enumerate(training)))
+    head = model.weights.head
+    assert 0 < len(head.keys) < model.weights.tail_size == model.tail.count()
+    assert sum(part.nbytes for part in (head.keys, *head.values, head.in_tail.cells)) <= 8000
+    rows = [*enumerate(training[:50] + phrases(2, 100)), *(row[:2] for row in odd_rows())]
+    docs = documents(spark, rows).repartition(7)
+    assert_rows(score_texts(docs, model), [plain.row(*row) for row in rows])
+    assert_rows(score_texts(documents(spark, []), model), [])
+
+
+def test_a_bundle_asks_for_a_rare_sequence_once(spark, monkeypatch):
+    training = ["seldom seen words here"] * 5
+    model = fit_language_model(documents(spark, enumerate(training)), broadcast_share=1.0)
+    asked, answers = [], KeyTable._answers
+    monkeypatch.setattr(KeyTable, "_answers", lambda *call: asked.append(call[2]) or answers(*call))
+    docs = documents(spark, enumerate(training * 400)).coalesce(1)
+    assert score_texts(docs, model, keep=[]).distinct().count() == 1
+    assert 0 < asked[0] <= 2 * model.weights.tail_size
+
+
 def test_the_plain_tree_is_a_distribution_that_keeps_only_telling_contexts():
     plain = PlainTree(phrases(1, 400))
     for history in [(), *plain.states]:
