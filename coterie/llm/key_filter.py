@@ -25,10 +25,15 @@ class KeyFilter:
     cells: np.ndarray
     shifts: tuple[int, ...] = SHIFTS
 
+    @staticmethod
+    def bytes_for(size: int, max_bytes: int) -> int:
+        """Return what the filter of ``size`` keys takes."""
+        return CELL_BYTES * max(min(size // KEYS_PER_CELL, max_bytes // CELL_BYTES, MAX_CELLS), 1)
+
     @classmethod
     def of(cls, table: DataFrame, size: int, max_bytes: int) -> KeyFilter:
         """Return the filter of the column ``key``, which holds ``size`` 64-bit hashes."""
-        count = max(min(size // KEYS_PER_CELL, max_bytes // CELL_BYTES, MAX_CELLS), 1)
+        count = cls.bytes_for(size, max_bytes) // CELL_BYTES
         cells = np.zeros(count, np.int64)
         if not size:
             return cls(cells, SHIFTS[:1])

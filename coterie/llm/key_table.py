@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from coterie.llm import parcels, tasks
 from coterie.llm.arrays import changes, from_lists, offsets_of, to_lists
@@ -28,8 +29,8 @@ from coterie.llm.tasks import Columns, Kept
 from coterie.plans.scratch import save
 from coterie.plans.sizing import broadcast_limit
 
-# What a key of the head takes in a task besides its values: itself and its slot in a hash table.
-HEAD_KEY_BYTES = 32
+# What a key of the head takes in a task besides its values: itself and two entries of a directory.
+HEAD_KEY_BYTES = 16
 # The head is cut between grades of frequency, of which there are this many to a doubling.
 GRADES_PER_DOUBLING = 8
 # A bundle ends when so many of its keys are open. A byte of text counts as a part of one.
@@ -78,7 +79,7 @@ class Reader(Protocol):
 
 @dataclass(frozen=True)
 class Head:
-    """The most frequent keys, an array for each of their values, and a filter of the others."""
+    """The most frequent keys in order, their arrays of values, and a filter of the rest."""
 
     keys: np.ndarray
     values: tuple[np.ndarray, ...]
@@ -86,11 +87,11 @@ class Head:
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """Tell which keys may be in the table. The others are certainly not."""
-        return (self._index.get_indexer(keys) >= 0) | self.in_tail.may_hold(keys)
+        return (self._numbers_of(keys) >= 0) | self.in_tail.may_hold(keys)
 
     def settle(self, reading: Reading, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray]:
         """Return the totals of the slots from the head alone, and the keys that remain open."""
-        numbers = self._index.get_indexer(reading.keys)
+        numbers = self._numbers_of(reading.keys)
         known, others = np.flatnonzero(numbers >= 0), np.flatnonzero(numbers < 0)
         numbers, slots = numbers.take(known), reading.slots.take(known)
         totals = np.zeros((len(self.values), reading.offsets[-1]))
@@ -98,9 +99,27 @@ class Head:
             combine.at(total, slots, values.take(numbers).astype(float, copy=False))
         return totals, others[self.in_tail.may_hold(reading.keys.take(others))]
 
+    def _numbers_of(self, keys: np.ndarray) -> np.ndarray:
+        """Return the place of each key, or -1. Hashes are spread evenly, so it is soon found."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        sought = np.minimum(keys, self.keys[-1])
+        numbers = self._directory.take(parcels.bucket_of(sought, len(self._directory))).astype(int)
+        found = self.keys.take(numbers)
+        behind = np.flatnonzero(found < sought)
+        while len(behind):
+            numbers[behind] += 1
+            found[behind] = following = self.keys.take(numbers.take(behind))
+            behind = behind[following < sought.take(behind)]
+        return np.where(found == keys, numbers, -1)
+
     @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.keys)
+    def _directory(self) -> np.ndarray:
+        """The number of keys below each of twice as many equal ranges of hashes."""
+        ranges = 2 * len(self.keys)
+        sizes = np.zeros(ranges + 1, np.int32)
+        np.add.at(sizes, parcels.bucket_of(self.keys, ranges) + 1, np.int32(1))
+        return np.cumsum(sizes, out=sizes)[:-1]
 
 
 @dataclass(frozen=True)
@@ -115,22 +134,26 @@ class KeyTable:
     def of(cls, rows: DataFrame, least_count: int = 1) -> KeyTable:
         """Split a stored table of distinct ``key``, its ``count`` from 1, and numeric values.
 
-        The rows are counted by frequency, and the head takes as many of those with ``least_count``
-        as fit half of the broadcast limit. The filter of the tail may take the other half.
+        The filter of the tail may take half of the broadcast limit. The rows are counted by
+        frequency, and the head takes as many of those with ``least_count`` as fit the remainder.
         """
-        room = broadcast_limit(rows.sparkSession) // 2
+        limit = broadcast_limit(rows.sparkSession)
         names = rows.drop("key", "count").columns
         grade = F.expr(f"IF(count < {least_count}, -1, int({GRADES_PER_DOUBLING} * log2(count)))")
         grades = sorted(rows.groupBy(grade).agg(F.count("*")).collect(), reverse=True)
         sizes = list(accumulate((size for _, size in grades), initial=0))
-        most = room // (HEAD_KEY_BYTES + 8 * len(names))
+        room = limit - KeyFilter.bytes_for(sizes[-1], limit // 2)
+        value_bytes = sum(f.type.byte_width for f in to_arrow_schema(rows.select(names).schema))
+        most = room // (HEAD_KEY_BYTES + value_bytes)
         taken = sum(number >= 0 and size <= most for (number, _), size in zip(grades, sizes[1:]))
         in_head = grade >= grades[taken - 1][0] if taken else F.lit(False)
 
         tail, tail_size = rows.where(~in_head).select("key", *names), sizes[-1] - sizes[taken]
+        in_tail = KeyFilter.of(tail, tail_size, limit // 2)
         frequent = rows.where(in_head).select("key", *names).toArrow()
-        keys, *values = (column.to_numpy() for column in frequent.columns)
-        return cls(Head(keys, tuple(values), KeyFilter.of(tail, tail_size, room)), tail, tail_size)
+        order = np.argsort(frequent["key"].to_numpy())
+        keys, *values = (column.to_numpy().take(order) for column in frequent.columns)
+        return cls(Head(keys, tuple(values), in_tail), tail, tail_size)
 
     def annotate(self, docs: DataFrame, keep: Sequence[str], reader: Reader) -> DataFrame:
         """Return the columns ``keep`` and the result of ``reader`` for each row's whole ``text``.
@@ -145,7 +168,7 @@ class KeyTable:
         kept = Kept.of(docs, keep, reader.result_fields)
         stored = kept.schema_with(
             f"{reader.note_fields}, totals array<double>, {parcels.ADDRESS_FIELDS}, "
-            "keys array<bigint>, slots array<int>, opens_key array<boolean>"
+            "keys array<bigint>, slots binary, repeats binary"
         )
         questions = partial(_questions, head, reader, self._buckets, stored.names)
         asked = "coalesce(sum(array_size(keys)), 0)"
@@ -219,20 +242,23 @@ def _questions(
     slices = tasks.bundles(map(begin, parts), BUNDLE_KEYS)
     for bundle, begun in zip(parcels.bundle_numbers(), slices):
         for part in begun:
-            address = {"bundle": bundle, "bucket": np.int32(-1)}
-            rows = {name: np.full(len(part.columns[-1]), at) for name, at in address.items()}
-            yield rows | dict(zip(names, part.columns))
+            yield _at_home(bundle, len(part.columns[-1])) | dict(zip(names, part.columns))
         first_slots = offsets_of(np.array([part.slot_count for part in begun])).tolist()
         slots = np.concatenate([part.slots + first for part, first in zip(begun, first_slots)])
         keys = np.concatenate([part.keys for part in begun])
         order = np.argsort(keys)
         keys, slots = keys.take(order), slots.take(order)
-        opens_key = changes(keys)
-        yield parcels.deal(bundle, np.full_like(slots, -1), slots=slots, opens_key=opens_key)
-        keys = keys[opens_key]
+        firsts = np.flatnonzero(changes(keys))
+        waiting = {"slots": slots, "repeats": np.diff(firsts, append=len(keys))}
+        yield _at_home(bundle, 1) | {name: [parcels.squeezed(v)] for name, v in waiting.items()}
+        keys = keys.take(firsts)
         yield parcels.deal(bundle, parcels.bucket_of(keys, buckets), keys=keys)
 
 
+def _at_home(bundle: int, rows: int) -> dict:
+    return {"bundle": np.full(rows, bundle), "bucket": np.full(rows, -1, np.int32)}
+
+
 def _answer_bucket(questions: pa.Table, tail: pa.Table) -> Iterator[dict]:
     if len(questions):
         numbers = pd.Index(tail["key"].to_numpy()).get_indexer(parcels.contents(questions, "keys"))
@@ -245,13 +271,13 @@ def _answer_bucket(questions: pa.Table, tail: pa.Table) -> Iterator[dict]:
 def _results(reader: Reader, kept: int, bundle: pa.Table, answers: pa.Table) -> Iterator[Columns]:
     """Add the answers to the totals of a bundle's rows, and conclude."""
     rows = bundle.filter(bundle["totals"].is_valid())
-    waiting = bundle.filter(bundle["slots"].is_valid()).sort_by("parcel")
+    waiting = bundle.filter(bundle["slots"].is_valid())
     answers = answers.sort_by("parcel").drop_columns(["bundle", "bucket", "parcel"])
     so_far, offsets = from_lists(rows["totals"].combine_chunks())
     totals = so_far.to_numpy().reshape(-1, answers.num_columns).T.copy()
-    slots = parcels.contents(waiting, "slots").astype(np.int64)
-    numbers = np.cumsum(parcels.contents(waiting, "opens_key")) - 1
+    slots, repeats = (parcels.expanded(waiting[name][0].as_py()) for name in ("slots", "repeats"))
     for total, name in zip(totals, answers.column_names):
-        reader.combine.at(total, slots, parcels.contents(answers, name).astype(float).take(numbers))
+        values = parcels.contents(answers, name).astype(float)
+        reader.combine.at(total, slots, np.repeat(values, repeats))
     given = [rows[place].combine_chunks() for place in range(rows.column_names.index("totals"))]
     yield [*given[:kept], *reader.conclude(totals, offsets // len(totals), given[kept:])]

@@ -23,15 +23,18 @@ from coterie.llm.key_table import Head, KeyTable, Reading
 from coterie.llm.suffix_tree import Layer, extendable, joined_keys, sequence_keys
 from coterie.llm.tasks import Columns, bundles, count_keys, map_groups, map_slices, whole_text
 from coterie.llm.words import LOWER_CASE, split_words
-from coterie.plans.scratch import save, short_lived_shuffles, temporary_tables
+from coterie.plans.scratch import read_together, save, short_lived_shuffles, temporary_tables
 from coterie.plans.sizing import broadcast_limit
 
 END_TOKEN = 0
 # A task counts this many sequences at once before it hands their counts to Spark.
 SEQUENCES_PER_COUNT = 2_000_000
+# One pass over the corpus shuffles at most this many sequences for each token. Where there may be
+# more, each pass takes a range of their hashes, so that the shuffle stays near the corpus's size.
+SEQUENCES_PER_TOKEN = 0.75
 SEQUENCE_COLUMNS = ("context", "suffix", "count")
 # What each occurrence of a sequence adds to the sums of its text. Only words have the first two.
-WEIGHTS = {"known": "tinyint", "log_count": "double", "gain": "double", "depth": "smallint"}
+WEIGHTS = {"known": "tinyint", "log_count": "double", "gain": "double", "depth": "tinyint"}
 
 
 @dataclass(frozen=True)
@@ -57,7 +60,7 @@ def fit_language_model(
     min_divergence: float = 2.0,
     broadcast_share: float = 0.0,
 ) -> LanguageModel:
-    """Learn a model from every whole ``text``, in one pass for each length of context.
+    """Learn a model from every whole ``text``, in a pass or two for each length of context.
 
     Tokens are runs of anything but ASCII white space, with A-Z in lower case, and one end token per
     text. A context of up to ``max_depth`` tokens lists the successors that follow it ``min_count``
@@ -85,12 +88,8 @@ def fit_language_model(
             "*", "1 AS known", "log10(count + 1) AS log_count", "0D AS gain", "0 AS depth"
         )
         while layer.length <= max_depth and layer.size:
-            in_layer = KeyFilter.of(layer.sequences, layer.size, broadcast_limit(spark))
-            shorter = spark.sparkContext.broadcast(in_layer)
-            dealt = _partial_counts(texts, shorter, layer.length, parcels.buckets_for(spark, tokens))
-            layer = layer.grown(_frequent(dealt, min_count), min_divergence)
+            layer = layer.grown(_count_longer(texts, layer, tokens, min_count), min_divergence)
             steps = steps.unionByName(layer.steps, allowMissingColumns=True)
-            shorter.destroy()
         sums = (F.expr(f"{kind}(coalesce(sum({w}), 0)) AS {w}") for w, kind in WEIGHTS.items())
         weights = keep(save(steps.repartition("key").groupBy("key", "count").agg(*sums), "weights"))
         table = KeyTable.of(weights.rows, math.ceil(broadcast_share * tokens))
@@ -124,17 +123,37 @@ def _normaliser(tokens: int, distinct_tokens: int) -> int:
     return tokens + distinct_tokens + 1
 
 
-def _partial_counts(texts: DataFrame, shorter: Broadcast, length: int, buckets: int) -> DataFrame:
+def _count_longer(texts: DataFrame, layer: Layer, tokens: int, min_count: int) -> DataFrame:
+    """Return ``key, context, suffix, count`` of the frequent sequences one token past ``layer``."""
+    spark = texts.sparkSession
+    in_layer = KeyFilter.of(layer.sequences, layer.size, broadcast_limit(spark))
+    shorter = spark.sparkContext.broadcast(in_layer)
+    (occurrences,) = layer.sequences.selectExpr("sum(count)").first()
+    passes = math.ceil(occurrences / tokens / SEQUENCES_PER_TOKEN)
+    buckets, counted = parcels.buckets_for(spark, occurrences // passes), []
+    for turn in range(passes):
+        dealt = _partial_counts(texts, shorter, layer.length, buckets, turn, passes)
+        counted.append(save(_frequent(dealt, min_count), "counts"))
+    shorter.destroy()
+    return read_together(counted)
+
+
+def _partial_counts(
+    texts: DataFrame, shorter: Broadcast, length: int, buckets: int, turn: int, passes: int
+) -> DataFrame:
     """Return parcels of each bundle's sequences of ``length + 1`` tokens, with their counts.
 
     A sequence is no more frequent than its two parts, so both must pass the filter ``shorter``.
+    Each sequence has its ``turn`` in one of the ``passes``.
     """
 
     def parts_of(part: pa.RecordBatch) -> np.ndarray:
         tokens, offsets = tokens_of(part["text"])
         *_, (keys, exists) = sequence_keys(tokens, offsets, length)
         ends = np.flatnonzero(extendable(exists & shorter.value.may_hold(keys), offsets, length))
-        return np.column_stack([keys.take(ends - 1), keys.take(ends)])
+        contexts, suffixes = keys.take(ends - 1), keys.take(ends)
+        is_due = parcels.bucket_of(contexts + suffixes, passes) == turn
+        return np.column_stack([contexts[is_due], suffixes[is_due]])
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for bundle, found in enumerate(bundles(map(parts_of, parts), SEQUENCES_PER_COUNT)):
@@ -151,7 +170,7 @@ def _partial_counts(texts: DataFrame, shorter: Broadcast, length: int, buckets:
 
 
 def _frequent(partial_counts: DataFrame, min_count: int) -> DataFrame:
-    """Add up the parcels. Return ``key, context, suffix, count`` of the frequent sequences."""
+    """Add up the parcels of each bucket, and keep the sequences that reach ``min_count``."""
 
     def add_up(bucket: pa.Table) -> Iterator[Columns]:
         contexts, suffixes, counts = (parcels.contents(bucket, name) for name in SEQUENCE_COLUMNS)

@@ -14,6 +14,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -71,3 +72,16 @@ def reply(parcels: pa.Table, asked: str, **columns: np.ndarray) -> dict:
 def contents(parcels: pa.Table, column: str) -> np.ndarray:
     """Return the elements of an array column, row after row."""
     return pc.list_flatten(parcels[column]).to_numpy()
+
+
+def squeezed(values: np.ndarray) -> bytes:
+    """Compress integers from 0. Bytes of equal weight are put together, as they look alike."""
+    narrow = values.astype(np.min_scalar_type(values.max(initial=0)).newbyteorder("<"))
+    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
+    return bytes([narrow.itemsize]) + zstandard.compress(planes.tobytes(), 1)
+
+
+def expanded(packed: bytes) -> np.ndarray:
+    """Undo :func:`squeezed`."""
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    return np.stack(list(planes), axis=1).view(f"<u{packed[0]}").ravel().astype(np.int64)
