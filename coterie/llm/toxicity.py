@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 from itertools import pairwise, product
 
 import numpy as np
@@ -23,12 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coterie.functions.numbers import double
-from coterie.llm.arrays import owners_of, reduce_rows
+from coterie.llm.arrays import from_lists, owners_of, reduce_rows, to_lists
+from coterie.llm.key_table import Head, KeyTable, Reading, read_from_head
+from coterie.llm.rows import packed
 from coterie.llm.segments import maximal_segments
 from coterie.llm.shingles import ShingleSets
 from coterie.llm.tasks import Columns, annotate, apply_to_text, count_keys, whole_text
 from coterie.llm.words import LETTERS_AND_DIGITS, Words, split_words
-from coterie.plans.scratch import save
+from coterie.plans.scratch import Saved, save, temporary_tables
 
 # Inflections share their start, so a word is also known by its first so many bytes.
 STEM_BYTES = (4, 5, 6, 7)
@@ -42,10 +43,6 @@ LEAST_LOG_ODDS = 1.0
 LEAST_PENALTY = 1e-3
 # No evidence is trusted beyond this probability, so one wrong label cannot bend the curve.
 CEILING = 0.999
-SCORE_FIELDS = (
-    "score double, evidence double, "
-    "passages array<struct<start: int, end: int, log_odds: double, p_value: double>>"
-)
 
 
 @dataclass(frozen=True)
@@ -79,86 +76,97 @@ class Calibration:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """The toxic words and stems, and how to weigh the passages that they form.
+class _HitCounter:
+    """Gives each token that may have a term a slot, which takes the best score of its terms."""
+
+    note_fields = "tokens bigint, places array<int>, starts array<int>, ends array<int>"
+    result_fields = "hits bigint, tokens bigint"
+    combine = np.maximum
+
+    def read(self, head: Head, texts: pa.Array) -> Reading:
+        words, found = split_words(texts, LETTERS_AND_DIGITS), []
+        for tokens, terms in _terms(words, np.arange(len(words.hashes))):
+            possible = np.flatnonzero(head.may_hold(terms))
+            found.append((tokens.take(possible), terms.take(possible)))
+        tokens, terms = map(np.concatenate, zip(*found))
+        tokens, slots = np.unique(tokens, return_inverse=True)
+        offsets = np.searchsorted(tokens, words.offsets)
+        places = tokens - words.offsets.take(owners_of(offsets))
+        lists = (to_lists(part.astype(np.int32), offsets) for part in (places, *words.spans(tokens)))
+        return Reading(terms, slots, offsets, [pa.array(words.counts), *lists])
+
+    def conclude(self, totals: np.ndarray, offsets: np.ndarray, notes: Columns) -> Columns:
+        return reduce_rows(np.add, totals[0] > 0, offsets), notes[0]
+
+
+@dataclass(frozen=True)
+class Assessor(_HitCounter):
+    """Finds the significant passages among the scored tokens of a text, and weighs them.
 
     Attributes:
-        terms: The hash of each word or stem.
-        log_odds: The score of each term. A token scores the best of its terms.
         toxic_rate: The share of a toxic text's tokens that have a term; it is also ``K``.
         clean_rate: The same share for clean texts.
         calibration: The probability of being toxic, by evidence.
     """
 
-    terms: np.ndarray
-    log_odds: np.ndarray
     toxic_rate: float = 0.0
     clean_rate: float = 0.0
     calibration: Calibration = Calibration()
 
-    def token_scores(self, words: Words) -> np.ndarray:
-        """Return the score of each token that has a term, and 0 for the others."""
-        scores = np.zeros(len(words.hashes))
-        for tokens, terms in _terms(words, np.arange(len(scores))):
-            numbers = self._index.get_indexer(terms)
-            known = numbers >= 0
-            scores[tokens[known]] = np.maximum(scores[tokens[known]], self.log_odds[numbers[known]])
-        return scores
+    result_fields = (
+        "score double, evidence double, "
+        "passages array<struct<start: int, end: int, log_odds: double, p_value: double>>"
+    )
 
-    def assess(self, texts: pa.Array) -> Columns:
+    def conclude(self, totals: np.ndarray, offsets: np.ndarray, notes: Columns) -> Columns:
         """Return the probability, the evidence and the significant passages of each text."""
-        words = split_words(texts, LETTERS_AND_DIGITS)
-        scores = self.token_scores(words)
-        hits = np.flatnonzero(scores)
+        hits = np.flatnonzero(totals[0])
+        scores = totals[0].take(hits).tolist()
+        places, starts, ends = (from_lists(lists)[0].take(hits).to_pylist() for lists in notes[1:])
         background = min(math.log((1 - self.toxic_rate) / (1 - self.clean_rate)), -LEAST_PENALTY)
-        starts, ends = (dict(zip(hits.tolist(), side.tolist())) for side in words.spans(hits))
-        evidence, passages = np.zeros(len(texts)), [[] for _ in range(len(texts))]
-        by_chance = np.log1p(self.toxic_rate * words.counts)
-        for text, (low, high) in enumerate(pairwise(np.searchsorted(hits, words.offsets))):
-            scored = zip(hits[low:high].tolist(), scores[hits[low:high]].tolist())
-            for first, last, score in maximal_segments(scored, background):
+        by_chance = np.log1p(self.toxic_rate * notes[0].to_numpy())
+        evidence, passages = np.zeros(len(by_chance)), [[] for _ in by_chance]
+        for text, (low, high) in enumerate(pairwise(np.searchsorted(hits, offsets).tolist())):
+            hit_at = dict(zip(places[low:high], range(low, high)))
+            for first, last, score in maximal_segments(zip(hit_at, scores[low:high]), background):
                 if (excess := score - by_chance[text]) > 0:
                     evidence[text] += excess
-                    p_value = -math.expm1(-math.exp(-excess))
-                    passages[text].append((starts[first], ends[last], score, p_value))
+                    span = starts[hit_at[first]], ends[hit_at[last]]
+                    passages[text].append((*span, score, -math.expm1(-math.exp(-excess))))
         return self.calibration.probability(evidence), evidence, passages
 
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.terms)
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The ``log_odds`` of all toxic words and stems by their hash, and how to weigh passages."""
+
+    terms: KeyTable
+    assessor: Assessor
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    *,
-    max_examples: int = 50_000,
-    max_terms: int = 100_000,
-    prior_weight: float = 4.0,
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 50_000, prior_weight: float = 4.0
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents that ``labels`` marks by ``doc_id, toxic``.
 
-    The fit uses the ``max_examples`` labelled ids with the lowest hashes, and keeps the
-    ``max_terms`` most significant terms. The prior is worth ``prior_weight`` occurrences of each
-    term, split like all words. Copies and near copies count once, or the ordinary words of one
-    much-copied toxic text would look toxic too.
+    The fit uses the ``max_examples`` labelled ids with the lowest hashes, and keeps every term that
+    is significant in them. The prior is worth ``prior_weight`` occurrences of each term, split like
+    all words. Copies and near copies count once, or the ordinary words of one much-copied toxic
+    text would look toxic too.
 
-    Labels with a null are ignored, and an id with both labels is toxic. Without examples, or
-    without toxic ones, the model finds nothing toxic.
+    Labels with a null are ignored, and an id with both labels is toxic. An id with several texts
+    gives its least; a null or empty text has no words and teaches nothing. Other columns are
+    ignored. Without examples, or without toxic ones, the model finds nothing toxic.
     """
-    examples = _examples(docs, labels, max_examples)
-    model = ToxicityModel(*_lexicon(examples, max_terms, prior_weight))
-
-    def count_hits(texts: pa.Array) -> Columns:
-        words = split_words(texts, LETTERS_AND_DIGITS)
-        return reduce_rows(np.add, model.token_scores(words) > 0, words.offsets), words.counts
-
-    counted = annotate(examples, ["is_toxic"], "hits bigint, tokens bigint", count_hits)
-    rates = dict(counted.groupBy("is_toxic").agg(F.expr("sum(hits) / (sum(tokens) + 1)")).collect())
-    rated = replace(model, toxic_rate=rates.get(True, 0.0), clean_rate=rates.get(False, 0.0))
-    assessed = score_toxicity(examples, rated, keep=["is_toxic"]).select("evidence", "is_toxic")
-    columns = (column.to_numpy() for column in assessed.toArrow().columns)
-    return replace(rated, calibration=Calibration.fit(*columns))
+    with temporary_tables(docs.sparkSession) as keep:
+        examples = _examples(docs, labels, max_examples)
+        terms = KeyTable.of(keep(_lexicon(examples, prior_weight)).rows)
+        counted = terms.annotate(examples, ["is_toxic"], _HitCounter()).groupBy("is_toxic")
+        rates = dict(counted.agg(F.expr("sum(hits) / (sum(tokens) + 1)")).collect())
+        assessor = Assessor(rates.get(True, 0.0), rates.get(False, 0.0))
+        assessed = terms.annotate(examples, ["is_toxic"], assessor).select("evidence", "is_toxic")
+        calibration = Calibration.fit(*(column.to_numpy() for column in assessed.toArrow().columns))
+    return ToxicityModel(terms, replace(assessor, calibration=calibration))
 
 
 def score_toxicity(
@@ -171,17 +179,28 @@ def score_toxicity(
     in lower case, and nothing but the text counts.
 
     A null or empty text has no evidence and the lowest score. Rows are independent, so repeated
-    rows and null ids pass through and an empty table stays empty. Nothing is shuffled.
+    rows and null ids pass through and an empty table stays empty. Other columns are ignored.
+    Nothing is shuffled if the terms fit the broadcast limit; beyond it the rarer ones are looked up
+    in their table, with the same scores.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return annotate(docs, keep, SCORE_FIELDS, lambda texts: shared.value.assess(texts))
+    return model.terms.annotate(docs, keep, model.assessor)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.5) -> DataFrame:
-    """Return the rows that :func:`score_toxicity` puts below ``threshold``, unchanged."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    score = apply_to_text("text", "double", lambda texts: pa.array(shared.value.assess(texts)[0]))
-    return docs.where(score < threshold)
+    """Return the rows that :func:`score_toxicity` puts below ``threshold``, unchanged.
+
+    Null and empty texts have the lowest score, repeated rows stay or go together, columns of any
+    name pass through, and an empty table stays empty.
+    """
+    if model.terms.tail_size:
+        scored = score_toxicity(packed(docs, text=F.col("text")), model, keep=["row"])
+        return scored.where(F.col("score") < threshold).select("row.*")
+    head, assessor = docs.sparkSession.sparkContext.broadcast(model.terms.head), model.assessor
+
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(read_from_head(head, assessor, texts)[0])
+
+    return docs.where(apply_to_text("text", "double", score) < threshold)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -214,10 +233,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return sample.join(kept, "doc_id", "left_semi").select("text", "is_toxic")
 
 
-def _lexicon(
-    examples: DataFrame, max_terms: int, prior_weight: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Return the terms that lean towards toxic texts by more than chance, and their log-odds."""
+def _lexicon(examples: DataFrame, prior_weight: float) -> Saved:
+    """Save ``key, count, log_odds`` of the terms that lean to toxic texts by more than chance."""
     counts = save(
         count_keys(examples, _labelled_terms)
         .selectExpr("key & -2 AS term", "(key & 1) * count AS toxic", "count")
@@ -235,17 +252,15 @@ def _lexicon(
     ]
     surprise = f"""toxic * ln(toxic / (toxic + clean) / {share})
         + IF(clean > 0, clean * ln(clean / (toxic + clean) / (1 - {share})), 0)"""
-    table = (
-        counts.rows.selectExpr(
-            "term", f"{' - '.join(smoothed)} AS log_odds", f"{surprise} AS surprise"
-        )
-        # By chance, less than one of all the terms tested would be this surprising.
-        .where(f"log_odds >= {LEAST_LOG_ODDS} AND surprise >= ln({counts.metrics['tested']})")
-        .orderBy(F.desc("surprise"), "term")
-        .limit(max_terms)
-        .toArrow()
+    scored = counts.rows.selectExpr(
+        "term AS key",
+        "toxic + clean AS count",
+        f"{' - '.join(smoothed)} AS log_odds",
+        f"{surprise} AS surprise",
     )
-    return table["term"].to_numpy(), table["log_odds"].to_numpy()
+    # By chance, less than one of all the terms tested would be this surprising.
+    is_toxic = f"log_odds >= {LEAST_LOG_ODDS} AND surprise >= ln({counts.metrics['tested']})"
+    return save(scored.where(is_toxic).drop("surprise"), "terms")
 
 
 def _labelled_terms(part: pa.RecordBatch) -> np.ndarray:

@@ -1,19 +1,26 @@
-"""Segment search against its definition, and toxicity by held-out accuracy."""
+"""Segment search and the whole model against their definitions, and by held-out accuracy."""
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from coterie.llm import drop_toxic, fit_toxicity, queries, score_toxicity
 from coterie.llm.segments import maximal_segments
+from coterie.llm.toxicity import CEILING, Calibration
+from coterie.plans.sizing import BROADCAST_SETTING
 from tests.llm import corpora
 from tests.llm.corpora import documents, fold_of, generated, odd_documents, odd_rows, prose
-from tests.support import assert_rows, data_folder, frame
+from tests.support import assert_rows, data_folder, frame, session_settings
 
 LABELS = "doc_id bigint, toxic int"
 # Insults that are made up for these tests.
@@ -37,6 +44,79 @@ def test_the_scan_finds_all_maximal_segments(scores):
     assert maximal_segments(hits, -2) == best_first(scores, 0, len(scores))
 
 
+class PlainModel:
+    """Log-odds and evidence by their definitions, for ASCII texts of which no two are alike."""
+
+    def __init__(self, texts, labels):
+        counts, sizes = [Counter(), Counter()], [0, 0]
+        for text, label in zip(texts, labels):
+            for word in set(self.words(text)):
+                counts[label].update(self.terms(word))
+                sizes[label] += 1
+        share = (sizes[1] + 0.5) / (sum(sizes) + 1)
+        tested = {term: (toxic, counts[0][term]) for term, toxic in counts[1].items() if toxic > 1}
+        self.log_odds = {}
+        for term, (toxic, clean) in tested.items():
+            parts = [(toxic, share), (clean, 1 - share)]
+            surprise = sum(n * math.log(n / (toxic + clean) / part) for n, part in parts if n)
+            log_odds = math.log((toxic / share + 4) / (clean / (1 - share) + 4))
+            if log_odds >= 1 and surprise >= math.log(len(tested) + 2):
+                self.log_odds[term] = log_odds
+        scores = [[], []]
+        for text, label in zip(texts, labels):
+            scores[label] += self.scores(text)
+        self.clean_rate, self.toxic_rate = (sum(map(bool, s)) / (len(s) + 1) for s in scores)
+
+    @staticmethod
+    def words(text):
+        return re.findall("[a-z0-9]+", text.lower())
+
+    @staticmethod
+    def terms(word):
+        return [word, *(word[:length] + "-" for length in range(4, min(len(word), 8)))]
+
+    def scores(self, text):
+        return [max(self.log_odds.get(t, 0) for t in self.terms(w)) for w in self.words(text)]
+
+    def evidence(self, text):
+        background = math.log((1 - self.toxic_rate) / (1 - self.clean_rate))
+        scores = [score or background for score in self.scores(text)]
+        by_chance = math.log1p(self.toxic_rate * len(scores))
+        return sum(max(score - by_chance, 0.0) for *_, score in best_first(scores, 0, len(scores)))
+
+
+@pytest.mark.parametrize(("limit", "has_tail"), [(10**8, False), (300, True), (0, True)])
+def test_scores_equal_the_plain_model_whatever_is_broadcast(spark, limit, has_tail):
+    rng = random.Random(4)
+    insults = [word + ending for word in INSULTS for ending in ("", "ing", "ers")]
+    labels = [int(number % 4 == 0) for number in range(600)]
+    drawn = [prose(rng, 25, 300) + rng.choices(insults, range(1, 16), k=3 * n) for n in labels]
+    texts = [" ".join(rng.sample(words, len(words))) for words in drawn]
+    docs, plain = documents(spark, enumerate(texts)), PlainModel(texts[:500], labels)
+    with session_settings(spark, {BROADCAST_SETTING: str(limit)}):
+        model = fit_toxicity(docs, frame(spark, enumerate(labels[:500]), LABELS))
+    sizes = len(model.terms.head.keys), model.terms.tail_size
+    assert sum(sizes) == len(plain.log_odds) and tuple(map(bool, sizes)) == (limit > 0, has_tail)
+
+    curve, expected = model.assessor.calibration, []
+    for number, evidence in enumerate(map(plain.evidence, texts)):
+        gumbel = math.exp(-math.exp((curve.location - evidence) / curve.scale))
+        expected.append((number, curve.floor + (CEILING - curve.floor) * gumbel, evidence))
+    assert_rows(score_toxicity(docs, model).drop("passages"), expected)
+    assert sum((score >= 0.5) == labels[number] for number, score, _ in expected[500:]) >= 98
+    if limit == 300:
+        odd = odd_documents(spark)
+        with_toxic = odd.union(odd.limit(1).withColumn("text", F.lit(texts[0])))
+        assert_rows(corpora.assert_passed_through(drop_toxic(with_toxic, model), odd), odd_rows())
+
+
+def test_the_calibration_recovers_the_curve_that_drew_the_labels():
+    rng, truth = np.random.default_rng(0), Calibration(0.05, 12.0, 3.0)
+    evidence = np.maximum(rng.uniform(-20, 40, 40_000), 0)
+    fitted = Calibration.fit(evidence, rng.random(len(evidence)) < truth.probability(evidence))
+    assert fitted.probability(evidence) == pytest.approx(truth.probability(evidence), abs=0.06)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng, texts = random.Random(1), []
