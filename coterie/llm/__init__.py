@@ -5,27 +5,35 @@ per input row; those that filter or mix give the input's own columns back. ``REA
 folder shows how to use them.
 """
 
+from coterie.llm.alignment import align_tokens, token_groups
+from coterie.llm.contamination import drop_contaminated, find_contamination
 from coterie.llm.exact_duplicates import drop_exact_duplicates, find_exact_duplicates
 from coterie.llm.fingerprints import fingerprint, fingerprint_documents, likeness
 from coterie.llm.language_model import LanguageModel, fit_language_model, score_texts
+from coterie.llm.link_index import LinkIndex, index_links
 from coterie.llm.mixing import Mix, mix_sources, plan_mix
 from coterie.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from coterie.llm.personal_data import find_personal_data, fit_tagger, planted_examples
 from coterie.llm.repeats import remove_repeats
 from coterie.llm.segmentations import decode_pieces, sample_segmentations
+from coterie.llm.spelling import group_spellings, word_occurrences
 from coterie.llm.token_counts import count_tokens
 from coterie.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 
 __all__ = [
     "LanguageModel",
+    "LinkIndex",
     "Mix",
     "Similarity",
     "ToxicityModel",
+    "align_tokens",
     "count_tokens",
     "decode_pieces",
+    "drop_contaminated",
     "drop_exact_duplicates",
     "drop_near_duplicates",
     "drop_toxic",
+    "find_contamination",
     "find_exact_duplicates",
     "find_near_duplicates",
     "find_personal_data",
@@ -34,6 +42,8 @@ __all__ = [
     "fit_language_model",
     "fit_tagger",
     "fit_toxicity",
+    "group_spellings",
+    "index_links",
     "likeness",
     "mix_sources",
     "plan_mix",
@@ -42,4 +52,6 @@ __all__ = [
     "sample_segmentations",
     "score_texts",
     "score_toxicity",
+    "token_groups",
+    "word_occurrences",
 ]

@@ -1,6 +1,8 @@
-"""Ready-made queries on a folder with the Parquet tables ``documents`` and ``labels``.
+"""Ready-made queries on a folder with the Parquet tables of a corpus.
+
+``documents`` has ``doc_id, text, source`` and any other columns, ``labels`` has ``doc_id, toxic``,
+and ``benchmark`` has ``item_id, text``.
 
-``documents`` has ``doc_id, text, source`` and any other columns; ``labels`` has ``doc_id, toxic``.
 Where plain SQL can state a query's result, ``sql/<name>.sql`` does so in DuckDB's dialect, as an
 independent definition that the tests compare the query with.
 """
@@ -12,15 +14,19 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coterie.llm.alignment import align_tokens
+from coterie.llm.contamination import find_contamination
 from coterie.llm.exact_duplicates import find_exact_duplicates
 from coterie.llm.fingerprints import fingerprint_documents
 from coterie.llm.language_model import fit_language_model, score_texts
+from coterie.llm.link_index import index_links
 from coterie.llm.mixing import Mix, plan_mix
 from coterie.llm.near_duplicates import find_near_duplicates
 from coterie.llm.patterns import PATTERN_KINDS
 from coterie.llm.personal_data import find_personal_data, fit_tagger, planted_examples
 from coterie.llm.repeats import remove_repeats
 from coterie.llm.segmentations import sample_segmentations
+from coterie.llm.spelling import group_spellings, word_occurrences
 from coterie.llm.token_counts import count_tokens
 from coterie.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
@@ -121,6 +127,34 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Align two tokenizers on each document, and tell how usual its links are in the corpus."""
+    checksum = F.expr("IF(groups = '', '', sha2(groups, 256))")
+    aligned = align_tokens(read_documents(spark, folder)).withColumn("groups_sha256", checksum)
+    sizes = ["doc_id", "n_a", "n_b", "n_groups"]
+    scores = index_links(aligned, keep=[*sizes, "groups_sha256"]).scores()
+    return scores.select(*sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each document's words in ten-word passages of the benchmark, and the items hit."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    listing = "array_join(sort_array(cast(items AS array<string>)), ',')"
+    return find_contamination(read_documents(spark, folder), benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(items)) AS n_items",
+        f"sha2({listing}, 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Name for each longer word the far more frequent one that it may be a misspelling of."""
+    return group_spellings(word_occurrences(read_documents(spark, folder)))
+
+
 def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
     """Fit a model to the table ``labels``, less the fifth that is held out to judge it."""
     labels = docs.sparkSession.read.parquet(f"{folder}/labels.parquet")

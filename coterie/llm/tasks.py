@@ -181,12 +181,14 @@ def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray])
     return partial_counts.groupBy("key").agg(F.expr("sum(count) AS count"))
 
 
-def bundles(parts: Iterable[Part], length: int) -> Iterator[list[Part]]:
+def bundles(
+    parts: Iterable[Part], length: int, length_of: Callable[[Part], int] = len
+) -> Iterator[list[Part]]:
     """Group consecutive parts, ending a group when their lengths add up to ``length``."""
     bundle, held = [], 0
     for part in parts:
         bundle.append(part)
-        held += len(part)
+        held += length_of(part)
         if held >= length:
             yield bundle
             bundle, held = [], 0

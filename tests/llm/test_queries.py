@@ -31,9 +31,24 @@ COLUMNS = {
     "toxicity_scores": (
         "held_out boolean, score double, predicted int, evidence double, n_passages int"
     ),
+    "token_alignment": (
+        "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
+        "count_sum bigint, groups_sha256 string"
+    ),
+    "benchmark_contamination": (
+        "n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean"
+    ),
+    "spelling_variants": "form string, root string, n bigint, n_near bigint, form_n bigint",
 }
-WITH_SQL = ("near_duplicate_groups", "exact_duplicate_groups", "repeated_passages")
-WITHOUT_PYTHON = ("exact_duplicate_groups", "source_mix")
+KEYS = dict.fromkeys(COLUMNS, "doc_id bigint") | {"spelling_variants": "word string"}
+WITH_SQL = (
+    "near_duplicate_groups",
+    "exact_duplicate_groups",
+    "repeated_passages",
+    "benchmark_contamination",
+    "spelling_variants",
+)
+WITHOUT_PYTHON = ("exact_duplicate_groups", "source_mix", "benchmark_contamination")
 
 
 @pytest.mark.parametrize("name", COLUMNS)
@@ -41,7 +56,7 @@ def test_query(spark, name):
     folder = data_folder("sf0.01")
     with recorded_plans() as plans:
         result = getattr(queries, name)(spark, folder)
-    assert ", ".join(map(" ".join, result.dtypes)) == f"doc_id bigint, {COLUMNS[name]}"
+    assert ", ".join(map(" ".join, result.dtypes)) == f"{KEYS[name]}, {COLUMNS[name]}"
 
     executed = "\n".join([*plans, plan_text(result)])
     unwanted = ["Cartesian", "NestedLoop", "BatchEvalPython"]
@@ -50,5 +65,6 @@ def test_query(spark, name):
 
     if name in WITH_SQL:
         connection = duckdb.connect()
-        connection.sql(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+        for table in ("documents", "benchmark"):
+            connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         assert_rows(result, connection.sql(queries.defining_sql(name)).fetchall())
