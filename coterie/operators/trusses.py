@@ -6,20 +6,23 @@ Huang, Cheng, Qin, Tian and Yu, "Querying k-truss community in large and dynamic
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coterie.operators.components import component_labels
 from coterie.operators.graph import Graph, edge_ends, neighbor_counts
 from coterie.plans.joins import lookup, lookup_counted, lookup_ends
-from coterie.plans.scratch import Saved, save, temporary_tables
+from coterie.plans.scratch import Saved, read_together, save, temporary_tables
 from coterie.plans.sizing import partitions_for
 
 SIDES = ("base", "low_side", "high_side")
-# The triangles are written anew, less the broken ones, when this share of their edges has fallen.
-REWRITE_SHARE = 0.125
+# While this share of the edges falls at once, counting the triangles anew is cheapest.
+RECOUNT_SHARE = 0.05
+# A cascade finds triangles on shelves by edge, each with about this many sides of triangles.
+SHELF_ROWS = 100_000
+MAX_SHELVES = 10_000
+# Its tables of broken triangles are merged when they are this many.
+MAX_TABLES = 16
 
 
 def overlapping_communities(pairs: DataFrame, *, min_triangles: int = 3) -> DataFrame:
@@ -37,7 +40,7 @@ def overlapping_communities(pairs: DataFrame, *, min_triangles: int = 3) -> Data
     with temporary_tables(pairs.sparkSession) as keep:
         numbered = pairs.select("src", "dst", F.monotonically_increasing_id().alias("edge"))
         edges = save(numbered, "edges", edges="count(*)")
-        strong = _peel(save(_triangles(edges), "triangles"), min_triangles)
+        strong = _peel(save(_triangles(edges), "triangles", count="count(*)"), min_triangles)
         touching = strong.selectExpr("base AS src", "explode(array(low_side, high_side)) AS dst")
         labels = component_labels(Graph(touching)).selectExpr("id AS edge", "community")
         ends = edge_ends(edges.rows.join(labels, "edge"), "community", "struct(src, dst) AS pair")
@@ -82,47 +85,81 @@ def _triangles(edges: Saved) -> DataFrame:
 
 
 def _peel(triangles: Saved, min_triangles: int) -> DataFrame:
-    """Return the triangles that are left when edges in too few of them keep falling away.
-
-    Each edge keeps its count of triangles and the step in which it ``fell``. A step only subtracts
-    the triangles that the last edges to fall have broken. The others are scanned, and as long as
-    the fallen edges fit the broadcast limit they are not shuffled.
+    """Return the triangles that are left when edges in too few of them keep falling away."""
+    is_weak = f"support < {min_triangles}"
+    while True:
+        with temporary_tables(triangles.rows.sparkSession) as keep:
+            counts = _by_side(triangles.rows).groupBy("edge").agg(F.expr("count(*) AS support"))
+            support = save(counts, "support", held="count(*)", weak=f"count_if({is_weak})")
+            if not (weak := support.metrics["weak"]):
+                return triangles.rows
+            whole = triangles.rows
+            if weak > RECOUNT_SHARE * support.metrics["held"]:
+                for side in SIDES:
+                    fallen = support.rows.where(is_weak).selectExpr(f"edge AS {side}")
+                    whole = lookup_counted(
+                        whole, fallen, side, "left_anti", count=weak, value_bytes=8
+                    )
+            else:
+                broken = _cascade(triangles, support.rows, min_triangles)
+                size = {"count": _rows_in(broken), "value_bytes": 24}
+                whole = lookup_counted(whole, read_together(broken), [*SIDES], "left_anti", **size)
+            remaining = keep(save(whole.select(*SIDES), "triangles", count="count(*)"))
+        triangles.discard()
+        triangles = remaining
+
+
+def _cascade(triangles: Saved, support: DataFrame, min_triangles: int) -> list[Saved]:
+    """Follow the fall of a few weak edges wave by wave, and return the triangles that break.
+
+    Every triangle is shelved under each of its sides, together with the supports that its sides had
+    at the start. A wave reads only the shelves of the edges that have just fallen, and writes only
+    the triangles that they break and the edges that fall next. It also scans the triangles broken
+    so far; once these scans have cost as much as new shelves would, the cascade is left to those.
     """
-    support = _count_by_edge(triangles.rows, "support").selectExpr("*", "int(NULL) AS fell")
-    spent: list[Saved] = []
-    for step in count():
-        judged = support.selectExpr(
-            "edge", "support", f"coalesce(fell, IF(support < {min_triangles}, {step}, NULL)) fell"
-        )
-        edges = save(
-            judged, "support", held="count(*)", fallen="count(fell)", new=f"count_if(fell = {step})"
-        )
-        while spent:
-            spent.pop().discard()
-        marked = _with_first_fall(triangles.rows, edges)
-        whole = marked.where("fell IS NULL").select(*SIDES)
-        if not edges.metrics["new"]:
-            return whole
-        lost = _count_by_edge(marked.where(f"fell = {step}"), "lost")
-        support = edges.rows.join(lost, "edge", "left").selectExpr(
-            "edge", "support - coalesce(lost, 0) AS support", "fell"
+    sides = len(SIDES) * triangles.metrics["count"]
+    shelf = f"int(pmod(xxhash64(edge), {min(sides // SHELF_ROWS + 1, MAX_SHELVES)}))"
+    wave = {"count": "count(*)", "shelves": f"collect_set({shelf})"}
+    supported = triangles.rows
+    for side in SIDES:
+        supported = lookup(supported, support.toDF(side, f"{side}_support"), side)
+    shelved = _by_side(supported).withColumn("shelf", F.expr(shelf)).hint("rebalance", "shelf")
+    shelves = save(shelved, "shelves", "shelf").rows
+
+    fallen = save(support.where(f"support < {min_triangles}").select("edge"), "fallen", **wave)
+    broken, scanned = [save(supported.limit(0), "broken", count="count(*)")], 0
+    while fallen.metrics["count"] and scanned <= sides:
+        earlier = _by_side(read_together(broken)).withColumn("is_old", F.lit(True))
+        nearby = shelves.where(F.col("shelf").isin(fallen.metrics["shelves"])).drop("shelf")
+        hit = _at_edges(nearby, earlier, fallen.rows, fallen.metrics["count"])
+        new = hit.groupBy(supported.columns).agg(F.expr("any(is_old) AS is_old"))
+        broken.append(save(new.where("NOT is_old").drop("is_old"), "broken", count="count(*)"))
+
+        losses = _by_side(broken[-1].rows)
+        at_start = " ".join(f"WHEN {side} THEN {side}_support" for side in SIDES)
+        left = (
+            _at_edges(losses, earlier, losses.select("edge"), len(SIDES) * _rows_in(broken[-1:]))
+            .groupBy("edge", F.expr(f"CASE edge {at_start} END AS support"))
+            .agg(F.expr("count_if(is_old) AS lost_before"), F.expr("count(*) AS lost"))
         )
-        spent.append(edges)
-        if edges.metrics["fallen"] > REWRITE_SHARE * edges.metrics["held"]:
-            spent.append(triangles)
-            triangles, support = save(whole, "triangles"), support.where("fell IS NULL")
+        falls = f"support - lost_before >= {min_triangles} AND support - lost < {min_triangles}"
+        fallen.discard()
+        fallen = save(left.where(falls).select("edge"), "fallen", **wave)
+        scanned += _rows_in(broken)
+        if len(broken) == MAX_TABLES:
+            broken = [save(read_together(broken), "merged", count="count(*)")]
+    return broken
 
 
-def _count_by_edge(triangles: DataFrame, name: str) -> DataFrame:
-    sides = triangles.select(F.explode(F.array(*SIDES)).alias("edge"))
-    return sides.groupBy("edge").agg(F.count("*").alias(name))
+def _by_side(triangles: DataFrame) -> DataFrame:
+    return triangles.withColumn("edge", F.explode(F.array(*SIDES)))
 
 
-def _with_first_fall(triangles: DataFrame, edges: Saved) -> DataFrame:
-    """Add ``fell``: the step in which the triangle lost its first side, or null if it is whole."""
-    fallen = edges.rows.where("fell IS NOT NULL").select("edge", "fell")
-    size = {"count": edges.metrics["fallen"], "value_bytes": 16}
-    for side in SIDES:
-        steps = fallen.toDF(side, f"{side}_fell")
-        triangles = lookup_counted(triangles, steps, side, "left", **size)
-    return triangles.select(*SIDES, F.least(*(f"{side}_fell" for side in SIDES)).alias("fell"))
+def _at_edges(new: DataFrame, old: DataFrame, edges: DataFrame, count: int) -> DataFrame:
+    """Return the sides, with ``is_old``, that are one of at most ``count`` given ``edges``."""
+    sides = new.withColumn("is_old", F.lit(False)).unionByName(old)
+    return lookup_counted(sides, edges, "edge", "left_semi", count=count, value_bytes=8)
+
+
+def _rows_in(tables: list[Saved]) -> int:
+    return sum(table.metrics["count"] for table in tables)

@@ -34,7 +34,13 @@ def lookup(
 
 
 def lookup_counted(
-    rows: DataFrame, table: DataFrame, on: str, how: str = "inner", *, count: int, value_bytes: int
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    *,
+    count: int,
+    value_bytes: int,
 ) -> DataFrame:
     """Like :func:`lookup`, for ``rows`` that are costly to shuffle, such as whole documents.
 

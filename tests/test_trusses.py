@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from coterie import neighbor_pairs
+from coterie.operators import trusses
 from coterie.operators.trusses import overlapping_communities
 from tests import brute_force as brute
 from tests.support import assert_rows, edge_frame
@@ -39,3 +40,40 @@ def test_random_graphs_match_brute_force(spark, min_triangles, density):
     expected = brute.truss_members(edges, min_triangles)
     assert expected
     assert_rows(communities_of(spark, edges, min_triangles), expected)
+
+
+def test_cascades_alone_match_brute_force(large_scale_spark, monkeypatch):
+    monkeypatch.setattr(trusses, "RECOUNT_SHARE", 1)
+    monkeypatch.setattr(trusses, "SHELF_ROWS", 200)
+    draw = random.Random(5)
+    edges = [pair for pair in combinations(range(30), 2) if draw.random() < 0.45]
+    expected = brute.truss_members(edges, 3)
+    assert expected
+    assert_rows(communities_of(large_scale_spark, edges), expected)
+
+
+def test_the_work_of_a_wave_follows_its_fallen_edges(spark, monkeypatch):
+    written, inspected, save, at_edges = [], [], trusses.save, trusses._at_edges
+
+    def recording_save(rows, purpose, *partition_by, **metrics):
+        table = save(rows, purpose, *partition_by, **metrics)
+        written.append((purpose, table.metrics.get("count")))
+        return table
+
+    def recording_at_edges(new, *others):
+        inspected.append(new.count())
+        return at_edges(new, *others)
+
+    monkeypatch.setattr(trusses, "save", recording_save)
+    monkeypatch.setattr(trusses, "_at_edges", recording_at_edges)
+    monkeypatch.setattr(trusses, "SHELF_ROWS", 400)
+    monkeypatch.setattr(trusses, "MAX_TABLES", 4)
+    strip = [(a, a + step) for a in range(24) for step in (1, 4, 5)]
+    edges = [*strip, *combinations(range(-59, 1), 2)]
+    assert_rows(communities_of(spark, edges, 2), [(-59, -58, v, 59, 60, 1) for v in range(-59, 1)])
+
+    waves = [count for purpose, count in written if purpose == "broken"]
+    assert len(waves) > 4 and sum(waves) <= len(strip)
+    assert [purpose for purpose, _ in written].count("support") == 2
+    sides = 60 * 59 * 58 // 2
+    assert max(inspected[2:]) < sides / 20
