@@ -1,8 +1,10 @@
 """Find, score and describe the communities of large graphs with Spark DataFrames."""
 
 from coterie.jobs.detect import detect, detect_and_profile, detect_from_exports, resume_detection
+from coterie.jobs.draw import export_map
 from coterie.jobs.output import Output
 from coterie.jobs.report import report_on_run
+from coterie.operators.betweenness import approx_betweenness
 from coterie.operators.contraction import (
     community_edges,
     community_internal_weights,
@@ -27,6 +29,7 @@ from coterie.operators.profile import (
     community_sizes,
 )
 from coterie.operators.quality import modularity, vertex_modularity
+from coterie.operators.seeds import local_communities
 from coterie.operators.state import (
     community_totals,
     init_communities,
@@ -45,6 +48,7 @@ __all__ = [
     "Output",
     "RunFolder",
     "Settings",
+    "approx_betweenness",
     "attach_attributes",
     "attribute_counts",
     "attribute_shares",
@@ -60,10 +64,12 @@ __all__ = [
     "detect_and_profile",
     "detect_from_exports",
     "directed_degrees",
+    "export_map",
     "flatten_hierarchy",
     "init_communities",
     "labeled_edges",
     "labeled_state",
+    "local_communities",
     "local_moving",
     "louvain",
     "merge_parallel_edges",

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from coterie import files
 from coterie.jobs.detect import detect_and_profile, detect_from_exports, resume_detection
+from coterie.jobs.draw import export_map
 from coterie.jobs.output import Output
 from coterie.jobs.report import report_on_run
 from coterie.operators.accounts import ATTRIBUTES
@@ -80,6 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
         help="identify an account by its line number (default) or by its numeric_id",
     )
     profile = command("profile", _profile, tables=tables, output=output)
+    draw = command("map", _map, tables=tables, output=output)
     command("audit", _audit, folder=folder)
     ingest = command("ingest", _ingest, inbox="folder of arriving edge CSV files", output=output)
     ingest.add_argument("--follow", action="store_true", help="keep waiting for new files")
@@ -92,13 +94,13 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument(
             "--format", choices=["text", "parquet"], default="text", help="format of the levels"
         )
-    for sub in (report, profile):
+    for sub in (report, profile, draw):
         sub.add_argument(
             "--column", choices=ATTRIBUTES, default="language", help="attribute to report on"
         )
-    for sub in (detect, resume, report, profile):
+    for sub in (detect, resume, report, profile, draw):
         sub.add_argument("--overwrite", action="store_true", help="replace existing output")
-    for sub in (detect, resume, profile):
+    for sub in (detect, resume, profile, draw):
         _add_settings(sub)
     return parser
 
@@ -162,6 +164,13 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     report.shares.orderBy(["size", "community", "members"], ascending=False).show()
 
 
+def _map(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Lay the communities of the friendships out in the plane, as node and edge lists to view."""
+    tables = Tables(spark, args.tables)
+    accounts = tables.accounts(args.column)
+    export_map(tables.friendships(), accounts, _output(spark, args), _settings(args)).show()
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the faults, sizes and true modularity of the levels of a run saved as text."""
     lines = RunFolder(spark, args.folder).read_lines()

@@ -31,11 +31,19 @@ class Output:
     def write_table(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write ``rows`` as the Parquet table ``name`` and return a scan of it."""
         path = f"{self.root}/{name}"
-        mode = "overwrite" if self.overwrite else "errorifexists"
-        rows.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
+        rows.write.parquet(path, mode=self._mode, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
+    def write_csv(self, name: str, rows: DataFrame) -> None:
+        """Write ``rows`` as the folder ``name`` of CSV files, each with a header (RFC 4180)."""
+        verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        rows.write.csv(f"{self.root}/{name}", self._mode, header=True, escape='"', **verbatim)
+
     def write_figures(self, name: str, figures: Mapping[str, Any]) -> None:
         """Log a few figures and keep them as ``<name>.json``."""
         log.info("%s: %s", name, figures)
         files.write_text(self.spark, f"{self.root}/{name}.json", json.dumps(figures) + "\n")
+
+    @property
+    def _mode(self) -> str:
+        return "overwrite" if self.overwrite else "errorifexists"

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coterie.jobs.detect import detect, detect_and_profile, detect_from_exports, resume_detection
+from coterie.jobs.draw import export_map
 from coterie.operators import hierarchy, moves, significance, trusses, variants
 from coterie.operators.cliques import louvain_on_cliques
 from coterie.operators.contraction import between_communities
 from coterie.operators.graph import Graph
 from coterie.operators.profile import attach_attributes, attribute_shares, with_sizes
+from coterie.operators.seeds import local_communities
 from coterie.operators.subcommunities import subcommunities
 from coterie.queries.inputs import output_for
 from coterie.settings import Settings
@@ -58,6 +60,12 @@ def detect_and_profile_communities(
     return detect_and_profile(tables.friendships(), accounts, "language", destination).shares
 
 
+def export_community_map(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Draw the friendship communities as a map, and export it for graph viewers."""
+    tables = Tables(spark, folder)
+    return export_map(tables.friendships(), tables.accounts("language"), output_for(spark, output))
+
+
 def louvain(spark: SparkSession, folder: str) -> DataFrame:
     """Group the teams into ever larger scenes by their friendships, and give every level."""
     tables = Tables(spark, folder)
@@ -108,6 +116,12 @@ def overlapping_communities(spark: SparkSession, folder: str) -> DataFrame:
     return trusses.overlapping_communities(Tables(spark, folder).friend_pairs())
 
 
+def local_communities_around_seeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Grow a small, well separated circle of friends around the founder of every team."""
+    tables = Tables(spark, folder)
+    return local_communities(tables.friend_pairs(), tables.teams().selectExpr("community AS id"))
+
+
 def subcommunities_within_teams(spark: SparkSession, folder: str) -> DataFrame:
     """Find finer friend groups inside every team."""
     tables = Tables(spark, folder)

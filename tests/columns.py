@@ -12,6 +12,11 @@ COLUMNS = {
     "detect_communities_compat": STATE.replace(" community_total double,", ""),
     "detect_weighted_communities": MEMBERSHIP,
     "detect_and_profile_communities": f"community bigint, language string, {SHARES}",
+    "export_community_map": (
+        "id bigint, community bigint, degree bigint, language string, x double, y double"
+    ),
+    "local_communities_around_seeds": "seed bigint, id bigint, size bigint, conductance double",
+    "approx_betweenness": "id bigint, neighbors bigint, betweenness double",
     "louvain": STATE,
     "modularity_history": (
         "level int, vertices bigint, communities bigint, passes int, moves bigint, "
