@@ -65,7 +65,7 @@ def align_tokens(
     kept = Kept.of(docs, keep, ALIGNMENT_FIELDS)
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for bundle in bundles(parts, BUNDLE_BYTES, lambda part: part.nbytes + ROW_BYTES * len(part)):
+        for bundle in bundles(parts, BUNDLE_BYTES, lambda p: p.nbytes + ROW_BYTES * len(p)):
             for part, found in zip(bundle, pair.value.align([part["text"] for part in bundle])):
                 yield *part.columns[1:], *found
 
@@ -212,7 +212,7 @@ class TokenizerPair:
         hidden = [byte for byte in range(256) if byte == SPACE or not chr(byte).isprintable()]
         to_byte = dict(enumerate(hidden, 256))
         entries = map(self._a.id_to_token, range(self._a.get_vocab_size()))
-        spelled = ((entry or "").translate(to_byte).encode("latin-1", "ignore") for entry in entries)
+        spelled = ((text or "").translate(to_byte).encode("latin-1", "ignore") for text in entries)
         return pa.array(spelled, pa.large_binary())
 
     @cached_property
@@ -254,7 +254,7 @@ def _assembled(
     groups: pa.Array,
     pairs: pa.Array,
 ) -> Columns:
-    """Put the results of texts together from those of their chunks, which have these ``numbers``."""
+    """Put the results of texts together from those of their chunks, given by ``numbers``."""
     a_counts = in_a.to_numpy().take(numbers)
     is_intact = arrays.reduce_rows(np.minimum, a_counts, offsets) > 0
     n_a = arrays.reduce_rows(np.add, a_counts, offsets) * is_intact

@@ -95,7 +95,7 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _shingle_at(place: str, width: str, widest: int) -> str:
-    """Return SQL that hashes ``width`` of the ``words`` from ``place`` on; nulls hash to nothing."""
+    """Return SQL that hashes ``width`` of the ``words`` from ``place`` on; a null adds nothing."""
     words = (f"IF({step} < {width}, get(words, {place} + {step}), NULL)" for step in range(widest))
     return f"xxhash64({', '.join(words)})"
 
@@ -136,7 +136,8 @@ def _sightings(texts: DataFrame, shingles: Saved, widths: list[int]) -> DataFram
     return (
         lookup_counted(places, known, "shingle", "left", value_bytes=8, **shingles.metrics)
         .where("is_known OR opens")
-        .selectExpr("row_key", "n_words", "place", "opens", "IF(is_known, shingle, NULL) AS shingle")
+        .withColumn("shingle", F.expr("IF(is_known, shingle, NULL)"))
+        .drop("is_known")
     )
 
 

@@ -11,7 +11,7 @@ from coterie.llm.tasks import whole_text
 
 
 def lower_case_words(pattern: str, column: str = "text") -> Column:
-    """Return the matches of ``pattern`` in a text whose A-Z, and nothing else, are in lower case."""
+    """Return the matches of ``pattern`` in a text with A-Z, and nothing else, in lower case."""
     text = whole_text(column)
     # Both give the same for ASCII, where the first is many times faster.
     lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(

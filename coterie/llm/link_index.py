@@ -51,7 +51,7 @@ class LinkIndex:
     counts: Saved
 
     def pair_counts(self) -> DataFrame:
-        """Return ``a, b, documents, links, is_best``; no id is linked to ``b`` more than the best."""
+        """Return ``a, b, documents, links, is_best``. A best pair has the most links to its b."""
         ids = f"int(shiftright(pair, {ID_BITS})) AS a", f"int(pair % {1 << ID_BITS}) AS b"
         return self.counts.rows.selectExpr(*ids, "documents", "links", "is_best")
 

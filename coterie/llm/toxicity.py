@@ -92,7 +92,7 @@ class _HitCounter:
         tokens, slots = np.unique(tokens, return_inverse=True)
         offsets = np.searchsorted(tokens, words.offsets)
         places = tokens - words.offsets.take(owners_of(offsets))
-        lists = (to_lists(part.astype(np.int32), offsets) for part in (places, *words.spans(tokens)))
+        lists = (to_lists(c.astype(np.int32), offsets) for c in (places, *words.spans(tokens)))
         return Reading(terms, slots, offsets, [pa.array(words.counts), *lists])
 
     def conclude(self, totals: np.ndarray, offsets: np.ndarray, notes: Columns) -> Columns:

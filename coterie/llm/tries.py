@@ -49,7 +49,7 @@ def number_nodes(words: DataFrame, letters: int) -> DataFrame:
 
 
 def _paths(words: list[str], first_node: int) -> Iterator[list[int]]:
-    """Yield the whole path of each of some sorted words, numbering new nodes from ``first_node``."""
+    """Yield the whole path of each sorted word, numbering new nodes from ``first_node``."""
     path = [ROOT]
     for word, shared in zip(words, _shared_letters(["", *words])):
         new = range(first_node, first_node + len(word) - shared)

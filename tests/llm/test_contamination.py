@@ -43,7 +43,8 @@ def leaky_corpus(seed):
     """Items of a few words that overlap each other, and texts with pieces of them."""
     rng = random.Random(seed)
     shared = prose(rng, 12, 30)
-    items = [prose(rng, rng.choice([2, 4, 9, 10, 25]), 30) + shared * (n % 5 == 0) for n in range(40)]
+    items = [prose(rng, rng.choice([2, 4, 9, 10, 25]), 30) for _ in range(40)]
+    items[::5] = [words + shared for words in items[::5]]
 
     def piece():
         words, start = rng.choice(items), rng.choice([0, 0, 1, 6])
