@@ -9,7 +9,7 @@ the bundle, so a key that is everywhere costs no more than one that every bundle
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import accumulate
 from typing import NamedTuple, Protocol
@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from coterie.llm import parcels, tasks
-from coterie.llm.arrays import changes, from_lists, offsets_of, to_lists
+from coterie.llm.arrays import changes, from_bytes, from_lists, offsets_of, to_bytes, to_lists
 from coterie.llm.key_filter import KeyFilter
 from coterie.llm.tasks import Columns, Kept
-from coterie.plans.scratch import save
+from coterie.plans.scratch import read_together, save, short_lived_shuffles, temporary_tables
 from coterie.plans.sizing import broadcast_limit
 
 # What a key of the head takes in a task besides its values: itself and two entries of a directory.
@@ -34,8 +34,10 @@ HEAD_KEY_BYTES = 16
 # The head is cut between grades of frequency, of which there are this many to a doubling.
 GRADES_PER_DOUBLING = 8
 # A bundle ends when so many of its keys are open. A byte of text counts as a part of one.
-BUNDLE_KEYS = 2_000_000
-BYTES_PER_KEY = 16
+BUNDLE_KEYS = 4_000_000
+BYTES_PER_KEY = 32
+# Sorted keys share their highest bytes, which compress well if they travel apart from these.
+LOW_BYTES = 6
 # A bucket holds so many keys of the tail. It is copied for every so many that are asked of it.
 TAIL_BUCKET_KEYS = 50_000
 ASKED_BUCKET_KEYS = 2_000_000
@@ -124,11 +126,19 @@ class Head:
 
 @dataclass(frozen=True)
 class KeyTable:
-    """Numbers by 64-bit key: a broadcast ``head``, and a ``tail`` of ``key`` and the values."""
+    """Numbers by 64-bit key.
+
+    Attributes:
+        head: The part that is broadcast.
+        tail: The other rows, with ``key`` and the values.
+        tail_size: How many they are.
+        tail_count: How often their keys occurred in all.
+    """
 
     head: Head
     tail: DataFrame
     tail_size: int
+    tail_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, least_count: int = 1) -> KeyTable:
@@ -140,12 +150,12 @@ class KeyTable:
         limit = broadcast_limit(rows.sparkSession)
         names = rows.drop("key", "count").columns
         grade = F.expr(f"IF(count < {least_count}, -1, int({GRADES_PER_DOUBLING} * log2(count)))")
-        grades = sorted(rows.groupBy(grade).agg(F.count("*")).collect(), reverse=True)
-        sizes = list(accumulate((size for _, size in grades), initial=0))
+        grades = sorted(rows.groupBy(grade).agg(F.count("*"), F.sum("count")).collect())[::-1]
+        sizes = list(accumulate((size for _, size, _ in grades), initial=0))
         room = limit - KeyFilter.bytes_for(sizes[-1], limit // 2)
         value_bytes = sum(f.type.byte_width for f in to_arrow_schema(rows.select(names).schema))
         most = room // (HEAD_KEY_BYTES + value_bytes)
-        taken = sum(number >= 0 and size <= most for (number, _), size in zip(grades, sizes[1:]))
+        taken = sum(found[0] >= 0 and size <= most for found, size in zip(grades, sizes[1:]))
         in_head = grade >= grades[taken - 1][0] if taken else F.lit(False)
 
         tail, tail_size = rows.where(~in_head).select("key", *names), sizes[-1] - sizes[taken]
@@ -153,30 +163,44 @@ class KeyTable:
         frequent = rows.where(in_head).select("key", *names).toArrow()
         order = np.argsort(frequent["key"].to_numpy())
         keys, *values = (column.to_numpy().take(order) for column in frequent.columns)
-        return cls(Head(keys, tuple(values), in_tail), tail, tail_size)
+        tail_count = sum(count for _, _, count in grades[taken:])
+        return cls(Head(keys, tuple(values), in_tail), tail, tail_size, tail_count)
 
-    def annotate(self, docs: DataFrame, keep: Sequence[str], reader: Reader) -> DataFrame:
+    def annotate(
+        self, docs: DataFrame, keep: Sequence[str], reader: Reader, *, passes: int = 1
+    ) -> DataFrame:
         """Return the columns ``keep`` and the result of ``reader`` for each row's whole ``text``.
 
-        A key that the table lacks has the values 0. Without a tail nothing is shuffled.
+        A key that the table lacks has the values 0. Without a tail nothing is shuffled. With one,
+        each of several ``passes`` takes a share of the rows and frees its storage before the next.
         """
-        head = docs.sparkSession.sparkContext.broadcast(self.head)
+        spark = docs.sparkSession
+        head = spark.sparkContext.broadcast(self.head)
         if not self.tail_size:
             at_once = partial(read_from_head, head, reader)
             return tasks.annotate(docs, keep, reader.result_fields, at_once)
 
-        kept = Kept.of(docs, keep, reader.result_fields)
+        kept, finished = Kept.of(docs, keep, reader.result_fields), []
+        for turn in range(passes):
+            due = kept.rows.where(f"{passes} = 1 OR pmod(xxhash64(text), {passes}) = {turn}")
+            with short_lived_shuffles(spark), temporary_tables(spark) as retain:
+                results = self._ask(replace(kept, rows=due), head, reader)
+                finished.append(retain(save(results, "results")))
+        return kept.named(read_together(finished))
+
+    def _ask(self, kept: Kept, head: Broadcast, reader: Reader) -> DataFrame:
         stored = kept.schema_with(
             f"{reader.note_fields}, totals array<double>, {parcels.ADDRESS_FIELDS}, "
-            "keys array<bigint>, slots binary, repeats binary"
+            "low binary, high array<smallint>, slots binary, repeats binary"
         )
         questions = partial(_questions, head, reader, self._buckets, stored.names)
-        asked = "coalesce(sum(array_size(keys)), 0)"
+        asked = "coalesce(sum(array_size(high)), 0)"
         bundles = save(tasks.map_slices(kept.rows, stored, questions), "questions", asked=asked)
-        answers = self._answers(bundles.rows.where("keys IS NOT NULL"), bundles.metrics["asked"])
-        at_home = bundles.rows.where("bucket < 0").drop("keys")
-        results = partial(_results, reader, len(keep))
-        return kept.named(tasks.map_groups([at_home, answers], ["bundle"], kept.schema, results))
+        is_home = F.col("bucket") == parcels.HOME
+        answers = self._answers(bundles.rows.where(~is_home), bundles.metrics["asked"])
+        waiting = bundles.rows.where(is_home).drop("low", "high")
+        results = partial(_results, reader, len(kept.names))
+        return tasks.map_groups([waiting, answers], ["bundle"], kept.schema, results)
 
     @property
     def _buckets(self) -> int:
@@ -187,7 +211,7 @@ class KeyTable:
         copies = asked // (self._buckets * ASKED_BUCKET_KEYS) + 1
         sides = [
             questions.selectExpr(
-                "bundle", "bucket", "parcel", "keys", f"pmod(hash(bundle), {copies}) AS copy"
+                "bundle", "bucket", "parcel", "low", "high", f"pmod(hash(bundle), {copies}) AS copy"
             ),
             self.tail.withColumn("bucket", parcels.bucket_column("key", self._buckets)).selectExpr(
                 "*", f"explode(sequence(0, {copies - 1})) AS copy"
@@ -242,30 +266,37 @@ def _questions(
     slices = tasks.bundles(map(begin, parts), BUNDLE_KEYS)
     for bundle, begun in zip(parcels.bundle_numbers(), slices):
         for part in begun:
-            yield _at_home(bundle, len(part.columns[-1])) | dict(zip(names, part.columns))
+            yield parcels.at_home(bundle, len(part.columns[-1])) | dict(zip(names, part.columns))
         first_slots = offsets_of(np.array([part.slot_count for part in begun])).tolist()
         slots = np.concatenate([part.slots + first for part, first in zip(begun, first_slots)])
         keys = np.concatenate([part.keys for part in begun])
-        order = np.argsort(keys)
-        keys, slots = keys.take(order), slots.take(order)
+        begun.clear()
+        slots = slots.take(np.argsort(keys))
+        keys.sort()
         firsts = np.flatnonzero(changes(keys))
         waiting = {"slots": slots, "repeats": np.diff(firsts, append=len(keys))}
-        yield _at_home(bundle, 1) | {name: [parcels.squeezed(v)] for name, v in waiting.items()}
+        yield parcels.at_home(bundle, 1) | {n: [parcels.squeezed(v)] for n, v in waiting.items()}
         keys = keys.take(firsts)
-        yield parcels.deal(bundle, parcels.bucket_of(keys, buckets), keys=keys)
-
-
-def _at_home(bundle: int, rows: int) -> dict:
-    return {"bundle": np.full(rows, bundle), "bucket": np.full(rows, -1, np.int32)}
+        low = keys.view(np.uint8).reshape(-1, 8)[:, :LOW_BYTES].ravel()
+        yield parcels.deal(
+            bundle,
+            parcels.bucket_of(keys, buckets),
+            low=from_bytes(low, LOW_BYTES * np.arange(len(keys) + 1)),
+            high=(keys >> 8 * LOW_BYTES).astype(np.int16),
+        )
 
 
 def _answer_bucket(questions: pa.Table, tail: pa.Table) -> Iterator[dict]:
-    if len(questions):
-        numbers = pd.Index(tail["key"].to_numpy()).get_indexer(parcels.contents(questions, "keys"))
-        names = tail.drop_columns(["key", "bucket", "copy"]).column_names
-        # An absent key has the number -1, and so gets the 0 that is put last.
-        values = {name: np.pad(tail[name].to_numpy(), (0, 1)).take(numbers) for name in names}
-        yield parcels.reply(questions, "keys", **values)
+    if not len(questions):
+        return
+    low, offsets = to_bytes(questions["low"].combine_chunks())
+    high = parcels.contents(questions, "high").view(np.uint8)
+    keys = np.hstack([low.reshape(-1, LOW_BYTES), high.reshape(-1, 2)]).view(np.int64).ravel()
+    numbers = pd.Index(tail["key"].to_numpy()).get_indexer(keys)
+    names = tail.drop_columns(["key", "bucket", "copy"]).column_names
+    # An absent key has the number -1, and so gets the 0 that is put last.
+    values = {name: np.pad(tail[name].to_numpy(), (0, 1)).take(numbers) for name in names}
+    yield parcels.reply(questions, offsets // LOW_BYTES, **values)
 
 
 def _results(reader: Reader, kept: int, bundle: pa.Table, answers: pa.Table) -> Iterator[Columns]:

@@ -58,13 +58,13 @@ def fit_language_model(
     max_depth: int = 3,
     min_count: int = 5,
     min_divergence: float = 2.0,
-    broadcast_share: float = 0.0,
+    broadcast_share: float = 1e-6,
 ) -> LanguageModel:
     """Learn a model from every whole ``text``, in a pass or two for each length of context.
 
     Tokens are runs of anything but ASCII white space, with A-Z in lower case, and one end token per
     text. A context of up to ``max_depth`` tokens lists the successors that follow it ``min_count``
-    times, however large the corpus. See :meth:`Layer.grown` for ``min_divergence``. The most frequent
+    times, however large the corpus. See :meth:`Layer.grown` for ``min_divergence``. The commonest
     sequences are broadcast, as far as they fit the limit and each make up ``broadcast_share`` of
     all tokens; this shifts work but never a score.
 
@@ -109,7 +109,9 @@ def score_texts(
     pass through and an empty table stays empty. Other columns are ignored.
     """
     log_normaliser = math.log10(_normaliser(model.tokens, model.distinct_tokens))
-    return model.weights.annotate(docs, keep, _Scorer(model.longest, log_normaliser))
+    # The larger the corpus, the more of its sequences are in the tail. A pass takes one per token.
+    passes = math.ceil(model.weights.tail_count / max(model.tokens, 1))
+    return model.weights.annotate(docs, keep, _Scorer(model.longest, log_normaliser), passes=passes)
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

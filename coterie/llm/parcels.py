@@ -19,12 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from coterie.llm.arrays import changes, to_lists
+from coterie.llm.arrays import changes, from_bytes, to_bytes, to_lists
 from coterie.plans.sizing import partitions_for
 
 PARCEL_KEYS = 1024
 BUCKET_KEYS = 500_000
 ADDRESS_FIELDS = "bundle bigint, bucket int, parcel int"
+# The bucket of the rows that wait for a bundle's answers.
+HOME = -1
 
 
 def buckets_for(spark: SparkSession, keys: int, bucket_keys: int = BUCKET_KEYS) -> int:
@@ -48,23 +50,36 @@ def bundle_numbers() -> Iterator[int]:
 
 
 def deal(bundle: int, buckets: np.ndarray, **columns: np.ndarray | pa.Array) -> dict:
-    """Cut ``columns``, whose elements are ordered by their ``buckets``, into addressed parcels."""
+    """Cut ``columns``, whose elements are ordered by their ``buckets``, into addressed parcels.
+
+    Numbers become an array in each parcel, and byte strings are joined into one.
+    """
     opens = changes(buckets)
     opens[::PARCEL_KEYS] = True
     starts = np.flatnonzero(opens)
     offsets = np.append(starts, len(buckets))
+
+    def cut(values: np.ndarray | pa.Array) -> pa.Array:
+        if isinstance(values, np.ndarray):
+            return to_lists(values, offsets)
+        data, ends = to_bytes(values)
+        return from_bytes(data, ends.take(offsets))
+
     return {
         "bundle": np.full(len(starts), bundle),
         "bucket": buckets.take(starts),
         "parcel": np.arange(len(starts), dtype=np.int32),
-        **{name: to_lists(values, offsets) for name, values in columns.items()},
+        **{name: cut(values) for name, values in columns.items()},
     }
 
 
-def reply(parcels: pa.Table, asked: str, **columns: np.ndarray) -> dict:
-    """Return ``parcels`` to their bundles, with ``columns`` in place of the elements ``asked``."""
-    sizes = pc.list_value_length(parcels[asked]).to_numpy()
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
+def at_home(bundle: int, rows: int) -> dict:
+    """Return the address of so many rows that stay with their bundle."""
+    return {"bundle": np.full(rows, bundle), "bucket": np.full(rows, HOME, np.int32)}
+
+
+def reply(parcels: pa.Table, offsets: np.ndarray, **columns: np.ndarray) -> dict:
+    """Return ``parcels`` to their bundles with ``columns``, of which each gets its ``offsets``."""
     address = {name: parcels[name].to_numpy() for name in ("bundle", "bucket", "parcel")}
     return address | {name: to_lists(values, offsets) for name, values in columns.items()}
 
