@@ -1,127 +1,221 @@
-"""Naming the insides of word sequences consistently, wherever they occur.
+"""Rewriting word sequences so that equal passages get equal symbols, wherever they occur.
 
-Recompression rewrites a text again and again: runs of one symbol become a symbol, and so does each
-"left" symbol with the "right" symbol after it (Jeż, "Recompression: a simple and powerful technique
-for word equations", 2016). Equal passages are rewritten alike except near their ends.
+Recompression first makes a symbol of every run of one word. Then, again and again, each "left"
+symbol and the "right" symbol after it become one (Jeż, "Recompression: a simple and powerful
+technique for word equations", 2016). Equal passages are rewritten alike except near their ends.
 
-A new symbol's name is a hash of its parts, and its side is a bit of its name. All tasks therefore
-agree on every name without a shared dictionary, and a rewriting costs no shuffle.
+This module rewrites one bundle of texts, and asks for a name for each new symbol. The answer also
+tells how often the whole corpus has that symbol. A window that gives rise to a symbol which occurs
+once is no repeat, so the texts wear away to their repeated parts as the symbols grow.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from coterie.llm import arrays
+from coterie.llm.arrays import GOLDEN, changes, mix, offsets_of
+from coterie.llm.naming import GRADES, Request
+from coterie.llm.words import VERBATIM, split_words
+
+# The symbol of what lies between texts or has worn away. Like one that occurs once, it has grade 0.
+GAP = 0
+# Each pairing makes symbols a third longer. It pays while a window still holds this many of them.
+SYMBOLS_PER_WINDOW = 8
+
+
+class Stretches(NamedTuple):
+    """Neighbouring windows that share an anchor.
+
+    Attributes:
+        anchors: The name of each stretch's anchor, or ``GAP`` if its windows determine no symbol.
+        contents: Its symbols, spelled out. Stretches with equal contents have equal words.
+        owners: Its text.
+        starts: Its first word in that text.
+        counts: Its number of windows.
+    """
 
-from coterie.llm.arrays import (
-    FIRST_MULTIPLIER,
-    GOLDEN,
-    SECOND_MULTIPLIER,
-    changes,
-    mix,
-    span_hashes,
-)
-from coterie.llm.words import Words
-
-# Naming runs makes every symbol depend on both of its neighbours, so it is done only this often.
-PAIRINGS_PER_RUN_STEP = 8
-# A symbol of this many words is high enough for an anchor. Among such, the one that needs the least
-# context is best, as it serves the most windows.
-ANCHOR_WORDS = 4
-BEYOND = 2**29
+    anchors: np.ndarray
+    contents: pa.Array
+    owners: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
 
 
 class Symbols(NamedTuple):
-    """Symbols, their sizes in words, and their contexts.
-
-    Wherever the words ``low:high`` occur, they give rise to the same symbol at the same place.
+    """The symbols of a bundle. Places count its words, and one more before each text.
+
+    Attributes:
+        names: The name of each symbol.
+        sizes: The places that it covers.
+        before: The places before it that belong to its context.
+        after: Those after it. Wherever a context's words occur, they give rise to the same symbol.
+        windows: The lengths of the alternating ranges of places at which no window that may be a
+            repeat starts, and at which one does.
+        origins: The place of each text's first word.
     """
 
     names: np.ndarray
     sizes: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-    def at(self, places: np.ndarray) -> Symbols:
-        """Return a copy of the symbols at ``places``."""
-        return Symbols(*(column.take(places) for column in self))
-
-
-def anchored_stretches(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut the windows of each text into stretches of neighbours that share an anchor.
-
-    A window's anchor is the best symbol whose context lies within it, named together with that
-    context. It depends on the window's words alone, so equal windows have equal anchors. Returns
-    each stretch's anchor, its first word and its number of windows.
-    """
-    hashes, starts = words.hashes, words.window_starts(window)
-    symbols = Symbols(*map(np.concatenate, zip(*_new_symbols(hashes, window))))
-    reach = window + 1 - (symbols.high - symbols.low)
-    merit = np.minimum(symbols.sizes, ANCHOR_WORDS) << 12 | np.minimum(reach, 4095)
-    numbers = np.arange(len(reach), dtype=np.uint64)
-    bids = merit.astype(np.uint64) << 48 | symbols.names >> 48 << 32 | numbers
-    best = _highest_bids(bids, symbols.high, reach, len(hashes) + window).take(starts + window)
-
-    # A window that determines no symbol, such as one inside a long run, is its own anchor.
-    heads = np.flatnonzero(changes(best) | (best == 0))
-    first_words, anchored = starts.take(heads), np.flatnonzero(best.take(heads))
-    chosen = symbols.at((best[heads[anchored]] & 0xFFFFFFFF).view(np.int64))
-    low, high = first_words.copy(), first_words + window
-    low[anchored], high[anchored] = chosen.low, chosen.high
-    anchors = span_hashes(hashes, low, high, FIRST_MULTIPLIER)
-    anchors[anchored] += chosen.names
-    return anchors, first_words, np.diff(heads, append=len(starts))
-
-
-def _new_symbols(hashes: np.ndarray, window: int) -> Iterator[Symbols]:
-    """Rewrite until no context fits a window any more, yielding the new symbols whose does."""
-    places = np.arange(len(hashes), dtype=np.int32)
-    text = Symbols(hashes, np.ones(len(hashes), np.int32), places, places + 1)
-    for step in range(64):
-        if step % (PAIRINGS_PER_RUN_STEP + 1):
-            text, new = _name_pairs(text, np.uint64(1 << step))
-        else:
-            text, new = _name_runs(text)
-        fits = text.high - text.low <= window
-        yield text.at(new[fits.take(new)])
-        if not fits.any():
-            return
-
-
-def _name_runs(text: Symbols) -> tuple[Symbols, np.ndarray]:
-    starts = np.flatnonzero(changes(text.names))
-    lengths = np.diff(starts, append=len(text.names))
-    before, after = _neighbour_contexts(text)
-    names, sizes = text.names.take(starts), text.sizes.take(starts)
-    new = np.flatnonzero(lengths > 1)
-    names[new] = mix(names[new] + lengths[new].view(np.uint64) * SECOND_MULTIPLIER)
-    sizes[new] *= lengths[new]
-    return Symbols(names, sizes, before.take(starts), after.take(starts + lengths - 1)), new
-
-
-def _name_pairs(text: Symbols, side_bit: np.uint64) -> tuple[Symbols, np.ndarray]:
-    is_right = text.names & side_bit != 0
-    absorbed = np.zeros(len(is_right), bool)
-    absorbed[1:] = is_right[1:] > is_right[:-1]
-    # Whether or not it finds a partner, a symbol now depends on the neighbour that it faces.
-    before, after = _neighbour_contexts(text)
-    low = text.low + is_right * (before - text.low)
-    high = after + is_right * (text.high - after)
-    rewritten = Symbols(text.names, text.sizes, low, high).at(np.flatnonzero(~absorbed))
-    partners = np.flatnonzero(absorbed)
-    new = partners - np.arange(1, len(partners) + 1)
-    rewritten.names[new] = mix(rewritten.names.take(new) * GOLDEN + text.names.take(partners))
-    rewritten.sizes[new] += text.sizes.take(partners)
-    return rewritten, new
-
-
-def _neighbour_contexts(text: Symbols) -> tuple[np.ndarray, np.ndarray]:
-    """Return where the context of the symbol before each starts, and that of the next ends."""
-    before, after = np.roll(text.low, 1), np.roll(text.high, -1)
-    before[:1], after[-1:] = -BEYOND, BEYOND
-    return before, after
+    before: np.ndarray
+    after: np.ndarray
+    windows: np.ndarray
+    origins: np.ndarray
+
+    @classmethod
+    def named(cls, state: list[np.ndarray], answers: np.ndarray, window: int) -> Symbols:
+        """Put the ``answers`` to a request into its ``state``, and drop what cannot be a repeat."""
+        known, codes, *others = state
+        return cls(np.concatenate([answers, known]).take(codes), *others)._worn(window)
+
+    def request_pairs(self, step: int, window: int) -> Request:
+        """Join each left symbol to the right one after it. A hash of its name gives its side."""
+        is_right = (mix(self.names.view(np.uint64)) >> step & 1).astype(bool)
+        recurs = self.names % GRADES > 0
+        lefts = np.flatnonzero((is_right[1:] > is_right[:-1]) & recurs[1:] & recurs[:-1])
+        # Whether or not it finds a partner, a symbol now depends on the neighbour that it faces.
+        starts, low, high = self._extents()
+        low = np.where(is_right & recurs, np.minimum(low, np.roll(low, 1)), low)
+        high = np.where(recurs > is_right, np.maximum(high, np.roll(high, -1)), high)
+
+        codes, known = pd.factorize(self.names)
+        numbers, pairs = pd.factorize(codes.take(lefts) * len(known) + codes.take(lefts + 1))
+        parts = known.take(np.column_stack(np.divmod(pairs, len(known))))
+        spellings = _spelled(parts.ravel(), 2 * np.arange(len(parts) + 1))
+        hashes = mix(parts.view(np.uint64) @ np.array([GOLDEN, 1], np.uint64))
+
+        stays, is_single = np.ones((2, len(codes)), bool)
+        stays[lefts + 1] = is_single[lefts] = is_single[lefts + 1] = False
+        is_used = np.zeros(len(known), bool)
+        is_used[codes[is_single]] = True
+        codes = (np.cumsum(is_used) - 1 + len(pairs)).take(codes)
+        codes[lefts] = numbers
+        borders = np.append(starts[stays], self.sizes.sum())
+        margins = np.minimum([borders[:-1] - low[stays], high[stays] - borders[1:]], window)
+        draft = Symbols(codes[stays], np.diff(borders), *margins, self.windows, self.origins)
+        return _request(draft, known[is_used], spellings, hashes)
+
+    def stretches(self, window: int) -> Stretches:
+        """Cut the remaining windows into stretches.
+
+        A window's anchor is the rarest, and then the longest, of the symbols whose context lies in
+        it. That depends on the window's words alone, so equal windows have equal anchors.
+        """
+        starts, low, high = self._extents()
+        fitting = np.flatnonzero((high - low <= window) & (self.names != GAP))
+        names, reach = self.names.take(fitting), window + 1 - (high - low).take(fitting)
+        merit = (GRADES - names % GRADES) << 8 | np.minimum(self.sizes.take(fitting), 255)
+        bids = merit << 48 | (mix(names.view(np.uint64)) >> 48 << 32).view(np.int64) | fitting
+        is_open = self._open_windows()
+        windows = np.flatnonzero(is_open)
+        best = _highest_bids(bids, high.take(fitting), reach, len(is_open) + window)
+        best = best.take(windows + window)
+        heads = np.flatnonzero(changes(best) | changes(windows - np.arange(len(windows))))
+        firsts, counts = windows.take(heads), np.diff(heads, append=len(windows))
+        # The first symbol is a gap, and that is the anchor where there was no bid.
+        anchors = self.names.take(best.take(heads) & 0xFFFFFFFF)
+
+        opening = np.searchsorted(starts, firsts, "right") - 1
+        lengths = np.searchsorted(starts, firsts + counts + window - 1) - opening + 2
+        offsets = offsets_of(lengths)
+        parts = self.names.take(arrays.ranges(opening - 2, lengths))
+        parts[offsets[:-1]], parts[offsets[:-1] + 1] = firsts - starts.take(opening), counts
+        owners = np.searchsorted(self.origins, firsts, "right") - 1
+        in_text = firsts - self.origins.take(owners)
+        return Stretches(anchors, _spelled(parts, offsets), owners, in_text, counts)
+
+    def _extents(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return where each symbol starts, and where its context starts and ends."""
+        borders = offsets_of(self.sizes)
+        return borders[:-1], borders[:-1] - self.before, borders[1:] + self.after
+
+    def _open_windows(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.windows)) % 2 == 1, self.windows)
+
+    def _worn(self, window: int) -> Symbols:
+        """Close the windows around symbols that occur once, and make gaps of what none covers."""
+        (starts, low, high), is_open = self._extents(), self._open_windows()
+        lone = np.flatnonzero((self.names % GRADES == 0) & (high - low <= window))
+        closed_until = np.zeros(len(is_open), np.int64)
+        np.maximum.at(closed_until, np.maximum(high.take(lone) - window, 0), low.take(lone) + 1)
+        is_open &= np.maximum.accumulate(closed_until) <= np.arange(len(is_open))
+
+        opened = offsets_of(is_open)
+        earliest = np.maximum(starts - window + 1, 0)
+        is_covered = opened.take(starts + self.sizes) > opened.take(earliest)
+        kept = np.flatnonzero(is_covered | changes(is_covered))
+        names, before, after = (
+            (column * is_covered).take(kept) for column in (self.names, self.before, self.after)
+        )
+        sizes = np.diff(starts.take(kept), append=len(is_open))
+        return Symbols(names, sizes, before, after, _alternating(is_open), self.origins)
+
+
+def pairings_for(window: int) -> int:
+    """Return how often symbols are paired for windows of so many words."""
+    return max(math.floor(math.log(window / SYMBOLS_PER_WINDOW, 4 / 3)), 0)
+
+
+def request_runs(texts: pa.Array, window: int) -> Request:
+    """Make a symbol of every run of one word, which is mostly a single word."""
+    words = split_words(texts, VERBATIM)
+    tokens = words.strings().dictionary_encode()
+    numbers = tokens.indices.to_numpy()
+    hashes = np.empty(len(tokens.dictionary), np.uint64)
+    hashes[numbers] = words.hashes
+    origins = words.offsets + np.arange(1, len(texts) + 2)
+    is_open = np.zeros(origins[-1], bool)
+    is_open[arrays.ranges(origins[:-1], np.maximum(words.counts - window + 1, 0))] = True
+    numbers = np.insert(numbers, words.offsets, -1)
+    del words
+
+    starts = np.flatnonzero(changes(numbers))
+    sizes, numbers = np.diff(starts, append=len(numbers)), numbers.take(starts)
+    is_word = numbers >= 0
+    run_numbers, runs = pd.factorize(sizes[is_word] << 32 | numbers[is_word])
+    lengths, repeated = np.divmod(runs, 1 << 32)
+    marks = pa.array(lengths, mask=lengths == 1).cast(pa.large_string()).cast(pa.large_binary())
+    blank = pa.scalar(b" ", pa.large_binary())
+    spellings = pc.binary_join_element_wise(
+        tokens.dictionary.take(repeated), marks, blank, null_handling="skip"
+    )
+    codes = np.full(len(starts), len(runs))
+    codes[is_word] = run_numbers
+    margins = is_word.astype(np.int64)
+    draft = Symbols(codes, sizes, margins, margins, _alternating(is_open), origins[:-1])
+    return _request(draft, np.array([GAP]), spellings, hashes.take(repeated))
+
+
+def _request(draft: Symbols, known: np.ndarray, spellings: pa.Array, hashes: np.ndarray) -> Request:
+    """Order the new symbols by hash. A code in ``draft`` counts through them and then ``known``."""
+    order = np.argsort(hashes.view(np.int64))
+    recoded = np.arange(len(order) + len(known))
+    recoded[order] = np.arange(len(order))
+    state = [known, recoded.take(draft.names), *draft[1:]]
+    return Request(state, spellings.take(order), hashes.view(np.int64).take(order))
+
+
+def _alternating(flags: np.ndarray) -> np.ndarray:
+    """Return the lengths of the runs of ``flags``, which start with a false one."""
+    return np.diff(np.flatnonzero(changes(flags)), append=len(flags))
+
+
+def _spelled(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Return rows of integers from 0 as bytes: seven bits each, and the eighth if more follow."""
+    width = max(-(-int(values.max(initial=0)).bit_length() // 7), 1)
+    digits = np.empty((len(values), width), np.uint8)
+    for place in range(width):
+        rest = values >> 7 * place
+        digits[:, place] = np.where(rest > 127, rest & 127 | 128, rest)
+    is_used = np.ones(digits.shape, bool)
+    is_used[:, 1:] = digits[:, :-1] > 127
+    return arrays.from_bytes(digits[is_used], offsets_of(is_used.sum(axis=1)).take(offsets))
 
 
 def _highest_bids(
@@ -131,13 +225,11 @@ def _highest_bids(
 
     An interval is the union of two whose length is a power of two, and these are halved in turn.
     """
-    powers = np.frexp(lengths.astype(np.float32))[1].astype(np.int64) - 1
-    table = np.zeros((powers.max(initial=0) + 1, size), np.uint64)
-    cells = powers * size + starts
-    np.maximum.at(table.ravel(), cells, bids)
-    np.maximum.at(table.ravel(), cells + lengths - (1 << powers), bids)
-    for power in range(len(table) - 1, 0, -1):
-        half, wide, narrow = 1 << power - 1, table[power], table[power - 1]
-        np.maximum(narrow, wide, out=narrow)
-        np.maximum(narrow[half:], wide[:-half], out=narrow[half:])
-    return table[0]
+    powers = np.frexp(lengths)[1] - 1
+    best = np.zeros(size, np.int64)
+    for power in range(powers.max(initial=0), -1, -1):
+        length, now = 1 << power, np.flatnonzero(powers == power)
+        best[length:] = np.maximum(best[length:], best[:-length])
+        np.maximum.at(best, starts.take(now), bids.take(now))
+        np.maximum.at(best, (starts + lengths).take(now) - length, bids.take(now))
+    return best

@@ -1,46 +1,52 @@
 """Removing passages that occur earlier in the corpus.
 
-Comparing every window of the corpus would shuffle a row per word. Instead, recompression cuts the
-windows into stretches that share a high-level symbol, and only these are brought together:
+Comparing every window of the corpus would shuffle a row per word. Instead, rounds of recompression
+name the runs and pairs of the whole corpus, and drop the windows around any that occurs once. The
+other windows are cut into stretches that share a high-level symbol, and these are brought together:
 
-1. A stretch whose symbol occurs nowhere else holds no repeat.
-2. A stretch that reads like an earlier one with its symbol is a repeat from end to end.
+1. A stretch whose symbol anchors no other holds no repeat.
+2. A stretch with the same symbols as an earlier one is a repeat from end to end.
 3. The few others are contested, as at the edge of a repeat, and are compared window by window.
 
-Words are compared by 64-bit hashes, and stretches and windows by two such hashes of their words.
+Names stand for exact words, and windows are compared by their bytes, so no hash decides a match.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coterie.llm import arrays
-from coterie.llm.recompression import anchored_stretches
-from coterie.llm.tasks import Columns, bundles, map_slices, whole_text
+from coterie.llm import arrays, parcels
+from coterie.llm.naming import REQUEST_FIELDS, Round
+from coterie.llm.recompression import GAP, Symbols, pairings_for, request_runs
+from coterie.llm.succession import DOCUMENT, in_order
+from coterie.llm.tasks import Columns, Rows, bundles, map_slices
 from coterie.llm.words import SPACE, VERBATIM, Words, split_words
-from coterie.plans.scratch import save
+from coterie.plans.scratch import Saved, save, short_lived_shuffles, temporary_tables
 
-DOCUMENT = ["position", "variant"]
 PLACE = [*DOCUMENT, "span"]
 # A span holds a first window in its upper half and a number of windows in its lower.
 SPAN_BITS = 32
 OCCURRENCE_FIELDS = (
-    "key bigint, content bigint, position bigint, variant bigint, span bigint, verdict tinyint"
+    "key bigint, content binary, position bigint, variant bigint, span bigint, verdict tinyint"
 )
 RESULT_FIELDS = (
     "text string, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>"
 )
 OPEN, CONTESTED, REPEATED = range(3)
-# A task compares this many occurrences among themselves before the shuffle.
-OCCURRENCES_PER_BUNDLE = 500_000
+# So much text is rewritten together, and brings about one new symbol for so many of its bytes.
+BUNDLE_BYTES = 8 << 20
+BYTES_PER_SYMBOL = 12
+# A task compares this many contested windows among themselves before the shuffle.
+WINDOWS_PER_BUNDLE = 100_000
 
 
 def remove_repeats(docs: DataFrame, *, window: int = 20, keep_spacing: bool = True) -> DataFrame:
@@ -55,14 +61,17 @@ def remove_repeats(docs: DataFrame, *, window: int = 20, keep_spacing: bool = Tr
     A null text is empty, and a text shorter than a window stays whole. A null id comes last.
     Different texts with one id follow each other in a fixed order, and rows with the same id and
     text are one document, which each of them shows. Other columns are ignored and an empty table
-    stays empty. The texts are shuffled once, whatever their length.
+    stays empty. Ids must be integers. A task needs about 40 times the memory of its longest text.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    texts = _in_order(docs)
-    marks = save(_judge(texts, partial(_stretches, window=window)), "repeats").rows
+    texts, _ = in_order(docs)
+    with short_lived_shuffles(docs.sparkSession), temporary_tables(docs.sparkSession) as keep:
+        marks = keep(_judge_stretches(texts, window)).rows
     doubtful = texts.join(marks.where("size(contested) > 0").drop("repeated"), DOCUMENT)
-    settled = _judge(doubtful, partial(_contested_windows, window=window))
+    # What a task settles itself depends on the order of its rows, which a retry must repeat.
+    in_turn, compare = doubtful.sortWithinPartitions(*DOCUMENT), partial(_contested, window=window)
+    settled = _judge(map_slices(in_turn, OCCURRENCE_FIELDS, compare))
     repeated = marks.join(settled.selectExpr(*DOCUMENT, "repeated AS more"), DOCUMENT, "left")
     spans = repeated.selectExpr(*DOCUMENT, "concat(repeated, coalesce(more, array())) AS repeated")
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(RESULT_FIELDS)])
@@ -70,26 +79,78 @@ def remove_repeats(docs: DataFrame, *, window: int = 20, keep_spacing: bool = Tr
     return map_slices(texts.join(spans, DOCUMENT, "left"), schema, partial(map, cut))
 
 
-def _in_order(docs: DataFrame) -> DataFrame:
-    """Add the columns that order the documents. Where ids are unique, the second is constant."""
-    position = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("position")
-    is_unique = docs.groupBy(position).count().where("count > 1").isEmpty()
-    variant = F.lit(0).cast("bigint") if is_unique else F.xxhash64("doc_id", whole_text())
-    return docs.select("doc_id", position, variant.alias("variant"), whole_text().alias("text"))
+def _judge_stretches(texts: DataFrame, window: int) -> Saved:
+    """Run the rounds of recompression, each from the table that the one before it stored."""
+    (size,) = texts.agg(F.expr("coalesce(sum(octet_length(text)), 0)")).first()
+    buckets = parcels.buckets_for(texts.sparkSession, size // BYTES_PER_SYMBOL)
+    count = pairings_for(window) + 1
+    rounds = [Round(number, count, buckets) for number in range(count)]
+    requests = save(map_slices(texts, REQUEST_FIELDS, partial(_runs, rounds[0], window)), "runs")
+    for current, following in zip(rounds, rounds[1:]):
+        paired = current.answer(requests.rows, REQUEST_FIELDS, partial(_pairs, following, window))
+        spent, requests = requests, save(paired, "pairs")
+        spent.discard()
+    stretches = rounds[-1].answer(requests.rows, OCCURRENCE_FIELDS, partial(_stretches, window))
+    return save(_judge(stretches), "repeats")
+
+
+def _runs(first: Round, window: int, parts: Iterator[pa.RecordBatch]) -> Iterator[Rows]:
+    slices = bundles(parts, BUNDLE_BYTES, lambda part: part.nbytes)
+    for bundle, rows in zip(parcels.bundle_numbers(), map(pa.concat_batches, slices)):
+        request = request_runs(rows["text"], window)
+        request.state.extend(rows[name].to_numpy() for name in DOCUMENT)
+        yield from first.rows(bundle, request)
+
+
+def _pairs(
+    following: Round, window: int, bundle: int, state: list[np.ndarray], names: np.ndarray
+) -> Iterator[Rows]:
+    *draft, positions, variants = state
+    request = Symbols.named(draft, names, window).request_pairs(following.number, window)
+    request.state.extend([positions, variants])
+    return following.rows(bundle, request)
+
+
+def _stretches(window: int, _: int, state: list[np.ndarray], names: np.ndarray) -> Iterator[Rows]:
+    *draft, positions, variants = state
+    symbols = Symbols.named(draft, names, window)
+    anchors, contents, owners, starts, counts = symbols.stretches(window)
+    place = positions.take(owners), variants.take(owners), starts << SPAN_BITS | counts
+    found = pa.table([anchors, contents, *place], ["key", "content", *PLACE])
+    yield _judged(found.filter(anchors != GAP))
+    unanchored = found.filter(anchors == GAP).select(PLACE).to_pandas()
+    yield _as_rows(unanchored.assign(key=_route(unanchored), verdict=CONTESTED))
+
+
+def _contested(parts: Iterator[pa.RecordBatch], window: int) -> Iterator[Rows]:
+    found = (table for part in parts for table in _contested_windows(part, window))
+    return (_judged(pa.concat_tables(tables)) for tables in bundles(found, WINDOWS_PER_BUNDLE))
+
+
+def _contested_windows(part: pa.RecordBatch, window: int) -> Iterator[pa.Table]:
+    """Yield each window of the contested spans with its words as its content."""
+    words = split_words(part["text"], VERBATIM)
+    strings, every = words.strings(), arrays.ranges(*_unpack(part["contested"], words))
+    keys = arrays.span_hashes(words.hashes, every, every + window).view(np.int64)
+    for low in range(0, len(every), WINDOWS_PER_BUNDLE):
+        starts = every[low : low + WINDOWS_PER_BUNDLE]
+        spelled = strings.take((starts[:, None] + np.arange(window)).ravel())
+        lists = arrays.to_lists(spelled, window * np.arange(len(starts) + 1))
+        owners = np.searchsorted(words.offsets, starts, "right") - 1
+        yield pa.table(
+            {"key": keys[low : low + len(starts)]}
+            | {"content": pc.binary_join(lists, pa.scalar(b" ", strings.type))}
+            | {name: part[name].take(owners) for name in DOCUMENT}
+            | {"span": (starts - words.offsets.take(owners)) << SPAN_BITS | 1}
+        )
 
 
-def _judge(texts: DataFrame, find: Callable[[pa.RecordBatch], pd.DataFrame]) -> DataFrame:
-    """Return each document's ``repeated`` and ``contested`` spans among those that ``find`` lists.
+def _judge(occurrences: DataFrame) -> DataFrame:
+    """Return each document's ``repeated`` and ``contested`` spans.
 
     An occurrence is repeated if an earlier one has its key and content, and otherwise contested
     if its key also goes with another content.
     """
-
-    def occurrences(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for found in bundles(map(find, parts), OCCURRENCES_PER_BUNDLE):
-            judged = _judge_locally(pd.concat(found, ignore_index=True))
-            yield [column.to_numpy() for _, column in judged.items()]
-
     place = f"struct({', '.join(PLACE)})"
     ordered = f"PARTITION BY key ORDER BY content, {', '.join(PLACE)}"
     whole = f"{ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -100,10 +161,8 @@ def _judge(texts: DataFrame, find: Callable[[pa.RecordBatch], pd.DataFrame]) ->
         WHEN min(content) OVER ({whole}) < max(content) OVER ({whole})
             OR max(verdict) OVER ({whole}) <> {OPEN} THEN {CONTESTED}
         ELSE {OPEN} END AS verdict"""
-    # What a task settles itself depends on the order of its rows, which a retry must repeat.
     return (
-        map_slices(texts.sortWithinPartitions(*DOCUMENT), OCCURRENCE_FIELDS, occurrences)
-        .selectExpr(*PLACE, verdict)
+        occurrences.selectExpr(*PLACE, verdict)
         .where(f"verdict <> {OPEN}")
         .repartition(*DOCUMENT)
         .groupBy(*DOCUMENT)
@@ -114,6 +173,26 @@ def _judge(texts: DataFrame, find: Callable[[pa.RecordBatch], pd.DataFrame]) ->
     )
 
 
+def _judged(found: pa.Table) -> Rows:
+    """Judge occurrences locally, with numbers in place of their contents."""
+    contents = found["content"].combine_chunks().dictionary_encode()
+    numbered = found.drop_columns("content").to_pandas().assign(content=contents.indices.to_numpy())
+    rows = _as_rows(_judge_locally(numbered))
+    numbers = pa.array(rows["content"], mask=rows["content"] < 0)
+    return rows | {"content": contents.dictionary.take(numbers)}
+
+
+def _as_rows(frame: pd.DataFrame) -> dict:
+    return {name: column.to_numpy() for name, column in frame.items()}
+
+
+def _route(found: pd.DataFrame) -> np.ndarray:
+    """Return keys that send settled occurrences along with their document."""
+    documents = (found["position"] ^ found["variant"]).to_numpy()
+    # Names are never negative, so these keys meet no stretch that is still open.
+    return arrays.mix(documents.view(np.uint64)).view(np.int64) | np.int64(-(2**63))
+
+
 def _judge_locally(found: pd.DataFrame) -> pd.DataFrame:
     """Decide what these occurrences tell about each other.
 
@@ -125,45 +204,14 @@ def _judge_locally(found: pd.DataFrame) -> pd.DataFrame:
     is_mixed = shared.groupby("key")["content"].transform("nunique") > 1
     verdicts = np.select([shared.duplicated(["key", "content"]), is_mixed], [REPEATED, CONTESTED])
     is_settled = shared["key"].duplicated()
-    route = arrays.mix((shared["position"] ^ shared["variant"]).to_numpy().view(np.uint64))
     judged = shared.assign(
-        key=np.where(is_settled, route.view(np.int64), shared["key"]),
-        content=np.where(is_settled, 0, shared["content"]),
+        key=np.where(is_settled, _route(shared), shared["key"]),
+        content=np.where(is_settled, -1, shared["content"]),
         verdict=verdicts,
     )
     return pd.concat([found[~is_shared].assign(verdict=OPEN), judged])
 
 
-def _stretches(part: pa.RecordBatch, window: int) -> pd.DataFrame:
-    words = split_words(part["text"], VERBATIM)
-    anchors, starts, counts = anchored_stretches(words, window)
-    return _occurrences(part, words, anchors, starts, counts, window)
-
-
-def _contested_windows(part: pa.RecordBatch, window: int) -> pd.DataFrame:
-    words = split_words(part["text"], VERBATIM)
-    starts = arrays.ranges(*_unpack(part["contested"], words))
-    keys = arrays.span_hashes(words.hashes, starts, starts + window, arrays.FIRST_MULTIPLIER)
-    return _occurrences(part, words, keys, starts, np.ones_like(starts), window)
-
-
-def _occurrences(
-    part: pa.RecordBatch,
-    words: Words,
-    keys: np.ndarray,
-    starts: np.ndarray,
-    counts: np.ndarray,
-    window: int,
-) -> pd.DataFrame:
-    owners = arrays.owners_of(words.offsets).take(starts)
-    contents = arrays.span_hashes(words.hashes, starts, starts + counts + window - 1)
-    return pd.DataFrame(
-        {"key": keys.view(np.int64), "content": contents.view(np.int64)}
-        | {name: part[name].to_numpy().take(owners) for name in DOCUMENT}
-        | {"span": (starts - words.offsets.take(owners)) << SPAN_BITS | counts}
-    )
-
-
 def _unpack(spans: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Return the first word, counted through the batch, and the number of windows of each span."""
     values, offsets = arrays.from_lists(spans)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from coterie.llm.arrays import GOLDEN, mix, ranges, to_bytes
+from coterie.llm.arrays import GOLDEN, from_bytes, mix, to_bytes
 
 SPACE = ord(" ")
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -62,9 +62,10 @@ class Words:
         places -= np.searchsorted(np.flatnonzero(self.data & 0xC0 == 0x80), places)
         return places[1] - places[0], places[2] - places[0]
 
-    def window_starts(self, length: int) -> np.ndarray:
-        """Return the words at which ``length`` consecutive words of one text start."""
-        return ranges(self.offsets[:-1], np.maximum(self.counts - length + 1, 0))
+    def strings(self) -> pa.Array:
+        """Return the bytes of each word as they came."""
+        borders = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        return from_bytes(self.data, borders).take(np.arange(0, len(borders) - 1, 2))
 
 
 def split_words(texts: pa.Array, spelling: bytes) -> Words:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -12,8 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from coterie.llm import remove_repeats, repeats
-from coterie.llm.recompression import anchored_stretches
-from coterie.llm.words import VERBATIM, split_words
+from coterie.llm.naming import Round
+from coterie.llm.recompression import Symbols, pairings_for, request_runs
 from tests.llm.corpora import documents, odd_documents, odd_rows, prose, words_of
 from tests.support import assert_rows, data_folder, plan_text
 
@@ -49,25 +50,46 @@ def patchwork(seed, count):
     return [" ".join(words) for words in texts]
 
 
-@settings(deadline=None, max_examples=60)
-@given(seed=st.integers(), window=st.sampled_from([1, 2, 7, 20, 33]))
-def test_equal_windows_have_equal_anchors_in_any_batch(seed, window):
-    texts, anchor_of = patchwork(seed, 12), {}
-    for batch in (texts, texts[::-1], *([text] for text in texts)):
-        words = split_words(pa.array(batch), VERBATIM)
-        stretches = list(zip(*anchored_stretches(words, window)))
-        anchors = {start + step: anchor for anchor, start, n in stretches for step in range(n)}
-        assert list(anchors) == words.window_starts(window).tolist()
-        for start, anchor in anchors.items():
-            content = words.hashes[start : start + window].tobytes()
-            assert anchor_of.setdefault(content, anchor) == anchor
+def recompressed(bundles, window):
+    """Return the stretches of each bundle of texts, with one bucket naming for all of them."""
+    requests = [request_runs(pa.array(texts), window) for texts in bundles]
+    rounds = pairings_for(window) + 1
+    for number in range(rounds):
+        strings = pa.concat_arrays([request.strings for request in requests])
+        counts = np.concatenate([request.counts for request in requests])
+        ends = np.cumsum([len(request.strings) for request in requests])
+        names = np.split(Round(number, rounds, 1).names_of(0, strings, counts), ends)
+        named = [Symbols.named(request.state, own, window) for request, own in zip(requests, names)]
+        requests = [symbols.request_pairs(number + 1, window) for symbols in named]
+    return [symbols.stretches(window) for symbols in named]
 
 
-def test_anchors_are_far_fewer_than_windows_and_distinct_in_fresh_text():
-    words = split_words(pa.array([" ".join(prose(random.Random(1), 50_000))]), VERBATIM)
-    anchors, _, _ = anchored_stretches(words, 20)
-    assert len(anchors) < 50_000 / 5
-    assert len(np.unique(anchors)) > 0.97 * len(anchors)
+@settings(deadline=None, max_examples=60)
+@given(seed=st.integers(), window=st.sampled_from([1, 2, 7, 20, 33]))
+def test_equal_windows_remain_and_have_equal_anchors_in_any_bundle(seed, window):
+    texts = patchwork(seed, 12)
+    split = [text.split() for text in texts]
+    every = Counter(tuple(w[n : n + window]) for w in split for n in range(len(w) - window + 1))
+    for bundles in ([texts], [texts[:5], texts[:4:-1]], [[text] for text in texts]):
+        anchor_of, words_by_content, remaining = {}, {}, Counter()
+        for own, stretches in zip(bundles, recompressed(bundles, window)):
+            for anchor, content, owner, start, count in zip(*stretches):
+                words = own[owner].split()[start : start + count + window - 1]
+                assert words_by_content.setdefault(content.as_py(), words) == words
+                for found in (tuple(words[step : step + window]) for step in range(count)):
+                    remaining[found] += 1
+                    assert anchor_of.setdefault(found, anchor) == anchor
+        assert remaining <= every
+        assert all(remaining[found] == count for found, count in every.items() if count > 1)
+
+
+def test_anchors_are_far_fewer_than_windows_and_fresh_text_wears_away():
+    copied, fresh = (" ".join(prose(random.Random(seed), 50_000)) for seed in (1, 2))
+    first, second, third = recompressed([[copied], [copied], [fresh]], 20)
+    assert first.counts.sum() == 50_000 - 19 and first.contents == second.contents
+    assert len(first.anchors) < 50_000 / 5
+    assert len(np.unique(first.anchors)) > 0.97 * len(first.anchors)
+    assert third.counts.sum() < 50
 
 
 @pytest.mark.parametrize("window", [3, 20])
@@ -83,6 +105,11 @@ def test_odd_rows_and_an_empty_table(spark):
     assert_rows(remove_repeats(documents(spark, [])), [])
 
 
+def test_ids_that_give_no_order_are_refused(spark):
+    with pytest.raises(TypeError, match="must be an integer"):
+        remove_repeats(documents(spark, [(1, "a")]).selectExpr("source AS doc_id", "text"))
+
+
 def test_spacing_around_the_cuts_is_kept(spark):
     rows = [(1, " a b\tc\n"), (2, "x\n\na b  c  y\tz "), (3, "é a b c \n"), (4, "a b c"), (5, "")]
     cleaned = remove_repeats(documents(spark, rows).coalesce(1), window=3).select("doc_id", "text")
