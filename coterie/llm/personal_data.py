@@ -7,41 +7,47 @@ identifiers, and their repeats anywhere in the document.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coterie.llm.lexicon import Frequencies
 from coterie.llm.patterns import Span, pattern_spans
 from coterie.llm.random_field import RandomField
-from coterie.llm.skip_chain import LABELS, SkipChain, blank_field
+from coterie.llm.skip_chain import LABELS, UNSURE, SkipChain, blank_field
 from coterie.llm.surrogates import plant
-from coterie.llm.tasks import Columns, annotate, ship_package, whole_text
+from coterie.llm.tasks import Columns, annotate, map_groups, whole_text
 
 SPAN_FIELD = "spans array<struct<kind: string, start: int, end: int, confidence: double>>"
 EXAMPLES_PER_SHARD = 300
-TRAINING_STEPS = 120
-PENALTY = 0.05
+EXAMPLES_PER_STEP = 50
+TRAINING_STEPS = 240
+PENALTY = 0.01
 
 
-def planted_examples(
-    docs: DataFrame, *, max_examples: int = 1200, example_chars: int = 600
-) -> DataFrame:
+@dataclass(frozen=True)
+class Tagger:
+    """The weights of the random field, and the word frequencies that they were fitted with."""
+
+    field: RandomField
+    frequencies: Frequencies
+
+
+def planted_examples(docs: DataFrame, *, max_examples: int = 1200) -> DataFrame:
     """Return ``text, spans`` to train on where nobody has labelled any.
 
-    Each example is a stretch of ``example_chars`` characters, from anywhere in one of the
-    ``max_examples`` documents whose ids have the lowest hashes, with invented data planted in it.
+    Each example is the whole text of one of the ``max_examples`` ids with the lowest hashes, with
+    invented data planted in it. An id with several texts gives its least, and a null id is an id
+    like any other. A null or empty text gives the plants alone, and an empty table no example.
     """
     texts = docs.select(F.xxhash64("doc_id").alias("draw"), whole_text().alias("text"))
     lowest = texts.select("draw").orderBy("draw").limit(max_examples).distinct()
-    start = f"int(pmod(draw, greatest(length(text) - {example_chars}, 1))) + 1"
-    sample = (
-        texts.join(F.broadcast(lowest), "draw")
-        .groupBy("draw")
-        .agg(F.expr(f"min(substring(text, {start}, {example_chars})) AS text"))
-    )
+    drawn = texts.join(F.broadcast(lowest), "draw")
+    sample = drawn.groupBy("draw").agg(F.expr("min(text) AS text"))
 
     def with_plants(batch: pa.Array) -> Columns:
         return list(map(list, zip(*map(plant, batch.to_pylist()))))
@@ -49,36 +55,43 @@ def planted_examples(
     return annotate(sample, [], f"text string, {SPAN_FIELD}", with_plants)
 
 
-def fit_tagger(examples: DataFrame, *, max_examples: int = 1200) -> RandomField:
-    """Train the tagger on the ``max_examples`` rows of ``text, spans`` with the lowest hashes.
+def fit_tagger(
+    examples: DataFrame, corpus: DataFrame | None = None, *, max_examples: int = 1200
+) -> Tagger:
+    """Train on the whole texts of the ``max_examples`` rows ``text, spans`` with the lowest hashes.
+
+    A span has its code points ``start`` to ``end`` and a ``kind``: person, secret, identifier, or
+    unsure for what should teach nothing. Other kinds are ignored. Word frequencies are counted over
+    all texts of ``corpus``, or else of the examples. Shards of the examples are fitted side by side
+    and their weights averaged (Mann et al., "Efficient large-scale distributed training of
+    conditional maximum entropy models", 2009).
 
-    A span has a ``kind``, which is person, secret or identifier, and its code points ``start`` to
-    ``end``; other kinds are ignored. Shards of the examples are fitted side by side and their
-    weights averaged (Mann et al., "Efficient large-scale distributed training of conditional
-    maximum entropy models", 2009). Without examples the tagger tags nothing.
+    A null or empty text teaches nothing, null spans are none, repeated rows count again, and other
+    columns are ignored. Without examples the tagger tags nothing.
     """
-    ship_package(examples.sparkSession)
+    frequencies = Frequencies.of(examples if corpus is None else corpus)
+    shared = examples.sparkSession.sparkContext.broadcast(frequencies)
     shards = -(-max_examples // EXAMPLES_PER_SHARD)
-    fits = (
+    dealt = (
         examples.select(whole_text().alias("text"), "spans", F.xxhash64("text").alias("draw"))
         .orderBy("draw")
         .limit(max_examples)
         .withColumn("shard", F.pmod("draw", F.lit(shards)))
         .repartition(4 * shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _fit_shard(shard), "unary array<float>, binary array<float>")
-        .collect()
     )
-    blank = blank_field()
-    if not fits:
-        return blank
-    unary, binary = (np.mean(part, axis=0, dtype=np.float32) for part in zip(*sorted(fits)))
-    return RandomField(unary.reshape(blank.unary.shape), binary.reshape(blank.binary.shape))
+    fields = "unary array<float>, binary array<float>"
+    fits = map_groups([dealt], ["shard"], fields, lambda s: _fit_shard(s, shared.value)).collect()
+    shared.destroy()
+    field = blank_field()
+    if fits:
+        unary, binary = (np.mean(part, axis=0, dtype=np.float32) for part in zip(*sorted(fits)))
+        field = RandomField(unary.reshape(field.unary.shape), binary.reshape(field.binary.shape))
+    return Tagger(field, frequencies)
 
 
 def find_personal_data(
     docs: DataFrame,
-    tagger: RandomField,
+    tagger: Tagger,
     *,
     threshold: float = 0.6,
     redact: bool = False,
@@ -93,20 +106,22 @@ def find_personal_data(
     column ``redacted`` holds the text with each span replaced by its kind in brackets.
 
     A null text is empty and has no spans. Rows are independent, so repeated rows and null ids pass
-    through and an empty table stays empty. Other columns are ignored. Nothing is shuffled.
+    through and an empty table stays empty. Other columns are ignored. Nothing is shuffled, and a
+    task needs about 60 times the memory of its longest text.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
     def find(batch: pa.Array) -> Columns:
-        texts, spans = batch.to_pylist(), spans_of(batch, tagger, threshold)
+        texts, spans = batch.to_pylist(), spans_of(batch, shared.value, threshold)
         return [spans, list(map(redacted, texts, spans))] if redact else [spans]
 
     return annotate(docs, keep, SPAN_FIELD + ", redacted string" * redact, find)
 
 
-def spans_of(texts: pa.Array, tagger: RandomField, threshold: float) -> list[list[Span]]:
+def spans_of(texts: pa.Array, tagger: Tagger, threshold: float) -> list[list[Span]]:
     """Return the spans of each text, as :func:`find_personal_data` describes them."""
-    chain = SkipChain.of(texts)
-    tagged = chain.spans_from(tagger.marginals(chain.graph), threshold)
+    chain = SkipChain.of(texts, tagger.frequencies)
+    tagged = chain.spans_from(tagger.field.marginals(chain.graph), threshold)
     return list(map(_with_patterns, texts.to_pylist(), tagged))
 
 
@@ -129,12 +144,15 @@ def _with_patterns(text: str, tagged: list[Span]) -> list[Span]:
     return matched + sorted(added, key=lambda span: LABELS.index(span.kind))
 
 
-def _fit_shard(shard: pa.Table) -> pa.Table:
-    shard = shard.sort_by("draw")
-    chain = SkipChain.of(shard["text"].combine_chunks())
-    spans = [
-        [Span(s["kind"], s["start"], s["end"]) for s in marked or () if s["kind"] in LABELS]
-        for marked in shard["spans"].to_pylist()
-    ]
-    field = blank_field().fitted(chain.graph, chain.labels_from(spans), TRAINING_STEPS, PENALTY)
-    return pa.table({"unary": [field.unary.ravel()], "binary": [field.binary.ravel()]})
+def _fit_shard(shard: pa.Table, frequencies: Frequencies) -> Iterator[Columns]:
+    shard, batches, kinds = shard.sort_by("draw"), [], (*LABELS, UNSURE)
+    for rows in np.array_split(np.arange(len(shard)), -(-len(shard) // EXAMPLES_PER_STEP)):
+        examples = shard.take(rows)
+        chain = SkipChain.of(examples["text"].combine_chunks(), frequencies)
+        spans = [
+            [Span(s["kind"], s["start"], s["end"]) for s in marked or () if s["kind"] in kinds]
+            for marked in examples["spans"].to_pylist()
+        ]
+        batches.append((chain.graph, chain.labels_from(spans)))
+    field = blank_field().fitted(batches, TRAINING_STEPS, PENALTY)
+    yield [field.unary.ravel()], [field.binary.ravel()]

@@ -5,12 +5,15 @@ Arrays over labels have the label as their first axis.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import cycle, pairwise
 
 import numpy as np
 
 MESSAGE_PASSES = 6
+# In training, a variable with this label is taken to be what the field believes.
+UNLABELLED = -1
 # The decay of Adam's two moments, and its step size at the start.
 MOMENTUM, VARIANCE_MEMORY, LEARNING_RATE = 0.9, 0.99, 0.25
 
@@ -23,11 +26,14 @@ class FieldGraph:
         features: For each feature template, the feature that it gives each variable.
         ends: The two variables of each edge, as two rows.
         kinds: The offsets of the edges of each kind.
+        shares: The weight of each edge's message to its first variable. Where many edges repeat the
+            same evidence, shares that add up to 1 keep it from being counted over and over.
     """
 
     features: np.ndarray
     ends: np.ndarray
     kinds: np.ndarray
+    shares: np.ndarray | float = 1.0
 
 
 @dataclass(frozen=True)
@@ -42,13 +48,17 @@ class RandomField:
         return self._propagate(graph)[0]
 
     def fitted(
-        self, graph: FieldGraph, labels: np.ndarray, steps: int, penalty: float
+        self, batches: Sequence[tuple[FieldGraph, np.ndarray]], steps: int, penalty: float
     ) -> RandomField:
-        """Climb the conditional likelihood of ``labels``, less an L2 ``penalty``, with Adam."""
+        """Climb the likelihood of labelled graphs in turn, less an L2 ``penalty``, with Adam.
+
+        An edge may only punish labels that differ. If it could reward a label, enough edges would
+        bring that label about without any evidence for it.
+        """
         field = RandomField(self.unary.copy(), self.binary.copy())
         weights = (field.unary, field.binary)
         means, variances = ([np.zeros_like(part) for part in weights] for _ in range(2))
-        for step in range(1, steps + 1):
+        for step, (graph, labels) in zip(range(1, steps + 1), cycle(batches)):
             rate = LEARNING_RATE * (1 - (step - 1) / steps)
             rate *= (1 - VARIANCE_MEMORY**step) ** 0.5 / (1 - MOMENTUM**step)
             gradients = field.gradients(graph, labels)
@@ -57,12 +67,14 @@ class RandomField:
                 mean += (1 - MOMENTUM) * (gradient - mean)
                 variance += (1 - VARIANCE_MEMORY) * (gradient**2 - variance)
                 part += rate * mean / (np.sqrt(variance) + 1e-6)
+            field.binary[:] = np.minimum(field.binary, 0) * (1 - np.eye(len(field.unary)))
         return field
 
     def gradients(self, graph: FieldGraph, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the observed less the expected count of every weight."""
         marginals, cavities = self._propagate(graph)
         observed = np.eye(len(self.unary), dtype=np.float32).take(labels, axis=1)
+        observed = np.where(labels == UNLABELLED, marginals, observed)
         surplus = observed - marginals
         unary = sum(_summed(surplus, features, self.unary.shape[1]) for features in graph.features)
         binary = np.zeros_like(self.binary)
@@ -90,6 +102,7 @@ class RandomField:
             for potential, (low, high) in zip(potentials, pairwise(graph.kinds)):
                 received[0][:, low:high] = np.log(potential @ cavities[1][:, low:high])
                 received[1][:, low:high] = np.log(potential.T @ cavities[0][:, low:high])
+            received[0] *= graph.shares
             beliefs = evidence + sum(
                 _summed(messages, ends, evidence.shape[1])
                 for ends, messages in zip(graph.ends, received)

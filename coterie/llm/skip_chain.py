@@ -1,8 +1,10 @@
 """The skip-chain graph of texts, for tagging personal data that has no fixed form.
 
-Neighbouring tokens are chained, and skip edges tie each token to the first equal or similar one of
-its document, however far away (Sutton and McCallum, "Collective segmentation and labeling of
-distant entities in information extraction", 2004). A name introduced once is thus found everywhere.
+Neighbouring tokens are chained, and skip edges tie equal or similar tokens of a document together,
+however far apart (Sutton and McCallum, "Collective segmentation and labeling of distant entities in
+information extraction", 2004). They form a star around the first mention that a cue announces, or
+else the first of all. The centre hears the mean of its repeats, so a name introduced once is found
+everywhere, and a word does not become a name by being frequent.
 
 A token is a variable if it stands out by a capital, a digit or a sign beside it, if it is one of
 the two after a cue, or if it is equal or similar to such a token of its document, in any case.
@@ -10,6 +12,7 @@ the two after a cue, or if it is equal or similar to such a token of its documen
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cache
 
@@ -18,39 +21,50 @@ import pandas as pd
 import pyarrow as pa
 
 from coterie.llm.arrays import changes, offsets_of, owners_of
+from coterie.llm.lexicon import BAND_SHARES, LAST_ANNOUNCING, WORD_CLASSES, Frequencies, classes_of
 from coterie.llm.patterns import Span
-from coterie.llm.random_field import FieldGraph, RandomField
+from coterie.llm.random_field import UNLABELLED, FieldGraph, RandomField
 from coterie.llm.words import LETTERS_AND_DIGITS, Words, split_words
 
 LABELS = ("other", "person", "secret", "identifier")
-
-# Words that announce personal data, by what they announce.
-CUES = {
-    "title": "mr mrs ms miss dr prof dear herr frau madame monsieur señor señora".split(),
-    "role": "name author patient customer signed contact nom nombre".split(),
-    "secret": "password passwd passwort secret token apikey key pin".split(),
-    "identifier": "phone tel fax mobile ssn iban passport account".split(),
-    "copula": "is ist est es".split(),
-}
+# The kind of a span in an example that is to teach nothing, either way.
+UNSURE = "unsure"
 
 # What the bytes of a token are, and what those of the gap between two tokens are, as bits.
 LOWER, UPPER, DIGIT, WIDE = 1, 2, 4, 8
 BLANK, NEWLINE, STOP, ASSIGN, JOIN, OTHER = 1, 2, 4, 8, 16, 32
 GAP_BITS = {" \t": BLANK, "\n\r\v\f": NEWLINE, ".!?": STOP, ":=": ASSIGN, "-_/+@": JOIN}
+# The first byte in UTF-8 of typographic quotes, dashes, arrows and other signs.
+SIGNS_LEAD_BYTE = 0xE2
 # A token's form is its bits and whether it starts with a capital.
-FORMS, GAPS, CUE_KINDS = 32, 64, len(CUES) + 1
-# A token's look is a coarser form: plain, with a capital, or with a digit.
-PLAIN, LOOKS = 0, 3
+FORMS, GAPS = 32, 64
+# A token's look is a coarser form: plain, with a capital, with a digit, or without any ASCII.
+PLAIN, LOOKS = 0, 4
 LENGTH_LIMITS = (1, 2, 3, 4, 6, 8, 12, 16, 24)
-TEMPLATE_SHAPES = (
-    (FORMS,),
-    (FORMS, len(LENGTH_LIMITS) + 1),
-    (LOOKS, GAPS),
-    (LOOKS, GAPS),
-    (LOOKS, CUE_KINDS),
-    (LOOKS, CUE_KINDS, CUE_KINDS),
-    (CUE_KINDS, GAPS),
-    (CUE_KINDS,),
+# How many values each trait of a variable has. Three tokens are known by their class of words.
+TRAITS = {
+    "form": FORMS,
+    "look": LOOKS,
+    "next_look": LOOKS,
+    "previous_look": LOOKS,
+    "length": len(LENGTH_LIMITS) + 1,
+    "band": len(BAND_SHARES) + 1,
+    "is_repeat": 2,
+    "gap_before": GAPS,
+    **dict.fromkeys(["own", "previous", "earlier"], len(WORD_CLASSES) + 1),
+}
+# Each combination of values of a template's traits is a feature.
+TEMPLATES = (
+    ("is_repeat",),
+    ("form", "length", "is_repeat"),
+    ("look", "band", "is_repeat"),
+    ("look", "own", "next_look"),
+    ("look", "previous"),
+    ("look", "previous", "previous_look"),
+    ("look", "previous", "gap_before"),
+    ("look", "previous", "length"),
+    ("look", "previous", "earlier"),
+    ("previous", "gap_before"),
 )
 # Chained across a blank, across one joining sign, across anything else; equal; similar. A blank
 # between a plain token and one that is not counts as anything else.
@@ -79,24 +93,45 @@ class SkipChain:
     graph: FieldGraph
 
     @classmethod
-    def of(cls, texts: pa.Array) -> SkipChain:
+    def of(cls, texts: pa.Array, frequencies: Frequencies) -> SkipChain:
         """Build the graph, in time and space proportional to the number of tokens."""
         words = split_words(texts, LETTERS_AND_DIGITS)
         forms, gaps = _forms_and_gaps(words)
-        tokens = _variables(words, forms, gaps)
-        owners = owners_of(words.offsets).take(tokens)
+        looks, classes, owners = _looks(forms), classes_of(words.hashes), owners_of(words.offsets)
+        is_announced = _announced(classes, owners)
+        may_repeat = words.ends - words.starts >= SHORTEST_REPEAT_BYTES
+        may_repeat &= classes <= LAST_ANNOUNCING
+        is_attached = (gaps[:-1] & ASSIGN > 0) | (gaps[:-1] == JOIN) | (gaps[1:] == JOIN)
+        stands_out = (looks != PLAIN) | is_attached | is_announced
+        tokens = _with_repeats(words, owners, stands_out, may_repeat)
+        owners = owners.take(tokens)
 
         gaps_before = gaps.take(tokens)
         is_chained = np.diff(tokens + owners, prepend=-2) == 1
-        is_alike = ~changes(_looks(forms.take(tokens)) == PLAIN)
+        is_alike = ~changes(looks.take(tokens) == PLAIN)
         chain_kinds = np.select([is_alike & (gaps_before == BLANK), gaps_before == JOIN], [0, 1], 2)
         chains = (np.flatnonzero(is_chained & (chain_kinds == kind)) for kind in range(3))
         edges = [np.array([later - 1, later]) for later in chains]
-        edges += _skip_edges(words, tokens, owners)
+        shares = [np.ones(kind.shape[1]) for kind in edges]
+        stars = _skip_edges(words, tokens, owners, may_repeat[tokens], is_announced[tokens])
+        is_repeat = np.zeros(len(tokens), np.uint8)
+        for centres, repeats in stars:
+            shares.append(1 / np.bincount(centres).take(centres))
+            is_repeat[repeats] = ~is_announced.take(tokens.take(repeats))
+
+        traits = _local_traits(words, tokens, owners, forms, gaps, classes)
+        traits |= {"band": frequencies.bands_of(words.hashes.take(tokens)), "is_repeat": is_repeat}
+        # Right after a cue it matters neither how the cue is written nor what came before it.
+        for name in ("previous_look", "earlier"):
+            traits[name][(traits["previous"] > 0) & (traits["previous"] < LAST_ANNOUNCING)] = 0
+        # A repeat that nothing announces takes its label from the others, not from its company.
+        for name in ("next_look", "previous_look", "gap_before", "own", "previous", "earlier"):
+            traits[name][is_repeat > 0] = 0
         graph = FieldGraph(
-            _features(words, tokens, owners, forms.take(tokens), gaps),
-            np.concatenate(edges, axis=1),
-            offsets_of(np.array([kind.shape[1] for kind in edges])),
+            _features(traits),
+            np.concatenate(edges + stars, axis=1),
+            offsets_of(np.array(list(map(len, shares)))),
+            np.concatenate(shares, dtype=np.float32),
         )
         return cls(words, tokens, owners, is_chained & (chain_kinds < 2), graph)
 
@@ -108,7 +143,7 @@ class SkipChain:
         for low, high, marked in zip(bounds, bounds[1:], spans):
             for span in marked:
                 first, end = low + np.searchsorted(starts[low:high], [span.start, span.end])
-                labels[first:end] = LABELS.index(span.kind)
+                labels[first:end] = UNLABELLED if span.kind == UNSURE else LABELS.index(span.kind)
         return labels
 
     def spans_from(self, marginals: np.ndarray, threshold: float) -> list[list[Span]]:
@@ -129,7 +164,7 @@ class SkipChain:
 
 def blank_field() -> RandomField:
     """Return a field of the right shape in which all labels are equally likely."""
-    features = sum(np.prod(shape) for shape in TEMPLATE_SHAPES)
+    features = sum(math.prod(TRAITS[name] for name in template) for template in TEMPLATES)
     return RandomField(
         np.zeros((len(LABELS), features), np.float32),
         np.zeros((EDGE_KINDS, len(LABELS), len(LABELS)), np.float32),
@@ -141,73 +176,91 @@ def _forms_and_gaps(words: Words) -> tuple[np.ndarray, np.ndarray]:
     borders = np.column_stack([words.starts, words.ends]).ravel()
     bits = np.bitwise_or.reduceat(_byte_bits().take(words.data), borders)
     is_capital = _capital_starts().take(words.heads.astype(np.uint16))
-    gaps = np.concatenate([[NEWLINE], bits[1::2]])
+    gaps = np.insert(bits[1::2], 0, NEWLINE)
     gaps[words.offsets] = NEWLINE
-    return bits[0::2] + is_capital * (FORMS // 2), gaps
+    forms = bits[0::2] + is_capital * np.uint8(FORMS // 2)
+    forms[(forms == WIDE) & (words.heads.astype(np.uint8) == SIGNS_LEAD_BYTE)] = 0
+    return forms, gaps
 
 
 def _looks(forms: np.ndarray) -> np.ndarray:
-    return np.where(forms & DIGIT > 0, 2, (forms & UPPER > 0) | (forms >= FORMS // 2))
+    every = np.arange(FORMS)
+    kinds = [every & DIGIT > 0, (every & UPPER > 0) | (every >= FORMS // 2), every == WIDE]
+    return np.select(kinds, [2, 1, 3]).astype(np.uint8).take(forms)
 
 
-def _variables(words: Words, forms: np.ndarray, gaps: np.ndarray) -> np.ndarray:
-    """Return the tokens that stand out or are announced, and all that a skip edge ties to those."""
-    owners = owners_of(words.offsets)
-    is_attached = (gaps[:-1] & ASSIGN > 0) | (gaps[:-1] == JOIN) | (gaps[1:] == JOIN)
-    is_variable = (_looks(forms) != PLAIN) | is_attached
-    hashes, kinds = _cue_kinds()
-    announces = np.array([False, *(group != "copula" for group in CUES)])
-    is_cue = announces.take(kinds)[hashes.get_indexer(words.hashes)]
+def _announced(classes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Tell which tokens are one of the two after a cue."""
+    is_cue = (classes > 0) & (classes <= LAST_ANNOUNCING)
+    is_announced = np.zeros(len(classes), bool)
     for back in (1, 2):
-        is_variable[back:] |= is_cue[:-back] & (owners[back:] == owners[:-back])
-
-    lengths = words.ends - words.starts
-    repeatable = np.flatnonzero(lengths >= SHORTEST_REPEAT_BYTES)
-    has_stem = lengths.take(repeatable) >= SIMILAR_BYTES
-    keys = np.where(has_stem, words.stems(repeatable, SIMILAR_BYTES), words.hashes.take(repeatable))
-    groups, _ = pd.factorize(keys.view(np.int64) + owners.take(repeatable))
-    is_variable[repeatable] = np.bincount(groups, is_variable.take(repeatable)).take(groups) > 0
-    return np.flatnonzero(is_variable)
+        is_announced[back:] |= is_cue[:-back] & (owners[back:] == owners[:-back])
+    return is_announced
 
 
-def _features(
-    words: Words, tokens: np.ndarray, owners: np.ndarray, forms: np.ndarray, gaps: np.ndarray
+def _with_repeats(
+    words: Words, owners: np.ndarray, is_chosen: np.ndarray, may_repeat: np.ndarray
 ) -> np.ndarray:
-    places = tokens - words.offsets.take(owners)
-    hashes, kinds = _cue_kinds()
-    own, previous, earlier = (
-        kinds[hashes.get_indexer(words.hashes.take(tokens - back, mode="clip"))] * (places >= back)
-        for back in range(3)
-    )
-    lengths = np.searchsorted(LENGTH_LIMITS, words.ends.take(tokens) - words.starts.take(tokens))
-    looks, before, after = _looks(forms), gaps.take(tokens), gaps.take(tokens + 1)
-    templates = (
-        (forms,),
-        (forms, lengths),
-        (looks, before),
-        (looks, after),
-        (looks, previous),
-        (looks, previous, earlier),
-        (previous, before),
-        (own,),
-    )
-    origins = offsets_of(np.array([np.prod(shape) for shape in TEMPLATE_SHAPES]))[:-1, None]
-    return origins + np.array(list(map(np.ravel_multi_index, templates, TEMPLATE_SHAPES)))
-
-
-def _skip_edges(words: Words, tokens: np.ndarray, owners: np.ndarray) -> list[np.ndarray]:
-    """Tie repeats to their first mention, and first mentions to the first with the same stem."""
-    lengths = words.ends.take(tokens) - words.starts.take(tokens)
+    """Return the chosen tokens, and all that a skip edge ties to those."""
+    repeatable = np.flatnonzero(may_repeat)
+    has_stem = (words.ends - words.starts).take(repeatable) >= SIMILAR_BYTES
+    keys = np.where(has_stem, words.stems(repeatable, SIMILAR_BYTES), words.hashes.take(repeatable))
+    groups, _ = pd.factorize(keys.view(np.int64) + owners.take(repeatable))
+    is_chosen[repeatable] = np.bincount(groups, is_chosen.take(repeatable)).take(groups) > 0
+    return np.flatnonzero(is_chosen)
+
+
+def _local_traits(
+    words: Words,
+    tokens: np.ndarray,
+    owners: np.ndarray,
+    forms: np.ndarray,
+    gaps: np.ndarray,
+    classes: np.ndarray,
+) -> dict[str, np.ndarray]:
+    """Return what each variable's token and its neighbours look like."""
+    places, lengths = tokens - words.offsets.take(owners), (words.ends - words.starts).take(tokens)
+    before, after = gaps.take(tokens), gaps.take(tokens + 1)
+    return {
+        "form": forms.take(tokens),
+        "look": _looks(forms.take(tokens)),
+        "next_look": _looks(forms.take(tokens + 1, mode="clip")) * (after == BLANK),
+        "previous_look": _looks(forms.take(tokens - 1, mode="clip")) * (places > 0),
+        "length": np.searchsorted(LENGTH_LIMITS, lengths),
+        "gap_before": before,
+    } | {
+        name: classes.take(tokens - back, mode="clip") * (places >= back)
+        for back, name in enumerate(["own", "previous", "earlier"])
+    }
+
+
+def _features(traits: dict[str, np.ndarray]) -> np.ndarray:
+    features, origin = np.empty((len(TEMPLATES), len(traits["form"])), np.uint16), 0
+    for row, template in zip(features, TEMPLATES):
+        shape = [TRAITS[name] for name in template]
+        row[:] = origin + np.ravel_multi_index([traits[name] for name in template], shape)
+        origin += math.prod(shape)
+    return features
+
+
+def _skip_edges(
+    words: Words,
+    tokens: np.ndarray,
+    owners: np.ndarray,
+    may_repeat: np.ndarray,
+    is_announced: np.ndarray,
+) -> list[np.ndarray]:
+    """Tie repeats to their centre, and centres to the centre of those with the same stem."""
 
     def star(variables: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         groups, _ = pd.factorize(keys.view(np.int64) + owners.take(variables))
         is_first = np.diff(np.maximum.accumulate(groups), prepend=-1) > 0
-        firsts = variables[is_first]
-        return firsts, np.array([firsts.take(groups[~is_first]), variables[~is_first]])
+        centres = variables[is_first]
+        return centres, np.array([centres.take(groups[~is_first]), variables[~is_first]])
 
-    repeatable = np.flatnonzero(lengths >= SHORTEST_REPEAT_BYTES)
-    firsts, equal = star(repeatable, words.hashes.take(tokens.take(repeatable)))
-    stemmed = firsts[lengths.take(firsts) >= SIMILAR_BYTES]
+    ranked = np.concatenate([np.flatnonzero(may_repeat & (is_announced == f)) for f in (1, 0)])
+    centres, equal = star(ranked, words.hashes.take(tokens.take(ranked)))
+    stemmed = centres[(words.ends - words.starts).take(tokens.take(centres)) >= SIMILAR_BYTES]
     _, similar = star(stemmed, words.stems(tokens.take(stemmed), SIMILAR_BYTES))
     return [equal, similar]
 
@@ -232,10 +285,3 @@ def _capital_starts() -> np.ndarray:
         first, *second = letter.encode()
         table[second or slice(None), first] = True
     return table.ravel()
-
-
-@cache
-def _cue_kinds() -> tuple[pd.Index, np.ndarray]:
-    """Return the hashes of the cues, and their kinds from 1 followed by a 0 for other words."""
-    cues = split_words(pa.array([" ".join(group) for group in CUES.values()]), LETTERS_AND_DIGITS)
-    return pd.Index(cues.hashes), np.append(owners_of(cues.offsets) + 1, 0)

@@ -1,41 +1,36 @@
 """Labelled examples for the tagger, made by planting invented personal data in real texts.
 
 Each planted value is announced once and may recur on its own. Decoys of the same forms recur too
-but are never announced, so the tagger has to learn from cues and repeats rather than from looks.
+but are never announced, so the tagger cannot go by looks. Cues are also planted before ordinary
+words, as in "the key is that", so it cannot go by cues alone either.
 """
 
 from __future__ import annotations
 
 import random
+import re
 import string
-from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, pairwise, zip_longest
 from typing import NamedTuple
 
+from coterie.llm.lexicon import COPULAS, CUES, FUNCTION_WORDS, GIVEN_NAMES
 from coterie.llm.patterns import Span
-from coterie.llm.skip_chain import CUES
+from coterie.llm.skip_chain import UNSURE
 
-# How each kind is announced: the group of cues, and what stands before and after the value.
+# What each group of cues announces, and what then stands between cue and value; * is a copula.
 ANNOUNCEMENTS = {
-    "person": [
-        ("title", "{Cue}. ", ""),
-        ("title", "{Cue} ", ""),
-        ("role", "{Cue}: ", ""),
-        ("role", "{cue} {copula} ", ""),
-    ],
-    "secret": [
-        ("secret", '{cue} = "', '"'),
-        ("secret", "{Cue}: ", ""),
-        ("secret", "{cue}=", ""),
-        ("secret", "{cue} {copula} ", ""),
-    ],
-    "identifier": [
-        ("identifier", "{Cue}: ", ""),
-        ("identifier", "{Cue}. ", ""),
-        ("identifier", "{cue} ", ""),
-        ("identifier", "{cue} {copula} ", ""),
-    ],
+    "title": ("person", (". ", " ")),
+    "role": ("person", (": ", " * ")),
+    "password": ("secret", (' = "', " = ", ": ", "=", " * ")),
+    "key": ("secret", (' = "', " = ", ": ", "=", " * ")),
+    "identifier": ("identifier", (": ", ". ", " ", " * ")),
 }
+# What stands between a cue and an ordinary word.
+JOINERS = (
+    *(" * ", " * ", " * ", " ", ". ", ": ", "=", " = ", ' = "'),
+    *(", ", ' "', "_", ".", "\n", ":\n", ".\n"),
+)
 # Layouts of phone, insurance, passport and bank numbers: 9 is a digit and A a capital.
 IDENTIFIER_MASKS = (
     "999-999-9999",
@@ -51,9 +46,17 @@ SECRET_ALPHABETS = ("0123456789abcdef", string.ascii_letters + string.digits)
 CASELESS_ALPHABETS = tuple(
     "".join(map(chr, range(first, first + 19))) for first in (0x5D0, 0x627, 0x4E00)
 )
-# The share of secrets that are plain words, and of names that have no capital.
-PLAIN_SHARE = 0.2
+# The share of passwords that are plain words, and of names that have no capital.
+PLAIN_PASSWORDS, CASELESS_NAMES = 0.5, 0.15
+# The share of names with a well-known given name, and of those that nothing else announces.
+WELL_KNOWN_NAMES, BARE_NAMES = 0.35, 0.7
+VALUES_PER_TEXT, DECOYS_PER_TEXT, FALSE_ALARMS_PER_TEXT = 3, 2, 8
 ENDINGS = ("", "", "", ",", ".", "!", "\n", ".\n")
+# A word with a capital or a digit after a cue or a given name, which may be real personal data.
+POSSIBLE_DATA = re.compile(
+    rf"\b(?i:{'|'.join(chain(*CUES.values(), GIVEN_NAMES))})\W+"
+    rf"(?:(?:{'|'.join(COPULAS)})\W+)?(?=[^\WA-Z0-9]*[A-Z0-9])(\w+)"
+)
 
 
 class _Mention(NamedTuple):
@@ -66,52 +69,94 @@ class _Mention(NamedTuple):
 def plant(text: str) -> tuple[str, list[Span]]:
     """Return ``text`` with personal data and decoys between its words, and the spans of the former.
 
-    The same text always gets the same plants.
+    Whatever looks like data that the text had already gets a span of the kind ``UNSURE``, or the
+    tagger would learn to overlook it. The same text always gets the same plants.
     """
     rng = random.Random(text)
     words = text.split(" ")
-    planted = defaultdict(list)
-    for is_decoy in (False, False, True, True):
-        for mention in _mentions(rng, is_decoy):
-            planted[rng.randrange(len(words))].append(mention)
+    mentions = [found for _ in range(VALUES_PER_TEXT) for found in _value(rng)]
+    mentions += [found for _ in range(DECOYS_PER_TEXT) for found in _decoy(rng)]
+    mentions += [found for _ in range(FALSE_ALARMS_PER_TEXT) for found in _false_alarm(rng, words)]
+    rng.shuffle(mentions)
+    places = sorted(rng.randrange(len(words)) for _ in mentions)
+    bounds = pairwise([0, *places, len(words)])
+    passages = [" ".join([*words[low:high], ""]) for low, high in bounds]
     parts, spans, length = [], [], 0
-    for place, word in enumerate(words):
-        for before, value, after, kind in planted.get(place, ()):
-            if kind:
-                spans.append(Span(kind, length + len(before), length + len(before + value)))
-            parts.append(before + value + after + rng.choice(ENDINGS))
-            length += len(parts[-1]) + 1
-        parts.append(word)
-        length += len(word) + 1
-    return " ".join(parts), spans
-
-
-def _mentions(rng: random.Random, is_decoy: bool) -> Iterator[_Mention]:
-    kind = rng.choice(["person", *ANNOUNCEMENTS])
-    first, *later = _spellings(rng, kind)
-    if not is_decoy:
-        group, before, after = rng.choice(ANNOUNCEMENTS[kind])
-        cue = rng.choice(CUES[group])
-        announced = before.format(cue=cue, Cue=cue.title(), copula=rng.choice(CUES["copula"]))
-        yield _Mention(announced, first, after, kind)
-    for _ in range(rng.randint(1, 8) if is_decoy else rng.randint(0, 4)):
-        yield _Mention("", rng.choice([first, *later]), "", None if is_decoy else kind)
-
-
-def _spellings(rng: random.Random, kind: str) -> list[str]:
-    """Return a value as it is announced, and any other ways in which it may recur."""
-    if kind != "identifier" and rng.random() < PLAIN_SHARE:
-        alphabets = [string.ascii_lowercase, *(CASELESS_ALPHABETS if kind == "person" else ())]
-        return ["".join(rng.choices(rng.choice(alphabets), k=rng.randint(3, 12)))]
-    if kind == "secret":
-        body = rng.choices(rng.choice(SECRET_ALPHABETS), k=rng.randint(5, 48))
+    for passage, mention in zip_longest(passages, mentions):
+        found = (match.span(1) for match in POSSIBLE_DATA.finditer(passage))
+        spans += [Span(UNSURE, length + start, length + end) for start, end in found]
+        parts.append(passage)
+        if mention:
+            before, value, after, kind = mention
+            start = length + len(passage) + len(before)
+            spans += [Span(kind, start, start + len(value))] if kind else []
+            parts[-1] += f"{before}{value}{after}{rng.choice(ENDINGS)} "
+        length += len(parts[-1])
+    return "".join(parts).removesuffix(" "), spans
+
+
+def _value(rng: random.Random) -> Iterator[_Mention]:
+    group = rng.choice(["title", *ANNOUNCEMENTS])
+    kind, joiners = ANNOUNCEMENTS[group]
+    first, *later = _spellings(rng, group)
+    is_well_known = kind == "person" and later and rng.random() < WELL_KNOWN_NAMES
+    if is_well_known:
+        first = f"{rng.choice(GIVEN_NAMES).title()} {later[0]}"
+    if is_well_known and rng.random() < BARE_NAMES:
+        yield _Mention("", first, "", kind)
+    else:
+        yield _after_cue(rng, group, rng.choice(joiners), first, kind)
+    for _ in range(rng.randint(0, 4)):
+        yield _Mention("", rng.choice([first, *later]), "", kind)
+
+
+def _decoy(rng: random.Random) -> Iterator[_Mention]:
+    spellings = _spellings(rng, rng.choice(list(ANNOUNCEMENTS)))
+    return (_Mention("", rng.choice(spellings), "", None) for _ in range(rng.randint(1, 8)))
+
+
+def _false_alarm(rng: random.Random, words: list[str]) -> Iterator[_Mention]:
+    """Yield a cue before something that it does not announce, and perhaps repeats of that."""
+    group, joiner = rng.choice(list(ANNOUNCEMENTS)), rng.choice(JOINERS)
+    kind, announcing = ANNOUNCEMENTS[group]
+    common = rng.choice(FUNCTION_WORDS)
+    followers = [common, common.title()]
+    if group != "password" or joiner not in announcing:
+        followers += [_invented(rng, 3), _invented(rng, 3), str(rng.randrange(300))]
+    if kind == "identifier" or group == "key" or joiner not in announcing:
+        followers += 2 * [_invented(rng, 3).title()]
+    recurring = [word for word in rng.choices(words, k=3) if words.count(word) > 1]
+    followers += [word for word in recurring if re.fullmatch("[a-z]+", word)]
+    follower = rng.choice(followers)
+    yield _after_cue(rng, group, joiner, follower, None)
+    yield from rng.choice([0, 0, 1, 3]) * [_Mention("", follower, "", None)]
+
+
+def _after_cue(
+    rng: random.Random, group: str, joiner: str, value: str, kind: str | None
+) -> _Mention:
+    cue = rng.choice(CUES[group])
+    cue = cue.title() if (kind and group == "title") or rng.random() < 0.4 else cue
+    closing = '"' * joiner.endswith('"')
+    return _Mention(cue + joiner.replace("*", rng.choice(COPULAS)), value, closing, kind)
+
+
+def _invented(rng: random.Random, least: int, alphabet: str = string.ascii_lowercase + "é") -> str:
+    return "".join(rng.choices(alphabet, k=rng.randint(least, 12)))
+
+
+def _spellings(rng: random.Random, group: str) -> list[str]:
+    """Return a value as a cue of ``group`` announces it, and any other ways in which it recurs."""
+    if group == "password" and rng.random() < PLAIN_PASSWORDS:
+        return [_invented(rng, 5, string.ascii_lowercase)]
+    if group in ("password", "key"):
+        body = rng.choices(rng.choice(SECRET_ALPHABETS), k=rng.randint(5, rng.choice([12, 48])))
         return ["".join(body) + rng.choice(string.digits)]
-    if kind == "identifier":
+    if group == "identifier":
         choices = {"9": string.digits, "A": string.ascii_uppercase}
         return ["".join(rng.choice(choices.get(c, c)) for c in rng.choice(IDENTIFIER_MASKS))]
-    given, family = (
-        "".join(rng.choices(string.ascii_lowercase + "é", k=rng.randint(least, 10))).title()
-        for least in (3, 4)
-    )
+    if rng.random() < CASELESS_NAMES:
+        return [_invented(rng, 3, rng.choice(CASELESS_ALPHABETS))]
+    given, family = (_invented(rng, least).title() for least in (3, 4))
     inflected = [f"{family}s"] if len(family) > 4 else []
     return [rng.choice([f"{given} {family}", family]), family, family, family.lower(), *inflected]

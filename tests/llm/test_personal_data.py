@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from dataclasses import replace
 from itertools import product
+from pydoc_data.topics import topics
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from coterie.llm import find_personal_data, fit_tagger, planted_examples, querie
 from coterie.llm.patterns import PATTERN_KINDS, pattern_spans
 from coterie.llm.personal_data import spans_of
 from coterie.llm.random_field import FieldGraph, RandomField
+from coterie.llm.skip_chain import UNSURE
 from coterie.llm.surrogates import plant
 from tests.llm.corpora import documents, generated, odd_documents, odd_rows
 from tests.support import assert_rows, data_folder
@@ -30,6 +33,18 @@ PLAIN = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 FRAGMENTS = [*"a@.+-_ (é0", "b.c", "x@y.z", "255", "256", "1.2", "10.0.0.1", "4111111111111111"]
+HAND_WRITTEN = [
+    "Please ask Mrs. [Okonkwo] first, since [Okonkwo] keeps the files.",
+    "The patch by [Laura Brandvold] was merged after [Brandvold] had answered the review.",
+    "Author: [Tomasz Wielgosz]\nThe draft is not final.",
+    'Set token = "[9fk2LqA77zPwm31Xc0de]" and send [9fk2LqA77zPwm31Xc0de] with each call.',
+    "My name is [Yevgenia], and my key is under the mat.",
+    "Phone: [555-010-7788]. If nobody answers, try [555-010-7788] again at noon.",
+    "The old password was reset. Password: [Tr0ub4dor3] works for now.",
+    "Dear [Annika], your passport [X40012897] is ready and the account is open.",
+    "The talk by Prof. [Hideo Matsuyama] is on Tuesday in Room Four.",
+    "Later that day [Thandiwe] called back.",
+]
 
 
 def plain_spans(text):
@@ -96,7 +111,8 @@ def test_gradients_are_those_of_the_likelihood():
 @pytest.fixture(scope="module")
 def tagger(spark):
     docs = queries.read_documents(spark, data_folder("sf0.01"))
-    return fit_tagger(planted_examples(docs.where("doc_id % 5 > 0")))
+    training = docs.where("doc_id % 5 > 0")
+    return fit_tagger(planted_examples(training), training)
 
 
 def found_in(text, tagger):
@@ -132,18 +148,66 @@ def test_values_without_capitals_are_found_when_announced_or_repeated(tagger, te
 def test_plants_in_held_out_texts_are_found_and_skip_edges_are_why(tagger):
     rows = generated("documents", "doc_id", "text")
     texts, planted = zip(*(plant(text) for doc_id, text in rows if doc_id % 5 == 0))
-    wanted = {(number, *span[:3]) for number, spans in enumerate(planted) for span in spans}
+    wanted = {(n, *s[:3]) for n, spans in enumerate(planted) for s in spans if s.kind != UNSURE}
 
     def tagged(field):
-        found = enumerate(spans_of(pa.array(texts), field, 0.6))
+        found = enumerate(spans_of(pa.array(texts), replace(tagger, field=field), 0.6))
         return {(n, *s[:3]) for n, spans in found for s in spans if s.kind not in PATTERN_KINDS}
 
-    found = tagged(tagger)
+    field, found = tagger.field, tagged(tagger.field)
     assert len(found & wanted) >= 0.9 * max(len(found), len(wanted))
-    chain_only = RandomField(tagger.unary, tagger.binary * (np.arange(5) < 3)[:, None, None])
+    chain_only = RandomField(field.unary, field.binary * (np.arange(5) < 3)[:, None, None])
     assert len(tagged(chain_only) & wanted) < 0.5 * len(wanted)
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Her name is not known, and it is not needed.",
+        "The key is that nobody knows that.",
+        "The token is valid until the account is closed, and the author is unknown.",
+        "From*** from*** edstre$$$ with%%% Erin&&& Thedble### with. " * 200,
+        "Envertz " * 500,
+    ],
+    ids=["name", "key", "other cues", "signs", "one word"],
+)
+def test_cues_before_ordinary_words_and_junk_are_left_alone(tagger, text):
+    assert found_in(text, tagger) == []
+
+
+def test_a_well_known_given_name_announces_a_person(tagger):
+    names = [("person", "Maria Gonzalez"), ("person", "John Smith")]
+    assert found_in("Maria Gonzalez met John Smith in Boston.", tagger) == names
+
+
+def test_precision_and_recall_on_texts_that_the_generator_did_not_make(tagger):
+    """Hand-written sentences, whose data is in brackets, go into Python's language reference."""
+    texts, wanted = [], set()
+    for number, manual in enumerate(sorted(topics.values())):
+        text = manual[: len(manual) // 2] + "\n\n"
+        for place, part in enumerate(re.split(r"[][]", HAND_WRITTEN[number % len(HAND_WRITTEN)])):
+            wanted |= {(number, len(text), len(text + part))} if place % 2 else set()
+            text += part
+        texts.append(text + "\n\n" + manual[len(manual) // 2 :])
+    spans = enumerate(spans_of(pa.array(texts), tagger, 0.6))
+    found = {(n, s.start, s.end) for n, own in spans for s in own if s.kind not in PATTERN_KINDS}
+    precision, recall = (len(found & wanted) / len(side) for side in (found, wanted))
+    print(f"precision {precision:.3f} of {len(found)}, recall {recall:.3f} of {len(wanted)}")
+    assert precision >= 0.8 and recall >= 0.8
+
+
+def test_a_long_text_gets_no_more_spans_than_its_parts(tagger):
+    texts = [text for (text,) in generated("documents", "text")]
+    apart = sum(map(len, spans_of(pa.array(texts), tagger, 0.6)))
+    assert len(found_in("\n\n".join(texts), tagger)) == apart
+
+
+def test_examples_hold_their_whole_text(spark):
+    words = [f"w{number}w" for number in range(5000)]
+    example = planted_examples(documents(spark, [(1, " ".join(words))])).first()
+    assert re.findall(r"(?<!\S)w[0-9]+w(?!\S)", example.text) == words and example.spans
+
+
 def test_redaction(spark, tagger):
     text = "é ann@example.com or +1 (555) 010-0199, password: hunter2x9 then again hunter2x9 here"
     row = find_personal_data(documents(spark, [(1, text)]), tagger, redact=True).first()
@@ -160,14 +224,14 @@ def test_odd_rows_and_an_empty_table(spark):
 
 
 def test_the_query_keeps_every_match_and_leaves_clean_documents_alone(spark):
-    texts, false_alarms = dict(generated("documents", "doc_id", "text")), 0
-    rows = queries.personal_data_spans(spark, data_folder("sf0.01")).collect()
+    texts = dict(generated("documents", "doc_id", "text", scale="sf0.1"))
+    rows = queries.personal_data_spans(spark, data_folder("sf0.1")).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for doc_id, *counts, checksum, spans in rows:
         base = plain_spans(texts[doc_id])
         listing = ",".join(f"{kind}:{start}:{end}" for kind, start, end in base)
         assert counts == [sum(span[0] == kind for span in base) for kind in PLAIN]
         assert checksum == hashlib.sha256(listing.encode()).hexdigest()
-        assert spans.startswith(listing)
-        false_alarms += spans != listing and "token" not in texts[doc_id].lower()
-    assert false_alarms <= len(rows) / 200
+        secrets = re.finditer('(?i)token = "([0-9a-f]{40})"', texts[doc_id])
+        free = [m.span(1) for m in secrets if not any(m.start() < s < m.end() for _, s, _ in base)]
+        assert spans == ",".join([listing, *(f"secret:{s}:{e}" for s, e in free)]).lstrip(",")
