@@ -10,7 +10,7 @@ shares of the third, and two bits for each of 256 buckets.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -19,11 +19,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coterie.llm.arrays import mix, owners_of, to_bytes
-from coterie.llm.tasks import annotate, apply_to_text, ship_package
+from coterie.llm.arrays import mix, to_bytes
+from coterie.llm.tasks import (
+    Columns,
+    Kept,
+    annotate,
+    apply_to_text,
+    map_slices,
+    ship_package,
+    whole_text,
+)
 
 BUCKETS = 256
 WINDOW = 5
+# Triplets are counted for so many bytes at a time, which keeps the work in the processor's cache.
+BLOCK_BYTES = 1 << 16
 # Each triplet is the newest byte of the window with two older ones, and has a hash of its own.
 OLDER_PAIRS = list(combinations(range(WINDOW - 1), 2))
 MULTIPLIERS = mix(np.arange(1, len(OLDER_PAIRS) + 1, dtype=np.uint64)).astype(np.uint32) | 1
@@ -46,11 +56,34 @@ def fingerprint_documents(docs: DataFrame, *, keep: Sequence[str] = ("doc_id",))
 
     Equal texts have equal fingerprints; null counts as empty, which has a digest like any text.
     Rows are independent, so repeated rows and null ids pass through and an empty table stays empty.
-    Other columns are ignored. Nothing is shuffled.
+    Other columns are ignored. Nothing is shuffled, and a task needs about 5 times the memory of its
+    longest text.
     """
     return annotate(docs, keep, "fingerprint string", lambda texts: [digests_of(texts)])
 
 
+def compare_texts(
+    rows: DataFrame, others: Sequence[str], *, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Compare each row's ``text`` with its column ``<other>_text`` for each name in ``others``.
+
+    Returns the columns ``keep``, ``fingerprint``, each ``<other>_fingerprint`` and each
+    ``near_<other>``, their :func:`likeness`. Odd rows fare as in :func:`fingerprint_documents`.
+    """
+    fields = ["fingerprint string", *(f"{other}_fingerprint string" for other in others)]
+    fields += [f"near_{other} double" for other in others]
+    versions = (whole_text(f"{other}_text") for other in others)
+    kept = Kept.of(rows, keep, ", ".join(fields), *versions)
+
+    def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for text, *columns in (part.columns for part in parts):
+            own, *digests = map(digests_of, [text, *columns[len(keep) :]])
+            scores = (1 - differences(own, other).to_numpy() / MAX_DIFFERENCE for other in digests)
+            yield *columns[: len(keep)], own, *digests, *scores
+
+    return kept.named(map_slices(kept.rows, kept.schema, compare))
+
+
 def fingerprint(text: Column | str) -> Column:
     """Return the digest of a text column in hexadecimal, as in :func:`fingerprint_documents`."""
     return apply_to_text(text, "string", digests_of)
@@ -95,17 +128,22 @@ def _bucket_counts(texts: pa.Array) -> np.ndarray:
     # Padding lets the window slide in and out of each text, so even one byte leaves a trace.
     padding = bytes(WINDOW - 1)
     data, offsets = to_bytes(texts, before=padding)
-    stream = np.concatenate([data, np.frombuffer(padding, np.uint8)], dtype=np.uint32)
-    window = [stream[place : place + len(data)] for place in range(WINDOW)]
-    newest = window[-1] << 16 | 1 << 24
-    first_bucket = owners_of(offsets) * BUCKETS
-    counts = np.zeros(len(texts) * BUCKETS, np.int64)
-    for (older, newer), multiplier in zip(OLDER_PAIRS, MULTIPLIERS):
-        hashed = (newest | window[newer] << 8 | window[older]) * multiplier
-        hashed ^= hashed >> 15
-        hashed *= multiplier
-        counts += np.bincount(first_bucket + (hashed >> 24), minlength=len(counts))
-    return counts.reshape(len(texts), BUCKETS)
+    counts = np.zeros((len(texts), BUCKETS), np.int64)
+    for low in range(0, len(data), BLOCK_BYTES):
+        size = min(BLOCK_BYTES, len(data) - low)
+        stream = np.pad(data[low : low + size + len(padding)], (0, len(padding))).astype(np.uint32)
+        window = [stream[place : place + size] for place in range(WINDOW)]
+        newest = window[-1] << 16 | 1 << 24
+        first, end = np.searchsorted(offsets, [low + 1, low + size]) - [1, 0]
+        inside = np.diff(np.clip(offsets[first : end + 1], low, low + size))
+        first_bucket = np.repeat(np.arange(end - first) * BUCKETS, inside)
+        cells = counts[first:end].ravel()
+        for (older, newer), multiplier in zip(OLDER_PAIRS, MULTIPLIERS):
+            hashed = (newest | window[newer] << 8 | window[older]) * multiplier
+            hashed ^= hashed >> 15
+            hashed *= multiplier
+            cells += np.bincount(first_bucket + (hashed >> 24), minlength=len(cells))
+    return counts
 
 
 def _parsed(digests: pa.Array) -> tuple[np.ndarray, np.ndarray]:

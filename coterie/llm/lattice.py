@@ -1,7 +1,9 @@
 """All ways to cut texts into pieces, weighted by their probability.
 
-No piece spans two words, so the lattice of a text is a chain of the lattices of its words, and a
-batch needs only one lattice for each distinct word.
+A text is cut into words between any two bytes that no piece has side by side. Its lattice is then a
+chain of the lattices of its words, and a batch needs only one lattice for each distinct word. All
+words are worked through together, a byte at a time. One that is still long, such as a gene
+sequence, is taken in blocks, so that no text needs more steps than a block has bytes.
 """
 
 from __future__ import annotations
@@ -12,13 +14,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from coterie.llm.arrays import from_bytes, offsets_of, ranges, to_bytes
+from coterie.llm.arrays import from_bytes, offsets_of, owners_of, ranges, to_bytes
 from coterie.llm.vocabulary import Vocabulary
-from coterie.llm.words import SPACE
 
 # No UTF-8 text holds this byte, so no piece matches across it.
 WORD_END = b"\xff"
 NO_EDGE = -1
+# Longer than any piece.
+BLOCK_BYTES = 256
 # A byte-pair model has no frequencies. A piece is given the one that Zipf's law expects at its
 # merge rank, with this offset.
 ZIPF_OFFSET = 10
@@ -52,6 +55,17 @@ class PieceModel:
         counts = np.diff(offsets).take(deepest)
         return matches.take(ranges(offsets.take(deepest), counts)), counts
 
+    def joins(self, data: np.ndarray) -> np.ndarray:
+        """Tell for each byte but the last whether some piece has it just before the next."""
+        return self._neighbours.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+
+    @cached_property
+    def _neighbours(self) -> np.ndarray:
+        table = np.zeros(1 << 16, bool)
+        pieces = map(str.encode, self.vocabulary.pieces)
+        table[list({a << 8 | b for piece in pieces for a, b in pairwise(piece)})] = True
+        return table
+
     @cached_property
     def _trie(self) -> tuple[np.ndarray, ...]:
         """Children by byte, where each node's row of them starts, and the pieces on its path.
@@ -87,14 +101,18 @@ class Lattice:
     def __init__(self, model: PieceModel, texts: pa.Array) -> None:
         spelled = [text and b" " + text for text in texts.cast(pa.large_binary()).to_pylist()]
         data, self.offsets = to_bytes(pa.array(spelled, pa.large_binary()))
-        is_space = data == SPACE
         is_border = np.zeros(len(data) + 1, bool)
-        is_border[1:-1] = is_space[1:] > is_space[:-1]
+        is_border[1:-1] = ~model.joins(data)
         is_border[self.offsets] = True
         borders = np.flatnonzero(is_border)
         words = from_bytes(data, borders).dictionary_encode()
-        self._word_starts = borders[:-1]
-        self._word_edges = self._build(model, words.dictionary).take(words.indices.to_numpy())
+        first_edges, origins = self._build(model, words.dictionary)
+        origins, lengths = origins.take(words.indices.to_numpy()), np.diff(borders)
+        is_long = lengths > BLOCK_BYTES
+        self._word_starts = borders[:-1][~is_long]
+        self._word_edges = first_edges.take(origins[~is_long])
+        self._long_places = ranges(borders[:-1][is_long], lengths[is_long])
+        self._long_edges = first_edges.take(ranges(origins[is_long], lengths[is_long]))
 
     def siblings(self, edge: int) -> range:
         """Return the edges that start where ``edge`` does, itself among them."""
@@ -110,37 +128,48 @@ class Lattice:
         for start, edges in zip(self.offsets, beginnings):
             if len(edges):
                 taken[start + offsets_of(self._lengths[edges])[:-1]] = edges
-        places, edges = self._word_starts, self._word_edges.copy()
-        while len(places):
-            walkers, rest, trying = np.arange(len(places)), draws.take(places), edges
+
+        def choose(places: np.ndarray, first_edges: np.ndarray) -> np.ndarray:
+            edges, trying = first_edges.copy(), first_edges
+            walkers, rest = np.arange(len(places)), draws.take(places)
             while len(walkers):
                 rest -= self._shares.take(trying)
                 on = np.flatnonzero(rest >= 0)
                 walkers, rest, trying = walkers.take(on), rest.take(on), trying.take(on) + 1
                 edges[walkers] = trying
             given = taken.take(places)
-            taken[places] = edges = np.where(given == NO_EDGE, edges, given)
+            return np.where(given == NO_EDGE, edges, given)
+
+        places, edges = self._word_starts, self._word_edges
+        while len(places):
+            taken[places] = edges = choose(places, edges)
             following = self._following.take(edges)
             on = np.flatnonzero(following != NO_EDGE)
             places, edges = places.take(on) + self._lengths.take(edges.take(on)), following.take(on)
+        # In a long word every byte chooses an edge, before it is known which the path comes to.
+        edges = choose(self._long_places, self._long_edges)
+        visited = _visited(self._lengths.take(edges))
+        taken[self._long_places.take(visited)] = edges.take(visited)
         places = np.flatnonzero(taken != NO_EDGE)
         return np.split(taken.take(places), np.searchsorted(places, self.offsets[1:-1]))
 
-    def _build(self, model: PieceModel, words: pa.Array) -> np.ndarray:
-        """Lay out and weigh the edges of distinct words. Return the first edge of each."""
+    def _build(self, model: PieceModel, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Weigh the edges of distinct words. Return each byte's first edge, and the word starts."""
         data, offsets = to_bytes(words, after=WORD_END)
-        # Nodes are ordered by their distance from the word's end, so each distance is one slice.
-        distances = np.repeat(offsets[1:] - 1, np.diff(offsets)) - np.arange(len(data))
+        # Nodes are ordered by their distance from their block's end, so each distance is one slice.
+        distances = np.repeat(offsets[1:] - 2, np.diff(offsets)) - np.arange(len(data))
+        distances = (np.fmod(distances, BLOCK_BYTES) + 1).astype(np.uint16)
         per_distance = np.bincount(distances)
-        narrow = distances.astype(np.min_scalar_type(len(per_distance)))
-        nodes = np.argsort(narrow, kind="stable")[len(words) :]
+        nodes = np.argsort(distances, kind="stable")[len(words) :]
 
         self.pieces, counts = model.pieces_at(data, nodes)
         self._node_edges = first = offsets_of(counts)
         self._lengths = model.lengths.take(self.pieces)
         targets = np.repeat(nodes, counts) + self._lengths
         self.log_probs = model.log_weights.take(self.pieces)
-        log_weight_to_end = np.zeros(len(data))
+        first_at, counts_at = np.full((2, len(data)), NO_EDGE, np.int32)
+        first_at[nodes], counts_at[nodes] = first[:-1], counts
+        log_weight_to_end = self._weigh_block_starts(offsets, first_at, counts_at)
         for low, high in pairwise(offsets_of(per_distance[1:]).tolist()):
             edges = slice(first[low], first[high])
             self.log_probs[edges] += log_weight_to_end.take(targets[edges])
@@ -151,7 +180,51 @@ class Lattice:
         # The last edge of a node takes whatever rounding has left over.
         self._shares[first[1:] - 1] = np.inf
 
-        first_at = np.full(len(data), NO_EDGE, np.int32)
-        first_at[nodes] = first[:-1]
         self._following = first_at.take(targets)
-        return first_at.take(offsets[:-1])
+        return first_at, offsets[:-1]
+
+    def _weigh_block_starts(
+        self, offsets: np.ndarray, first_at: np.ndarray, counts_at: np.ndarray
+    ) -> np.ndarray:
+        """Return the log weight of all paths to the word's end, where an edge can enter a block.
+
+        Blocks are counted from the end. Each is first summed up on its own, as the weight of the
+        paths from each of its entries to each entry of the next. These small matrices are chained.
+        """
+        log_weights, per_word = np.zeros(len(first_at)), (np.diff(offsets) - 2) // BLOCK_BYTES
+        numbers = ranges(np.ones_like(per_word), per_word)
+        starts = np.repeat(offsets[1:] - 1, per_word) - numbers * BLOCK_BYTES
+        if not len(starts):
+            return log_weights
+        longest_edges = first_at.take(starts[:, None] + np.arange(BLOCK_BYTES))
+        reach = int(self._lengths.take(longest_edges).max())
+        # The last few places keep, by their remainder, a log weight and its shares by exit.
+        totals = np.zeros((len(starts), reach))
+        exits = np.tile(np.roll(np.eye(reach), BLOCK_BYTES, axis=0), (len(starts), 1, 1))
+        for place in reversed(range(BLOCK_BYTES)):
+            counts = counts_at.take(starts + place)
+            edges = ranges(first_at.take(starts + place), counts)
+            cells = owners_of(offsets_of(counts)), (place + self._lengths.take(edges)) % reach
+            onward = self.log_probs.take(edges) + totals[cells]
+            total = np.logaddexp.reduceat(onward, offsets_of(counts)[:-1])
+            shares = np.zeros_like(totals)
+            shares[cells] = np.exp(onward - total.take(cells[0]))
+            totals[:, place % reach] = total
+            exits[:, place % reach] = (shares[:, None] @ exits)[:, 0]
+        with np.errstate(divide="ignore"):
+            transfers = np.log(exits) + totals[:, :, None]
+        for start, transfer in zip(starts.tolist(), transfers):
+            # Nothing leaves a word's last block but to the end itself, where the log weight is 0.
+            ahead = log_weights[start + BLOCK_BYTES : start + BLOCK_BYTES + reach]
+            entries = np.logaddexp.reduce(transfer[:, : len(ahead)] + ahead, axis=1)
+            log_weights[start : start + reach] = entries
+        return log_weights
+
+
+def _visited(steps: np.ndarray) -> np.ndarray:
+    """Return the places reached from 0 by each place's step. Each pass doubles the steps taken."""
+    jumps = np.append(np.arange(len(steps)) + steps, len(steps))
+    visited = np.zeros(1, np.int64)
+    while visited[-1] < len(steps):
+        visited, jumps = np.concatenate([visited, jumps.take(visited)]), jumps.take(jumps)
+    return visited[visited < len(steps)]

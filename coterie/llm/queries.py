@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from coterie.llm.alignment import align_tokens
 from coterie.llm.contamination import find_contamination
 from coterie.llm.exact_duplicates import find_exact_duplicates
-from coterie.llm.fingerprints import fingerprint_documents
+from coterie.llm.fingerprints import compare_texts, fingerprint_documents
 from coterie.llm.language_model import fit_language_model, score_texts
 from coterie.llm.link_index import index_links
 from coterie.llm.mixing import Mix, plan_mix
@@ -27,6 +27,7 @@ from coterie.llm.personal_data import find_personal_data, fit_tagger, planted_ex
 from coterie.llm.repeats import remove_repeats
 from coterie.llm.segmentations import sample_segmentations
 from coterie.llm.spelling import group_spellings, word_occurrences
+from coterie.llm.succession import with_next_text
 from coterie.llm.token_counts import count_tokens
 from coterie.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
@@ -55,6 +56,12 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return fingerprint_documents(read_documents(spark, folder))
 
 
+def likeness_to_next(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare each document with that of the next id, to find versions stored side by side."""
+    pairs = with_next_text(read_documents(spark, folder))
+    return compare_texts(pairs, ["next"], keep=["doc_id", "next_id"])
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that share three quarters of their five-word shingles."""
     return find_near_duplicates(read_documents(spark, folder))
@@ -81,7 +88,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """List each document's personal data, and count and checksum what the patterns found."""
     docs = read_documents(spark, folder)
-    found = find_personal_data(docs, fit_tagger(planted_examples(docs)))
+    found = find_personal_data(docs, fit_tagger(planted_examples(docs), docs))
     listing = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
     return found.selectExpr(
         "doc_id",

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # A struct of two integers, as a broadcast table holds it: once as the key and once as a value.
 ROW_KEY_BYTES = 64
+# More copies of one row than this are spread over several tasks.
+COPIES_PER_TASK = 64
 
 
 def row_key(*columns: Column | str) -> Column:
@@ -29,3 +31,27 @@ def one_per_group(rows: DataFrame, is_grouped: str, group: str, choice: str) ->
     alone = rows.where(f"NOT ({is_grouped})").select("row")
     chosen = rows.where(is_grouped).groupBy(F.expr(group)).agg(F.expr(f"{choice} AS chosen"))
     return alone.union(chosen.select("chosen")).select("row.*")
+
+
+def number_copies(docs: DataFrame) -> DataFrame:
+    """Return ``doc_id, content, copy, text`` for each row; the first three are a unique key.
+
+    ``content`` is a hash that tells apart different texts of one id, and ``copy`` counts the rows
+    with the same id and text from 0. Nulls are values like any other, other columns are ignored,
+    and an empty table stays empty. Copies are counted before they are shuffled.
+    """
+    counted = docs.groupBy("doc_id", "text").agg(F.expr("count(*) AS copies"))
+    is_few = F.col("copies") <= COPIES_PER_TASK
+    firsts = f"explode(sequence(0L, copies - 1, {COPIES_PER_TASK})) AS first"
+    spread = counted.where(~is_few).selectExpr("*", firsts).repartition("doc_id", "first")
+    return (
+        counted.where(is_few)
+        .selectExpr("*", "0L AS first")
+        .union(spread)
+        .selectExpr(
+            "doc_id",
+            "xxhash64(text) AS content",
+            f"explode(sequence(first, least(first + {COPIES_PER_TASK}, copies) - 1)) AS copy",
+            "text",
+        )
+    )

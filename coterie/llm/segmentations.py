@@ -17,11 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from coterie.llm.arrays import from_bytes, from_lists, offsets_of, to_bytes, to_lists
 from coterie.llm.lattice import Lattice, PieceModel
-from coterie.llm.tasks import Columns, map_slices, ship_package, whole_text
+from coterie.llm.tasks import Columns, Kept, map_slices, ship_package
 from coterie.llm.vocabulary import Vocabulary
 
 SAMPLE_FIELDS = (
@@ -54,23 +53,24 @@ def sample_segmentations(
     The draws depend on ``seed`` and the row's ``key`` alone, so reruns and repeated rows agree,
     and a null key is a key like any other. A null or empty text has one segmentation, without ids.
     Texts of any length are encoded whole, other columns are ignored, an empty table stays empty,
-    and nothing is shuffled. See :meth:`Vocabulary.load` for the model.
+    and nothing is shuffled. A task needs about 70 times the memory of its longest text, or 300
+    times if no word recurs in it. See :meth:`Vocabulary.load` for the model.
     """
     if samples < 1:
         raise ValueError("samples must be at least 1")
     context = docs.sparkSession.sparkContext
     model = context.broadcast(PieceModel(Vocabulary.load(model_path), sharpness))
-    rows = docs.select(whole_text().alias("text"), F.xxhash64(F.lit(seed), *key), *key)
-    schema = StructType(rows.schema.fields[2:] + StructType.fromDDL(SAMPLE_FIELDS).fields)
+    kept = Kept.of(docs, key, SAMPLE_FIELDS)
+    rows = kept.rows.withColumn("seed", F.xxhash64(F.lit(seed), *kept.rows.columns[1:]))
 
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for texts, seeds, *keys in (part.columns for part in parts):
+        for texts, *keys, seeds in (part.columns for part in parts):
             owners, numbers, ids, *scores = sample_paths(model.value, texts, seeds, samples)
             decoded = decode_ids(model.value.vocabulary, ids)
             intact = [text == back for text, back in zip(texts.take(owners).to_pylist(), decoded)]
             yield *(column.take(owners) for column in keys), numbers, ids, *scores, intact
 
-    return map_slices(rows, schema, encode, LATTICE_SLICE_BYTES)
+    return kept.named(map_slices(rows, kept.schema, encode, LATTICE_SLICE_BYTES))
 
 
 def decode_pieces(ids: Column | str, model_path: str | None = None) -> Column:

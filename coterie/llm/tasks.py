@@ -55,7 +55,7 @@ class Kept:
     """Columns that pass through a task under neutral names, so that any of them can be kept.
 
     Attributes:
-        rows: The whole ``text``, and then the kept columns.
+        rows: The whole ``text``, the kept columns, and any further inputs of the task.
         names: The names that these columns get back.
         fields: The names and types of the result's other columns.
     """
@@ -65,11 +65,12 @@ class Kept:
     fields: str
 
     @classmethod
-    def of(cls, docs: DataFrame, names: Sequence[str], fields: str) -> Kept:
+    def of(cls, docs: DataFrame, names: Sequence[str], fields: str, *inputs: Column) -> Kept:
         """Keep the columns ``names``, which must differ from those of ``fields``."""
         refuse_clashes(names, StructType.fromDDL(fields).names)
         neutral = (quoted(name).alias(f"kept{place}") for place, name in enumerate(names))
-        return cls(docs.select(whole_text().alias("text"), *neutral), names, fields)
+        further = (column.alias(f"input{place}") for place, column in enumerate(inputs))
+        return cls(docs.select(whole_text().alias("text"), *neutral, *further), names, fields)
 
     @property
     def schema(self) -> StructType:
@@ -78,7 +79,8 @@ class Kept:
 
     def schema_with(self, fields: str) -> StructType:
         """Return the schema of the kept columns followed by ``fields``."""
-        return StructType(self.rows.schema.fields[1:] + StructType.fromDDL(fields).fields)
+        kept = self.rows.schema.fields[1 : 1 + len(self.names)]
+        return StructType(kept + StructType.fromDDL(fields).fields)
 
     def named(self, result: DataFrame) -> DataFrame:
         """Give the kept columns of ``result`` their names back."""

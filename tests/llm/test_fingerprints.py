@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -15,7 +16,7 @@ from tests.llm.corpora import documents, generated, odd_documents, odd_rows
 from tests.support import assert_rows, data_folder, frame
 
 
-def plain_body(text):
+def plain_digest(text):
     data, counts = bytes(4) + text.encode() + bytes(4), [0] * 256
     for start in range(len(data) - 4):
         for (older, newer), factor in zip(fingerprints.OLDER_PAIRS, fingerprints.MULTIPLIERS):
@@ -24,17 +25,56 @@ def plain_body(text):
             counts[(hashed ^ hashed >> 15) * int(factor) % 2**32 >> 24] += 1
     quartiles = [sorted(counts)[place] for place in (63, 127, 191)]
     codes = "".join(str(sum(count > quartile for quartile in quartiles)) for count in counts)
-    return f"{int(codes, 4):0128x}"
+    checksum = sum(n * int(weight) for n, weight in zip(counts, fingerprints.CHECKSUM_WEIGHTS))
+    header = [checksum % 2**64 >> 56, int(math.log(len(text.encode()) + 1, 1.3))]
+    header += [16 * quartile // max(quartiles[2], 16) for quartile in quartiles[:2]]
+    return f"{bytes(header).hex()}{int(codes, 4):0128x}"
+
+
+def plain_likeness(first, second):
+    left, right = bytes.fromhex(first), bytes.fromhex(second)
+    difference = int(left[0] != right[0])
+    for a, b in zip(left[1:4], right[1:4]):
+        difference += abs(a - b) if abs(a - b) <= 1 else 12 * (abs(a - b) - 1)
+    for a, b in zip(left[4:], right[4:]):
+        steps = [abs(a // weight % 4 - b // weight % 4) for weight in (1, 4, 16, 64)]
+        difference += sum(6 if step == 3 else step for step in steps)
+    return 1 - min(difference, 512) / 512
 
 
 @settings(deadline=None, max_examples=40)
 @given(st.lists(st.text(max_size=200), min_size=1, max_size=4))
 def test_a_digest_holds_the_quartiles_of_its_own_text_alone(texts):
     digests = digests_of(pa.array(texts)).to_pylist()
-    assert [digest[8:] for digest in digests] == list(map(plain_body, texts))
+    assert digests == list(map(plain_digest, texts))
     assert digests == [digests_of(pa.array([text]))[0].as_py() for text in texts]
 
 
+def test_texts_that_span_blocks_are_counted_whole(monkeypatch):
+    monkeypatch.setattr(fingerprints, "BLOCK_BYTES", 7)
+    texts = ["", "abc", "", "a longer text with é and 😀 in it", "x", "0123456789"]
+    assert digests_of(pa.array(texts)).to_pylist() == list(map(plain_digest, texts))
+
+
+def test_each_document_is_compared_with_the_next(spark):
+    ids, texts = zip(*sorted(generated("documents", "doc_id", "text", scale="sf0.001")))
+    digests = digests_of(pa.array(texts)).to_pylist()
+    pairs = zip(ids, ids[1:] + ids[:1], digests, digests[1:] + digests[:1])
+    expected = [(*row, plain_likeness(*row[2:])) for row in pairs]
+    assert_rows(queries.likeness_to_next(spark, data_folder("sf0.001")), expected)
+
+
+def test_versions_of_a_text_are_compared_like_the_plain_version_does(spark):
+    texts = [text[:800] for (text,) in generated("documents", "text")[:20]] + ["a", ""]
+    rows = [(n, t, t[:600] + t[:150], t[: 40 * n] or None) for n, t in enumerate(texts)]
+    expected = []
+    for number, *versions in rows:
+        own, *others = (plain_digest(text or "") for text in versions)
+        expected.append((number, own, *others, *(plain_likeness(own, other) for other in others)))
+    versions = frame(spark, rows, "doc_id bigint, text string, edited_text string, cut_text string")
+    assert_rows(fingerprints.compare_texts(versions, ["edited", "cut"]), expected)
+
+
 def test_the_difference_grows_with_the_edit():
     rng = random.Random(3)
     texts = [text for (text,) in generated("documents", "text") if len(text) > 500][:200]

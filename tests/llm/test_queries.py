@@ -11,6 +11,9 @@ from tests.support import assert_rows, data_folder, plan_text, recorded_plans
 COLUMNS = {
     "token_counts": "n_bytes bigint, n_tokens bigint, over_limit boolean",
     "document_fingerprints": "fingerprint string",
+    "likeness_to_next": (
+        "next_id bigint, fingerprint string, next_fingerprint string, near_next double"
+    ),
     "near_duplicate_groups": "n_shingles bigint, component_id bigint, kept boolean",
     "sampled_segmentations": (
         "sample int, ids array<int>, log_prob double, log_inclusion double, round_trip boolean"

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import base64
 import math
+import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -16,7 +19,7 @@ from coterie.llm import decode_pieces, queries, sample_segmentations
 from coterie.llm.lattice import PieceModel
 from coterie.llm.segmentations import decode_ids, sample_paths
 from coterie.llm.vocabulary import Vocabulary
-from tests.llm.corpora import documents, generated, model_path, odd_documents, odd_rows
+from tests.llm.corpora import documents, generated, model_path, odd_documents, odd_rows, prose
 from tests.support import assert_rows, data_folder, frame
 
 TRIALS = 6000
@@ -91,6 +94,38 @@ def test_a_sample_depends_on_its_seed_and_not_on_its_batch(model):
     assert [row[1:] for row in among if row[0] == 2] != alone
 
 
+def without_blanks(length):
+    rng = random.Random(length)
+    return [
+        base64.b64encode(rng.randbytes(length * 3 // 4)).decode(),
+        "".join(rng.choices("ACGT", k=length)),
+        "".join(prose(rng, length // 4))[:length],
+        "x" * length,
+    ]
+
+
+@pytest.mark.parametrize("length", [256, 257, 513, 1500])
+def test_blocks_change_neither_samples_nor_probabilities(model, monkeypatch, length):
+    texts = [*without_blanks(length), "-" * length + " " * length + "ж" * length]
+    texts += [" ".join(texts), texts[1]]
+    in_blocks = draw(model, texts, 3)
+    monkeypatch.setattr("coterie.llm.lattice.BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(model, "joins", lambda data: np.ones(len(data) - 1, bool))
+    assert_rows(in_blocks, draw(model, texts, 3))
+
+
+def test_a_megabyte_without_blanks_costs_a_few_times_as_much_as_prose(model):
+    def seconds(text):
+        start = time.process_time()
+        _, _, ids, *_ = sample_paths(model, pa.array([text]), pa.array([1]), 2)
+        spent = time.process_time() - start
+        assert ids[0] != ids[1] and decode_ids(model.vocabulary, ids) == [text, text]
+        return spent
+
+    usual = seconds(" ".join(prose(random.Random(0), 150_000, 50_000)))
+    assert max(map(seconds, without_blanks(1_000_000))) < 15 * usual
+
+
 def test_odd_rows_and_an_empty_table(spark):
     encoded = sample_segmentations(odd_documents(spark), model_path())
     decoded = encoded.select("doc_id", "sample", decode_pieces("ids"), "round_trip")
