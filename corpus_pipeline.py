@@ -45,8 +45,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give two sampled segmentations of each row; a null or empty text has one, without ids."""
-    return llm.sample_segmentations(docs)
+    """Give two sampled segmentations of each row, keyed by ``doc_id, content, copy, sample``.
+
+    Repeated rows are numbered by ``copy`` and drawn independently. The rows of each ``sample``, 0
+    and 1, are one epoch: the whole mix, or one and a half times the words that reached the mixing.
+    A null or empty text has a single segmentation, without ids. Other columns are left out.
+    """
+    return llm.sample_segmentations(llm.number_copies(docs), key=["doc_id", "content", "copy"])
 
 
 STAGES = [

@@ -27,7 +27,7 @@ from coterie.operators.components import component_labels
 from coterie.operators.graph import Graph
 from coterie.operators.state import label_ends, relabel
 from coterie.plans.joins import lookup, lookup_counted, lookup_ends
-from coterie.plans.scratch import Saved, save
+from coterie.plans.scratch import Saved, save, temporary_tables
 
 
 @dataclass(frozen=True)
@@ -118,7 +118,10 @@ def _rows_and_groups(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame
         )
     )
     sets = save(distinct.withColumn("id", F.monotonically_increasing_id()), "sets").rows
-    members = _labelled(sets, _components(texts, sets, similarity)).selectExpr(
+    with temporary_tables(docs.sparkSession) as keep:
+        found = _components(texts, sets, similarity)
+        components = [keep(save(labels, "components")).rows for labels in found]
+    members = _labelled(sets, components).selectExpr(
         "digest", "component AS group", "first_id", "copies"
     )
     groups = members.groupBy("group").agg(

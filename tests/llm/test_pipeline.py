@@ -40,6 +40,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(taken) == set(range(110, 400)) | set(copies)
     assert all(count == 2 for number, count in taken.items() if number % 4 == 0)
     assert sum(len(words_of(texts[number])) for number in taken.elements()) == 1.5 * 300 * 80
+    assert Counter(row.doc_id for row in encoded if row.sample == 1) == taken
+    assert len({row[:4] for row in encoded}) == len(encoded) == 2 * taken.total()
+    assert len({tuple(row.ids) for row in encoded}) == len(encoded)
     assert len(scratch._own_tables - before) == 1
 
 
@@ -48,6 +51,8 @@ def test_odd_rows(large_scale_spark, tmp_path):
     encoded = corpus_pipeline.run(large_scale_spark, folder)
     survivors = [(doc_id, True) for doc_id in (1, 6, 7, 8, 2**62, -(2**63))]
     assert_rows(encoded.select("doc_id", "round_trip").distinct(), survivors)
+    keys = encoded.select("doc_id", "content", "copy", "sample").collect()
+    assert len(set(keys)) == len(keys)
 
 
 def test_an_empty_table(spark, tmp_path):
