@@ -45,8 +45,10 @@ OPEN, CONTESTED, REPEATED = range(3)
 # So much text is rewritten together, and brings about one new symbol for so many of its bytes.
 BUNDLE_BYTES = 8 << 20
 BYTES_PER_SYMBOL = 12
-# A task compares this many contested windows among themselves before the shuffle.
+# A task compares this many contested windows among themselves before the shuffle, and spells out
+# the words of this many at a time.
 WINDOWS_PER_BUNDLE = 100_000
+WINDOWS_PER_STEP = 10_000
 
 
 def remove_repeats(docs: DataFrame, *, window: int = 20, keep_spacing: bool = True) -> DataFrame:
@@ -132,8 +134,8 @@ def _contested_windows(part: pa.RecordBatch, window: int) -> Iterator[pa.Table]:
     words = split_words(part["text"], VERBATIM)
     strings, every = words.strings(), arrays.ranges(*_unpack(part["contested"], words))
     keys = arrays.span_hashes(words.hashes, every, every + window).view(np.int64)
-    for low in range(0, len(every), WINDOWS_PER_BUNDLE):
-        starts = every[low : low + WINDOWS_PER_BUNDLE]
+    for low in range(0, len(every), WINDOWS_PER_STEP):
+        starts = every[low : low + WINDOWS_PER_STEP]
         spelled = strings.take((starts[:, None] + np.arange(window)).ravel())
         lists = arrays.to_lists(spelled, window * np.arange(len(starts) + 1))
         owners = np.searchsorted(words.offsets, starts, "right") - 1
