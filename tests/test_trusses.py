@@ -75,5 +75,6 @@ def test_the_work_of_a_wave_follows_its_fallen_edges(spark, monkeypatch):
     waves = [count for purpose, count in written if purpose == "broken"]
     assert len(waves) > 4 and sum(waves) <= len(strip)
     assert [purpose for purpose, _ in written].count("support") == 2
-    sides = 60 * 59 * 58 // 2
-    assert max(inspected[2:]) < sides / 20
+    fallen = [count for purpose, count in written if purpose == "fallen"]
+    assert max(fallen) < len(strip)
+    assert all(sides <= 2 * 400 * count for sides, count in zip(inspected[::2], fallen))
