@@ -41,6 +41,9 @@ LOW_BYTES = 6
 # A bucket holds so many keys of the tail. It is copied for every so many that are asked of it.
 TAIL_BUCKET_KEYS = 50_000
 ASKED_BUCKET_KEYS = 2_000_000
+# Stored questions that outnumber the tail are answered in up to so many batches. Each shuffles the
+# tail again, but only one batch's shuffles are on disk at a time.
+MAX_BATCHES = 3
 
 
 class Reading(NamedTuple):
@@ -184,23 +187,27 @@ class KeyTable:
         for turn in range(passes):
             due = kept.rows.where(f"{passes} = 1 OR pmod(xxhash64(text), {passes}) = {turn}")
             with short_lived_shuffles(spark), temporary_tables(spark) as retain:
-                results = self._ask(replace(kept, rows=due), head, reader)
-                finished.append(retain(save(results, "results")))
+                for results in self._ask(replace(kept, rows=due), head, reader):
+                    finished.append(retain(save(results, "results")))
         return kept.named(read_together(finished))
 
-    def _ask(self, kept: Kept, head: Broadcast, reader: Reader) -> DataFrame:
+    def _ask(self, kept: Kept, head: Broadcast, reader: Reader) -> Iterator[DataFrame]:
+        """Store the questions of all rows, and yield the finished rows of each batch of bundles."""
         stored = kept.schema_with(
             f"{reader.note_fields}, totals array<double>, {parcels.ADDRESS_FIELDS}, "
             "low binary, high array<smallint>, slots binary, repeats binary"
         )
         questions = partial(_questions, head, reader, self._buckets, stored.names)
-        asked = "coalesce(sum(array_size(high)), 0)"
-        bundles = save(tasks.map_slices(kept.rows, stored, questions), "questions", asked=asked)
-        is_home = F.col("bucket") == parcels.HOME
-        answers = self._answers(bundles.rows.where(~is_home), bundles.metrics["asked"])
-        waiting = bundles.rows.where(is_home).drop("low", "high")
+        keys = "coalesce(sum(array_size(high)), 0)"
+        bundles = save(tasks.map_slices(kept.rows, stored, questions), "questions", asked=keys)
+        asked, is_home = bundles.metrics["asked"], F.col("bucket") == parcels.HOME
+        batches = min(asked // max(self.tail_size, ASKED_BUCKET_KEYS) + 1, MAX_BATCHES)
         results = partial(_results, reader, len(kept.names))
-        return tasks.map_groups([waiting, answers], ["bundle"], kept.schema, results)
+        for batch in range(batches):
+            due = bundles.rows.where(f"(bundle % {2**32} + bundle DIV {2**32}) % {batches} = {batch}")
+            answers = self._answers(due.where(~is_home), asked // batches)
+            waiting = due.where(is_home).drop("low", "high")
+            yield tasks.map_groups([waiting, answers], ["bundle"], kept.schema, results)
 
     @property
     def _buckets(self) -> int:

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.llm.arrays import GOLDEN, mix
+from coterie.llm.arrays import FIRST_MULTIPLIER, GOLDEN, mix
 from coterie.plans.joins import lookup
 from coterie.plans.scratch import save, temporary_tables
 
@@ -124,4 +124,5 @@ def extendable(chosen: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarr
 
 def joined_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     """Return the key of each sequence from its keys without the last and the first word."""
-    return mix(mix(contexts.view(np.uint64) + GOLDEN) + suffixes.view(np.uint64)).view(np.int64)
+    shifted = contexts.view(np.uint64) * GOLDEN + FIRST_MULTIPLIER
+    return mix(shifted + suffixes.view(np.uint64)).view(np.int64)
