@@ -58,8 +58,8 @@ def align_tokens(
 
     A text has no tokens if it is null or empty, or if either encoding does not give its bytes back,
     as with U+2581 in it. Rows are independent, so repeated rows and null ids pass through and an
-    empty table stays empty. Other columns are ignored. Nothing is shuffled, and a task needs about
-    40 times the memory of its longest text, or 300 times that of its longest run without a blank.
+    empty table stays empty. Other columns are ignored. Nothing is shuffled, and a task holds
+    ``BUNDLE_BYTES`` of text at a time, or one whole text if that is longer.
     """
     pair = docs.sparkSession.sparkContext.broadcast(TokenizerPair.load(a_path, b_path))
     kept = Kept.of(docs, keep, ALIGNMENT_FIELDS)

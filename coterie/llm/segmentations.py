@@ -53,8 +53,8 @@ def sample_segmentations(
     The draws depend on ``seed`` and the row's ``key`` alone, so reruns and repeated rows agree,
     and a null key is a key like any other. A null or empty text has one segmentation, without ids.
     Texts of any length are encoded whole, other columns are ignored, an empty table stays empty,
-    and nothing is shuffled. A task needs about 70 times the memory of its longest text, or 300
-    times if no word recurs in it. See :meth:`Vocabulary.load` for the model.
+    and nothing is shuffled. A task needs about 70 times the memory of its longest text, or some
+    hundred times if no word recurs in it. See :meth:`Vocabulary.load` for the model.
     """
     if samples < 1:
         raise ValueError("samples must be at least 1")
