@@ -217,8 +217,8 @@ class KeyTable:
         """Return the parcels of keys with an array of each value in their place."""
         copies = asked // (self._buckets * ASKED_BUCKET_KEYS) + 1
         sides = [
-            questions.selectExpr(
-                "bundle", "bucket", "parcel", "low", "high", f"pmod(hash(bundle), {copies}) AS copy"
+            questions.select("bundle", "bucket", "parcel", "low", "high").selectExpr(
+                "*", f"pmod(hash(bundle), {copies}) AS copy"
             ),
             self.tail.withColumn("bucket", parcels.bucket_column("key", self._buckets)).selectExpr(
                 "*", f"explode(sequence(0, {copies - 1})) AS copy"
