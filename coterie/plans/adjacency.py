@@ -8,7 +8,9 @@ again. The counted number of vertices decides how:
   also bounds the hubs, as no vertex has more links than there are vertices.
 * Sliced, beyond it. Links are partitioned by the vertex that sends, with each hub salted over as
   many slices as its degree calls for, and the values are shuffled to meet them. Links that end at
-  a hub are cached apart from the others, so that a step reads each link once.
+  a hub are cached apart from the others, so that a step reads each link once. Both caches are
+  filled from one saved table, so neither a step's plan nor the repair of a lost partition carries
+  the joins that made the links.
 """
 
 from __future__ import annotations
@@ -38,12 +40,13 @@ class Adjacency:
         spark = links.sparkSession
         self.compact = may_broadcast(spark, vertex_count, value_bytes)
         self._partitions = partitions_for(spark, link_count)
-        self._hubs: Saved | None = None
+        self._tables: list[Saved] = []
         if self.compact:
             self._parts = [links.repartition(self._partitions, "id")]
         else:
             self._hubs = _find_hubs(links, link_count, self._partitions)
-            sliced = self._slice(links)
+            stored = save(self._slice(links), "links")
+            self._tables, sliced = [self._hubs, stored], stored.rows
             sides = ["NOT to_hub", "to_hub"] if self._hubs.metrics["hubs"] else ["true"]
             self._parts = [
                 sliced.where(side).drop("to_hub").repartition(self._partitions, "neighbor", "slice")
@@ -60,11 +63,11 @@ class Adjacency:
         self.close()
 
     def close(self) -> None:
-        """Free the cached links."""
+        """Free the cached and the saved links."""
         for part in self._parts:
             part.unpersist()
-        if self._hubs:
-            self._hubs.discard()
+        for table in self._tables:
+            table.discard()
 
     def gather(self, values: DataFrame) -> DataFrame:
         """Join each link to ``values``, which has one row for each ``neighbor`` that sends."""

@@ -77,6 +77,14 @@ def plan_text(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Drop all cached blocks and shuffle outputs, as the loss of every executor would."""
+    runtime = spark._jvm.org.apache.spark.SparkEnv.get()
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        runtime.blockManager().master().removeRdd(cached.id(), True)
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+
+
 @contextmanager
 def recorded_plans(spark: SparkSession | None = None) -> Iterator[list[str]]:
     """Collect the plan of every Parquet table written in the block, by any or one session."""

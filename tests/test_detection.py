@@ -34,7 +34,14 @@ from coterie.operators.subcommunities import subcommunities
 from coterie.operators.variants import consensus_communities, consensus_of
 from tests import brute_force as brute
 from tests import sample
-from tests.support import assert_rows, edge_frame, frame, id_frame, membership_frame
+from tests.support import (
+    assert_rows,
+    edge_frame,
+    frame,
+    id_frame,
+    lose_executor_data,
+    membership_frame,
+)
 
 TRIANGLES = [(1, 2), (1, 3), (2, 3), (3, 4), (4, 5), (4, 6), (5, 6)]
 
@@ -94,13 +101,12 @@ def test_row_order_direction_and_partitioning_do_not_matter(spark):
     assert labels_of(moving.labels) == brute.local_moving(brute.matrix_of(sample.EDGES)).labels
 
 
-def test_sweeps_survive_the_loss_of_all_cached_and_shuffled_data(spark):
-    runtime = spark._jvm.org.apache.spark.SparkEnv.get()
+@pytest.mark.parametrize("session", ["spark", "large_scale_spark"])
+def test_sweeps_survive_the_loss_of_all_cached_and_shuffled_data(request, session):
+    spark = request.getfixturevalue(session)
     with Sweeper(LevelGraph.of(Graph(edge_frame(spark, TRIANGLES))), Settings()) as sweeper:
         labels = sweeper.sweep(sweeper.first_labels(), *GATES).rows
-        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-            runtime.blockManager().master().removeRdd(cached.id(), True)
-        runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+        lose_executor_data(spark)
         labels = sweeper.sweep(labels, *GATES).rows
     assert labels_of(labels) == {1: 1, 2: 1, 3: 1, 4: 5, 5: 5, 6: 5}
 

@@ -19,7 +19,14 @@ from coterie.plans.joins import join_in_blocks, lookup
 from coterie.plans.ordering import top_per_group, with_rank, with_total_below
 from coterie.queries import catalog
 from coterie.sources.archives import restore_export, restore_run
-from tests.support import assert_rows, data_folder, frame, plan_text, session_settings
+from tests.support import (
+    assert_rows,
+    data_folder,
+    frame,
+    lose_executor_data,
+    plan_text,
+    session_settings,
+)
 
 # Shrinks Spark's idea of a large partition to the size of the test data.
 TINY_PARTITIONS = {
@@ -80,6 +87,19 @@ def test_a_hub_is_sliced_over_partitions_beyond_the_broadcast_limit(spark, hub_l
     assert max(load for _, load in loads) < LINKS / 4
 
 
+def test_sliced_links_are_rebuilt_without_their_source(spark, hub_links, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_PARTITION_ROWS", LINKS // 8)
+    values = spark.range(LINKS + 2).selectExpr("id AS neighbor", "id % 2 AS label")
+    source = scratch.save(hub_links, "links")
+    with session_settings(spark, {sizing.BROADCAST_SETTING: "1000"}):
+        adjacency = Adjacency(source.rows, vertex_count=LINKS, link_count=LINKS)
+    with adjacency:
+        source.discard()
+        lose_executor_data(spark)
+        summary = adjacency.summarize(values, two_groupings).where("`max(count)` > 1")
+        assert_rows(summary, [(0, LINKS // 6)])
+
+
 def test_a_compact_step_needs_no_shuffle(spark, hub_links):
     values = spark.range(LINKS + 2).selectExpr("id AS neighbor", "id % 2 AS label")
     with Adjacency(hub_links, vertex_count=LINKS, link_count=LINKS) as adjacency:
