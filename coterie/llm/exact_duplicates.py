@@ -1,7 +1,8 @@
 """Finding equal texts by progressive refinement, with Spark's own functions only.
 
 Texts are grouped by length, the groups of several by a hash of their first characters, and only
-what is still grouped then is hashed in full. No step shuffles a text to compare it.
+what is still grouped then is hashed in full. No step shuffles a text to compare it. A text must be
+decoded to be measured, so one scan notes both its length and the hash of its first characters.
 """
 
 from __future__ import annotations
@@ -21,7 +22,11 @@ DIGEST = "unhex(sha2(coalesce(row.text, ''), 256))"
 
 
 def find_exact_duplicates(
-    docs: DataFrame, *, prefix_chars: int = PREFIX_CHARS, carry: Sequence[str] = ()
+    docs: DataFrame,
+    *,
+    prefix_chars: int = PREFIX_CHARS,
+    carry: Sequence[str] = (),
+    checksums: bool = False,
 ) -> DataFrame:
     """Return ``doc_id, keep_id, group_size, kept`` and the columns ``carry`` for each row.
 
@@ -30,23 +35,28 @@ def find_exact_duplicates(
     that share it. Repeated rows each count in ``group_size``. Texts of any length are compared
     whole; ``prefix_chars`` only shifts work between the steps. Other columns are ignored and an
     empty table stays empty.
+
+    With ``checksums`` every text is hashed, once, and its SHA-256 follows as ``text_sha256``. Only
+    the rows that share their length and prefix are grouped by it all the same.
     """
     narrow = docs.select("doc_id", "text", F.struct("doc_id", *carry).alias("shown"))
     digests = _with_suspects(narrow, prefix_chars).selectExpr(
         "row.shown",
-        f"IF({IS_SUSPECT}, {DIGEST}, NULL) AS digest",
+        f"{IS_SUSPECT} AS is_suspect",
+        f"IF({checksums} OR {IS_SUSPECT}, {DIGEST}, NULL) AS digest",
         "struct(row.doc_id, monotonically_increasing_id() AS serial) AS rank",
     )
     rows = save(digests, "digests").rows
-    hashed = rows.where("digest IS NOT NULL")
+    hashed = rows.where("is_suspect")
     groups = hashed.groupBy("digest").agg(F.expr("max(rank) AS best"), F.expr("count(*) AS size"))
-    alone = rows.where("digest IS NULL").selectExpr("*", "rank AS best", "1L AS size")
+    alone = rows.where("NOT is_suspect").selectExpr("*", "rank AS best", "1L AS size")
     return alone.unionByName(lookup(hashed, groups, "digest")).select(
         "rank.doc_id",
         F.expr("best.doc_id AS keep_id"),
         F.expr("size AS group_size"),
         F.expr("rank = best AS kept"),
         *(F.col("shown")[name].alias(name) for name in carry),
+        *([F.expr("lower(hex(digest)) AS text_sha256")] if checksums else []),
     )
 
 

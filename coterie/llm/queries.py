@@ -74,9 +74,7 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for each document which of its exact copies stays, and give its text's checksum."""
-    checksum = "sha2(coalesce(text, ''), 256) AS text_sha256"
-    docs = read_documents(spark, folder).selectExpr("doc_id", "text", checksum)
-    return find_exact_duplicates(docs, carry=["text_sha256"])
+    return find_exact_duplicates(read_documents(spark, folder), checksums=True)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 
 from coterie.llm import drop_exact_duplicates, find_exact_duplicates
 from tests.llm.corpora import assert_passed_through, documents, odd_documents, odd_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_text, recorded_plans
 
 
 def groups_of(rows):
@@ -43,6 +44,15 @@ def test_texts_that_part_at_each_step(spark, prefix_chars):
     assert_rows(found, expected_report(rows))
 
 
+def test_checksums_cover_every_row_and_are_taken_once(spark):
+    with recorded_plans() as plans:
+        found = find_exact_duplicates(odd_documents(spark), checksums=True)
+    texts = [row[1] or "" for group in groups_of(odd_rows()) for row in group]
+    sums = [sha256(text.encode()).hexdigest() for text in texts]
+    assert_rows(found, [(*row, total) for row, total in zip(expected_report(odd_rows()), sums)])
+    assert "\n".join([*plans, plan_text(found)]).count("sha2(") == 1
+
+
 def test_a_third_of_all_rows_are_one_text(large_scale_spark):
     docs = large_scale_spark.range(30_000).selectExpr(
         "id AS doc_id", "IF(id % 3 = 0, 'copied', string(id)) AS text"
