@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coterie.functions.level_text import VERTEX_LINES
-from coterie.plans import scratch, sizing
+from coterie.plans import scratch, sieve, sizing
 from coterie.plans.adjacency import Adjacency
 from coterie.plans.joins import join_in_blocks, lookup
 from coterie.plans.ordering import top_per_group, with_rank, with_total_below
@@ -87,6 +87,24 @@ def test_a_hub_is_sliced_over_partitions_beyond_the_broadcast_limit(spark, hub_l
     assert max(load for _, load in loads) < LINKS / 4
 
 
+# 9000 bytes leave a key 2.7 bits, with which even the best Bloom filter passes 28%.
+@pytest.mark.parametrize(("limit", "passing"), [(10**6, 0.01), (9000, 0.3), (0, 1)])
+def test_a_sieve_passes_its_keys_and_as_few_others_as_its_room_allows(spark, limit, passing):
+    rows = spark.range(200_000).selectExpr("id", "struct(nullif(id, 0) AS a, id % 3 AS b) AS key")
+    with session_settings(spark, {sizing.BROADCAST_SETTING: str(limit)}):
+        made = sieve.Sieve(rows.where("id < 20000").select("key"), 20_000)
+    marked = made.mark(rows, "passes")
+    known, passed = marked.where("passes").selectExpr("count_if(id < 20000)", "count(*)").first()
+    assert known == 20_000 and passed - known <= passing * 180_000
+    assert made.shelf_count * sieve.SHELF_BYTES <= limit
+    assert marked.columns == ["id", "key", "passes"] and "hashpartitioning" not in plan_text(marked)
+
+
+def test_a_sieve_without_keys_passes_nothing(spark):
+    marked = sieve.Sieve(spark.range(0), 0).mark(spark.range(3), "passes")
+    assert_rows(marked, [(0, False), (1, False), (2, False)])
+
+
 def test_sliced_links_are_rebuilt_without_their_source(spark, hub_links, monkeypatch):
     monkeypatch.setattr(sizing, "MAX_PARTITION_ROWS", LINKS // 8)
     values = spark.range(LINKS + 2).selectExpr("id AS neighbor", "id % 2 AS label")
