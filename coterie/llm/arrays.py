@@ -67,6 +67,24 @@ def changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return signed 64-bit hashes in order, and the place that each came from.
+
+    Sorting numbers is several times faster than sorting their places, so the places stand in for
+    the lowest bits. That leaves few hashes out of order, which a merging sort mends in one pass.
+    """
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    places = hashes & ~low_bits
+    places |= np.arange(len(hashes))
+    places.sort()
+    places &= low_bits
+    hashes = hashes.take(places)
+    mended = np.argsort(hashes, kind="stable")
+    moved = np.flatnonzero(mended != np.arange(len(hashes)))
+    hashes[moved], places[moved] = hashes[mended[moved]], places[mended[moved]]
+    return hashes, places
+
+
 def to_bytes(
     strings: pa.Array, before: bytes = b"", after: bytes = b""
 ) -> tuple[np.ndarray, np.ndarray]:

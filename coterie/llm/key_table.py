@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from coterie.llm import parcels, tasks
-from coterie.llm.arrays import changes, from_bytes, from_lists, offsets_of, to_bytes, to_lists
+from coterie.llm.arrays import changes, from_lists, offsets_of, sorted_hashes, to_bytes, to_lists
 from coterie.llm.key_filter import KeyFilter
 from coterie.llm.tasks import Columns, Kept
 from coterie.plans.scratch import read_together, save, short_lived_shuffles, temporary_tables
@@ -41,10 +41,15 @@ LOW_BYTES = 6
 # A bucket holds so many keys of the tail. It is copied for every so many that are asked of it.
 TAIL_BUCKET_KEYS = 50_000
 ASKED_BUCKET_KEYS = 2_000_000
+# A task deals so many keys of the tail to their buckets at once.
+TAIL_BUNDLE_KEYS = 2_000_000
 # Stored questions that outnumber the tail are answered in up to so many batches. Each shuffles the
 # tail again, but only one batch's shuffles are on disk at a time.
 MAX_BATCHES = 3
 
+# The NumPy type of each value column.
+Kinds = dict[str, type]
+
 
 class Reading(NamedTuple):
     """The keys of some texts. Each belongs to a slot, which combines the values of its keys.
@@ -184,28 +189,35 @@ class KeyTable:
             return tasks.annotate(docs, keep, reader.result_fields, at_once)
 
         kept, finished = Kept.of(docs, keep, reader.result_fields), []
+        deal = partial(_tail_parcels, self._buckets)
+        fields = f"bucket int, key binary, {self._value_fields}"
+        tail = save(tasks.map_batches(self.tail, fields, deal), "tail")
         for turn in range(passes):
             due = kept.rows.where(f"{passes} = 1 OR pmod(xxhash64(text), {passes}) = {turn}")
             with short_lived_shuffles(spark), temporary_tables(spark) as retain:
-                for results in self._ask(replace(kept, rows=due), head, reader):
+                for results in self._ask(replace(kept, rows=due), head, tail.rows, reader):
                     finished.append(retain(save(results, "results")))
+        tail.discard()
         return kept.named(read_together(finished))
 
-    def _ask(self, kept: Kept, head: Broadcast, reader: Reader) -> Iterator[DataFrame]:
+    def _ask(
+        self, kept: Kept, head: Broadcast, tail: DataFrame, reader: Reader
+    ) -> Iterator[DataFrame]:
         """Store the questions of all rows, and yield the finished rows of each batch of bundles."""
         stored = kept.schema_with(
             f"{reader.note_fields}, totals array<double>, {parcels.ADDRESS_FIELDS}, "
-            "low binary, high array<smallint>, slots binary, repeats binary"
+            "low binary, high binary, slots binary, repeats binary"
         )
         questions = partial(_questions, head, reader, self._buckets, stored.names)
-        keys = "coalesce(sum(array_size(high)), 0)"
+        keys = f"coalesce(sum(octet_length(low)), 0) DIV {LOW_BYTES}"
         bundles = save(tasks.map_slices(kept.rows, stored, questions), "questions", asked=keys)
         asked, is_home = bundles.metrics["asked"], F.col("bucket") == parcels.HOME
         batches = min(asked // max(self.tail_size, ASKED_BUCKET_KEYS) + 1, MAX_BATCHES)
-        results = partial(_results, reader, len(kept.names))
+        results = partial(_results, reader, len(kept.names), self._value_kinds)
+        batch_of_bundle = F.expr(f"(bundle % {2**32} + bundle DIV {2**32}) % {batches}")
         for batch in range(batches):
-            due = bundles.rows.where(f"(bundle % {2**32} + bundle DIV {2**32}) % {batches} = {batch}")
-            answers = self._answers(due.where(~is_home), asked // batches)
+            due = bundles.rows.where(batch_of_bundle == batch)
+            answers = self._answers(due.where(~is_home), asked // batches, tail)
             waiting = due.where(is_home).drop("low", "high")
             yield tasks.map_groups([waiting, answers], ["bundle"], kept.schema, results)
 
@@ -213,20 +225,27 @@ class KeyTable:
     def _buckets(self) -> int:
         return parcels.buckets_for(self.tail.sparkSession, self.tail_size, TAIL_BUCKET_KEYS)
 
-    def _answers(self, questions: DataFrame, asked: int) -> DataFrame:
-        """Return the parcels of keys with an array of each value in their place."""
+    @property
+    def _value_kinds(self) -> Kinds:
+        fields = to_arrow_schema(self.tail.drop("key").schema)
+        return {field.name: field.type.to_pandas_dtype() for field in fields}
+
+    @property
+    def _value_fields(self) -> str:
+        return ", ".join(f"{name} binary" for name in self._value_kinds)
+
+    def _answers(self, questions: DataFrame, asked: int, tail: DataFrame) -> DataFrame:
+        """Return the parcels of keys with, in their place, the values from those of ``tail``."""
         copies = asked // (self._buckets * ASKED_BUCKET_KEYS) + 1
         sides = [
             questions.select("bundle", "bucket", "parcel", "low", "high").selectExpr(
                 "*", f"pmod(hash(bundle), {copies}) AS copy"
             ),
-            self.tail.withColumn("bucket", parcels.bucket_column("key", self._buckets)).selectExpr(
-                "*", f"explode(sequence(0, {copies - 1})) AS copy"
-            ),
+            tail.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS copy"),
         ]
-        values = [f"{name} array<{kind}>" for name, kind in self.tail.dtypes[1:]]
-        fields = ", ".join([parcels.ADDRESS_FIELDS, *values])
-        return tasks.map_groups(sides, ["bucket", "copy"], fields, _answer_bucket)
+        fields = f"{parcels.ADDRESS_FIELDS}, {self._value_fields}"
+        answer = partial(_answer_bucket, self._value_kinds)
+        return tasks.map_groups(sides, ["bucket", "copy"], fields, answer)
 
 
 def read_from_head(head: Broadcast, reader: Reader, texts: pa.Array) -> Columns:
@@ -278,44 +297,53 @@ def _questions(
         slots = np.concatenate([part.slots + first for part, first in zip(begun, first_slots)])
         keys = np.concatenate([part.keys for part in begun])
         begun.clear()
-        slots = slots.take(np.argsort(keys))
-        keys.sort()
+        keys, order = sorted_hashes(keys)
+        slots = slots.take(order)
+        del order
         firsts = np.flatnonzero(changes(keys))
         waiting = {"slots": slots, "repeats": np.diff(firsts, append=len(keys))}
         yield parcels.at_home(bundle, 1) | {n: [parcels.squeezed(v)] for n, v in waiting.items()}
         keys = keys.take(firsts)
-        low = keys.view(np.uint8).reshape(-1, 8)[:, :LOW_BYTES].ravel()
-        yield parcels.deal(
-            bundle,
-            parcels.bucket_of(keys, buckets),
-            low=from_bytes(low, LOW_BYTES * np.arange(len(keys) + 1)),
-            high=(keys >> 8 * LOW_BYTES).astype(np.int16),
-        )
+        low, high = np.hsplit(parcels.raw(keys), [LOW_BYTES])
+        yield parcels.deal(bundle, parcels.bucket_of(keys, buckets), low=low, high=high)
+
+
+def _tail_parcels(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Deal rows of the tail to their buckets, so that Spark shuffles and sorts only parcels."""
+    for bundle, held in enumerate(tasks.bundles(batches, TAIL_BUNDLE_KEYS)):
+        rows = pa.Table.from_batches(held)
+        keys, order = sorted_hashes(rows["key"].to_numpy())
+        columns = {n: parcels.raw(rows[n].to_numpy().take(order)) for n in rows.column_names}
+        yield parcels.deal(bundle, parcels.bucket_of(keys, buckets), **columns)
 
 
-def _answer_bucket(questions: pa.Table, tail: pa.Table) -> Iterator[dict]:
+def _answer_bucket(kinds: Kinds, questions: pa.Table, tail: pa.Table) -> Iterator[dict]:
     if not len(questions):
         return
     low, offsets = to_bytes(questions["low"].combine_chunks())
-    high = parcels.contents(questions, "high").view(np.uint8)
-    keys = np.hstack([low.reshape(-1, LOW_BYTES), high.reshape(-1, 2)]).view(np.int64).ravel()
-    numbers = pd.Index(tail["key"].to_numpy()).get_indexer(keys)
-    names = tail.drop_columns(["key", "bucket", "copy"]).column_names
+    high = parcels.raw(parcels.raw_contents(questions, "high", np.int16))
+    keys = np.hstack([low.reshape(-1, LOW_BYTES), high]).view(np.int64).ravel()
+    numbers = pd.Index(parcels.raw_contents(tail, "key", np.int64)).get_indexer(keys)
     # An absent key has the number -1, and so gets the 0 that is put last.
-    values = {name: np.pad(tail[name].to_numpy(), (0, 1)).take(numbers) for name in names}
+    values = {
+        name: parcels.raw(np.pad(parcels.raw_contents(tail, name, kind), (0, 1)).take(numbers))
+        for name, kind in kinds.items()
+    }
     yield parcels.reply(questions, offsets // LOW_BYTES, **values)
 
 
-def _results(reader: Reader, kept: int, bundle: pa.Table, answers: pa.Table) -> Iterator[Columns]:
+def _results(
+    reader: Reader, kept: int, kinds: Kinds, bundle: pa.Table, answers: pa.Table
+) -> Iterator[Columns]:
     """Add the answers to the totals of a bundle's rows, and conclude."""
     rows = bundle.filter(bundle["totals"].is_valid())
     waiting = bundle.filter(bundle["slots"].is_valid())
-    answers = answers.sort_by("parcel").drop_columns(["bundle", "bucket", "parcel"])
+    answers = answers.sort_by("parcel")
     so_far, offsets = from_lists(rows["totals"].combine_chunks())
-    totals = so_far.to_numpy().reshape(-1, answers.num_columns).T.copy()
+    totals = so_far.to_numpy().reshape(-1, len(kinds)).T.copy()
     slots, repeats = (parcels.expanded(waiting[name][0].as_py()) for name in ("slots", "repeats"))
-    for total, name in zip(totals, answers.column_names):
-        values = parcels.contents(answers, name).astype(float)
+    for total, (name, kind) in zip(totals, kinds.items()):
+        values = parcels.raw_contents(answers, name, kind).astype(float, copy=False)
         reader.combine.at(total, slots, np.repeat(values, repeats))
     given = [rows[place].combine_chunks() for place in range(rows.column_names.index("totals"))]
     yield [*given[:kept], *reader.conclude(totals, offsets // len(totals), given[kept:])]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coterie.llm import parcels
-from coterie.llm.arrays import changes, owners_of
+from coterie.llm.arrays import changes, owners_of, sorted_hashes
 from coterie.llm.key_filter import KeyFilter
 from coterie.llm.key_table import Head, KeyTable, Reading
 from coterie.llm.suffix_tree import Layer, extendable, joined_keys, sequence_keys
@@ -32,7 +32,7 @@ SEQUENCES_PER_COUNT = 2_000_000
 # One pass over the corpus shuffles at most this many sequences for each token. Where there may be
 # more, each pass takes a range of their hashes, so that the shuffle stays near the corpus's size.
 SEQUENCES_PER_TOKEN = 0.75
-SEQUENCE_COLUMNS = ("context", "suffix", "count")
+SEQUENCE_COLUMNS = {"context": np.int64, "suffix": np.int64, "count": np.int32}
 # What each occurrence of a sequence adds to the sums of its text. Only words have the first two.
 WEIGHTS = {"known": "tinyint", "log_count": "double", "gain": "double", "depth": "tinyint"}
 
@@ -162,20 +162,21 @@ def _partial_counts(
             pairs = np.concatenate(found)
             found.clear()
             keys, order, firsts = _sorted_groups(joined_keys(*pairs.T))
-            contexts, suffixes = (side.take(order.take(firsts)) for side in pairs.T)
+            contexts, suffixes = pairs.take(order.take(firsts), axis=0).T.copy()
             counts = np.diff(firsts, append=len(pairs)).astype(np.int32)
-            columns = dict(zip(SEQUENCE_COLUMNS, (contexts, suffixes, counts)))
+            columns = dict(zip(SEQUENCE_COLUMNS, map(parcels.raw, (contexts, suffixes, counts))))
             yield parcels.deal(bundle, parcels.bucket_of(keys, buckets), **columns)
 
-    fields = "bucket int, context array<bigint>, suffix array<bigint>, count array<int>"
-    return map_slices(texts, fields, run)
+    return map_slices(texts, "bucket int, context binary, suffix binary, count binary", run)
 
 
 def _frequent(partial_counts: DataFrame, min_count: int) -> DataFrame:
     """Add up the parcels of each bucket, and keep the sequences that reach ``min_count``."""
 
     def add_up(bucket: pa.Table) -> Iterator[Columns]:
-        contexts, suffixes, counts = (parcels.contents(bucket, name) for name in SEQUENCE_COLUMNS)
+        contexts, suffixes, counts = (
+            parcels.raw_contents(bucket, name, kind) for name, kind in SEQUENCE_COLUMNS.items()
+        )
         keys, order, firsts = _sorted_groups(joined_keys(contexts, suffixes))
         totals = np.add.reduceat(counts.take(order), firsts, dtype=np.int64)
         kept = np.flatnonzero(totals >= min_count)
@@ -188,8 +189,7 @@ def _frequent(partial_counts: DataFrame, min_count: int) -> DataFrame:
 
 def _sorted_groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the distinct keys, the order that sorts all, and where each starts in that order."""
-    order = np.argsort(keys)
-    keys = keys.take(order)
+    keys, order = sorted_hashes(keys)
     firsts = np.flatnonzero(changes(keys))
     return keys.take(firsts), order, firsts
 

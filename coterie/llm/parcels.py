@@ -52,27 +52,39 @@ def bundle_numbers() -> Iterator[int]:
 def deal(bundle: int, buckets: np.ndarray, **columns: np.ndarray | pa.Array) -> dict:
     """Cut ``columns``, whose elements are ordered by their ``buckets``, into addressed parcels.
 
-    Numbers become an array in each parcel, and byte strings are joined into one.
+    Numbers become an array in each parcel, and byte strings or :func:`raw` numbers are joined.
     """
     opens = changes(buckets)
     opens[::PARCEL_KEYS] = True
     starts = np.flatnonzero(opens)
     offsets = np.append(starts, len(buckets))
-
-    def cut(values: np.ndarray | pa.Array) -> pa.Array:
-        if isinstance(values, np.ndarray):
-            return to_lists(values, offsets)
-        data, ends = to_bytes(values)
-        return from_bytes(data, ends.take(offsets))
-
     return {
         "bundle": np.full(len(starts), bundle),
         "bucket": buckets.take(starts),
         "parcel": np.arange(len(starts), dtype=np.int32),
-        **{name: cut(values) for name, values in columns.items()},
+        **{name: _cut(values, offsets) for name, values in columns.items()},
     }
 
 
+def _cut(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
+    if not isinstance(values, np.ndarray):
+        data, ends = to_bytes(values)
+        return from_bytes(data, ends.take(offsets))
+    if values.ndim == 2:
+        return from_bytes(values.ravel(), offsets * values.shape[1])
+    return to_lists(values, offsets)
+
+
+def raw(numbers: np.ndarray) -> np.ndarray:
+    """Return a row of bytes for each number. Spark copies bytes whole, but arrays one by one."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize)
+
+
+def raw_contents(parcels: pa.Table, column: str, kind: np.dtype | type) -> np.ndarray:
+    """Return the :func:`raw` numbers of a binary column, row after row."""
+    return np.frombuffer(b"".join(parcels[column].to_pylist()), kind)
+
+
 def at_home(bundle: int, rows: int) -> dict:
     """Return the address of so many rows that stay with their bundle."""
     return {"bundle": np.full(rows, bundle), "bucket": np.full(rows, HOME, np.int32)}
@@ -81,7 +93,7 @@ def at_home(bundle: int, rows: int) -> dict:
 def reply(parcels: pa.Table, offsets: np.ndarray, **columns: np.ndarray) -> dict:
     """Return ``parcels`` to their bundles with ``columns``, of which each gets its ``offsets``."""
     address = {name: parcels[name].to_numpy() for name in ("bundle", "bucket", "parcel")}
-    return address | {name: to_lists(values, offsets) for name, values in columns.items()}
+    return address | {name: _cut(values, offsets) for name, values in columns.items()}
 
 
 def contents(parcels: pa.Table, column: str) -> np.ndarray:
