@@ -6,6 +6,9 @@ Kaushik, "A primitive operator for similarity joins", 2006). The shingle's offse
 tells where the window would have to start, and it has to fit the text from there (Xiao et al.,
 "Efficient similarity joins for near duplicate detection", 2008). What is left is compared word for
 word, so neither the hashes nor the order of rarity can change the result.
+
+The corpus stays where it is while the benchmark's shingles, and later the keys of the suspect rows,
+can be broadcast. Beyond that a sieve of them is, and only what passes it is shuffled.
 """
 
 from __future__ import annotations
@@ -17,9 +20,12 @@ from coterie.llm.letters import lower_case_words
 from coterie.llm.rows import ROW_KEY_BYTES, packed, row_key
 from coterie.plans.joins import lookup, lookup_counted
 from coterie.plans.scratch import Saved, save, temporary_tables
+from coterie.plans.sieve import Sieve
+from coterie.plans.sizing import may_broadcast
 
 # Lower-case ASCII letters, digits and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SHINGLE_BYTES = 8
 
 
 def find_contamination(
@@ -132,9 +138,13 @@ def _sightings(texts: DataFrame, shingles: Saved, widths: list[int]) -> DataFram
             f"{shingle} AS shingle",
         )
     )
+    count = shingles.metrics["count"]
+    if not may_broadcast(texts.sparkSession, count, SHINGLE_BYTES):
+        marked = Sieve(shingles.rows, count).mark(places, "passes")
+        places = marked.where("passes OR opens").drop("passes")
     known = shingles.rows.selectExpr("shingle", "true AS is_known")
     return (
-        lookup_counted(places, known, "shingle", "left", value_bytes=8, **shingles.metrics)
+        lookup_counted(places, known, "shingle", "left", count=count, value_bytes=SHINGLE_BYTES)
         .where("is_known OR opens")
         .withColumn("shingle", F.expr("IF(is_known, shingle, NULL)"))
         .drop("is_known")
@@ -211,6 +221,12 @@ def _by_row(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def _filtered(rows: DataFrame, table: Saved, how: str) -> DataFrame:
-    """Keep or drop the ``rows`` that are in ``table``, without moving them if its keys are few."""
-    keys = table.rows.select("row_key")
-    return lookup_counted(rows, keys, "row_key", how, value_bytes=ROW_KEY_BYTES, **table.metrics)
+    """Keep or drop the ``rows`` that are in ``table``, moving at most those that may be."""
+    keys, count = table.rows.select("row_key"), table.metrics["count"]
+    if may_broadcast(rows.sparkSession, count, ROW_KEY_BYTES):
+        return rows.join(F.broadcast(keys), "row_key", how)
+    marked = Sieve(keys, count).mark(rows, "passes")
+    decided = lookup(marked.where("passes"), keys, "row_key", how)
+    if how == "left_anti":
+        decided = decided.unionByName(marked.where("NOT passes"))
+    return decided.drop("passes")

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from coterie.llm import contamination, drop_contaminated, find_contamination
+from coterie.plans.sizing import BROADCAST_SETTING
 from tests.llm import corpora
 from tests.llm.corpora import ASCII_LOWER, documents, odd_documents, odd_rows, prose
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, session_settings
 
 ITEMS = "item_id bigint, text string"
 
@@ -64,6 +65,24 @@ def test_overlapping_and_short_items(request, session, shingle_words):
     assert_rows(find_contamination(docs, benchmark, shingle_words=shingle_words), expected)
 
 
+def test_a_benchmark_beyond_the_broadcast_limit_meets_few_of_the_words(spark, monkeypatch):
+    rows, items = leaky_corpus(5)
+    rows += [(1000 + row, " ".join(f"w{row}x{word}" for word in range(500))) for row in range(200)]
+    expected, joined, join = list(expected_rows(rows, items)), [], contamination.lookup_counted
+
+    def counting(places, *others, **options):
+        joined.append(places.count())
+        return join(places, *others, **options)
+
+    monkeypatch.setattr(contamination, "lookup_counted", counting)
+    docs, benchmark = documents(spark, rows), frame(spark, items, ITEMS)
+    clean = [row for row, found in zip(rows, expected) if not found[2]]
+    with session_settings(spark, {BROADCAST_SETTING: "4000"}):
+        assert_rows(find_contamination(docs, benchmark), expected)
+        assert_rows(drop_contaminated(docs, benchmark).select("doc_id", "text"), clean)
+    assert joined[0] < sum(row[1] for row in expected) / 10
+
+
 def test_a_window_is_sought_by_its_rarest_shingle_and_only_if_all_occur(spark):
     sets = [("a b c", 3, 0, 1), ("a b c", 3, 1, 2), ("a b d", 3, 0, 1), ("a b d", 3, 1, 3)]
     prefixes = contamination._prefixes(
