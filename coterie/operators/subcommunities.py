@@ -36,6 +36,7 @@ def subcommunities(
     with Sweeper(replace(graph, vertices=vertices), settings) as sweeper:
         labels = sweeper.first_labels()
         progress = vertices.selectExpr("id", "parent", "bigint(NULL) AS last_moves", "0 AS stalls")
+        progress = sweeper.numbered(progress, "id")
         while not passes or passes[-1].metrics["unsettled"]:
             swept = sweeper.sweep(labels, *GATES)
             judged = _apply_stop_rule(swept.rows.join(progress, "id"), len(passes) + 1, settings)
@@ -43,11 +44,8 @@ def subcommunities(
             swept.discard()
             labels = passes[-1].rows.where("NOT settled").withColumn("moves", F.lit(0))
             progress = labels.select(*progress.columns)
-    return (
-        read_together(passes)
-        .where("settled")
-        .selectExpr("id", "parent AS community", "community AS subcommunity")
-    )
+        settled = sweeper.named(read_together(passes).where("settled").drop("last_moves", "stalls"))
+    return settled.selectExpr("id", "parent AS community", "community AS subcommunity")
 
 
 def _apply_stop_rule(members: DataFrame, passes: int, settings: Settings) -> DataFrame:
@@ -57,8 +55,6 @@ def _apply_stop_rule(members: DataFrame, passes: int, settings: Settings) -> Dat
         F.expr("sum(moves) AS last_moves"), F.expr(f"max(stalls) + int({stalled}) AS stalls")
     )
     out_of_sweeps = 2 * passes >= settings.max_sweeps
-    return lookup(
-        members.select("id", "parent", "community", "community_total"), parents, "parent"
-    ).selectExpr(
+    return lookup(members.drop("moves", "last_moves", "stalls"), parents, "parent").selectExpr(
         "*", f"last_moves = 0 OR stalls >= {settings.max_stalls} OR {out_of_sweeps} AS settled"
     )
