@@ -18,11 +18,14 @@ from coterie.operators.graph import Graph, both_directions, neighbor_pairs, vali
 from coterie.operators.hierarchy import Hierarchy, louvain
 from coterie.plans.adjacency import Adjacency
 from coterie.plans.joins import lookup
+from coterie.plans.numbering import Numbering
 from coterie.plans.ordering import with_rank
 from coterie.plans.scratch import Saved, save, temporary_tables
 
 log = logging.getLogger(__name__)
 
+SHARD_BYTES = 4
+
 
 def balanced_shards(
     graph: Graph, shards: int, *, slack_percent: int = 3, min_gain: float = 0.001
@@ -44,12 +47,20 @@ def balanced_shards(
         most = -(-(100 + slack_percent) * vertices // (100 * shards))
         to_self = first.vertices.selectExpr("id", "id AS neighbor")
         links = both_directions(first.edges).unionByName(to_self)
-        with Adjacency(links, vertex_count=vertices, link_count=ends + vertices) as adjacency:
-            best = _assess(adjacency, _cut_line(hierarchy, shards))
+        numbering = Numbering(first.vertices.select("id"), vertices, value_bytes=SHARD_BYTES)
+        with Adjacency(
+            numbering.numbered(links.selectExpr("*", "id = neighbor AS to_self"), "neighbor"),
+            vertex_count=vertices,
+            link_count=ends + vertices,
+            value_bytes=SHARD_BYTES,
+            packed=numbering.packed,
+        ) as adjacency:
+            best = _assess(adjacency, numbering, _cut_line(hierarchy, shards))
             for step in count():
                 log.info("step %d cuts %d of %d edge ends", step, best.metrics["cut"], ends)
                 with temporary_tables(spark) as keep_step:
-                    moved = keep_step(_assess(adjacency, _move(best.rows, step, least, most)))
+                    placement = _move(best.rows, step, least, most)
+                    moved = keep_step(_assess(adjacency, numbering, placement))
                 gain = best.metrics["cut"] - moved.metrics["cut"]
                 if gain > 0:
                     best.discard()
@@ -70,12 +81,12 @@ def _cut_line(hierarchy: Hierarchy, shards: int) -> DataFrame:
     return line.selectExpr("id", f"int((rank - 1) * {shards} DIV {vertices}) AS shard")
 
 
-def _assess(adjacency: Adjacency, placement: DataFrame) -> Saved:
+def _assess(adjacency: Adjacency, numbering: Numbering, placement: DataFrame) -> Saved:
     """Save each vertex's shard and counts, its best shard ``target``, and the ``gain`` of going."""
 
     def summarize(received: DataFrame) -> DataFrame:
         by_shard = received.groupBy("id", "shard").agg(
-            F.expr("count_if(id <> neighbor) AS ties"), F.expr("max(id = neighbor) AS is_own")
+            F.expr("count_if(NOT to_self) AS ties"), F.expr("max(to_self) AS is_own")
         )
         inner = "max(IF(is_own, ties, 0))"
         return by_shard.groupBy("id").agg(
@@ -86,7 +97,8 @@ def _assess(adjacency: Adjacency, placement: DataFrame) -> Saved:
             F.expr(f"max(ties) - {inner} AS gain"),
         )
 
-    assessed = adjacency.summarize(placement.selectExpr("id AS neighbor", "shard"), summarize)
+    sent = numbering.numbered(placement.selectExpr("id AS neighbor", "shard"), "neighbor")
+    assessed = adjacency.summarize(sent, summarize)
     return save(assessed, "shards", cut="coalesce(sum(outer_neighbors), 0)")
 
 
