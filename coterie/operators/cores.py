@@ -17,9 +17,11 @@ from coterie.operators.graph import both_directions, neighbor_counts
 from coterie.operators.state import inner_edges
 from coterie.plans.adjacency import Adjacency
 from coterie.plans.joins import lookup, lookup_ends
+from coterie.plans.numbering import Numbering
 from coterie.plans.scratch import save
 
 STEPS_PER_SAVE = 4
+ESTIMATE_BYTES = 4
 
 
 def community_core_numbers(
@@ -47,23 +49,36 @@ def _core_numbers(pairs: DataFrame, shortcut_every: int) -> DataFrame:
         neighbor_counts(edges.rows).toDF("id", "estimate"), "estimates", vertices="count(*)"
     )
     degrees, vertex_count = estimates, estimates.metrics["vertices"]
-    links = both_directions(edges.rows).unionByName(degrees.rows.selectExpr("id", "id AS neighbor"))
-    link_count = 2 * edges.metrics["pairs"] + vertex_count
-    with Adjacency(links, vertex_count=vertex_count, link_count=link_count) as adjacency:
+    numbering = Numbering(degrees.rows.select("id"), vertex_count, value_bytes=ESTIMATE_BYTES)
+    ends = numbering.numbered(edges.rows, "src", "dst")
+    rows = numbering.numbered(degrees.rows, "id")
+    adjacency = Adjacency(
+        both_directions(ends).unionByName(rows.selectExpr("id", "id AS neighbor")),
+        vertex_count=vertex_count,
+        link_count=2 * edges.metrics["pairs"] + vertex_count,
+        value_bytes=ESTIMATE_BYTES,
+        packed=numbering.packed,
+    )
+
+    def step(state: DataFrame) -> DataFrame:
+        sent = state.selectExpr("id AS neighbor", "int(estimate) AS estimate")
+        return adjacency.summarize(sent, _lower)
+
+    with numbering, adjacency:
         for saves in count(1):
-            rows = estimates.rows
             if saves % shortcut_every == 0:
-                rows = _finish_cascades(edges.rows, rows.select("id", "estimate"))
-            for _ in range(STEPS_PER_SAVE if adjacency.compact else 1):
-                rows = adjacency.summarize(rows.selectExpr("id AS neighbor", "estimate"), _lower)
+                rows = _finish_cascades(ends, rows.select("id", "estimate"))
+            rows = adjacency.iterate(rows, [step] * (STEPS_PER_SAVE if adjacency.compact else 1))
             previous, estimates = estimates, save(rows, "estimates", drops="count_if(dropped)")
             if previous is not degrees:
                 previous.discard()
             if not estimates.metrics["drops"]:
                 break
+            rows = estimates.rows
+        cores = numbering.named(estimates.rows.select("id", "estimate"), "id")
     edges.discard()
     degrees.discard()
-    return estimates.rows.select("id", "estimate")
+    return cores
 
 
 def _lower(received: DataFrame) -> DataFrame:
