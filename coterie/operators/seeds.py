@@ -41,7 +41,7 @@ def local_communities(
         raise ValueError("max_size must be at least 1, and tolerance above 0 and at most 1")
     least = f"{int(tolerance * WHOLE_WALK)}D * degree"
     with temporary_tables(pairs.sparkSession) as keep:
-        fanout = Fanout(pairs)
+        fanout = Fanout(pairs, local=True)
         near = _walk(fanout, seeds, steps, least).where(f"id = seed OR visits >= {least}")
         order = [F.expr("id <> seed"), F.expr("-visits / degree"), F.col("id")]
         ranked = top_per_group(near, "seed", order, max_size, "rank").drop("visits", "waiting")
@@ -78,11 +78,13 @@ def _sweep(fanout: Fanout, ranked: Saved) -> DataFrame:
 
     A community may hold at most half of all links, or it would be the rest that is cut off.
     """
-    others = ranked.rows.selectExpr("seed", "id AS neighbor", "rank AS neighbor_rank")
+    # A seed's links lie in one task already, where a window finds their ends' ranks without a join.
+    own_rank = "max(IF(neighbor = id, rank, NULL)) OVER (PARTITION BY seed, neighbor)"
     in_order = (
         fanout.spread(ranked.rows, "seed", "rank > 1", ranked.metrics["volume"])
         .withColumn("neighbor", F.coalesce("neighbor", "id"))
-        .join(others, ["seed", "neighbor"])
+        .withColumn("neighbor_rank", F.expr(own_rank))
+        .where("neighbor_rank <= rank")
         .groupBy("seed", "rank", "id", "degree")
         .agg(F.expr("collect_list(neighbor) FILTER (WHERE neighbor_rank < rank) AS earlier"))
         .groupBy("seed")
