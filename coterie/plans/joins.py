@@ -23,12 +23,13 @@ def lookup(
     over many tasks. It only splits a join whose two sides come straight from a shuffle and whose
     partitioning nothing reuses, which rules out the usual case of an aggregate on the same key
     just before or after. Joining on a hash of the key as well gives the join shuffles of its own,
-    so the split is always allowed.
+    so the split is always allowed. One bit of the hash is enough for that; all of it would add
+    eight bytes to each shuffled row that no compression takes out.
 
     Keys of different types match by value, as in a plain join.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = _common_hash(rows.select(*keys), table.select(*keys)).alias("_route")
+    route = _common_hash(rows.select(*keys), table.select(*keys)).bitwiseAND(1).alias("_route")
     joined = rows.select("*", route).join(table.select("*", route), [*keys, "_route"], how)
     return joined.drop("_route")
 
