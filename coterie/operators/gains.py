@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coterie.functions.gain import scaled_gain
 from coterie.operators.graph import both_directions
-from coterie.plans.joins import lookup
+from coterie.plans.joins import lookup, lookup_sliced
 
 
 def neighbor_communities(edges: DataFrame, state: DataFrame, *, compat: bool = False) -> DataFrame:
@@ -19,7 +19,7 @@ def neighbor_communities(edges: DataFrame, state: DataFrame, *, compat: bool = F
     links = both_directions(edges if compat else edges.where("src <> dst"), "weight")
     labels = state.selectExpr("id AS neighbor", "community AS candidate", "community_total")
     return (
-        lookup(links, labels, "neighbor")
+        lookup_sliced(links, labels, "neighbor")
         .groupBy("id", "candidate")
         .agg(
             F.expr("sum(weight) AS link_weight"), F.expr("max(community_total) AS candidate_total")

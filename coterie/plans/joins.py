@@ -12,6 +12,8 @@ from coterie.plans.sizing import may_broadcast, partitions_for
 
 # A block of a many-to-many join pairs about this many rows of each side.
 BLOCK_ROWS = 256
+# A key with more rows than this is cut into slices of about this many.
+SLICE_ROWS = 100_000
 
 
 def lookup(
@@ -54,6 +56,30 @@ def lookup_counted(
     return lookup(rows, table, on, how)
 
 
+def lookup_sliced(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """Like :func:`lookup`, for narrow ``rows``, which are read up to three times.
+
+    Adaptive execution splits a hot key by its compressed size, and so leaves millions of narrow
+    rows in one task. Here the hot keys are found by counting, and their slices dealt over tasks.
+    """
+    counts = rows.groupBy(on).count().where(f"count > {SLICE_ROWS}")
+    slices = counts.selectExpr(on, f"int(ceil(count / {SLICE_ROWS})) AS _slices")
+    hot = save(slices, "hubs", keys="count(*)")
+    if not hot.metrics["keys"]:
+        hot.discard()
+        return lookup(rows, table, on)
+    partitions = partitions_for(rows.sparkSession, rows.count())
+
+    def dealt(side: DataFrame, slice_of: str) -> DataFrame:
+        sized = lookup_counted(side, hot.rows, on, "left", count=hot.metrics["keys"], value_bytes=8)
+        sliced = sized.select(*side.columns, F.expr(slice_of).alias("_slice"))
+        return sliced.repartition(partitions, on, "_slice")
+
+    salted = dealt(rows, f"int(pmod(xxhash64({', '.join(rows.columns)}), coalesce(_slices, 1)))")
+    copies = dealt(table, "explode(sequence(0, coalesce(_slices, 1) - 1))")
+    return salted.join(copies, [on, "_slice"]).drop("_slice")
+
+
 def join_in_blocks(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """Join two tables that may both have many rows for one key.
 
