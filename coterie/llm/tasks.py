@@ -3,14 +3,10 @@
 from __future__ import annotations
 
 import ctypes
-import io
 import sys
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence, Sized
 from dataclasses import dataclass
 from itertools import pairwise
-from pathlib import Path
 from typing import TypeVar
 
 import numpy as np
@@ -21,24 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from coterie import files
-from coterie.plans.scratch import new_folder
+from coterie.plans.shipping import ship_package
 
 SLICE_BYTES = 1 << 20
 # What a row weighs besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 64
 # A task counts this many keys at once before it hands their counts to Spark.
 KEYS_PER_COUNT = 4_000_000
-PACKAGE = Path(files.__file__).parent
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 # Rows as all columns of their schema in order, or as some by name while the others are null.
 Rows = Columns | Mapping[str, pa.Array | np.ndarray | list]
 Part = TypeVar("Part", bound=Sized)
 
-_shipping = threading.Lock()
-_shipped_to: set[str] = set()
-
 
 def whole_text(column: Column | str = "text") -> Column:
     """Return a text as tasks see it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
@@ -198,26 +189,6 @@ def bundles(
         yield bundle
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let executors import this library, once per application.
-
-    A library that was itself imported from an archive came through ``--py-files`` already.
-    """
-    context = spark.sparkContext
-    with _shipping:
-        if context.applicationId in _shipped_to or not PACKAGE.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for source in PACKAGE.rglob("*.py"):
-                name = source.relative_to(PACKAGE.parent).as_posix()
-                archive.writestr(name, source.read_bytes())
-        path = f"{new_folder(spark, 'code')}.zip"
-        files.write_bytes(spark, path, content.getvalue())
-        context.addPyFile(path)
-        _shipped_to.add(context.applicationId)
-
-
 def _prepared(spark: SparkSession, schema: StructType | str) -> tuple[StructType, pa.Schema]:
     """Ship the library, and return a task's schema, in which any column may be null."""
     ship_package(spark)

@@ -39,11 +39,12 @@ def subcommunities(
         progress = sweeper.numbered(progress, "id")
         while not passes or passes[-1].metrics["unsettled"]:
             swept = sweeper.sweep(labels, *GATES)
-            judged = _apply_stop_rule(swept.rows.join(progress, "id"), len(passes) + 1, settings)
+            moved = sweeper.unpacked(swept.rows).join(progress, "id")
+            judged = _apply_stop_rule(moved, len(passes) + 1, settings)
             passes.append(save(judged, "pass", unsettled="count_if(NOT settled)"))
             swept.discard()
-            labels = passes[-1].rows.where("NOT settled").withColumn("moves", F.lit(0))
-            progress = labels.select(*progress.columns)
+            unsettled = passes[-1].rows.where("NOT settled")
+            labels, progress = sweeper.packed(unsettled), unsettled.select(*progress.columns)
         settled = sweeper.named(read_together(passes).where("settled").drop("last_moves", "stalls"))
     return settled.selectExpr("id", "parent AS community", "community AS subcommunity")
 
