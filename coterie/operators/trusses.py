@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from coterie.operators.components import component_labels
 from coterie.operators.graph import Graph, edge_ends, neighbor_counts
 from coterie.plans.joins import lookup, lookup_counted, lookup_ends
-from coterie.plans.scratch import Saved, read_together, save, temporary_tables
-from coterie.plans.sizing import partitions_for
+from coterie.plans.numbering import join_packed, may_pack
+from coterie.plans.scratch import Saved, read_together, save, short_lived_shuffles, temporary_tables
+from coterie.plans.sizing import may_broadcast, partitions_for
 
 SIDES = ("base", "low_side", "high_side")
 # While this share of the edges falls at once, counting the triangles anew is cheapest.
@@ -23,6 +24,9 @@ SHELF_ROWS = 100_000
 MAX_SHELVES = 10_000
 # Its tables of broken triangles are merged when they are this many.
 MAX_TABLES = 16
+# A large set of edges is kept as one bit for each edge number, in words of this length.
+WORD_BITS = 64
+WORD, BIT = f"edge DIV {WORD_BITS} AS word", f"shiftleft(1L, int(edge % {WORD_BITS}))"
 
 
 def overlapping_communities(pairs: DataFrame, *, min_triangles: int = 3) -> DataFrame:
@@ -37,13 +41,16 @@ def overlapping_communities(pairs: DataFrame, *, min_triangles: int = 3) -> Data
     """
     if min_triangles < 1:
         raise ValueError("min_triangles must be at least 1")
-    with temporary_tables(pairs.sparkSession) as keep:
-        numbered = pairs.select("src", "dst", F.monotonically_increasing_id().alias("edge"))
-        edges = save(numbered, "edges", edges="count(*)")
-        strong = _peel(save(_triangles(edges), "triangles", count="count(*)"), min_triangles)
+    with temporary_tables(pairs.sparkSession) as keep, short_lived_shuffles(pairs.sparkSession):
+        lists = _upward_lists(save(pairs.select("src", "dst"), "edges", edges="count(*)"))
+        triangles = save(_triangles(lists), "triangles")
+        strong = _peel(triangles, lists.metrics["edges"], min_triangles)
         touching = strong.selectExpr("base AS src", "explode(array(low_side, high_side)) AS dst")
         labels = component_labels(Graph(touching)).selectExpr("id AS edge", "community")
-        ends = edge_ends(edges.rows.join(labels, "edge"), "community", "struct(src, dst) AS pair")
+        edges = lists.rows.selectExpr("*", "posexplode(above) AS (place, high)").selectExpr(
+            "least(low, high) AS src", "greatest(low, high) AS dst", "first + place AS edge"
+        )
+        ends = edge_ends(edges.join(labels, "edge"), "community", "struct(src, dst) AS pair")
         summed = ends.groupBy("community", "id").agg(
             F.expr("count(*) AS inner_edges"), F.expr("min(pair) AS pair")
         )
@@ -62,85 +69,156 @@ def overlapping_communities(pairs: DataFrame, *, min_triangles: int = 3) -> Data
     )
 
 
-def _triangles(edges: Saved) -> DataFrame:
-    """List each triangle once, as the numbers of its three edges.
+def _upward_lists(edges: Saved) -> Saved:
+    """Save ``low, above, first``: the edges from ``low``, numbered in order from ``first``.
 
     Each edge points at its better connected end, so that of m edges no vertex has more than
-    sqrt(2m) in its list, and a hub almost none.
+    sqrt(2m) in its list, and a hub almost none. A list is sorted the same way.
+    """
+    ends = ", ".join(f"struct({end}_neighbors AS neighbors, {end} AS id)" for end in ("src", "dst"))
+    lists = (
+        lookup_ends(edges.rows, neighbor_counts(edges.rows))
+        .selectExpr(f"least({ends}).id AS low", f"inline(array(greatest({ends})))")
+        .repartition(partitions_for(edges.rows.sparkSession, edges.metrics["edges"]), "low")
+        .groupBy("low")
+        .agg(F.expr("sort_array(collect_list(struct(neighbors, id))).id AS above"))
+        .selectExpr("*", "explode(sequence(1, size(above))) AS place")
+        .selectExpr("low", "IF(place = 1, above, NULL) AS above")
+        .withColumn("first", F.monotonically_increasing_id())
+        .where("above IS NOT NULL")
+    )
+    return save(lists, "pointers", edges="coalesce(sum(size(above)), 0)")
+
+
+def _triangles(lists: Saved) -> DataFrame:
+    """List each triangle once, as the numbers of its three edges.
+
+    The tips of an edge's triangles come after its high end in the list of its low end, and their
+    places in the two lists give the numbers of the other sides.
     """
-    upward = "src_neighbors <= dst_neighbors"
-    pointed = lookup_ends(edges.rows, neighbor_counts(edges.rows)).selectExpr(
-        f"IF({upward}, src, dst) AS low", f"IF({upward}, dst, src) AS high", "edge"
+    bases = (
+        lists.rows.selectExpr("*", "posexplode(above) AS (place, high)")
+        .where("place + 1 < size(above)")
+        .selectExpr("high", "first + place AS base", "slice(above, place + 2, size(above)) AS rest")
     )
-    pointers = save(pointed, "pointers").rows
-    lists = pointers.groupBy("low").agg(F.expr("collect_list(high) AS above"))
-    partitions = partitions_for(pointers.sparkSession, edges.metrics["edges"])
-    bases = lookup(pointers.repartition(partitions, "edge"), lists, "low")
-    corners = lookup(bases, lists.toDF("high", "above_high"), "high").selectExpr(
-        "edge AS base", "low", "high", "explode(array_intersect(above, above_high)) AS tip"
+    return (
+        lookup(bases, lists.rows.withColumnRenamed("low", "high"), "high")
+        .selectExpr("*", "explode(array_intersect(rest, above)) AS tip")
+        .selectExpr(
+            "base",
+            "base + array_position(rest, tip) AS low_side",
+            "first + array_position(above, tip) - 1 AS high_side",
+        )
     )
-    for end in ("low", "high"):
-        corners = lookup(corners, pointers.toDF(end, "tip", f"{end}_side"), [end, "tip"])
-    return corners.select(*SIDES)
 
 
-def _peel(triangles: Saved, min_triangles: int) -> DataFrame:
-    """Return the triangles that are left when edges in too few of them keep falling away."""
+def _peel(stored: Saved, edge_count: int, min_triangles: int) -> DataFrame:
+    """Return the triangles that are left when edges in too few of them keep falling away.
+
+    A count keeps only two bits of an edge, and a scan skips the triangles with a side that is not
+    strong. The triangles are written anew only after a cascade.
+    """
     is_weak = f"support < {min_triangles}"
+    triangles, previous = stored.rows, None
     while True:
-        with temporary_tables(triangles.rows.sparkSession) as keep:
-            counts = _by_side(triangles.rows).groupBy("edge").agg(F.expr("count(*) AS support"))
-            support = save(counts, "support", held="count(*)", weak=f"count_if({is_weak})")
-            if not (weak := support.metrics["weak"]):
-                return triangles.rows
-            whole = triangles.rows
-            if weak > RECOUNT_SHARE * support.metrics["held"]:
-                for side in SIDES:
-                    fallen = support.rows.where(is_weak).selectExpr(f"edge AS {side}")
-                    whole = lookup_counted(
-                        whole, fallen, side, "left_anti", count=weak, value_bytes=8
-                    )
-            else:
-                broken = _cascade(triangles, support.rows, min_triangles)
+        words = (
+            _by_side(triangles)
+            .groupBy("edge")
+            .agg(F.expr("count(*) AS support"))
+            .groupBy(F.expr(WORD))
+            .agg(
+                F.expr(f"bit_or(IF({is_weak}, 0, {BIT})) AS strong"),
+                F.expr(f"bit_or(IF({is_weak}, {BIT}, 0)) AS weak"),
+                F.expr("sum(support) AS sides"),
+            )
+        )
+        counts = {"weak": "sum(bit_count(weak))", "held": "sum(bit_count(strong | weak))"}
+        support = save(words, "support", sides="sum(sides)", **counts)
+        if not (weak := support.metrics["weak"]):
+            return triangles
+        if weak > RECOUNT_SHARE * support.metrics["held"]:
+            triangles, strong = stored.rows, support.rows.select("word", "strong")
+            for side in SIDES:
+                triangles = _among(triangles, side, strong, edge_count)
+        else:
+            with temporary_tables(triangles.sparkSession) as keep:
+                broken = _cascade(triangles, support, edge_count, min_triangles)
                 size = {"count": _rows_in(broken), "value_bytes": 24}
-                whole = lookup_counted(whole, read_together(broken), [*SIDES], "left_anti", **size)
-            remaining = keep(save(whole.select(*SIDES), "triangles", count="count(*)"))
-        triangles.discard()
-        triangles = remaining
-
-
-def _cascade(triangles: Saved, support: DataFrame, min_triangles: int) -> list[Saved]:
+                gone = read_together(broken)
+                whole = lookup_counted(triangles, gone, [*SIDES], "left_anti", **size)
+                remaining = keep(save(whole.select(*SIDES), "triangles"))
+            stored.discard()
+            stored, triangles = remaining, remaining.rows
+        if previous:
+            previous.discard()
+        previous = support
+
+
+def _among(rows: DataFrame, edge: str, words: DataFrame, edge_count: int) -> DataFrame:
+    """Keep the rows whose column ``edge`` is in the set ``words``, out of ``edge_count`` edges."""
+    join = join_packed if may_pack(words.sparkSession, edge_count // WORD_BITS, 8) else lookup
+    keyed = rows.selectExpr("*", f"{edge} DIV {WORD_BITS} AS word")
+    marked = join(keyed, words.toDF("word", "bits"), "word")
+    return marked.where(f"bit_get(bits, int({edge} % {WORD_BITS})) = 1").select(rows.columns)
+
+
+def _cascade(
+    triangles: DataFrame, support: Saved, edge_count: int, min_triangles: int
+) -> list[Saved]:
     """Follow the fall of a few weak edges wave by wave, and return the triangles that break.
 
-    Every triangle is shelved under each of its sides, together with the supports that its sides had
-    at the start. A wave reads only the shelves of the edges that have just fallen, and writes only
-    the triangles that they break and the edges that fall next. It also scans the triangles broken
-    so far; once these scans have cost as much as new shelves would, the cascade is left to those.
+    Every triangle is shelved under each of its sides, so an edge's rows also tell the support that
+    it had at the start. A wave reads only the shelves of the edges that have just fallen or lost a
+    triangle, and writes only the triangles that break and the edges that fall next. It also scans
+    the triangles broken so far; once these scans have cost as much as new shelves would, the
+    cascade is left to those.
     """
-    sides = len(SIDES) * triangles.metrics["count"]
-    shelf = f"int(pmod(xxhash64(edge), {min(sides // SHELF_ROWS + 1, MAX_SHELVES)}))"
-    wave = {"count": "count(*)", "shelves": f"collect_set({shelf})"}
-    supported = triangles.rows
-    for side in SIDES:
-        supported = lookup(supported, support.toDF(side, f"{side}_support"), side)
-    shelved = _by_side(supported).withColumn("shelf", F.expr(shelf)).hint("rebalance", "shelf")
-    shelves = save(shelved, "shelves", "shelf").rows
-
-    fallen = save(support.where(f"support < {min_triangles}").select("edge"), "fallen", **wave)
-    broken, scanned = [save(supported.limit(0), "broken", count="count(*)")], 0
+    sides = support.metrics["sides"]
+
+    def shelf_of(edge: str) -> str:
+        return f"int(pmod(xxhash64({edge}), {min(sides // SHELF_ROWS + 1, MAX_SHELVES)}))"
+
+    def shelved_near(table: Saved) -> DataFrame:
+        return shelves.where(F.col("shelf").isin(table.metrics["shelves"])).selectExpr(
+            *SIDES, f"array({', '.join(SIDES)})[side] AS edge"
+        )
+
+    wave = {"count": "count(*)", "shelves": f"collect_set({shelf_of('edge')})"}
+    of_sides = ", ".join(f"collect_set({shelf_of(side)})" for side in SIDES)
+    breakage = {"count": "count(*)", "shelves": f"array_distinct(concat({of_sides}))"}
+    shelved = triangles.selectExpr(
+        "*", f"posexplode(array({', '.join(SIDES)})) AS (side, edge)"
+    ).selectExpr(*SIDES, "side", f"{shelf_of('edge')} AS shelf")
+    shelves = save(shelved.hint("rebalance", "shelf"), "shelves", "shelf").rows
+
+    weak_edges = (
+        support.rows.where("weak <> 0")
+        .selectExpr("*", f"explode(sequence(0, {WORD_BITS - 1})) AS place")
+        .where("bit_get(weak, place) = 1")
+        .selectExpr(f"word * {WORD_BITS} + place AS edge")
+    )
+    fallen = save(weak_edges, "fallen", **wave)
+    broken, scanned = [save(triangles.limit(0), "broken", count="count(*)")], 0
     while fallen.metrics["count"] and scanned <= sides:
         earlier = _by_side(read_together(broken)).withColumn("is_old", F.lit(True))
-        nearby = shelves.where(F.col("shelf").isin(fallen.metrics["shelves"])).drop("shelf")
-        hit = _at_edges(nearby, earlier, fallen.rows, fallen.metrics["count"])
-        new = hit.groupBy(supported.columns).agg(F.expr("any(is_old) AS is_old"))
-        broken.append(save(new.where("NOT is_old").drop("is_old"), "broken", count="count(*)"))
-
-        losses = _by_side(broken[-1].rows)
-        at_start = " ".join(f"WHEN {side} THEN {side}_support" for side in SIDES)
-        left = (
-            _at_edges(losses, earlier, losses.select("edge"), len(SIDES) * _rows_in(broken[-1:]))
-            .groupBy("edge", F.expr(f"CASE edge {at_start} END AS support"))
-            .agg(F.expr("count_if(is_old) AS lost_before"), F.expr("count(*) AS lost"))
+        nearby = shelved_near(fallen)
+        hit = _at_edges(nearby, earlier, fallen.rows, fallen.metrics["count"], edge_count)
+        new = hit.groupBy(*SIDES).agg(F.expr("any(is_old) AS is_old"))
+        broken.append(save(new.where("NOT is_old").drop("is_old"), "broken", **breakage))
+
+        losses = _by_side(broken[-1].rows).withColumn("is_lost", F.lit(True))
+        at_start = shelved_near(broken[-1]).withColumn("is_lost", F.lit(False))
+        touched = _at_edges(
+            at_start.unionByName(losses),
+            earlier.withColumn("is_lost", F.lit(True)),
+            losses.select("edge"),
+            len(SIDES) * _rows_in(broken[-1:]),
+            edge_count,
+        )
+        left = touched.groupBy("edge").agg(
+            F.expr("count_if(NOT is_lost) AS support"),
+            F.expr("count_if(is_old) AS lost_before"),
+            F.expr("count_if(is_lost) AS lost"),
         )
         falls = f"support - lost_before >= {min_triangles} AND support - lost < {min_triangles}"
         fallen.discard()
@@ -155,10 +233,15 @@ def _by_side(triangles: DataFrame) -> DataFrame:
     return triangles.withColumn("edge", F.explode(F.array(*SIDES)))
 
 
-def _at_edges(new: DataFrame, old: DataFrame, edges: DataFrame, count: int) -> DataFrame:
+def _at_edges(
+    new: DataFrame, old: DataFrame, edges: DataFrame, count: int, edge_count: int
+) -> DataFrame:
     """Return the sides, with ``is_old``, that are one of at most ``count`` given ``edges``."""
     sides = new.withColumn("is_old", F.lit(False)).unionByName(old)
-    return lookup_counted(sides, edges, "edge", "left_semi", count=count, value_bytes=8)
+    if may_broadcast(edges.sparkSession, count, 8):
+        return sides.join(F.broadcast(edges), "edge", "left_semi")
+    words = edges.groupBy(F.expr(WORD)).agg(F.expr(f"bit_or({BIT}) AS bits"))
+    return _among(sides, "edge", words, edge_count)
 
 
 def _rows_in(tables: list[Saved]) -> int:
