@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coterie.operators.graph import both_directions
 from coterie.plans.adjacency import Adjacency
-from coterie.plans.joins import lookup_ends
-from coterie.plans.scratch import save
+from coterie.plans.joins import lookup, lookup_counted, lookup_ends
+from coterie.plans.scratch import Saved, save, short_lived_shuffles
+from coterie.plans.sizing import may_broadcast
 
 
 def community_reach(edges: DataFrame, membership: DataFrame, *, precision: int = 13) -> DataFrame:
@@ -61,6 +62,9 @@ def hop_reach(pairs: DataFrame, *, hops: int = 3, precision: int = 10) -> DataFr
     ``within_1`` is exact. For the rest each vertex holds a sketch of its ball and unites it with
     its neighbours' once per step (Boldi, Rosa and Vigna, "HyperANF", 2011). The cost is linear in
     the pairs even though a hub puts nearly everyone two steps apart.
+
+    Sketches that are too many to broadcast have to be shuffled along the links. They are then sent
+    only where they add something to what the largest hub reaches.
     """
     edges = save(pairs, "pairs", pairs="count(*)")
     links = both_directions(edges.rows)
@@ -69,14 +73,30 @@ def hop_reach(pairs: DataFrame, *, hops: int = 3, precision: int = 10) -> DataFr
         links.groupBy("id").agg(F.expr("count(*) AS size"), F.expr(f"{ball} AS ball")),
         "balls",
         vertices="count(*)",
+        hub="max(struct(size, id)).id",
     )
     vertex_count = first.metrics["vertices"]
-    balls, reach = first.rows, first.rows.selectExpr("id", "size AS within_1")
+    if not vertex_count or may_broadcast(pairs.sparkSession, vertex_count, 2**precision):
+        sizes = _grow_balls(links, 2 * edges.metrics["pairs"], first, hops, 2**precision)
+    else:
+        sizes = _grow_beyond_hub(links, first, hops, 2**precision)
+    reach = first.rows.selectExpr("id", "size AS within_1")
+    for hop, sized in enumerate(sizes, 2):
+        others = f"least(size, {vertex_count}) - 1"
+        reach = reach.join(sized, "id").selectExpr(
+            *reach.columns, f"greatest({others}, within_{hop - 1}) AS within_{hop}"
+        )
+    edges.discard()
+    return reach
+
+
+def _grow_balls(
+    links: DataFrame, link_count: int, first: Saved, hops: int, ball_bytes: int
+) -> Iterator[DataFrame]:
+    """Yield ``id, size`` for each hop from the second, sending every ball along every link."""
+    balls, count = first.rows, first.metrics["vertices"]
     with Adjacency(
-        links,
-        vertex_count=vertex_count,
-        link_count=2 * edges.metrics["pairs"],
-        value_bytes=2**precision,
+        links, vertex_count=count, link_count=link_count, value_bytes=ball_bytes
     ) as adjacency:
         for hop in range(2, hops + 1):
             # The neighbours' balls cover the vertex's own, so it need not be added.
@@ -84,11 +104,79 @@ def hop_reach(pairs: DataFrame, *, hops: int = 3, precision: int = 10) -> DataFr
                 adjacency.gather(balls.selectExpr("id AS neighbor", "ball"))
                 .groupBy("id")
                 .agg(F.expr("hll_union_agg(ball) AS ball"))
-                .withColumn("size", F.expr(f"least(hll_sketch_estimate(ball), {vertex_count}) - 1"))
+                .withColumn("size", F.expr("hll_sketch_estimate(ball)"))
             )
             balls = save(grown if hop < hops else grown.drop("ball"), "balls").rows
-            reach = reach.join(balls, "id").selectExpr(
-                *reach.columns, f"greatest(size, within_{hop - 1}) AS within_{hop}"
-            )
-    edges.discard()
-    return reach
+            yield balls.select("id", "size")
+
+
+def _grow_beyond_hub(
+    links: DataFrame, first: Saved, hops: int, ball_bytes: int
+) -> Iterator[DataFrame]:
+    """Like :func:`_grow_balls`, and with the same registers in every sketch.
+
+    At a hop h, the ball of a vertex d steps from the hub holds the hub's own ball of the *radius*
+    h - d. That part is neither stored nor sent. The *depth* of what remains is the smallest radius
+    whose sketch it would not change, and it is sent only to neighbours with a smaller radius.
+    """
+    is_hub = F.col("id") == F.lit(first.metrics["hub"])
+    near = _distances(links, first.rows.where(is_hub), hops - 1)
+    # The hub gets its own last ball back, just as its neighbours do.
+    distance = F.expr(f"greatest(coalesce(distance, {hops}), 1)")
+    placed = lookup_counted(links, near.rows, "id", "left", count=near.metrics["n"], value_bytes=16)
+    far_links = save(placed.withColumn("distance", distance).where("distance > 1"), "links")
+
+    balls, hub_balls = first.rows, []
+    for hop in range(2, hops + 1):
+        hub_balls.append(_united(balls.where(is_hub), hub_balls[-1:]))
+        unchanged = (
+            F.when(F.hll_union(known, "ball") == known, radius)
+            for radius, known in enumerate(hub_balls, 1)
+        )
+        depth = F.coalesce(*unchanged, F.lit(hop)).alias("depth")
+        senders = balls.select(F.col("id").alias("neighbor"), "ball", depth)
+        sent = save(senders, "balls", news=f"count_if(depth = {hop})")
+        news, known = sent.rows.where(f"depth = {hop}"), sent.rows.where(f"depth < {hop}")
+        size = {"count": sent.metrics["news"], "value_bytes": ball_bytes}
+        to_all = lookup_counted(links, news, "neighbor", **size)
+        to_far = lookup(far_links.rows, known, "neighbor").where(f"depth > {hop} - distance")
+        received = to_all.select("id", "ball").union(to_far.select("id", "ball"))
+        grown = received.groupBy("id").agg(F.expr("hll_union_agg(ball) AS ball"))
+        implied = F.get(F.array(*hub_balls), hop - distance - 1)
+        whole = F.coalesce(F.hll_union(implied, "ball"), "ball")
+        sized = grown.join(near.rows.hint("shuffle_hash"), "id", "left").select(
+            "id", "ball", F.hll_sketch_estimate(whole).alias("size")
+        )
+        with short_lived_shuffles(links.sparkSession):
+            balls = save(sized if hop < hops else sized.drop("ball"), "balls").rows
+        sent.discard()
+
+        implied_size = F.get(F.array(*map(F.hll_sketch_estimate, hub_balls)), hop - distance - 1)
+        yield near.rows.join(balls, "id", "full").select(
+            "id", F.coalesce("size", implied_size).alias("size")
+        )
+    far_links.discard()
+
+
+def _distances(links: DataFrame, start: DataFrame, steps: int) -> Saved:
+    """Save ``id, distance`` for the vertices within so many ``steps`` of those in ``start``."""
+    near = save(start.selectExpr("id", "0 AS distance"), "distances", n="count(*)")
+    for step in range(steps):
+        rim = near.rows.where(f"distance = {step}").selectExpr("id AS neighbor")
+        size = {"count": near.metrics["n"], "value_bytes": 8}
+        touched = lookup_counted(links, rim, "neighbor", "left_semi", **size)
+        reached = near.rows.union(touched.select("id", F.lit(step + 1)))
+        nearest = reached.groupBy("id").agg(F.expr("min(distance) AS distance"))
+        previous, near = near, save(nearest, "distances", n="count(*)")
+        previous.discard()
+    return near
+
+
+def _united(balls: DataFrame, others: list[Column]) -> Column:
+    """Return as a literal the union of the few sketches in ``balls`` and in ``others``."""
+    rows = balls.select("ball")
+    for other in others:
+        rows = rows.union(balls.sparkSession.range(1).select(other))
+    # A union with itself puts a sketch in the form that further unions leave as it is.
+    united = rows.selectExpr("hll_union_agg(ball) AS ball").selectExpr("hll_union(ball, ball)")
+    return F.lit(united.first()[0])
