@@ -141,6 +141,16 @@ class Sweeper:
             return labels
         return self._numbering.named(_join_totals(labels), "community", "id")
 
+    def listed(self, labels: DataFrame, *extra: str) -> DataFrame:
+        """Return a label table as ``id, community, community_total`` and, if asked, ``moves``.
+
+        The rows have the graph's own ids and outlive the sweeper.
+        """
+        columns = ["id", "community", "community_total", *extra]
+        if not self._shelved:
+            return labels.select(columns)
+        return save(self._shelved.listed(labels).select(columns), "named").rows
+
     def sweep(self, labels: DataFrame, *gates: str) -> Saved:
         """Run one sweep or both of a pass and save the result, with its ``moves`` as a metric.
 
@@ -165,8 +175,7 @@ class Sweeper:
 
     def final_labels(self, swept: Saved) -> DataFrame:
         """Return the last result of :meth:`sweep` as a table that is cheap to read many times."""
-        columns = ["id", "community", "community_total"]
-        labels = self.named(self.unpacked(swept.rows)).select(columns)
+        labels = self.listed(swept.rows)
         if self._is_small:
             return labels
         if not self._numbering.packed:

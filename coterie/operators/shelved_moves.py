@@ -86,6 +86,32 @@ class ShelvedLinks:
         schema = "id int, community int, strength double, moves int"
         return labels.join(strengths, "_shelf").mapInArrow(run, schema)
 
+    def listed(self, labels: DataFrame) -> DataFrame:
+        """Return ``id, community, community_total, moves`` by the graph's ids, with no shuffle."""
+        shelves, unit = self._shelves, self._unit
+
+        def run(rows: Iterable[tuple], *arrays: np.ndarray) -> Batches:
+            names, words, units = arrays
+            totals = _community_totals(words, units, unit)
+            own = pa.array([row[0] for row in rows], pa.int32())
+            for start in range(0, len(own), SHELVES_AT_ONCE):
+                some = own.slice(start, SHELVES_AT_ONCE)
+                held = words[some.to_numpy()]
+                present = held != ABSENT
+                communities = held[present] >> MOVE_BITS
+                columns = {
+                    "id": names.take(shelves.numbers_on(some)[present]),
+                    "community": names.take(communities),
+                    "community_total": totals.take(communities),
+                    "moves": held[present] & MAX_MOVES,
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+        schema = "id bigint, community bigint, community_total double, moves int"
+        numbers = self._links.select("_shelf", "inlet")
+        rows = shelves.visit_with_ids(numbers, self._ids.rows, schema, run, self._values(labels))
+        return rows.withColumns({key: rows[key].cast(self._id_type) for key in ("id", "community")})
+
     def move(
         self, labels: DataFrame, gate: str, total_weight: float, settings: Settings, *, first: bool
     ) -> DataFrame:
@@ -111,8 +137,8 @@ class ShelvedLinks:
                 moved = int(moves[before != ABSENT].sum())
                 yield shelf.number, after.astype(np.int32).tobytes(), moved
 
-        values = [(labels, np.int32, ABSENT), (self._strengths.rows, self._kind, 0)]
-        return self._shelves.visit(self._links, values, "_shelf int, packed binary, moves int", run)
+        schema = "_shelf int, packed binary, moves int"
+        return self._shelves.visit(self._links, self._values(labels), schema, run)
 
     def fold(self, labels: DataFrame) -> DataFrame:
         """Return what :func:`~coterie.operators.contraction.fold_communities` gives."""
@@ -133,6 +159,9 @@ class ShelvedLinks:
         folded = self._shelves.sum_pairs(self._links, values, self._ids.rows, pairs_of)
         return folded.withColumns({end: F.col(end).cast(self._id_type) for end in ("src", "dst")})
 
+    def _values(self, labels: DataFrame) -> list[tuple[DataFrame, type, int]]:
+        return [(labels, np.int32, ABSENT), (self._strengths.rows, self._kind, 0)]
+
 
 def _community_totals(words: np.ndarray, units: np.ndarray, unit: float) -> np.ndarray:
     """Return the summed strength of each label."""

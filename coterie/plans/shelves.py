@@ -39,7 +39,7 @@ PAIRS_AT_ONCE = 500_000
 # Every task unpacks all values, so tasks are few, but none has more links than this.
 MAX_TASK_LINKS = 32_000_000
 # A partition that is visited starts with this many rows, one for each table of values to join.
-INLETS = 2
+INLETS = 4
 
 Batches = Iterator[pa.RecordBatch]
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -149,7 +149,7 @@ class Shelves:
         tasks, parts = self._tasks_and_parts(edges)
         whole = edges.selectExpr("bigint(src)", "bigint(dst)", "double(weight)").dropna()
         bundles = _map_packed(whole, "ends binary, weights binary", bundle, with_inlets=True)
-        parcels = self._visit_with_ids(bundles, ids, PARCELS, send_links).union(
+        parcels = self.visit_with_ids(bundles, ids, PARCELS, send_links).union(
             _map_packed(vertices, PARCELS, send_carried)
         )
         cached = _map_packed(_delivered(parcels, tasks), LINK_SHELVES, shelve, with_inlets=True)
@@ -221,21 +221,27 @@ class Shelves:
         tasks, parts = self._tasks_and_parts(links)
         parcels = _delivered(self.visit(links, values, PARCELS, send), tasks)
         sums = _map_packed(parcels, "ends binary, weights binary", add, with_inlets=True)
-        return self._visit_with_ids(sums, ids, "src bigint, dst bigint, weight double", name)
+        return self.visit_with_ids(sums, ids, "src bigint, dst bigint, weight double", name)
 
-    def _visit_with_ids(
-        self, rows: DataFrame, ids: DataFrame, schema: str, compute: Callable
+    def visit_with_ids(
+        self,
+        rows: DataFrame,
+        ids: DataFrame,
+        schema: str,
+        compute: Callable,
+        values: Sequence[tuple[DataFrame, type, int]] = (),
     ) -> DataFrame:
-        """Like :meth:`visit`, with a single array: the id of each number."""
+        """Like :meth:`visit`, with the id of each number as the first array."""
 
-        def run(own: Iterable[tuple], high: np.ndarray, low: np.ndarray) -> Iterable:
+        def run(own: Iterable[tuple], *arrays: np.ndarray) -> Iterable:
+            high, low, *others = arrays
             names = high.T.astype(np.int64, order="C")
             names <<= 32
             names |= low.T.view(np.uint32)
-            return compute(own, names.ravel()[: self.numbers])
+            return compute(own, names.ravel()[: self.numbers], *others)
 
         halves = [ids.selectExpr("_shelf", f"{half} AS packed") for half in ("high", "low")]
-        return self.visit(rows, [(half, np.int32, 0) for half in halves], schema, run)
+        return self.visit(rows, [*((half, np.int32, 0) for half in halves), *values], schema, run)
 
     def _tasks_and_parts(self, rows: DataFrame) -> tuple[int, int]:
         cores = rows.sparkSession.sparkContext.defaultParallelism

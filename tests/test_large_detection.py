@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from coterie import Graph, Settings, louvain
+from coterie import Graph, Settings, local_moving, louvain
 from coterie.operators.level_graph import LevelGraph
 from coterie.operators.tracking import track_communities
+from tests import brute_force as brute
 from tests.large_graphs import PAIRS, arrays_only
-from tests.support import edge_frame, frame
+from tests.support import assert_rows, edge_frame, frame, recorded_plans
+
+
+def assert_totals_need_no_grouping(plans, count):
+    listings = [plan for plan in plans if "community_total" in plan]
+    assert len(listings) == count
+    assert not any("Aggregate" in plan or "hashpartitioning" in plan for plan in listings)
 
 
 def test_a_month_merges_only_the_pairs_that_change(spark, monkeypatch):
@@ -35,3 +42,11 @@ def test_a_month_merges_only_the_pairs_that_change(spark, monkeypatch):
         names = {row.id: (row.born, row.community) for row in history if row.month.month == month}
         assert names.keys() == labels.keys()
         assert all((names[a] == names[b]) == (labels[a] == labels[b]) for a in names for b in names)
+
+
+def test_final_labels_get_their_ids_and_totals_without_a_shuffle(spark):
+    with arrays_only(spark), recorded_plans(spark) as plans:
+        moving = local_moving(Graph(edge_frame(spark, PAIRS)))
+    expected = brute.local_moving(brute.matrix_of(PAIRS))
+    assert_rows(moving.labels, [row[:3] for row in expected.state()])
+    assert_totals_need_no_grouping(plans, 1)
