@@ -6,10 +6,11 @@ from datetime import datetime
 
 from coterie import Graph, Settings, local_moving, louvain
 from coterie.operators.level_graph import LevelGraph
+from coterie.operators.moves import Sweeper
 from coterie.operators.tracking import track_communities
 from tests import brute_force as brute
-from tests.large_graphs import PAIRS, arrays_only
-from tests.support import assert_rows, edge_frame, frame, recorded_plans
+from tests.large_graphs import IDS, PAIRS, arrays_only
+from tests.support import assert_rows, edge_frame, frame, plan_text, recorded_plans
 
 
 def assert_totals_need_no_grouping(plans, count):
@@ -50,3 +51,11 @@ def test_final_labels_get_their_ids_and_totals_without_a_shuffle(spark):
     expected = brute.local_moving(brute.matrix_of(PAIRS))
     assert_rows(moving.labels, [row[:3] for row in expected.state()])
     assert_totals_need_no_grouping(plans, 1)
+
+
+def test_a_level_starts_from_singletons_without_a_join(spark):
+    graph = LevelGraph.of(Graph(edge_frame(spark, PAIRS)))
+    with arrays_only(spark), Sweeper(graph, Settings()) as sweeper:
+        labels = sweeper.first_labels()
+        assert "Join" not in plan_text(labels)
+        assert_rows(sweeper.listed(labels).select("id", "community"), zip(IDS, IDS))
