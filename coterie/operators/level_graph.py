@@ -31,6 +31,8 @@ class LevelGraph:
     ) -> LevelGraph:
         """Store ``graph``, reading its edges once. Labels come from ``start``, or are the ids."""
         merged = merge_parallel_edges(graph.edges, undirected=not compat).drop("forward_weight")
+        if not compat:
+            merged = merged.drop("merged_rows")
         saved = save(merged, "edges", edges="count(*)" if compat else "count_if(src <> dst)")
         state, edges = init_from_merged(Graph(saved.rows, graph.listed), compat=compat)
         if start is not None:

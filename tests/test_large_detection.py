@@ -59,3 +59,11 @@ def test_a_level_starts_from_singletons_without_a_join(spark):
         labels = sweeper.first_labels()
         assert "Join" not in plan_text(labels)
         assert_rows(sweeper.listed(labels).select("id", "community"), zip(IDS, IDS))
+
+
+def test_merging_the_first_level_shuffles_no_row_counts(spark):
+    with recorded_plans(spark) as plans:
+        graph = LevelGraph.of(Graph(edge_frame(spark, [(1, 2, 0.5), (2, 1, 2.0), (2, 2, 1.0)])))
+    assert_rows(graph.edges, [(1, 2, 2.5)])
+    assert_rows(graph.vertices, [(1, 1, 0.0, 2.5), (2, 2, 2.0, 2.5)])
+    assert not any("merged_rows" in plan or "partial_count" in plan for plan in plans)
