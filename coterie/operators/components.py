@@ -30,7 +30,11 @@ def connected_components(graph: Graph) -> DataFrame:
 
 def connected_pieces(edges: DataFrame, membership: DataFrame) -> DataFrame:
     """Return the components that remain when only the edges inside communities count."""
-    return connected_components(Graph(inner_edges(edges, membership), membership))
+    # The first step reads its edges twice, which would repeat the joins that find them.
+    inner = save(inner_edges(edges, membership).select("src", "dst"), "edges")
+    pieces = connected_components(Graph(inner.rows, membership))
+    inner.discard()
+    return pieces
 
 
 def split_disconnected(edges: DataFrame, membership: DataFrame) -> DataFrame:

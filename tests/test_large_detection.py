@@ -5,12 +5,20 @@ from __future__ import annotations
 from datetime import datetime
 
 from coterie import Graph, Settings, local_moving, louvain
+from coterie.operators.components import connected_pieces
 from coterie.operators.level_graph import LevelGraph
 from coterie.operators.moves import Sweeper
 from coterie.operators.tracking import track_communities
 from tests import brute_force as brute
 from tests.large_graphs import IDS, PAIRS, arrays_only
-from tests.support import assert_rows, edge_frame, frame, plan_text, recorded_plans
+from tests.support import (
+    assert_rows,
+    edge_frame,
+    frame,
+    membership_frame,
+    plan_text,
+    recorded_plans,
+)
 
 
 def assert_totals_need_no_grouping(plans, count):
@@ -67,3 +75,13 @@ def test_merging_the_first_level_shuffles_no_row_counts(spark):
     assert_rows(graph.edges, [(1, 2, 2.5)])
     assert_rows(graph.vertices, [(1, 1, 0.0, 2.5), (2, 2, 2.0, 2.5)])
     assert not any("merged_rows" in plan or "partial_count" in plan for plan in plans)
+
+
+def test_splitting_into_pieces_reads_all_edges_once(spark, tmp_path):
+    path = str(tmp_path / "edges")
+    frame(spark, [(1, 2), (2, 3), (3, 4), (4, 5)], "near bigint, far bigint").write.parquet(path)
+    edges = spark.read.parquet(path).toDF("src", "dst")
+    with recorded_plans(spark) as plans:
+        pieces = connected_pieces(edges, membership_frame(spark, {1: 7, 2: 7, 3: 8, 4: 7, 5: 7}))
+    assert_rows(pieces, [(1, 1, 2), (2, 1, 2), (3, 3, 1), (4, 4, 2), (5, 4, 2)])
+    assert sum("near#" in plan for plan in [*plans, plan_text(pieces)]) == 1
