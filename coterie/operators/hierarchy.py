@@ -116,7 +116,9 @@ def climb(
     while not (levels and levels[-1].is_last):
         number = first_level + len(levels)
         moving = move_until_settled(graph, settings, make_sweeper, fold=True)
-        coarser, score = contract_and_score(graph, moving.labels, settings, moving.folded)
+        coarser, score = contract_and_score(
+            graph, moving.labels, settings, moving.folded, moving.legacy_score
+        )
         level = Level(
             number=number,
             graph=graph,
@@ -135,12 +137,21 @@ def climb(
 
 
 def contract_and_score(
-    graph: LevelGraph, labels: DataFrame, settings: Settings, folded: Saved | None = None
+    graph: LevelGraph,
+    labels: DataFrame,
+    settings: Settings,
+    folded: Saved | None = None,
+    legacy_score: float | None = None,
 ) -> tuple[LevelGraph, float]:
-    """Return the next level's graph and the modularity of ``labels``."""
+    """Return the next level's graph and the modularity of ``labels``.
+
+    ``folded`` and ``legacy_score`` are what local moving has worked out already.
+    """
     coarser = graph.contract(labels, compat=settings.compat, folded=folded)
     if not settings.compat:
         return coarser, coarser.singleton_modularity(settings.resolution)
+    if legacy_score is not None:
+        return coarser, legacy_score
     state = graph.state(labels)
     scores = modularity(state, graph.edges, resolution=settings.resolution, compat=True)
     return coarser, scores.select("modularity").first()[0]

@@ -48,12 +48,13 @@ MIN_SHELVED_LINKS = 1_000_000
 class Moving:
     """The outcome of local moving: ``id, community, community_total`` and the moves per pass.
 
-    ``folded`` is the result of :meth:`Sweeper.fold`, if that was asked for.
+    ``folded`` and ``legacy_score`` come from the :class:`Sweeper`, if folding was asked for.
     """
 
     labels: DataFrame
     moves: tuple[int, ...]
     folded: Saved | None = None
+    legacy_score: float | None = None
 
 
 class Sweeper:
@@ -175,6 +176,13 @@ class Sweeper:
         """Save the edges between the communities of ``labels``, if shelved links can give them."""
         return save_folded(self._shelved.fold(labels)) if self._shelved else None
 
+    def legacy_score(self, labels: DataFrame) -> float | None:
+        """Return the modularity of ``labels`` in a legacy run, if shelved links can give it."""
+        if not (self._shelved and self._settings.compat):
+            return None
+        resolution = self._settings.resolution
+        return self._shelved.clamped_modularity(labels, self._graph_weight, resolution)
+
     def final_labels(self, swept: Saved) -> DataFrame:
         """Return the last result of :meth:`sweep` as a table that is cheap to read many times."""
         labels = self.listed(swept.rows)
@@ -301,7 +309,8 @@ def move_until_settled(
             previous, labels = labels, sweeper.sweep(labels.rows, *GATES)
             previous.discard()
         folded = sweeper.fold(labels.rows) if fold else None
-        return Moving(sweeper.final_labels(labels), tuple(moves), folded)
+        score = sweeper.legacy_score(labels.rows) if fold else None
+        return Moving(sweeper.final_labels(labels), tuple(moves), folded, score)
 
 
 def local_moving(

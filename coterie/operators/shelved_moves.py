@@ -159,6 +159,29 @@ class ShelvedLinks:
         folded = self._shelves.sum_pairs(self._links, values, self._ids.rows, pairs_of)
         return folded.withColumns({end: F.col(end).cast(self._id_type) for end in ("src", "dst")})
 
+    def clamped_modularity(self, labels: DataFrame, weight: float, resolution: float) -> float:
+        """Return the legacy :func:`~coterie.operators.quality.modularity` at a total ``weight``."""
+        self_weight, unit = self._carried.index("self_weight"), self._unit
+
+        def run(links: Iterable[tuple], words: np.ndarray, units: np.ndarray) -> Batches:
+            totals, sums = _community_totals(words, units, unit), []
+            for shelf in map(LinkShelf.of, links):
+                slots, weights = shelf.slots, shelf.weights
+                current = words[shelf.number] >> MOVE_BITS
+                seen = words.take(shelf.neighbors) >> MOVE_BITS
+                neighbors = np.bincount(slots, seen != ABSENT, len(current))
+                is_linked = (neighbors > 0) & (current != ABSENT)
+                inner = np.bincount(slots, weights * (seen == current.take(slots)), len(current))
+                observed = (inner + shelf.carried[self_weight]) * weight
+                expected = resolution * (units[shelf.number] * unit) * totals.take(current)
+                sums.append(np.maximum((observed - expected) / weight / weight, 0)[is_linked].sum())
+            yield pa.record_batch({"q": pa.array(sums, pa.float64())})
+
+        if not weight:
+            return 0.0
+        shares = self._shelves.visit(self._links, self._values(labels), "q double", run)
+        return shares.selectExpr("coalesce(sum(q), 0)").first()[0]
+
     def _values(self, labels: DataFrame) -> list[tuple[DataFrame, type, int]]:
         return [(labels, np.int32, ABSENT), (self._strengths.rows, self._kind, 0)]
 

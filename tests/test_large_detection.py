@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
 from coterie import Graph, Settings, local_moving, louvain
+from coterie.operators import hierarchy
 from coterie.operators.components import connected_pieces
 from coterie.operators.level_graph import LevelGraph
 from coterie.operators.moves import Sweeper
@@ -15,6 +18,7 @@ from tests.support import (
     assert_rows,
     edge_frame,
     frame,
+    id_frame,
     membership_frame,
     plan_text,
     recorded_plans,
@@ -85,3 +89,12 @@ def test_splitting_into_pieces_reads_all_edges_once(spark, tmp_path):
         pieces = connected_pieces(edges, membership_frame(spark, {1: 7, 2: 7, 3: 8, 4: 7, 5: 7}))
     assert_rows(pieces, [(1, 1, 2), (2, 1, 2), (3, 3, 1), (4, 4, 2), (5, 4, 2)])
     assert sum("near#" in plan for plan in [*plans, plan_text(pieces)]) == 1
+
+
+def test_a_legacy_level_is_scored_without_joining_its_edges(spark, monkeypatch):
+    graph = Graph(edge_frame(spark, [*PAIRS, (9, 9), (4, 3), (6, 6)]), id_frame(spark, [5]))
+    settings = Settings(compat=True, resolution=1.5, max_sweeps=2, max_levels=1)
+    expected = louvain(graph, settings).history().collect()
+    monkeypatch.setattr(hierarchy, "modularity", lambda *_, **__: pytest.fail("edges were joined"))
+    with arrays_only(spark):
+        assert_rows(louvain(graph, settings).history(), expected)
