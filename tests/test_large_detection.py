@@ -7,13 +7,15 @@ from datetime import datetime
 import pytest
 
 from coterie import Graph, Settings, local_moving, louvain
+from coterie.jobs.detect import detect_from_exports
+from coterie.jobs.output import Output
 from coterie.operators import hierarchy
 from coterie.operators.components import connected_pieces
 from coterie.operators.level_graph import LevelGraph
 from coterie.operators.moves import Sweeper
 from coterie.operators.tracking import track_communities
 from tests import brute_force as brute
-from tests.large_graphs import IDS, PAIRS, arrays_only
+from tests.large_graphs import IDS, PAIRS, arrays_only, assert_links_stay_in_place
 from tests.support import (
     assert_rows,
     edge_frame,
@@ -98,3 +100,14 @@ def test_a_legacy_level_is_scored_without_joining_its_edges(spark, monkeypatch):
     monkeypatch.setattr(hierarchy, "modularity", lambda *_, **__: pytest.fail("edges were joined"))
     with arrays_only(spark):
         assert_rows(louvain(graph, settings).history(), expected)
+
+
+def test_a_run_from_exports_keeps_links_and_labels_in_place(spark, tmp_path):
+    export = tmp_path / "edges.csv"
+    export.write_text("".join(f"{a},{b}\n" for a, b in PAIRS))
+    output = Output(spark, str(tmp_path / "run"))
+    with arrays_only(spark), recorded_plans(spark) as plans:
+        run = detect_from_exports(str(export), None, output, Settings(max_levels=1))
+    assert_rows(run.states().drop("level"), brute.local_moving(brute.matrix_of(PAIRS)).state())
+    assert_links_stay_in_place(plans)
+    assert_totals_need_no_grouping(plans, 1)
