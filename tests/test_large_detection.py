@@ -111,3 +111,13 @@ def test_a_run_from_exports_keeps_links_and_labels_in_place(spark, tmp_path):
     assert_rows(run.states().drop("level"), brute.local_moving(brute.matrix_of(PAIRS)).state())
     assert_links_stay_in_place(plans)
     assert_totals_need_no_grouping(plans, 1)
+
+
+def test_given_labels_are_numbered_by_a_single_join(spark):
+    start = {vertex: 5 + vertex % 5 for vertex in IDS[2:]}
+    graph = LevelGraph.of(Graph(edge_frame(spark, PAIRS)), membership_frame(spark, start))
+    with arrays_only(spark), Sweeper(graph, Settings()) as sweeper:
+        labels = sweeper.first_labels()
+        assert plan_text(labels).count("Join") == 1
+        found = sweeper.listed(labels).select("id", "community")
+    assert_rows(found, [(vertex, start.get(vertex, vertex)) for vertex in IDS])
