@@ -38,7 +38,7 @@ GATES = ("least", "greatest")
 # What a vertex tells its neighbours.
 SENT = ("id AS neighbor", "community", "community_total", "moves")
 SENT_BYTES = 24
-# Numbered vertices send their labels and their strengths in two broadcasts, of ints or of doubles.
+# Numbered vertices send labels as ints and strengths as ints or doubles, four bytes a broadcast.
 INT_BYTES, DOUBLE_BYTES = 4, 8
 # From this many links on, numbering the vertices pays even if they could be broadcast as rows.
 MIN_SHELVED_LINKS = 1_000_000
@@ -227,7 +227,7 @@ class Sweeper:
         return Numbering(
             self._vertices.selectExpr("explode(array(id, community))"),
             count,
-            value_bytes=INT_BYTES if self._in_halves else DOUBLE_BYTES,
+            value_bytes=INT_BYTES,
             row_bytes=None,
         )
 

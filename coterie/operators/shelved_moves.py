@@ -82,7 +82,7 @@ class ShelvedLinks:
                     }
                     yield pa.RecordBatch.from_pydict(columns)
 
-        strengths = F.broadcast(self._strengths.rows.toDF("_shelf", "strengths"))
+        strengths = self._strengths.rows.toDF("_shelf", "strengths")
         schema = "id int, community int, strength double, moves int"
         return labels.join(strengths, "_shelf").mapInArrow(run, schema)
 

@@ -38,8 +38,10 @@ BATCH_BYTES = 4_000_000
 PAIRS_AT_ONCE = 500_000
 # Every task unpacks all values, so tasks are few, but none has more links than this.
 MAX_TASK_LINKS = 32_000_000
-# A partition that is visited starts with this many rows, one for each table of values to join.
-INLETS = 4
+# A broadcast holds this many bytes of each shelf, so a shelf of doubles is sent in two pieces.
+PIECE_BYTES = 4 * SHELF_SLOTS
+# A partition that is visited starts with this many rows, one for each piece of values to join.
+INLETS = 5
 
 Batches = Iterator[pa.RecordBatch]
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -170,18 +172,25 @@ class Shelves:
         shelf.
         """
         columns, layouts = links.drop("inlet").columns, [layout for _, *layout in values]
-        for inlet, (shelves, *_) in enumerate(values):
+        pieces = [
+            (index, start)
+            for index, (kind, _) in enumerate(layouts)
+            for start in range(0, np.dtype(kind).itemsize * SHELF_SLOTS, PIECE_BYTES)
+        ]
+        for inlet, (index, start) in enumerate(pieces):
             # A constant key would be folded away, and the hash join become a nested loop.
             key = f"IF(_shelf >= 0, {inlet}, NULL) AS inlet"
-            sent = shelves.selectExpr(key, f"_shelf AS shelf{inlet}", f"packed AS packed{inlet}")
+            piece = f"substring(packed, {start + 1}, {PIECE_BYTES}) AS packed{inlet}"
+            sent = values[index][0].selectExpr(key, f"_shelf AS shelf{inlet}", piece)
             links = links.join(F.broadcast(sent), "inlet", "left")
 
         def run(batches: Batches) -> Iterable[tuple | pa.RecordBatch]:
             arrays = [np.full((self.count, SHELF_SLOTS), absent, kind) for kind, absent in layouts]
             for batch in batches:
-                for inlet, array in enumerate(arrays):
+                for inlet, (index, start) in enumerate(pieces):
                     got = batch.select([f"shelf{inlet}", f"packed{inlet}"]).drop_null()
-                    array[got[0].to_numpy()] = unpacked(got[1], array.dtype)
+                    room = arrays[index].view(np.uint8)[:, start : start + PIECE_BYTES]
+                    room.view(np.int32)[got[0].to_numpy()] = unpacked(got[1], np.int32)
                 if own_rows := batch["inlet"].null_count:
                     rest = chain([batch.slice(len(batch) - own_rows)], batches)
                     return compute(_rows(some.select(columns) for some in rest), *arrays)

@@ -14,6 +14,7 @@ from coterie.operators.components import connected_pieces
 from coterie.operators.level_graph import LevelGraph
 from coterie.operators.moves import Sweeper
 from coterie.operators.tracking import track_communities
+from coterie.plans.numbering import packed_bytes
 from tests import brute_force as brute
 from tests.large_graphs import IDS, PAIRS, arrays_only, assert_links_stay_in_place
 from tests.support import (
@@ -121,3 +122,13 @@ def test_given_labels_are_numbered_by_a_single_join(spark):
         assert plan_text(labels).count("Join") == 1
         found = sweeper.listed(labels).select("id", "community")
     assert_rows(found, [(vertex, start.get(vertex, vertex)) for vertex in IDS])
+
+
+def test_any_weights_are_swept_in_place_as_long_as_the_labels_fit(spark):
+    edges = [(a, b, (1 + (a + b) % 3) * (1 + 2.0**-12)) for a, b in [*PAIRS, (9, 9), (4, 3)]]
+    with arrays_only(spark, packed_bytes(len(IDS), 4) + 1), recorded_plans(spark) as plans:
+        moving = local_moving(Graph(edge_frame(spark, edges)))
+    expected = brute.local_moving(brute.matrix_of(edges))
+    assert moving.moves == tuple(expected.moves)
+    assert_rows(moving.labels, [row[:3] for row in expected.state()])
+    assert_links_stay_in_place(plans)
