@@ -140,11 +140,11 @@ class Sweeper:
         """Return ``rows`` with the ids in ``columns`` as the label tables hold them."""
         return self._numbering.numbered(rows, *columns)
 
-    def named(self, labels: DataFrame) -> DataFrame:
-        """Return unpacked labels with the graph's own ids, and with the totals."""
+    def named(self, labels: DataFrame, *, totals: bool = True) -> DataFrame:
+        """Return unpacked labels with the graph's own ids, and with the ``totals`` if needed."""
         if not self._numbering.packed:
             return labels
-        return self._numbering.named(_join_totals(labels), "community", "id")
+        return self._numbering.named(_join_totals(labels) if totals else labels, "community", "id")
 
     def listed(self, labels: DataFrame, *extra: str) -> DataFrame:
         """Return a label table as ``id, community, community_total`` and, if asked, ``moves``.

@@ -35,8 +35,8 @@ def subcommunities(
     passes: list[Saved] = []
     with Sweeper(replace(graph, vertices=vertices), settings) as sweeper:
         labels = sweeper.first_labels()
-        progress = vertices.selectExpr("id", "parent", "bigint(NULL) AS last_moves", "0 AS stalls")
-        progress = sweeper.numbered(progress, "id")
+        parents = sweeper.numbered(vertices.select("id", "parent"), "id")
+        progress = parents.selectExpr("*", "bigint(NULL) AS last_moves", "0 AS stalls")
         while not passes or passes[-1].metrics["unsettled"]:
             swept = sweeper.sweep(labels, *GATES)
             moved = sweeper.unpacked(swept.rows).join(progress, "id")
@@ -45,7 +45,8 @@ def subcommunities(
             swept.discard()
             unsettled = passes[-1].rows.where("NOT settled")
             labels, progress = sweeper.packed(unsettled), unsettled.select(*progress.columns)
-        settled = sweeper.named(read_together(passes).where("settled").drop("last_moves", "stalls"))
+        settled = read_together(passes).where("settled").select("id", "parent", "community")
+        settled = sweeper.named(settled, totals=False)
     return settled.selectExpr("id", "parent AS community", "community AS subcommunity")
 
 

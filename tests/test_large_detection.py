@@ -13,6 +13,7 @@ from coterie.operators import hierarchy
 from coterie.operators.components import connected_pieces
 from coterie.operators.level_graph import LevelGraph
 from coterie.operators.moves import Sweeper
+from coterie.operators.subcommunities import subcommunities
 from coterie.operators.tracking import track_communities
 from coterie.plans.numbering import packed_bytes
 from tests import brute_force as brute
@@ -132,3 +133,12 @@ def test_any_weights_are_swept_in_place_as_long_as_the_labels_fit(spark):
     assert moving.moves == tuple(expected.moves)
     assert_rows(moving.labels, [row[:3] for row in expected.state()])
     assert_links_stay_in_place(plans)
+
+
+def test_subcommunities_are_named_without_their_totals(spark):
+    parents = dict.fromkeys(IDS, 1)
+    with arrays_only(spark), recorded_plans(spark) as plans:
+        found = subcommunities(edge_frame(spark, PAIRS), membership_frame(spark, parents))
+    labels = brute.local_moving(brute.matrix_of(PAIRS)).labels
+    assert_rows(found, [(vertex, 1, labels[vertex]) for vertex in IDS])
+    assert_totals_need_no_grouping(plans, 0)
