@@ -140,11 +140,9 @@ class Sweeper:
         """Return ``rows`` with the ids in ``columns`` as the label tables hold them."""
         return self._numbering.numbered(rows, *columns)
 
-    def named(self, labels: DataFrame, *, totals: bool = True) -> DataFrame:
-        """Return unpacked labels with the graph's own ids, and with the ``totals`` if needed."""
-        if not self._numbering.packed:
-            return labels
-        return self._numbering.named(_join_totals(labels) if totals else labels, "community", "id")
+    def named(self, labels: DataFrame) -> DataFrame:
+        """Return unpacked labels with the graph's own ids."""
+        return self._numbering.named(labels, "community", "id")
 
     def listed(self, labels: DataFrame, *extra: str) -> DataFrame:
         """Return a label table as ``id, community, community_total`` and, if asked, ``moves``.
@@ -341,8 +339,7 @@ def move_vertices(
         labels = sweeper.first_labels()
         for index in range(sweeps):
             labels = sweeper.sweep(labels, GATES[index % 2]).rows
-            named = sweeper.named(sweeper.unpacked(labels))
-            steps.append(named.withColumn("sweep", F.lit(index + 1)))
+            steps.append(sweeper.listed(labels, "moves").withColumn("sweep", F.lit(index + 1)))
     return reduce(DataFrame.unionByName, steps).selectExpr(
         "sweep", "id", "community", "community_total", "moves > 0 AS changed"
     )

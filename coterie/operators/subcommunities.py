@@ -46,7 +46,7 @@ def subcommunities(
             unsettled = passes[-1].rows.where("NOT settled")
             labels, progress = sweeper.packed(unsettled), unsettled.select(*progress.columns)
         settled = read_together(passes).where("settled").select("id", "parent", "community")
-        settled = sweeper.named(settled, totals=False)
+        settled = sweeper.named(settled)
     return settled.selectExpr("id", "parent AS community", "community AS subcommunity")
 
 

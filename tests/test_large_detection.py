@@ -12,7 +12,7 @@ from coterie.jobs.output import Output
 from coterie.operators import hierarchy
 from coterie.operators.components import connected_pieces
 from coterie.operators.level_graph import LevelGraph
-from coterie.operators.moves import Sweeper
+from coterie.operators.moves import Sweeper, move_vertices
 from coterie.operators.subcommunities import subcommunities
 from coterie.operators.tracking import track_communities
 from coterie.plans.numbering import packed_bytes
@@ -142,3 +142,14 @@ def test_subcommunities_are_named_without_their_totals(spark):
     labels = brute.local_moving(brute.matrix_of(PAIRS)).labels
     assert_rows(found, [(vertex, 1, labels[vertex]) for vertex in IDS])
     assert_totals_need_no_grouping(plans, 0)
+
+
+def test_each_sweep_is_listed_without_grouping_or_joining_its_labels(spark):
+    graph = Graph(edge_frame(spark, [*PAIRS, (9, 9), (4, 3)]), id_frame(spark, [6]))
+    start = membership_frame(spark, {vertex: 5 + vertex % 5 for vertex in IDS[2:]})
+    expected = move_vertices(graph, start).collect()
+    with arrays_only(spark), recorded_plans(spark) as plans:
+        found = move_vertices(graph, start)
+    assert any(row.changed for row in expected)
+    assert_rows(found, expected)
+    assert_totals_need_no_grouping(plans, 2)
